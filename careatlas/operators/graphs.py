@@ -1,4 +1,8 @@
-"""Following links of any length, in a number of passes that grows with the logarithm of that length."""
+"""Following links of any length, in a number of passes that grows with the logarithm of that length.
+
+Each pass ends in a written table. A checkpoint would cut the lineage too, but it keeps the size estimate of
+the joins behind it, and those estimates would multiply from pass to pass.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.operators.skew import spread_join
-from careatlas.session import checkpointed
+from careatlas.operators.skew import hot_keys, spread_join
+from careatlas.session import materialized
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -17,7 +21,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     ``links`` has one row per ``node``, with its ``target`` and whether that is a goal, ``arrived``. Each pass
     doubles the length that a link spans. A pass that brings no node to a goal leaves only loops.
     """
-    paths = checkpointed(links.select("node", "target", "arrived", F.lit(1).alias("hops")))
+    paths = materialized(links.select("node", "target", "arrived", F.lit(1).alias("hops")))
     for span in (2**n for n in count()):
         onward = paths.selectExpr(
             "node AS target", "target AS next_target", "arrived AS next_arrived", "hops AS next_hops"
@@ -25,7 +29,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
         extended = spread_join(paths.where("NOT arrived"), onward, "target").selectExpr(
             "node", "next_target AS target", "next_arrived AS arrived", "hops + next_hops AS hops"
         )
-        paths = checkpointed(paths.where("arrived").union(extended))
+        paths = materialized(paths.where("arrived").union(extended))
         # Any longer chain would pass through a node that is exactly as far from its goal as links now span.
         if paths.where(F.col("arrived") & (F.col("hops") == 2 * span)).isEmpty():
             return paths.where("arrived").drop("arrived")
@@ -39,21 +43,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     least hash, with a new hash in each pass. The graph shrinks by a constant factor per pass whatever its
     shape, and the neighbours of a hub are only ever aggregated, never collected.
     """
-    edges = checkpointed(_simplified(edges))
+    edges = materialized(_simplified(edges))
     merges = []
     for seed in count():
         both_ways = edges.selectExpr("stack(2, left, right, right, left) AS (node, neighbour)")
         own_rank, rank = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
         leader = F.when(F.min(rank) < own_rank, F.min(F.struct(rank, "neighbour"))["neighbour"])
-        merge = checkpointed(both_ways.groupBy("node").agg(F.coalesce(leader, "node").alias("component")))
+        merge = materialized(both_ways.groupBy("node").agg(F.coalesce(leader, "node").alias("component")))
         merges.append(merge)
-        edges = checkpointed(_simplified(_renamed(_renamed(edges, "left", merge), "right", merge)))
+        edges = materialized(_simplified(_renamed(edges, merge, "left", "right")))
         if edges.isEmpty():
             break
 
     components = merges.pop()
     while merges:
-        components = _renamed(merges.pop(), "component", components)
+        components = materialized(_renamed(merges.pop(), components, "component"))
     return components.select("node", "component")
 
 
@@ -62,8 +66,11 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ordered.where("left <> right").distinct()
 
 
-def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by what they were merged into, where they were."""
-    names = merge.select(F.col("node").alias(column), F.col("component").alias("merged_into"))
-    joined = spread_join(rows, names, column, "left")
-    return joined.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
+def _renamed(rows: DataFrame, merge: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by what they were merged into, where they were."""
+    hubs = {column: hot_keys(rows, F.col(column)) for column in columns}
+    for column in columns:
+        names = merge.select(F.col("node").alias(column), F.col("component").alias("merged_into"))
+        joined = spread_join(rows, names, column, "left", hubs[column])
+        rows = joined.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
+    return rows

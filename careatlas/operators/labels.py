@@ -5,22 +5,11 @@ Each reduces an extract to its distinct labels first, so the rules are tested on
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.functions.columns import first_case
-from careatlas.functions.keywords import group_of, matching_form, matching_groups
-from careatlas.functions.text import folded
+from careatlas.functions.keywords import group_of, matching_groups
 from careatlas.rules import OTHER, RuleSet
-from careatlas.session import checkpointed
-
-# A keyword of at most this many letters is an acronym, and only means something as a word of its own.
-_ACRONYM_LETTERS = 4
-_LETTER = r"[\p{L}\p{M}]"
-# A word speaks for a group if that group has this share of the soundly classified rows with the word.
-_MIN_AGREEMENT = 0.6
 
 
 def label_counts(rows: DataFrame, rules: RuleSet) -> DataFrame:
@@ -49,72 +38,3 @@ def unclear_labels(rows: DataFrame, rules: RuleSet) -> DataFrame:
         .where(F.size("matched_groups") != 1)
         .select("label", first.alias("groupe"), "matched_groups", "nb")
     )
-
-
-def _matches_soundly(text: Column, group: Column, rules: RuleSet) -> Column:
-    """Whether a keyword of ``group`` occurs in the text other than as an acronym inside a longer word."""
-
-    def pattern(keyword: str) -> str:
-        literal = re.escape(keyword)
-        return f"(?<!{_LETTER}){literal}s?(?!{_LETTER})" if len(keyword) <= _ACRONYM_LETTERS else literal
-
-    tests = [(group == name, text.rlike("|".join(map(pattern, words)))) for name, words in rules.keywords.items()]
-    return first_case(tests, default=False)
-
-
-def diagnosed_labels(rows: DataFrame, rules: RuleSet) -> DataFrame:
-    """Each label with its ``groupe``, its ``words`` and its ``issue``: unmatched, accidental or null."""
-    text, group = F.col("text"), F.col("groupe")
-    issue = F.when(group == OTHER, "unmatched").when(~_matches_soundly(text, group, rules), "accidental")
-    words = F.regexp_extract_all(text, F.lit(f"{_LETTER}{{{_ACRONYM_LETTERS + 1},}}"), 0)
-    return (
-        label_counts(rows, rules)
-        .dropna(subset="label")
-        .withColumns({"text": matching_form("label", rules), "groupe": group_of("label", rules)})
-        .select("label", "nb", "groupe", issue.alias("issue"), F.array_distinct(words).alias("words"))
-    )
-
-
-def suggest_keywords(diagnosed: DataFrame) -> DataFrame:
-    """Keywords that would settle the labels with an issue, from ``diagnosed_labels`` stacked by ``source``.
-
-    Soundly classified labels are the evidence. If they agree on a group for one of a label's words, accents
-    aside, that word is proposed for that group (``shared_word``). Otherwise a word that none of them has is
-    proposed as a ``new_group``. Words that they spread over many groups tell nothing and are passed over.
-    Each label counts towards its one best keyword, so ``nb_rows`` is what adopting that keyword would gain.
-    """
-    words = checkpointed(
-        diagnosed.withColumn("keyword", F.explode("words")).drop("words").withColumn("stem", folded("keyword"))
-    )
-    is_sound = F.col("issue").isNull()
-    votes = words.groupBy("source", "stem", "groupe").agg(
-        F.sum(F.when(is_sound, F.col("nb"))).alias("sound"), F.sum(F.when(~is_sound, F.col("nb"))).alias("open")
-    )
-    evidence = votes.groupBy("source", "stem").agg(
-        F.max(F.struct("sound", "groupe"))["groupe"].alias("usual_group"),
-        (F.max("sound") / F.sum("sound")).alias("agreement"),
-        F.sum("open").alias("reach"),
-    )
-
-    is_new = F.col("agreement").isNull()
-    proposal = F.struct(
-        "keyword",
-        F.when(is_new, F.col("keyword")).otherwise(F.col("usual_group")).alias("suggested_group"),
-        F.when(is_new, "new_group").otherwise("shared_word").alias("basis"),
-        "agreement",
-    )
-    merit = F.struct("agreement", "reach", F.length("keyword"), "keyword")
-    return (
-        words.where(~is_sound)
-        .join(evidence.where(is_new | (F.col("agreement") >= _MIN_AGREEMENT)), ["source", "stem"])
-        .groupBy("source", "label", "nb", "issue", F.col("groupe").alias("current_group"))
-        .agg(F.max_by(proposal, merit).alias("best"))
-        .select("*", "best.*")
-        .groupBy("source", "issue", "current_group", "keyword", "suggested_group", "basis", "agreement")
-        .agg(
-            F.count("*").alias("nb_labels"),
-            F.sum("nb").alias("nb_rows"),
-            F.max(F.struct("nb", "label"))["label"].alias("example_label"),
-        )
-        .orderBy("source", F.desc("nb_rows"), "keyword")
-    )

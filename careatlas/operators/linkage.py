@@ -11,7 +11,7 @@ from careatlas.operators.cleaning import with_commune_key, with_padded_id
 from careatlas.operators.graphs import chain_ends, connected_components
 from careatlas.operators.skew import spread_join
 from careatlas.schemas import FACILITIES, FACILITY_ID
-from careatlas.session import checkpointed
+from careatlas.session import materialized
 
 _BUSINESS_NUMBER = r"\A\d{14}\z"
 
@@ -62,12 +62,12 @@ def duplicate_clusters(raw_facilities: DataFrame) -> DataFrame:
     millions of ids gives millions of links and not their square.
     """
     identified = with_padded_id(FACILITIES.conform(raw_facilities).dropna(subset=FACILITY_ID))
-    marks = checkpointed(_site_marks(identified))
+    marks = materialized(_site_marks(identified))
     ends = marks.groupBy("mark").agg(F.min(FACILITY_ID).alias("left"), F.max(FACILITY_ID).alias("greatest"))
     shared = ends.where("left <> greatest").drop("greatest")
     links = spread_join(marks.withColumnRenamed(FACILITY_ID, "right"), shared, "mark")
 
-    members = checkpointed(connected_components(links).withColumnRenamed("node", FACILITY_ID))
+    members = connected_components(links).withColumnRenamed("node", FACILITY_ID)
     clusters = members.groupBy("component").agg(
         F.min(FACILITY_ID).alias("cluster_id"), F.count("*").alias("cluster_size")
     )

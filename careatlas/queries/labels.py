@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careatlas.operators import labels
+from careatlas.operators import labels, suggestions
 from careatlas.operators.relational import stacked
 from careatlas.queries import sql_fragments as sql
 from careatlas.rules import (
@@ -68,4 +68,4 @@ LABEL_RULE_AUDIT_SQL = " UNION ALL ".join(
 
 def suggest_keyword_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """New keywords and groups for the labels that the rules leave in ``Autres`` or match only by accident."""
-    return labels.suggest_keywords(_for_each_source(spark, data_dir, labels.diagnosed_labels))
+    return suggestions.suggest_keywords(_for_each_source(spark, data_dir, suggestions.diagnosed_labels))

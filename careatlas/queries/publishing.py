@@ -54,9 +54,11 @@ def publish_all_regions(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 _DEPARTMENT_REGIONS = f"""(
-    SELECT {sql.department("dep_code")} AS departement, reg_code FROM raw_communes
-    WHERE dep_code IS NOT NULL AND reg_code IS NOT NULL GROUP BY 1, 2
-    QUALIFY row_number() OVER (PARTITION BY departement ORDER BY count(*) DESC, reg_code) = 1)"""
+    SELECT departement, first(reg_code ORDER BY votes DESC, reg_code) AS reg_code
+    FROM (
+        SELECT {sql.department("dep_code")} AS departement, reg_code, count(*) AS votes
+        FROM raw_communes WHERE dep_code IS NOT NULL AND reg_code IS NOT NULL GROUP BY 1, 2)
+    GROUP BY departement)"""
 
 PUBLISH_ALL_REGIONS_SQL = f"""{sql.curated(f"SELECT departement FROM {_DEPARTMENT_REGIONS}")}
     SELECT reg_code, count(DISTINCT departement) AS nb_departements,

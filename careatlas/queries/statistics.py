@@ -142,7 +142,8 @@ def facility_density(
 FACILITY_DENSITY_SQL = f"""{sql.CURATED}
     SELECT departement, min(libdepartement) AS libdepartement, groupe, count(*) AS nb_etablissements,
         d.population,
-        (count(*) * 20000000 + d.population) // nullif(2 * d.population, 0) / 100 AS etablissements_pour_100000
+        (count(*) * 20000000 + abs(d.population)) // nullif(2 * d.population, 0) / 100
+            AS etablissements_pour_100000
     FROM facilities JOIN departments d ON code_dept = departement
     GROUP BY departement, groupe, d.population ORDER BY departement, nb_etablissements DESC, groupe"""
 

@@ -69,4 +69,4 @@ def _streamed_md5():
         with file_system.open_input_stream(path, compression=None) as stream:
             return hashlib.file_digest(stream, "md5").hexdigest()
 
-    return F.udf(digest, "string")
+    return F.udf(digest, "string", useArrow=False)

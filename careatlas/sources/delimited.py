@@ -20,6 +20,13 @@ from careatlas.functions.delimited import (
 from careatlas.functions.numbers import number, whole_number
 from careatlas.schemas import require_columns, text_schema
 
+_READ_OPTIONS = {
+    "escape": '"',
+    # By default this is NUL, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    # With pruning, the parser would not notice a record that has too many fields.
+    "columnPruning": False,
+}
 _IRREGULAR = "_irregular_record"
 
 
@@ -50,7 +57,7 @@ def read_delimited(spark: SparkSession, path: str, separator: str, *, multiline:
     fails the job. The registry's columns have lower-case names; other names are replaced, since Spark
     would not tell ``DEP`` from ``dep``.
     """
-    options = {"sep": separator, "escape": '"', "multiLine": multiline, "columnPruning": False}
+    options = {**_READ_OPTIONS, "sep": separator, "multiLine": multiline}
     header = spark.read.options(**options).csv(path).first()
     if header is None:
         raise ValueError(f"{path} has no header")

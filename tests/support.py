@@ -63,7 +63,7 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> list[tuple]:
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
