@@ -10,7 +10,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careatlas.operators.curation import hot_facility_ids
 from careatlas.plans import collect, export, prepare, publish, rebuild, refresh, store, validate
 from careatlas.queries.catalog import QUERIES
 from careatlas.registry import Curation, StoredRegistry
@@ -106,12 +105,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     rows = read_arrivals(spark, args.input, _STREAM_SCHEMAS[args.job], args.files_per_batch)
     if args.job == "equipment":
         registry = _published(spark, args)
-        hot_ids = hot_facility_ids(registry.equipment)
-        query = equipment.start_equipment_curation(rows, registry, args.output, hot_ids, args.interval)
+        query = equipment.start_equipment_curation(
+            rows, registry, args.output, history=registry.equipment, interval=args.interval
+        )
     elif args.job == "care":
         registry = _published(spark, args)
-        hot_ids = hot_facility_ids(registry.activities)
-        query = care.start_care_statistics(rows, registry, args.output, hot_ids, args.interval)
+        query = care.start_care_statistics(
+            rows, registry, args.output, history=registry.activities, interval=args.interval
+        )
     elif args.job == "deliveries":
         if args.manifest is None:
             raise ValueError("the deliveries job needs --manifest")

@@ -39,7 +39,11 @@ def padded_commune_key(column: ColumnOrName) -> Column:
 @reusable
 def department_code(column: ColumnOrName) -> Column:
     """The code stripped, padded and cut to its first two characters: ``9`` is ``09``, ``971`` is ``97``."""
-    return F.substring(padded(stripped(column), DEPARTMENT_WIDTH), 1, DEPARTMENT_WIDTH)
+    code = stripped(column)
+    # Here ``lpad`` is welcome to cut; only a lone sign has its zero behind it.
+    return F.when(code.isin("+", "-"), F.rpad(code, DEPARTMENT_WIDTH, "0")).otherwise(
+        F.lpad(code, DEPARTMENT_WIDTH, "0")
+    )
 
 
 def department_of_commune(commune_key: ColumnOrName) -> Column:

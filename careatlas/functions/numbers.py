@@ -12,6 +12,7 @@ from careatlas.functions.columns import ColumnOrName, as_column, reusable
 # Spark's own cast also accepts NaN, inf, 1d and hexadecimal, none of which is a measurement.
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
+_SHORT_DIGITS = r"\A\d{1,18}\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
@@ -31,7 +32,8 @@ def whole_number(column: ColumnOrName) -> Column:
     exact = text.try_cast("decimal(38,19)")
     # Values below one never reach the decimal cast, which would expand an exponent such as e-999999999.
     return (
-        F.when(~text.rlike(_DECIMAL), None)
+        F.when(text.rlike(_SHORT_DIGITS), text.try_cast("long"))
+        .when(~text.rlike(_DECIMAL), None)
         .when(F.abs(value) < 1, F.when(value == 0, F.lit(0).cast("long")))
         .when((F.abs(value) < 1e19) & (exact % 1 == 0), exact.try_cast("long"))
     )

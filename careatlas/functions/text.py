@@ -5,7 +5,9 @@ from __future__ import annotations
 import string
 import sys
 import unicodedata
+from collections.abc import Iterable, Mapping
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,14 +20,14 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Latin-1 without its three fractions: each of these characters folds to one character or to none.
-_EVERYDAY = r"\x00-\xBB\xBF-\xFF"
-
 
 @reusable
 def stripped(column: ColumnOrName) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.btrim(column, F.lit(WHITE_SPACE))
+    text = as_column(column)
+    # Trimming a set of characters is slow, and most texts begin and end with visible ASCII.
+    first, last = (F.ascii(end).between(ord("!"), ord("~")) for end in (text, F.substring(text, -1, 1)))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 @reusable
@@ -70,19 +72,22 @@ def ascii_spellings() -> dict[str, str]:
     return {character: spelling for character, spelling in spellings.items() if spelling}
 
 
-def _spell_out_unusual(text: Column) -> Column:
-    """Replace the characters outside the everyday range, such as ``ﬁ``, by their ASCII spelling."""
-    spellings = ascii_spellings()
+def _any_of(characters: Iterable[str]) -> str:
+    """A pattern for one of many non-ASCII characters, which passes over ASCII without trying them."""
+    runs = groupby(enumerate(sorted(characters)), key=lambda entry: ord(entry[1]) - entry[0])
+    ranges = [[character for _, character in run] for _, run in runs]
+    return r"[^\x00-\x7F](?<=[{}])".format("".join(f"{run[0]}-{run[-1]}" for run in ranges))
+
+
+def _respelled(text: Column, spellings: Mapping[str, str]) -> Column:
+    """Replace rare characters by texts. Unlike ``translate`` this can turn one character into several."""
     table = F.map_from_arrays(
         F.split(F.lit("\n".join(spellings)), "\n"), F.split(F.lit("\n".join(spellings.values())), "\n")
     )
-    pieces = F.regexp_extract_all(text, F.lit(f"[{_EVERYDAY}]+|[^{_EVERYDAY}]"), 0)
-
-    def spelled(piece: Column) -> Column:
-        return F.coalesce(F.when(F.length(piece) == 1, F.try_element_at(table, piece)), piece)
-
-    respelled = F.array_join(F.transform(pieces, spelled), "")
-    return F.when(text.rlike(f"[^{_EVERYDAY}]"), respelled).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(r"[\x00-\x7F]+|[^\x00-\x7F]"), 0)
+    rare = _any_of(spellings)
+    replaced = F.transform(pieces, lambda piece: F.when(piece.rlike(rare), table[piece]).otherwise(piece))
+    return F.when(text.rlike(rare), F.array_join(replaced, "")).otherwise(text)
 
 
 @reusable
@@ -93,9 +98,10 @@ def folded(column: ColumnOrName) -> Column:
     two steps together act on each character alone, so a character table gives the same result.
     """
     table = {c: s.lower() for c, s in ascii_spellings().items() if c <= "\xff" and len(s) == 1}
+    rare = {c: s for c, s in ascii_spellings().items() if c not in table}
     table |= dict(zip(string.ascii_uppercase, string.ascii_lowercase))
     table |= dict.fromkeys("\t\n\v\f\r\x1c\x1d\x1e\x1f", " ")
-    plain = F.translate(_spell_out_unusual(as_column(column)), "".join(table), "".join(table.values()))
+    plain = F.translate(_respelled(as_column(column), rare), "".join(table), "".join(table.values()))
     squeezed = F.regexp_replace(plain, r"(?<= )[^\x00-\x1F!-\x7F]+|[^\x00-\x7F]+", "")
     return F.coalesce(F.trim(squeezed), F.lit(""))
 

@@ -1,4 +1,4 @@
-"""Row-by-row cleaning steps. None of them shuffles, and all work on streams too."""
+"""Row-by-row cleaning steps. The ``with_`` steps shuffle nothing and work on streams too."""
 
 from __future__ import annotations
 
@@ -13,6 +13,10 @@ from careatlas.functions.text import blank_to_null
 from careatlas.rules import RuleSet
 from careatlas.schemas import FACILITY_ID, require_columns
 
+_LABEL_SAMPLE = 0.05
+_MAX_COMMON_LABELS = 5000
+_MAX_LABEL_BYTES = 300
+
 
 def with_padded_id(rows: DataFrame) -> DataFrame:
     """Restore the leading zeros of the facility id."""
@@ -29,22 +33,46 @@ def with_commune_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_group(rows: DataFrame, rules: RuleSet) -> DataFrame:
-    """Add the rules' group column, from their label column."""
+def with_group(rows: DataFrame, rules: RuleSet, known: DataFrame | None = None) -> DataFrame:
+    """Add the rules' group column, from their label column.
+
+    Labels in ``known``, a result of ``common_labels``, are looked up; the rules run on all others.
+    """
     require_columns(rows, [rules.label_column], "the table to classify")
-    return rows.withColumn(rules.group_column, group_of(rules.label_column, rules))
+    group = group_of(rules.label_column, rules)
+    if known is None:
+        return rows.withColumn(rules.group_column, group)
+    looked_up = rows.join(F.broadcast(known), rules.label_column, "left")
+    return looked_up.withColumn(rules.group_column, F.coalesce("_known_group", group)).drop("_known_group")
+
+
+def common_labels(rows: DataFrame, rules: RuleSet) -> DataFrame:
+    """The most frequent labels in a sample of ``rows``, classified. The result is at most 2 MB.
+
+    Folding a label costs ten times as much as looking it up, and a few hundred labels cover nearly all rows.
+    """
+    label = rules.label_column
+    counts = rows.sample(_LABEL_SAMPLE, seed=0).groupBy(label).count()
+    frequent = counts.where(F.octet_length(label) <= _MAX_LABEL_BYTES).orderBy(F.desc("count"))
+    return frequent.limit(_MAX_COMMON_LABELS).select(label, group_of(label, rules).alias("_known_group"))
+
+
+def with_numbers(rows: DataFrame, *columns: str) -> DataFrame:
+    """Turn text columns into doubles; a column that is one already stays."""
+    types = dict(rows.dtypes)
+    return rows.withColumns({name: number(name) for name in columns if types[name] != "double"})
 
 
 def with_degrees(
     rows: DataFrame, projection: ConicProjection = LAMBERT_93, x: str = "coordxet", y: str = "coordyet"
 ) -> DataFrame:
-    """Add ``longitude`` and ``latitude`` from projected coordinates held as text.
+    """Add ``longitude`` and ``latitude`` from projected coordinates, held as text or as doubles.
 
     Both are null unless both inputs are numbers other than zero. Implausible points are converted too.
     """
     require_columns(rows, [x, y], "the table to reproject")
     longitude, latitude = to_degrees("_x", "_y", projection)
-    metres = rows.withColumns({"_x": number(x), "_y": number(y)})
+    metres = with_numbers(rows.withColumns({"_x": F.col(x), "_y": F.col(y)}), "_x", "_y")
     return metres.withColumns({"longitude": longitude, "latitude": latitude}).drop("_x", "_y")
 
 

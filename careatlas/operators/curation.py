@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from careatlas.functions.codes import DEPARTMENT_WIDTH, department_code, padded, padded_commune_key, padded_id
 from careatlas.functions.numbers import number, whole_number
 from careatlas.functions.text import stripped
-from careatlas.operators.cleaning import with_commune_key, with_degrees, with_group, with_padded_id
+from careatlas.operators.cleaning import (
+    common_labels,
+    with_commune_key,
+    with_degrees,
+    with_group,
+    with_numbers,
+    with_padded_id,
+)
 from careatlas.operators.skew import hot_keys, spread_join
 from careatlas.regions import Region
 from careatlas.rules import ACTIVITY_RULES, EQUIPMENT_RULES, RuleSet
@@ -60,8 +67,7 @@ def activity_records(raw_activities: DataFrame) -> DataFrame:
 
 def distinct_equipment(raw_equipment: DataFrame) -> DataFrame:
     """Each service once, with its id padded and its capacity as a number."""
-    services = equipment_records(raw_equipment).distinct()
-    return services.withColumns({FACILITY_ID: padded_id(FACILITY_ID), "capinstot": number("capinstot")})
+    return with_numbers(with_padded_id(equipment_records(raw_equipment).distinct()), "capinstot")
 
 
 def distinct_activities(raw_activities: DataFrame) -> DataFrame:
@@ -89,10 +95,12 @@ def curate_all_facilities(
     raw_facilities: DataFrame, communes: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The facilities of the whole country with clean codes, a group, degrees and their commune's data."""
-    facilities = with_commune_key(facility_records(raw_facilities).distinct())
     return (
-        with_degrees(facilities, settings.projection)
-        .withColumns({"coordxet": number("coordxet"), "coordyet": number("coordyet")})
+        facility_records(raw_facilities)
+        .distinct()
+        .transform(with_commune_key)
+        .transform(with_numbers, "coordxet", "coordyet")
+        .transform(with_degrees, settings.projection)
         .join(communes, "code_insee", "left")
         .transform(with_group, settings.facility_rules)
         .select(*FACILITY_TABLE.columns)
@@ -114,42 +122,41 @@ def curate_facilities(
 
 
 def _with_facility_columns(
-    children: DataFrame, facilities: DataFrame, rules: RuleSet, table: Table, hot_ids: Sequence
+    children: DataFrame, facilities: DataFrame, table: Table, hot_ids: Sequence[str | None]
 ) -> DataFrame:
-    # Classifying after the join skips the rows of other regions.
-    joined = with_group(spread_join(children, facilities, FACILITY_ID, hot=hot_ids), rules)
     added = [name for name in facilities.columns if name not in table.columns]
-    return joined.select(*table.columns, *added)
+    return spread_join(children, facilities, FACILITY_ID, hot=hot_ids).select(*table.columns, *added)
+
+
+def curate_classified_equipment(
+    classified: DataFrame, facilities: DataFrame, hot_ids: Sequence[str | None]
+) -> DataFrame:
+    """The steps of ``curate_equipment`` after classifying. They sample nothing, so they run on a stream too."""
+    services = distinct_equipment(classified).selectExpr(
+        FACILITY_ID, "nofinessej AS nofinessej_x", "libde", "libta", "libclient", "capinstot", "groupe_equipement"
+    )
+    owners = facilities.withColumnRenamed("nofinessej", "nofinessej_y")
+    return _with_facility_columns(services, owners, EQUIPMENT_TABLE, hot_ids)
 
 
 def curate_equipment(
-    raw_equipment: DataFrame,
-    facilities: DataFrame,
-    rules: RuleSet = EQUIPMENT_RULES,
-    hot_ids: Sequence | None = None,
+    raw_equipment: DataFrame, facilities: DataFrame, rules: RuleSet = EQUIPMENT_RULES
 ) -> DataFrame:
     """Each distinct service with its group, once per row of the curated ``facilities`` that has its id.
 
-    ``hot_ids`` are sampled from the extract unless given; a stream cannot be sampled.
+    Classifying comes first, so that a later filter on the group drops rows before any is shuffled.
     """
-    return _with_facility_columns(
-        distinct_equipment(raw_equipment).select(
-            FACILITY_ID, F.col("nofinessej").alias("nofinessej_x"), "libde", "libta", "libclient", "capinstot"
-        ),
-        facilities.withColumnRenamed("nofinessej", "nofinessej_y"),
-        rules,
-        EQUIPMENT_TABLE,
-        hot_facility_ids(raw_equipment) if hot_ids is None else hot_ids,
-    )
+    records = equipment_records(raw_equipment)
+    classified = with_group(records, rules, common_labels(records, rules))
+    return curate_classified_equipment(classified, facilities, hot_facility_ids(records))
 
 
 def curate_activities(
     raw_activities: DataFrame, facilities: DataFrame, rules: RuleSet = ACTIVITY_RULES
 ) -> DataFrame:
     """Each distinct activity with its group, once per row of the curated ``facilities`` that has its id."""
-    activities = distinct_activities(raw_activities)
-    hot_ids = hot_facility_ids(raw_activities)
-    return _with_facility_columns(activities, facilities, rules, ACTIVITY_TABLE, hot_ids)
+    activities = with_group(distinct_activities(raw_activities), rules)
+    return _with_facility_columns(activities, facilities, ACTIVITY_TABLE, hot_facility_ids(raw_activities))
 
 
 def population_by_department(raw_communes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Session settings, with their defaults: the size up to which a table counts as small, and the number of
 # rows from which a key counts as hot.
-SMALL_TABLE_BYTES = ("spark.careatlas.smallTableBytes", str(16 * 1024 * 1024))
+SMALL_TABLE_BYTES = ("spark.careatlas.smallTableBytes", str(4 * 1024 * 1024))
 HOT_KEY_ROWS = ("spark.careatlas.hotKeyRows", "100000")
 
 MAX_HOT_KEYS = 1000

@@ -65,7 +65,8 @@ TRIM_BLANK_TO_NULL_SQL = "SELECT {} FROM raw_facilities".format(
 
 
 def _classified(rows: DataFrame, rules: RuleSet) -> DataFrame:
-    return cleaning.with_group(rows, rules).select(FACILITY_ID, rules.label_column, rules.group_column)
+    known = cleaning.common_labels(rows, rules) if rules.fold else None
+    return cleaning.with_group(rows, rules, known).select(FACILITY_ID, rules.label_column, rules.group_column)
 
 
 def classify_facilities(spark: SparkSession, data_dir: str) -> DataFrame:

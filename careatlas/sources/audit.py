@@ -14,7 +14,7 @@ from careatlas.sources.storage import Location
 from careatlas.sources.tables import literal_table
 
 # A file up to this size is hashed in memory. A larger one is streamed, since a Spark value ends at 2 GiB.
-MAX_IN_MEMORY_BYTES = 256 * 1024 * 1024
+MAX_IN_MEMORY_BYTES = 64 * 1024 * 1024
 
 _FILE_SCHEMA = "source string, path string, nb_bytes long, nb_rows long, md5 string"
 

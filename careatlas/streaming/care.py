@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from careatlas.operators.cleaning import with_group
-from careatlas.operators.curation import ACTIVITY_FIELDS, activity_records
+from careatlas.operators.curation import ACTIVITY_FIELDS, activity_records, hot_facility_ids
 from careatlas.operators.skew import spread_join
 from careatlas.registry import Registry
 from careatlas.schemas import FACILITY_ID
@@ -26,7 +24,7 @@ def start_care_statistics(
     raw_activities: DataFrame,
     registry: Registry,
     output_dir: str,
-    hot_ids: Sequence[str | None] = (),
+    history: DataFrame | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Maintain the activities and the exact number of distinct facilities per department and group.
@@ -34,7 +32,10 @@ def start_care_statistics(
     A stream cannot count distinct values, and a set of ids per group would grow without bound in one state
     row. So each row states two facts, "this activity exists" and "this facility offers this group". Repeated
     facts are dropped, in state that is spread over all partitions, and what remains is simply added up.
+
+    The largest facilities are taken from ``history``, any static table of activity rows. It only affects speed.
     """
+    hot_ids = [] if history is None else hot_facility_ids(history)
     sites = materialized(registry.facilities.groupBy(FACILITY_ID, "departement").agg(F.count("*").alias("copies")))
     activity_or_offer = F.explode(F.array(F.struct(*ACTIVITY_FIELDS), F.lit(None)))
     facts = (

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from careatlas.operators.curation import curate_equipment
+from careatlas.operators.cleaning import common_labels, with_group
+from careatlas.operators.curation import curate_classified_equipment, hot_facility_ids
 from careatlas.registry import Registry
 from careatlas.schemas import EQUIPMENT_TABLE, Table
 from careatlas.session import materialized
@@ -32,17 +31,21 @@ def start_equipment_curation(
     raw_equipment: DataFrame,
     registry: Registry,
     output_dir: str,
-    hot_ids: Sequence[str | None] = (),
+    history: DataFrame | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each new equipment row, curated against the registry's facilities, exactly once.
 
-    The plan is the batch one: on a stream its ``distinct`` remembers every row it has seen. Spark does not
-    split skewed joins in a stateful query, so name the largest facilities in ``hot_ids``; see
-    ``curation.hot_facility_ids``.
+    The plan is the batch one: on a stream its ``distinct`` remembers every row it has seen. A stream cannot
+    be sampled, so the largest facilities and the common labels are taken from ``history``, any static table
+    of equipment rows. It only affects speed.
     """
-    facilities = materialized(registry.facilities)
-    curated = curate_equipment(raw_equipment, facilities, registry.settings.equipment_rules, hot_ids)
+    rules = registry.settings.equipment_rules
+    hot_ids, known = [], None
+    if history is not None:
+        hot_ids, known = hot_facility_ids(history), materialized(common_labels(history, rules))
+    classified = with_group(raw_equipment, rules, known)
+    curated = curate_classified_equipment(classified, materialized(registry.facilities), hot_ids)
     writer = (
         curated.select(*STREAMED_EQUIPMENT.columns)
         .writeStream.format("parquet")

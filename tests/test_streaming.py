@@ -14,7 +14,6 @@ from careatlas.schemas import ACTIVITIES, EQUIPMENT, FACILITY_UPDATE_SCHEMA, LAN
 from careatlas.sources.tables import read_input
 from careatlas.streaming import care, deliveries, equipment, facilities
 from careatlas.streaming.runtime import read_arrivals
-from tests.awkward_tables import HOT_ID
 from tests.support import assert_same_table, run_sql, session_conf
 
 
@@ -42,20 +41,27 @@ def feed(spark, awkward_dir, tmp_path, output_dir):
     return run
 
 
-def test_equipment_is_appended_exactly_once(spark, awkward_dir, output_dir, feed):
+def test_equipment_is_appended_exactly_once(spark, awkward_dir, output_dir, feed, as_if_large):
     registry = Curation.from_parquet(spark, awkward_dir)
+    # The restart knows the largest facilities and the common labels; the first run does not.
+    histories = iter([None, registry.extract(EQUIPMENT)])
     feed(
         "raw_equipment",
         EQUIPMENT.schema,
-        lambda rows: equipment.start_equipment_curation(rows, registry, output_dir, [HOT_ID]),
+        lambda rows: equipment.start_equipment_curation(rows, registry, output_dir, next(histories)),
     )
     expected = registry.equipment.select(*equipment.STREAMED_EQUIPMENT.columns)
     assert_same_table(equipment.load_streamed_equipment(spark, output_dir).toArrow(), expected.toArrow())
 
 
-def test_care_statistics_count_nothing_twice(spark, awkward_dir, output_dir, feed):
+def test_care_statistics_count_nothing_twice(spark, awkward_dir, output_dir, feed, as_if_large):
     registry = Curation.from_parquet(spark, awkward_dir)
-    feed("raw_activities", ACTIVITIES.schema, lambda rows: care.start_care_statistics(rows, registry, output_dir, [HOT_ID]))
+    histories = iter([None, registry.extract(ACTIVITIES)])
+    feed(
+        "raw_activities",
+        ACTIVITIES.schema,
+        lambda rows: care.start_care_statistics(rows, registry, output_dir, next(histories)),
+    )
     expected = f"""{sql.CURATED}
         SELECT departement, groupe_activites, count(*) AS nb, count(DISTINCT nofinesset) AS nb_etablissements
         FROM activities GROUP BY 1, 2"""
