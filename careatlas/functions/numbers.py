@@ -20,8 +20,8 @@ _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 def number(column: ColumnOrName) -> Column:
     """A finite decimal with optional sign, point, exponent and surrounding white space, as a double."""
     text = as_column(column)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < math.inf), value)
+    value = F.when(text.rlike(_DECIMAL), text).try_cast("double")
+    return F.when((value > -math.inf) & (value < math.inf), value)
 
 
 @reusable

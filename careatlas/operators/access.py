@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 from careatlas.functions.codes import department_of_commune
 from careatlas.functions.geo import distance_km, in_mainland
 from careatlas.operators import spatial
-from careatlas.operators.relational import least_per_key
-from careatlas.operators.statistics import sum_or_zero
+from careatlas.operators.relational import least_per_key, with_computed
+from careatlas.operators.statistics import PER_INHABITANTS, sum_or_zero
 from careatlas.regions import Region
 from careatlas.registry import Registry
 from careatlas.schemas import FACILITY_ID
+from careatlas.session import materialized
+
+_SITE = (FACILITY_ID, "latitude", "longitude")
 
 
 def _regional(communes: DataFrame, region: Region) -> DataFrame:
     return communes.where(department_of_commune("code_insee").isin(region.codes))
 
 
+def _inhabitants(communes: DataFrame, region: Region) -> DataFrame:
+    return _regional(communes, region).groupBy("code_insee").agg(F.max("population").alias("people"))
+
+
 def commune_centres(communes: DataFrame, region: Region) -> DataFrame:
     """The region's communes as origins of a spatial join, each with the least of its known centres."""
     centres = _regional(communes, region).selectExpr(
@@ -30,11 +37,11 @@ def commune_centres(communes: DataFrame, region: Region) -> DataFrame:
 def communes_without_service(registry: Registry, communes: DataFrame) -> DataFrame:
     """Per department and facility group: the communes, and their inhabitants, with no such facility."""
     settings = registry.settings
-    inhabited = _regional(communes, settings.region).groupBy("code_insee").agg(F.max("population").alias("people"))
     offered = registry.facilities.groupBy("code_insee").agg(F.collect_set("groupe").alias("offered"))
     lacking = F.col("offered").isNull() | ~F.array_contains("offered", F.col("groupe"))
     return (
-        inhabited.join(offered, "code_insee", "left")
+        _inhabitants(communes, settings.region)
+        .join(offered, "code_insee", "left")
         .withColumn("groupe", F.explode(F.lit(settings.facility_rules.groups)))
         .groupBy(department_of_commune("code_insee").alias("departement"), "groupe")
         .agg(
@@ -47,35 +54,60 @@ def communes_without_service(registry: Registry, communes: DataFrame) -> DataFra
 
 def nearest_care(registry: Registry, communes: DataFrame, activity_group: str) -> DataFrame:
     """For each commune, the nearest facility authorised for an activity group and plausibly located."""
-    providers = registry.activities.where((F.col("groupe_activites") == activity_group) & in_mainland())
+    authorised = registry.activities.where(F.col("groupe_activites") == activity_group)
+    providers = with_computed(authorised, "plausible", in_mainland()).where("plausible")
     centres = commune_centres(communes, registry.settings.region)
     return spatial.nearest(centres, providers, FACILITY_ID).withColumnRenamed("origin", "code_insee")
 
 
+def _sites(registry: Registry, equipment_group: str) -> DataFrame:
+    """The ``places`` of an equipment group per facility and location, so that a huge facility is one point."""
+    services = registry.equipment.where(F.col("groupe_equipement") == equipment_group)
+    return services.groupBy(*_SITE).agg(F.sum("capinstot").alias("places"))
+
+
+def _for_every_commune(centres: DataFrame, reached: DataFrame) -> DataFrame:
+    filled = centres.select("origin").join(reached, "origin", "left").fillna(0)
+    return filled.withColumnRenamed("origin", "code_insee")
+
+
 def capacity_within_reach(
     registry: Registry, communes: DataFrame, equipment_group: str, radius_km: float
 ) -> DataFrame:
     """For each commune, the facilities and places of an equipment group within a radius of its centre."""
-    sites = (
-        registry.equipment.where(F.col("groupe_equipement") == equipment_group)
-        .groupBy(FACILITY_ID, "latitude", "longitude")
-        .agg(F.sum("capinstot").alias("places"))
-    )
     centres = commune_centres(communes, registry.settings.region)
     reached = (
-        spatial.within(centres, sites, radius_km)
+        spatial.within(centres, _sites(registry, equipment_group), radius_km)
         .groupBy("origin")
         .agg(F.count_distinct(FACILITY_ID).alias("nb_etablissements"), F.sum("places").alias("capacite"))
     )
-    every_commune = centres.select("origin").join(reached, "origin", "left").fillna(0)
-    return every_commune.withColumnRenamed("origin", "code_insee")
+    return _for_every_commune(centres, reached)
+
+
+def capacity_accessibility(
+    registry: Registry, communes: DataFrame, equipment_group: str, radius_km: float
+) -> DataFrame:
+    """For each commune, the places per 100,000 inhabitants that it can reach once neighbours have their share.
+
+    This is the two-step floating catchment area method (Luo and Wang, 2003): each site's places are divided
+    among all inhabitants within the radius, and each commune adds up the shares of the sites in its reach.
+    """
+    region = registry.settings.region
+    inhabitants = _inhabitants(communes, region).withColumnRenamed("code_insee", "origin")
+    centres = materialized(commune_centres(communes, region).join(inhabitants, "origin"))
+    shares = (
+        spatial.within(centres, _sites(registry, equipment_group), radius_km)
+        .groupBy(*_SITE, "places")
+        .agg(F.try_divide(F.col("places") * PER_INHABITANTS, F.sum("people")).alias("share"))
+    )
+    reached = spatial.within(centres, shares, radius_km).groupBy("origin")
+    return _for_every_commune(centres, reached.agg(F.sum("share").alias("places_pour_100000")))
 
 
 def misplaced_facilities(registry: Registry, max_distance_km: float = 20.0) -> DataFrame:
     """The facility rows that lie farther than ``max_distance_km`` from the centre of their own commune."""
     distance = distance_km("latitude", "longitude", "latitude_commune", "longitude_commune")
-    # Through a generator, the filter sees the distance and not the whole projection formula many times over.
-    measured = registry.facilities.withColumn("distance_km", F.explode(F.array(distance)))
+    measured = with_computed(registry.facilities, "distance_km", distance)
     return measured.where(F.col("distance_km") > max_distance_km).select(
         FACILITY_ID, "code_insee", "longitude", "latitude", "distance_km", (~in_mainland()).alias("out_of_bounds")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from careatlas.functions.columns import first_case
 from careatlas.operators.cleaning import with_padded_id
 from careatlas.operators.curation import facility_records
+from careatlas.operators.ordering import with_previous
 from careatlas.operators.relational import latest_per_key, union_all
 from careatlas.operators.skew import spread_join
 from careatlas.regions import Region
@@ -67,6 +68,20 @@ def open_facilities(state: DataFrame) -> DataFrame:
     return state.where(~F.col("closed")).select(*FACILITY_FIELDS, "update_id")
 
 
+def facility_history(updates: DataFrame) -> DataFrame:
+    """Every state that updates gave a facility, valid from ``valid_from`` up to but not including ``valid_to``.
+
+    The last state has no end. Of updates that take effect at one instant, only the winner was ever valid.
+    """
+    usable = with_padded_id(updates.dropna(subset=FACILITY_UPDATE_NEEDS)).fillna({"closed": False})
+    states = usable.select(F.struct(FACILITY_ID, "changed_at").alias("moment"), *usable.columns)
+    winners = latest_per_key(states, "moment", ["update_id"]).withColumn("age", -F.unix_micros("changed_at"))
+    ended = with_previous(winners.drop("moment"), "valid_to", "changed_at", [FACILITY_ID], ["age"])
+    return ended.select(
+        *FACILITY_FIELDS, "update_id", "closed", F.col("changed_at").alias("valid_from"), "valid_to"
+    )
+
+
 def upserted_departments(departments: DataFrame, updates: DataFrame, region: Region) -> DataFrame:
     """The department table with each code's latest revision replacing its row whole, or added."""
     usable = updates.dropna(subset=DEPARTMENT_UPDATE_NEEDS).withColumn("region", F.lit(region.name))

@@ -17,14 +17,13 @@ from careatlas.functions.codes import DEPARTMENT_WIDTH, department_code, padded,
 from careatlas.functions.numbers import number, whole_number
 from careatlas.functions.text import stripped
 from careatlas.operators.cleaning import (
-    common_labels,
     with_commune_key,
     with_degrees,
     with_group,
     with_numbers,
     with_padded_id,
 )
-from careatlas.operators.skew import hot_keys, spread_join
+from careatlas.operators.skew import broadcast_if_small, hot_keys, spread_join
 from careatlas.regions import Region
 from careatlas.rules import ACTIVITY_RULES, EQUIPMENT_RULES, RuleSet
 from careatlas.schemas import (
@@ -46,6 +45,8 @@ from careatlas.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
+HotIds = Sequence[str | None]
+
 # The columns that tell two care activities apart.
 ACTIVITY_FIELDS = ("nofinesset", "rsej", "libactivite", "libmodalite", "libforme", "datefin")
 
@@ -75,7 +76,7 @@ def distinct_activities(raw_activities: DataFrame) -> DataFrame:
     return activity_records(raw_activities).distinct()
 
 
-def hot_facility_ids(rows: DataFrame) -> list[str | None]:
+def hot_facility_ids(rows: DataFrame) -> HotIds:
     """The padded facility ids that hold a large share of an extract or table."""
     return hot_keys(rows, padded_id(FACILITY_ID))
 
@@ -101,7 +102,7 @@ def curate_all_facilities(
         .transform(with_commune_key)
         .transform(with_numbers, "coordxet", "coordyet")
         .transform(with_degrees, settings.projection)
-        .join(communes, "code_insee", "left")
+        .join(broadcast_if_small(communes), "code_insee", "left")
         .transform(with_group, settings.facility_rules)
         .select(*FACILITY_TABLE.columns)
     )
@@ -121,42 +122,37 @@ def curate_facilities(
     return curate_all_facilities(regional, communes, settings)
 
 
-def _with_facility_columns(
-    children: DataFrame, facilities: DataFrame, table: Table, hot_ids: Sequence[str | None]
-) -> DataFrame:
+def _with_facility_columns(children: DataFrame, facilities: DataFrame, table: Table, hot_ids: HotIds) -> DataFrame:
     added = [name for name in facilities.columns if name not in table.columns]
     return spread_join(children, facilities, FACILITY_ID, hot=hot_ids).select(*table.columns, *added)
 
 
-def curate_classified_equipment(
-    classified: DataFrame, facilities: DataFrame, hot_ids: Sequence[str | None]
-) -> DataFrame:
-    """The steps of ``curate_equipment`` after classifying. They sample nothing, so they run on a stream too."""
-    services = distinct_equipment(classified).selectExpr(
-        FACILITY_ID, "nofinessej AS nofinessej_x", "libde", "libta", "libclient", "capinstot", "groupe_equipement"
-    )
-    owners = facilities.withColumnRenamed("nofinessej", "nofinessej_y")
-    return _with_facility_columns(services, owners, EQUIPMENT_TABLE, hot_ids)
-
-
 def curate_equipment(
-    raw_equipment: DataFrame, facilities: DataFrame, rules: RuleSet = EQUIPMENT_RULES
+    raw_equipment: DataFrame,
+    facilities: DataFrame,
+    hot_ids: HotIds,
+    rules: RuleSet = EQUIPMENT_RULES,
+    known_labels: DataFrame | None = None,
 ) -> DataFrame:
     """Each distinct service with its group, once per row of the curated ``facilities`` that has its id.
 
-    Classifying comes first, so that a later filter on the group drops rows before any is shuffled.
+    ``hot_ids`` and ``known_labels`` come from ``hot_facility_ids`` and ``common_labels`` and only affect
+    speed. Classifying comes first, so that a later filter on the group drops rows before any is shuffled.
     """
-    records = equipment_records(raw_equipment)
-    classified = with_group(records, rules, common_labels(records, rules))
-    return curate_classified_equipment(classified, facilities, hot_facility_ids(records))
+    classified = with_group(equipment_records(raw_equipment), rules, known_labels)
+    services = distinct_equipment(classified).selectExpr(
+        FACILITY_ID, "nofinessej AS nofinessej_x", "libde", "libta", "libclient", "capinstot", rules.group_column
+    )
+    owners = facilities.withColumnRenamed("nofinessej", "nofinessej_y")
+    return _with_facility_columns(services, owners, EQUIPMENT_TABLE, hot_ids)
 
 
 def curate_activities(
-    raw_activities: DataFrame, facilities: DataFrame, rules: RuleSet = ACTIVITY_RULES
+    raw_activities: DataFrame, facilities: DataFrame, hot_ids: HotIds, rules: RuleSet = ACTIVITY_RULES
 ) -> DataFrame:
     """Each distinct activity with its group, once per row of the curated ``facilities`` that has its id."""
     activities = with_group(distinct_activities(raw_activities), rules)
-    return _with_facility_columns(activities, facilities, ACTIVITY_TABLE, hot_facility_ids(raw_activities))
+    return _with_facility_columns(activities, facilities, ACTIVITY_TABLE, hot_ids)
 
 
 def population_by_department(raw_communes: DataFrame) -> DataFrame:

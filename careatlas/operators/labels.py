@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.functions.keywords import group_of, matching_groups
+from careatlas.operators.relational import with_computed
 from careatlas.rules import OTHER, RuleSet
 
 
@@ -28,13 +29,11 @@ def compare_rules(rows: DataFrame, rules: RuleSet, legacy: RuleSet) -> DataFrame
 
 def unclear_labels(rows: DataFrame, rules: RuleSet) -> DataFrame:
     """The labels that no rule matches, or that several do, so that only rule order decides."""
-    # Through a generator, the filter stays above the aggregate instead of testing every raw row.
-    matched = F.explode(F.array(matching_groups("label", rules)))
     first = F.coalesce(F.get("matched_groups", 0), F.lit(OTHER))
     return (
         label_counts(rows, rules)
         .dropna(subset="label")
-        .withColumn("matched_groups", matched)
+        .transform(with_computed, "matched_groups", matching_groups("label", rules))
         .where(F.size("matched_groups") != 1)
         .select("label", first.alias("groupe"), "matched_groups", "nb")
     )

@@ -15,7 +15,7 @@ from careatlas.functions.delimited import first_line, lines_after_header
 from careatlas.operators.ordering import with_previous
 from careatlas.operators.relational import union_all
 from careatlas.schemas import COMMUNES, SOURCES
-from careatlas.session import checkpointed
+from careatlas.session import materialized
 
 # A sender's deliveries of one source succeed each other.
 _FEED = ["sender_id", "source"]
@@ -67,13 +67,15 @@ def settle_deliveries(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     when it was due. That as-of join runs along one timeline of arrivals and deadlines, without pairing them.
     """
     used = F.struct("file_id", "nb_bytes", "nb_rows", "md5").alias("used")
-    files = checkpointed(file_facts(landed).select("file_id", *_FEED, F.col("landed_at").alias("at"), used))
-    deadlines = manifest.select("file_id", *_FEED, F.col("due_at").alias("at"), "min_rows").join(
-        files.select("file_id", F.col("used").alias("delivered")), "file_id", "left"
-    )
+    files = materialized(file_facts(landed).select("file_id", *_FEED, F.col("landed_at").alias("at"), used))
+    deadlines = manifest.select("file_id", *_FEED, F.col("due_at").alias("at"), "min_rows")
     # A file that lands at the very deadline sorts before it.
     timeline = union_all([files.withColumn("due", F.lit(False)), deadlines.withColumn("due", F.lit(True))])
-    settled = with_previous(timeline, "last_copy", "used", _FEED, ["at", "due", "file_id"]).where("due")
+    settled = (
+        with_previous(timeline, "last_copy", "used", _FEED, ["at", "due", "file_id"])
+        .where("due")
+        .join(files.select("file_id", F.col("used").alias("delivered")), "file_id", "left")
+    )
 
     file = F.coalesce("delivered", "last_copy")
     passes = (file["nb_bytes"] > 0) & (file["nb_rows"] >= F.col("min_rows"))
@@ -96,6 +98,23 @@ def failed_deliveries(settled: DataFrame) -> DataFrame:
     return settled.where(~F.col("status").isin(*_PASSING_STATUSES))
 
 
+def sender_scorecards(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per sender: the files that it owed, what went wrong with them, and the share that came on time and ok."""
+    arrivals = file_facts(landed).select("file_id", "landed_at", "nb_bytes", "nb_rows")
+    status, is_late = audit_status(), F.col("landed_at") > F.col("due_at")
+    return (
+        manifest.join(arrivals, "file_id", "left")
+        .groupBy("sender_id")
+        .agg(
+            F.count("*").alias("nb_expected"),
+            F.count_if(status == "missing").alias("nb_missing"),
+            F.count_if(status.isin("empty", "too_few_rows")).alias("nb_unusable"),
+            F.count_if(is_late).alias("nb_late"),
+            F.avg(((status == "ok") & ~is_late).cast("double")).alias("reliability"),
+        )
+    )
+
+
 def header_checks(landed: DataFrame) -> DataFrame:
     """For each file, the needed columns that its first line lacks.
 

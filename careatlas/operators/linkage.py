@@ -9,7 +9,7 @@ from careatlas.functions.codes import padded_commune_key
 from careatlas.functions.text import folded
 from careatlas.operators.cleaning import with_commune_key, with_padded_id
 from careatlas.operators.graphs import chain_ends, connected_components
-from careatlas.operators.skew import spread_join
+from careatlas.operators.skew import broadcast_if_small, spread_join
 from careatlas.schemas import FACILITIES, FACILITY_ID
 from careatlas.session import materialized
 
@@ -38,9 +38,10 @@ def resolve_former_communes(
 ) -> DataFrame:
     """The facilities whose commune key is not in the curated ``communes``, with today's key where known."""
     placed = with_commune_key(with_padded_id(raw_facilities)).select(FACILITY_ID, "code_insee")
-    stranded = placed.join(communes.select("code_insee"), "code_insee", "left_anti").dropna().distinct()
-    resolved = stranded.join(commune_successors(commune_codes, communes), "code_insee", "left")
-    return resolved.select(FACILITY_ID, "code_insee", "current_code", "hops")
+    listed = broadcast_if_small(communes.select("code_insee"))
+    stranded = placed.join(listed, "code_insee", "left_anti").dropna().distinct()
+    successors = broadcast_if_small(commune_successors(commune_codes, communes))
+    return stranded.join(successors, "code_insee", "left").select(FACILITY_ID, "code_insee", "current_code", "hops")
 
 
 def _site_marks(raw_facilities: DataFrame) -> DataFrame:

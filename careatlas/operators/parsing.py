@@ -23,7 +23,7 @@ from careatlas.functions.delimited import (
 )
 from careatlas.functions.numbers import is_plain_integer, number
 from careatlas.operators.cleaning import with_padded_id
-from careatlas.operators.relational import union_all
+from careatlas.operators.relational import union_all, with_computed
 from careatlas.schemas import EQUIPMENT, FACILITIES, Source
 
 # The positions of the columns that hold codes, which must stay text even if they look like numbers.
@@ -50,10 +50,9 @@ def _judged_files(landed: DataFrame, source: Source, required: Sequence[str] = (
     ]
     return (
         landed.where(F.col("source") == source.name)
-        # A generator, unlike a projection, is not inlined into later filters: the file is split once.
-        .withColumn("records", F.explode(F.array(split_records("content", separator))))
-        .withColumn("header", F.explode(F.array(F.coalesce(header, F.array()))))
-        .withColumn("reason", first_case(faults))
+        .transform(with_computed, "records", split_records("content", separator))
+        .transform(with_computed, "header", F.coalesce(header, F.array()))
+        .transform(with_computed, "reason", first_case(faults))
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from careatlas.functions.numbers import number
 from careatlas.functions.text import folded
+from careatlas.operators.skew import broadcast_if_small
 from careatlas.schemas import FACILITY_ID
 from careatlas.session import checkpointed, materialized
 
@@ -109,7 +110,7 @@ def with_predicted_capacity(equipment: DataFrame) -> DataFrame:
 def _with_fit(rows: DataFrame, overall: float, effects: dict[str, DataFrame]) -> DataFrame:
     fitted = F.lit(overall)
     for key, table in effects.items():
-        rows = rows.join(table, key, "left")
+        rows = rows.join(broadcast_if_small(table), key, "left")
         fitted += F.coalesce(f"{key}_effect", F.lit(0.0))
     return rows.withColumn("fitted", fitted)
 

@@ -7,16 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.functions.codes import COMMUNE_KEY_WIDTH, ID_WIDTH, department_code
+from careatlas.functions.codes import COMMUNE_KEY_WIDTH, ID_WIDTH, department_code, padded_id
 from careatlas.functions.columns import names_where
 from careatlas.functions.geo import MAINLAND_LATITUDES, MAINLAND_LONGITUDES, is_located
 from careatlas.operators import curation
 from careatlas.operators.cleaning import with_commune_key, with_padded_id
 from careatlas.operators.relational import stacked, union_all
+from careatlas.operators.skew import broadcast_if_small, spread_join
 from careatlas.regions import Region
 from careatlas.registry import Curation
 from careatlas.schemas import ACTIVITIES, EQUIPMENT, FACILITIES, FACILITY_ID
-from careatlas.session import checkpointed
+from careatlas.session import materialized
 from careatlas.sources.tables import literal_table
 
 # The listing fields that consumers of the registry expect to be filled.
@@ -56,6 +57,30 @@ def primary_key_violations(rows: DataFrame, key: str = FACILITY_ID) -> DataFrame
     return counts.withColumn("nb_violations", surplus).where(F.col("nb_violations") > 0)
 
 
+def record_conflicts(rows: DataFrame, columns: Sequence[str], key: str = FACILITY_ID) -> DataFrame:
+    """For each repeated key, the columns on which its rows disagree, with their number of distinct values.
+
+    ``only_gaps`` is true if the rows differ merely by a null, so that they can be merged without a choice.
+    """
+    keyed = materialized(rows.dropna(subset=key).select(key, *columns))
+    repeated = spread_join(keyed, primary_key_violations(keyed, key).select(key), key, "left_semi")
+    cells = repeated.unpivot(key, [F.col(name).cast("string") for name in columns], "column_name", "value")
+    variants = cells.distinct().groupBy(key, "column_name")
+    counts = variants.agg(F.count("*").alias("nb_values"), (F.count("value") == 1).alias("only_gaps"))
+    return counts.where(F.col("nb_values") > 1)
+
+
+def legal_entity_mismatches(equipment: DataFrame) -> DataFrame:
+    """The services filed under another legal entity than their facility, with their rows and capacity."""
+    owners = equipment.groupBy(
+        FACILITY_ID,
+        padded_id("nofinessej_y").alias("facility_entity"),
+        padded_id("nofinessej_x").alias("service_entity"),
+    )
+    totals = owners.agg(F.count("*").alias("nb"), F.sum("capinstot").alias("capacite"))
+    return totals.where("facility_entity <> service_entity")
+
+
 def code_format_violations(facilities: DataFrame) -> DataFrame:
     """Ids and commune keys of the wrong length. A missing id is wrong too; a missing commune key is not."""
     codes = facilities.unpivot([], [FACILITY_ID, "code_insee"], "column_name", "value")
@@ -104,9 +129,9 @@ def row_ledger(registry: Curation) -> DataFrame:
     regional = F.col("departement").isin(registry.settings.region.codes)
     # ``yields`` is the number of curated rows that one distinct row gives, and null for an orphan.
     yields = F.when(regional, F.coalesce("commune_rows", F.lit(1))).otherwise(0)
-    facilities = checkpointed(
+    facilities = materialized(
         with_commune_key(_with_copies(curation.facility_records(registry.extract(FACILITIES))))
-        .join(commune_rows, "code_insee", "left")
+        .join(broadcast_if_small(commune_rows), "code_insee", "left")
         .select(FACILITY_ID, "copies", F.lit(1).alias("records"), yields.alias("yields"))
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,15 @@ def stacked(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value that is filtered on next.
+
+    Catalyst would push that filter down with the whole formula in place of every mention of the column.
+    It leaves the output of a generator alone, so the value is computed here, once per row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def least_per_key(rows: DataFrame, key: str) -> DataFrame:
     """For each key the whole row that sorts first by the other columns in order, nulls first."""
     others = [name for name in rows.columns if name != key]

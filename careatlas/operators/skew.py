@@ -28,6 +28,11 @@ def is_small(rows: DataFrame) -> bool:
     return int(estimate) <= int(rows.sparkSession.conf.get(*SMALL_TABLE_BYTES))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Send a small lookup table to every task. A larger one is shuffled, and Spark splits skewed partitions."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
 def hot_keys(rows: DataFrame, key: Column) -> list:
     """The heaviest values of ``key``, null included. A small table is not sampled: it has none.
 
@@ -42,14 +47,30 @@ def hot_keys(rows: DataFrame, key: Column) -> list:
     return [row.key for row in heaviest.take(MAX_HOT_KEYS)]
 
 
+def _nb_slices(rows: DataFrame) -> int:
+    return _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_among(key: str, hot: Sequence) -> Column:
+    return F.col(key).isin([value for value in hot if value is not None])
+
+
+def slice_of(rows: DataFrame, key: str, hot: Sequence) -> Column:
+    """A number that deals the rows of hot and null keys into slices; all other rows are in slice 0.
+
+    It is a hash of the row's content, so a retried task deals every row as the lost one did.
+    """
+    dealt = F.pmod(F.hash(*rows.columns), F.lit(_nb_slices(rows)))
+    return F.when(F.col(key).isNull() | _is_among(key, hot), dealt).otherwise(0)
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
 ) -> DataFrame:
     """``left.join(right, key, how)``, with the left rows of each hot key spread over all partitions.
 
-    Those rows are dealt into slices by a hash of their content, which a retried task repeats exactly,
-    and the right rows of the key are copied to every slice. The result does not depend on ``hot``, which
-    is sampled from ``left`` unless the caller has a cheaper table to sample.
+    Those rows are dealt into slices, and the right rows of the key are copied to every slice. The result
+    does not depend on ``hot``, which is sampled from ``left`` unless the caller knows a cheaper way.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched right rows")
@@ -58,10 +79,7 @@ def spread_join(
     if not hot:
         return left.join(right, key, how)
 
-    slices = _SLICES_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    own_slice = F.when(F.col(key).isNull() | is_hot, F.pmod(F.hash(*left.columns), F.lit(slices)))
-    every_slice = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
-    dealt = left.withColumn(_SLICE, own_slice.otherwise(0))
-    copied = right.withColumn(_SLICE, F.explode(every_slice))
+    last_slice = F.when(_is_among(key, hot), _nb_slices(left) - 1).otherwise(0)
+    dealt = left.withColumn(_SLICE, slice_of(left, key, hot))
+    copied = right.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), last_slice)))
     return dealt.join(copied, [key, _SLICE], how).drop(_SLICE)

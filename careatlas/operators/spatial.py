@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careatlas.functions.geo import EARTH_RADIUS_KM, distance_km, position_km
+from careatlas.operators.skew import broadcast_if_small
 from careatlas.session import checkpointed
 
 _AXES = ("cube_x", "cube_y", "cube_z")
@@ -42,7 +43,7 @@ def within(origins: DataFrame, points: DataFrame, radius_km: float) -> DataFrame
         touched = F.sequence(F.floor((centre - reach) / radius_km), F.floor((centre + reach) / radius_km))
         origins = origins.withColumn(axis, F.explode(touched))
     own_cube = F.array(*[F.floor(value / radius_km) for value in position_km("latitude", "longitude")])
-    origins = origins.withColumn("cube", F.array(*_AXES)).drop(*_AXES)
+    origins = broadcast_if_small(origins.withColumn("cube", F.array(*_AXES)).drop(*_AXES))
     return points.withColumn("cube", own_cube).join(origins, "cube").drop("cube").where(_distance() <= radius_km)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +30,16 @@ _MIN_AGREEMENT = 0.9
 _LABEL_COLUMNS = ("source", "label", "nb", "issue", "current_group")
 
 
-def _any_spelling(keyword: str) -> str:
-    """A pattern for the keyword with other accents, spacing, apostrophes, dots or plurals."""
+@cache
+def _any_accent(plain: str) -> str:
+    accented = "".join(c for c, spelling in ascii_spellings().items() if c <= "\xff" and spelling == plain)
+    return rf"[{plain}{accented}]\p{{M}}*"
 
-    def letter(plain: str) -> str:
-        accented = "".join(c for c, spelling in ascii_spellings().items() if c <= "\xff" and spelling == plain)
-        return rf"[{plain}{accented}]\p{{M}}*"
 
+def _any_spelling(keyword: str) -> str:
+    """A pattern for the keyword with other accents, spacing, apostrophes, dots or plurals."""
     unaccented = "".join(c for c in unicodedata.normalize("NFKD", keyword) if not unicodedata.combining(c))
-    words = [r"\.?".join(map(letter, word)) for word in re.findall(r"\w+", unaccented)]
+    words = [r"\.?".join(map(_any_accent, word)) for word in re.findall(r"\w+", unaccented)]
     return r"s?[\s\h.'’-]*".join(words)
 
 

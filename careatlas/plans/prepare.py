@@ -23,14 +23,15 @@ def extract_paths(input_dir: str) -> dict[Source, str]:
 def open_extracts(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, multiline: bool = True
 ) -> Curation:
-    """The curation of an input folder. A missing extract or needed column fails here, before any work."""
-    curation = Curation.from_delimited(spark, extract_paths(input_dir), settings, multiline)
-
-    def check(source: Source) -> None:
-        source.conform(curation.extract(source))
-
-    run_together(spark, [partial(check, source) for source in SOURCES])
-    return curation
+    """The curation of an input folder.
+
+    The text is parsed once, into Parquet, from which later steps read only the columns that they need. A
+    missing extract or column fails before any work, and a broken record before any output.
+    """
+    delimited = Curation.from_delimited(spark, extract_paths(input_dir), settings, multiline)
+    extracts = run_together(spark, [partial(delimited.extract, source) for source in SOURCES])
+    parsed = run_together(spark, [partial(materialized, rows) for rows in extracts])
+    return Curation(spark, dict(zip(SOURCES, parsed)).get, settings)
 
 
 def report_quality(registry: Registry, output_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from careatlas.operators.curation import curate_all_facilities, department_regions
 from careatlas.operators.relational import stacked, union_all
+from careatlas.operators.skew import broadcast_if_small
 from careatlas.registry import Curation, Registry, StoredRegistry
 from careatlas.schemas import (
     ACTIVITY_TABLE,
@@ -80,7 +81,7 @@ def publish_all_regions(curation: Curation, output_dir: str) -> None:
     Which region a department belongs to is read from the commune extract.
     """
     facilities = curate_all_facilities(curation.extract(FACILITIES), curation.communes, curation.settings)
-    placed = facilities.join(department_regions(curation.extract(COMMUNES)), "departement")
+    placed = facilities.join(broadcast_if_small(department_regions(curation.extract(COMMUNES))), "departement")
     nationwide = curation.with_stored_facilities(placed.select(*FACILITY_TABLE.columns, REGION_CODE))
     with VersionedFolder(curation.spark, f"{output_dir}/regions").new_version() as version:
         _write_tables(nationwide, EXPORTED_TABLES, version, REGION_CODE)

@@ -16,6 +16,10 @@ _CENTRES = f"""(
 
 _FROM_CENTRE = sql.distance_km("latitude_commune", "longitude_commune", "latitude", "longitude")
 
+_SITES_IN_REACH = f"""{_CENTRES} LEFT JOIN (
+    SELECT nofinesset, latitude, longitude, sum(capinstot) AS places FROM equipment
+    WHERE groupe_equipement = 'Personnes âgées' GROUP BY ALL) ON {_FROM_CENTRE} <= 10"""
+
 
 def communes_without_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department and facility group, the communes and inhabitants that have no such facility."""
@@ -61,10 +65,24 @@ def capacity_within_reach(
 
 CAPACITY_WITHIN_REACH_SQL = f"""{sql.CURATED}
     SELECT code_insee, count(DISTINCT nofinesset) AS nb_etablissements, coalesce(sum(places), 0) AS capacite
-    FROM {_CENTRES} LEFT JOIN (
-        SELECT nofinesset, latitude, longitude, sum(capinstot) AS places FROM equipment
-        WHERE groupe_equipement = 'Personnes âgées' GROUP BY ALL) ON {_FROM_CENTRE} <= 10
-    GROUP BY code_insee"""
+    FROM {_SITES_IN_REACH} GROUP BY code_insee"""
+
+
+def capacity_accessibility(
+    spark: SparkSession, data_dir: str, groupe: str = "Personnes âgées", radius_km: float = 10.0
+) -> DataFrame:
+    """For every commune, the places in reach per 100,000 of the inhabitants who compete for them."""
+    registry = Curation.from_parquet(spark, data_dir)
+    return access.capacity_accessibility(registry, registry.communes, groupe, radius_km)
+
+
+CAPACITY_ACCESSIBILITY_SQL = f"""{sql.CURATED}, shares AS (
+        SELECT code_insee,
+            places * 100000 / nullif(sum(people) OVER (PARTITION BY nofinesset, latitude, longitude), 0) AS share
+        FROM {_SITES_IN_REACH}
+        JOIN (SELECT code_insee, max(population) AS people FROM communes GROUP BY 1) USING (code_insee)
+    )
+    SELECT code_insee, coalesce(sum(share), 0) AS places_pour_100000 FROM shares GROUP BY code_insee"""
 
 
 def misplaced_facilities(spark: SparkSession, data_dir: str, max_distance_km: float = 20.0) -> DataFrame:

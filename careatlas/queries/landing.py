@@ -78,6 +78,21 @@ COLLECT_SOURCES_SQL = f"""
     FROM verified"""
 
 
+def sender_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per local office, how many of the files that it owed were missing, unusable or late."""
+    return landing.sender_scorecards(_manifest(spark, data_dir), _landed(spark, data_dir))
+
+
+SENDER_SCORECARDS_SQL = f"""
+    SELECT m.sender_id, count(*) AS nb_expected, count(*) FILTER (status = 'missing') AS nb_missing,
+        count(*) FILTER (status NOT IN ('missing', 'ok')) AS nb_unusable,
+        count(*) FILTER (landed_at > due_at) AS nb_late,
+        count(*) FILTER (status = 'ok' AND landed_at <= due_at) / count(*) AS reliability
+    FROM source_manifest m
+    JOIN ({AUDIT_SOURCE_FILES_SQL}) USING (file_id) LEFT JOIN landed_files USING (file_id)
+    GROUP BY m.sender_id"""
+
+
 def check_source_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landed file, the columns that a build needs and its header lacks."""
     return landing.header_checks(_landed(spark, data_dir))

@@ -9,7 +9,7 @@ from careatlas.plans import export, publish, refresh, validate
 from careatlas.queries import sql_fragments as sql
 from careatlas.regions import OCCITANIE
 from careatlas.registry import Curation
-from careatlas.schemas import FACILITY_TABLE
+from careatlas.schemas import FACILITY_FIELDS, FACILITY_TABLE
 from careatlas.session import scratch_folder
 from careatlas.sources.tables import read_input
 
@@ -122,6 +122,20 @@ def merge_facility_updates(spark: SparkSession, data_dir: str, output_dir: str |
 MERGE_FACILITY_UPDATES_SQL = f"SELECT * FROM {sql.MERGED_EXTRACT}"
 
 
+def facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that ``facility_updates`` gave a facility, with the period in which it held."""
+    return changes.facility_history(read_input(spark, data_dir, "facility_updates"))
+
+
+FACILITY_HISTORY_SQL = f"""
+    SELECT {sql.names(FACILITY_FIELDS)}, update_id, closed IS TRUE AS closed, changed_at AS valid_from,
+        lead(changed_at) OVER (PARTITION BY nofinesset ORDER BY changed_at) AS valid_to
+    FROM (
+        SELECT * FROM (SELECT * REPLACE ({sql.PADDED_ID} AS nofinesset) FROM facility_updates)
+        WHERE nofinesset IS NOT NULL AND changed_at IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY nofinesset, changed_at ORDER BY update_id DESC) = 1)"""
+
+
 def diff_facility_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region's facilities that ``facility_updates`` add, remove or change."""
     updates = read_input(spark, data_dir, "facility_updates")

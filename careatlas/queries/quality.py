@@ -9,7 +9,7 @@ from careatlas.operators.listings import FACILITY_LISTING
 from careatlas.queries import sql_fragments as sql
 from careatlas.regions import OCCITANIE, Region
 from careatlas.registry import Curation
-from careatlas.schemas import ACTIVITIES, EQUIPMENT, FACILITIES, FACILITY_TABLE
+from careatlas.schemas import ACTIVITIES, EQUIPMENT, FACILITIES, FACILITY_FIELDS, FACILITY_TABLE
 from careatlas.sources.tables import read_input
 
 
@@ -54,6 +54,31 @@ CHECK_PRIMARY_KEY_SQL = f"""{sql.CURATED}
     FROM facilities GROUP BY nofinesset HAVING nofinesset IS NULL OR count(*) > 1"""
 
 
+def facility_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each repeated facility id, the columns on which its rows disagree."""
+    return quality.record_conflicts(_facilities(spark, data_dir), FACILITY_FIELDS[1:])
+
+
+FACILITY_RECORD_CONFLICTS_SQL = sql.CURATED + " UNION ALL ".join(
+    f"""
+    SELECT nofinesset, '{name}' AS column_name, count(DISTINCT [{name}]) AS nb_values,
+        count(DISTINCT {name}) = 1 AS only_gaps
+    FROM facilities WHERE nofinesset IS NOT NULL GROUP BY nofinesset HAVING nb_values > 1"""
+    for name in FACILITY_FIELDS[1:]
+)
+
+
+def check_legal_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The services that name another legal entity than their facility does, and the capacity at stake."""
+    return quality.legal_entity_mismatches(Curation.from_parquet(spark, data_dir).equipment)
+
+
+CHECK_LEGAL_ENTITIES_SQL = f"""{sql.CURATED}
+    SELECT nofinesset, {sql.padded("nofinessej_y", 9)} AS facility_entity,
+        {sql.padded("nofinessej_x", 9)} AS service_entity, count(*) AS nb, sum(capinstot) AS capacite
+    FROM equipment WHERE facility_entity <> service_entity GROUP BY 1, 2, 3"""
+
+
 def check_code_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facility ids and commune keys of the wrong length."""
     return quality.code_format_violations(_facilities(spark, data_dir))

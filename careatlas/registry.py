@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from careatlas.functions.codes import padded_id
 from careatlas.operators import curation
+from careatlas.operators.cleaning import common_labels
 from careatlas.operators.relational import union_all
 from careatlas.operators.skew import spread_join
 from careatlas.schemas import (
@@ -85,6 +86,9 @@ class Curation(Registry):
     ) -> None:
         super().__init__(spark, settings)
         self._read = cache(read)
+        # Heavy ids and common labels are sampled from the whole extracts, also for a part of the registry.
+        self._whole_extract = self.extract
+        self._hot_ids = cache(lambda source: curation.hot_facility_ids(self.extract(source)))
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Curation:
@@ -107,9 +111,9 @@ class Curation(Registry):
         return cls(spark, read, settings)
 
     def extract(self, source: Source) -> DataFrame:
-        """One raw extract. Raises ``FileNotFoundError`` if it does not exist."""
+        """One raw extract. Raises ``FileNotFoundError`` or ``MissingColumnsError`` if it is unusable."""
         try:
-            return self._read(source)
+            return source.conform(self._read(source))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -136,13 +140,14 @@ class Curation(Registry):
 
     @cached_property
     def equipment(self) -> DataFrame:
-        rules = self.settings.equipment_rules
-        return curation.curate_equipment(self.extract(EQUIPMENT), self.facilities, rules)
+        rules, hot_ids = self.settings.equipment_rules, self._hot_ids(EQUIPMENT)
+        known_labels = common_labels(self._whole_extract(EQUIPMENT), rules)
+        return curation.curate_equipment(self.extract(EQUIPMENT), self.facilities, hot_ids, rules, known_labels)
 
     @cached_property
     def activities(self) -> DataFrame:
-        rules = self.settings.activity_rules
-        return curation.curate_activities(self.extract(ACTIVITIES), self.facilities, rules)
+        rules, hot_ids = self.settings.activity_rules, self._hot_ids(ACTIVITIES)
+        return curation.curate_activities(self.extract(ACTIVITIES), self.facilities, hot_ids, rules)
 
     @cached_property
     def departments(self) -> DataFrame:
@@ -155,21 +160,23 @@ class Curation(Registry):
     def facility_flags(self) -> DataFrame:
         # Repeats do not change a flag, so only the id column of the two large extracts is read.
         flags = _flags_per_id(self.extract(EQUIPMENT), self.extract(ACTIVITIES))
-        return _beside_facilities(self.facilities, flags, self.extract(FACILITIES))
+        return _beside_facilities(self.facilities, flags, self._hot_ids(FACILITIES))
 
     def facility_totals(self) -> DataFrame:
         totals = _totals_per_id(
             curation.distinct_equipment(self.extract(EQUIPMENT)),
             curation.distinct_activities(self.extract(ACTIVITIES)),
         )
-        return _beside_facilities(self.facilities, totals, self.extract(FACILITIES))
+        return _beside_facilities(self.facilities, totals, self._hot_ids(FACILITIES))
 
     def restricted_to(self, ids: DataFrame) -> Curation:
         def read(source: Source) -> DataFrame:
             rows = self.extract(source)
-            return rows if source == COMMUNES else _rows_of(rows, ids)
+            return rows if source == COMMUNES else _rows_of(rows, ids, self._hot_ids(source))
 
-        return Curation(self.spark, read, self.settings)
+        part = Curation(self.spark, read, self.settings)
+        part._whole_extract, part._hot_ids = self._whole_extract, self._hot_ids
+        return part
 
 
 class StoredRegistry(Registry):
@@ -205,7 +212,7 @@ class StoredRegistry(Registry):
 
     def facility_flags(self) -> DataFrame:
         flags = _flags_per_id(self.equipment, self.activities)
-        return _beside_facilities(self.facilities, flags, self.facilities)
+        return _beside_facilities(self.facilities, flags, curation.hot_facility_ids(self.facilities))
 
     def facility_totals(self) -> DataFrame:
         # The stored children come once per facility row with their id: give each row its equal share.
@@ -217,21 +224,21 @@ class StoredRegistry(Registry):
             "capacity / n_rows AS capacity",
             "n_activ div n_rows AS n_activ",
         )
-        return _beside_facilities(self.facilities, shares, self.facilities)
+        return _beside_facilities(self.facilities, shares, curation.hot_facility_ids(self.facilities))
 
     def restricted_to(self, ids: DataFrame) -> StoredRegistry:
         def read(table: Table) -> DataFrame:
             rows = self.table(table)
-            return rows if table == DEPARTMENT_TABLE else _rows_of(rows, ids)
+            return rows if table == DEPARTMENT_TABLE else _rows_of(rows, ids, curation.hot_facility_ids(rows))
 
         return StoredRegistry(self.spark, read, self.settings)
 
 
-def _rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+def _rows_of(rows: DataFrame, ids: DataFrame, hot_ids: curation.HotIds) -> DataFrame:
     """The rows, unchanged, whose padded id is among the padded ``ids``."""
     wanted = ids.select(padded_id(FACILITY_ID).alias("_id")).distinct()
     keyed = rows.withColumn("_id", padded_id(FACILITY_ID))
-    return spread_join(keyed, wanted, "_id", "left_semi").drop("_id")
+    return spread_join(keyed, wanted, "_id", "left_semi", hot_ids).drop("_id")
 
 
 def _flags_per_id(equipment: DataFrame, activities: DataFrame) -> DataFrame:
@@ -258,8 +265,8 @@ def _totals_per_id(equipment: DataFrame, activities: DataFrame) -> DataFrame:
     )
 
 
-def _beside_facilities(facilities: DataFrame, per_id: DataFrame, sampled: DataFrame) -> DataFrame:
+def _beside_facilities(facilities: DataFrame, per_id: DataFrame, hot_ids: curation.HotIds) -> DataFrame:
     """Attach a summary with one row per id. Without children, counts are 0, flags false and sums null."""
-    joined = spread_join(facilities, per_id, FACILITY_ID, "left", curation.hot_facility_ids(sampled))
+    joined = spread_join(facilities, per_id, FACILITY_ID, "left", hot_ids)
     childless = {"n_equip": 0, "n_activ": 0, "has_equipment": False, "has_care": False}
     return joined.fillna({name: value for name, value in childless.items() if name in per_id.columns})

@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Sketches per department and group number a few hundred: keep them in the hash map.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The heaviest aggregates drop repeats among wide, nearly all distinct rows: a first-level map only costs.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording the Python call site of every column costs several JVM calls per column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from careatlas.operators.cleaning import with_group
-from careatlas.operators.curation import ACTIVITY_FIELDS, activity_records, hot_facility_ids
-from careatlas.operators.skew import spread_join
+from careatlas.operators.curation import activity_records, hot_facility_ids
+from careatlas.operators.relational import union_all
+from careatlas.operators.skew import slice_of, spread_join
 from careatlas.registry import Registry
 from careatlas.schemas import FACILITY_ID
 from careatlas.session import materialized
@@ -30,24 +31,25 @@ def start_care_statistics(
     """Maintain the activities and the exact number of distinct facilities per department and group.
 
     A stream cannot count distinct values, and a set of ids per group would grow without bound in one state
-    row. So each row states two facts, "this activity exists" and "this facility offers this group". Repeated
-    facts are dropped, in state that is spread over all partitions, and what remains is simply added up.
+    row. So the stream is reduced to news of two kinds, activities not seen before and offers (a facility
+    and a group) not seen before, which are simply added up. What has been seen is spread over all partitions.
 
     The largest facilities are taken from ``history``, any static table of activity rows. It only affects speed.
     """
     hot_ids = [] if history is None else hot_facility_ids(history)
     sites = materialized(registry.facilities.groupBy(FACILITY_ID, "departement").agg(F.count("*").alias("copies")))
-    activity_or_offer = F.explode(F.array(F.struct(*ACTIVITY_FIELDS), F.lit(None)))
-    facts = (
-        with_group(activity_records(raw_activities), registry.settings.activity_rules)
-        .select(FACILITY_ID, "groupe_activites", activity_or_offer.alias("activity"))
-        .distinct()
-    )
-    is_offer = F.col("activity").isNull()
+    activities = with_group(activity_records(raw_activities), registry.settings.activity_rules)
+
+    offer = [FACILITY_ID, "groupe_activites"]
+    new_activities = activities.distinct().withColumn("is_offer", F.lit(False))
+    # A huge facility repeats a few offers endlessly, so they are first thinned out slice by slice.
+    thinned = activities.select(*offer, slice_of(activities, FACILITY_ID, hot_ids).alias("slice")).distinct()
+    new_offers = thinned.select(*offer).distinct().withColumn("is_offer", F.lit(True))
+
     statistics = (
-        spread_join(facts, sites, FACILITY_ID, hot=hot_ids)
+        spread_join(union_all([new_activities, new_offers]), sites, FACILITY_ID, hot=hot_ids)
         .groupBy("departement", "groupe_activites")
-        .agg(F.sum(F.when(~is_offer, F.col("copies"))).alias("nb"), F.count_if(is_offer).alias("nb_etablissements"))
+        .agg(F.expr("sum(if(is_offer, 0, copies)) AS nb"), F.count_if("is_offer").alias("nb_etablissements"))
     )
     return runtime.start_summary(statistics, _job_dir(output_dir), interval)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from careatlas.operators.cleaning import common_labels, with_group
-from careatlas.operators.curation import curate_classified_equipment, hot_facility_ids
+from careatlas.operators.cleaning import common_labels
+from careatlas.operators.curation import curate_equipment, hot_facility_ids
 from careatlas.registry import Registry
 from careatlas.schemas import EQUIPMENT_TABLE, Table
 from careatlas.session import materialized
@@ -41,11 +41,10 @@ def start_equipment_curation(
     of equipment rows. It only affects speed.
     """
     rules = registry.settings.equipment_rules
-    hot_ids, known = [], None
+    hot_ids, known_labels = [], None
     if history is not None:
-        hot_ids, known = hot_facility_ids(history), materialized(common_labels(history, rules))
-    classified = with_group(raw_equipment, rules, known)
-    curated = curate_classified_equipment(classified, materialized(registry.facilities), hot_ids)
+        hot_ids, known_labels = hot_facility_ids(history), materialized(common_labels(history, rules))
+    curated = curate_equipment(raw_equipment, materialized(registry.facilities), hot_ids, rules, known_labels)
     writer = (
         curated.select(*STREAMED_EQUIPMENT.columns)
         .writeStream.format("parquet")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -62,6 +63,13 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> list[tuple]:
     return sorted(tuples(rows, *columns) if isinstance(rows, DataFrame) else rows, key=_sort_key)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with session_conf(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with redirect_stdout(io.StringIO()) as printed:
+            rows.explain()
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"threads": 1}) as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -78,10 +78,12 @@ def places():
 
 
 def spatial_tables(spark, origins, points):
-    origin_schema = "origin int, origin_latitude double, origin_longitude double"
+    def numbered(places, schema):
+        return literal_table(spark, [(n, *place) for n, place in enumerate(places)], schema)
+
     return (
-        literal_table(spark, [(n, *place) for n, place in enumerate(origins)], origin_schema),
-        literal_table(spark, [(n, *place) for n, place in enumerate(points)], "id int, latitude double, longitude double"),
+        numbered(origins, "origin int, origin_latitude double, origin_longitude double"),
+        numbered(points, "id int, latitude double, longitude double"),
     )
 
 

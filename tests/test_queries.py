@@ -1,11 +1,13 @@
-"""Every query that has a statement in SQL gives that statement's rows."""
+"""Every query that has a statement in SQL gives that statement's rows, without cross joins or Python."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from careatlas.queries.catalog import QUERIES
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, plan_of, run_sql
 
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 
@@ -19,7 +21,9 @@ ORDERED = {
 
 def check(spark, name, data_dir):
     query = QUERIES[name]
-    assert_same_table(query.run(spark, data_dir).toArrow(), run_sql(query.sql, data_dir), name in ORDERED)
+    result = query.run(spark, data_dir)
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_same_table(result.toArrow(), run_sql(query.sql, data_dir), name in ORDERED)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

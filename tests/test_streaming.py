@@ -71,7 +71,11 @@ def test_care_statistics_count_nothing_twice(spark, awkward_dir, output_dir, fee
 def test_deliveries_are_tallied_by_utc_day_in_any_time_zone(spark, awkward_dir, output_dir, feed):
     manifest, landed = (read_input(spark, awkward_dir, name) for name in ("source_manifest", "landed_files"))
     with session_conf(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        feed("landed_files", LANDED_FILE_SCHEMA, lambda rows: deliveries.start_delivery_audit(rows, manifest, output_dir))
+        feed(
+            "landed_files",
+            LANDED_FILE_SCHEMA,
+            lambda rows: deliveries.start_delivery_audit(rows, manifest, output_dir),
+        )
     tally = deliveries.load_delivery_audit(spark, output_dir).toArrow()
     assert_same_table(tally, deliveries.daily_tally(landed, manifest).toArrow())
     assert {day.day for day in tally["landed_day"].to_pylist()} == {1, 2, 9}
