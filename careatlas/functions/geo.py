@@ -21,7 +21,8 @@ MAINLAND_LONGITUDES = (-5.0, 10.0)
 class ConicProjection:
     """A Lambert conformal conic projection with two northern standard parallels, in degrees and metres.
 
-    The formulas are those of Snyder, *Map Projections: A Working Manual* (USGS, 1987), chapters 3 and 15.
+    The formulas are those of Snyder, *Map Projections: A Working Manual* (USGS, 1987), chapter 15. Latitude
+    comes from Krüger's series in the third flattening, which is as exact as a double and needs no iteration.
     """
 
     semi_major_axis: float
@@ -56,12 +57,14 @@ class ConicProjection:
     @property
     def latitude_series(self) -> tuple[float, ...]:
         """The factors of sin 2χ, sin 4χ, ... that turn a conformal latitude χ into a geodetic one."""
-        e2, e4, e6, e8 = (self.eccentricity**power for power in (2, 4, 6, 8))
+        axis_ratio = math.sqrt(1 - self.eccentricity**2)
+        n = (1 - axis_ratio) / (1 + axis_ratio)
         return (
-            e2 / 2 + 5 * e4 / 24 + e6 / 12 + 13 * e8 / 360,
-            7 * e4 / 48 + 29 * e6 / 240 + 811 * e8 / 11520,
-            7 * e6 / 120 + 81 * e8 / 1120,
-            4279 * e8 / 161280,
+            2 * n - 2 / 3 * n**2 - 2 * n**3 + 116 / 45 * n**4 + 26 / 45 * n**5,
+            7 / 3 * n**2 - 8 / 5 * n**3 - 227 / 45 * n**4 + 2704 / 315 * n**5,
+            56 / 15 * n**3 - 136 / 35 * n**4 - 1262 / 105 * n**5,
+            4279 / 630 * n**4 - 332 / 35 * n**5,
+            4174 / 315 * n**5,
         )
 
 

@@ -17,7 +17,7 @@ from careatlas.registry import StoredRegistry
 from careatlas.schemas import ACTIVITIES, COMMUNES, EQUIPMENT
 from careatlas.session import run_together
 from careatlas.settings import DEFAULTS, Settings
-from careatlas.sources.audit import audit_extracts
+from careatlas.sources.audit import audit_extracts, measure_extracts
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +26,10 @@ MIN_EXTRACT_ROWS = {EQUIPMENT: 5_000, ACTIVITIES: 5_000, COMMUNES: 30_000}
 
 
 def report_extracts(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Audit the extract files and write the report. A failure only warns: a short extract is still usable."""
-    audit = audit_extracts(spark, extract_paths(input_dir), MIN_EXTRACT_ROWS)
-    report = save_report(audit, output_dir, "source_audit")
+    """Audit the extract files and write the reports. A failure only warns: a short extract is still usable."""
+    paths = extract_paths(input_dir)
+    files = save_report(measure_extracts(spark, paths), output_dir, "source_files")
+    report = save_report(audit_extracts(files, paths, MIN_EXTRACT_ROWS), output_dir, "source_audit")
     for failure in failed_deliveries(report).select("source", "status").collect():
         log.warning("the %s extract failed its audit: %s", failure.source, failure.status)
     return report

@@ -16,33 +16,32 @@ from careatlas.sources.tables import literal_table
 # A file up to this size is hashed in memory. A larger one is streamed, since a Spark value ends at 2 GiB.
 MAX_IN_MEMORY_BYTES = 64 * 1024 * 1024
 
-_FILE_SCHEMA = "source string, path string, nb_bytes long, nb_rows long, md5 string"
+_FILE_SCHEMA = "source string, path string, nb_bytes long, md5 string, nb_rows long"
 
 
-def audit_extracts(
-    spark: SparkSession,
-    paths: Mapping[Source, str],
-    min_rows: Mapping[Source, int],
-    max_in_memory_bytes: int = MAX_IN_MEMORY_BYTES,
+def measure_extracts(
+    spark: SparkSession, paths: Mapping[Source, str], max_in_memory_bytes: int = MAX_IN_MEMORY_BYTES
 ) -> DataFrame:
-    """Per source: its size, its lines apart from headers, its ``status``, and its ``files`` with their MD5."""
-    present = {source: path for source, path in paths.items() if Location(spark, path).exists()}
+    """Each non-empty file of each source with its size, its lines apart from the header, and its MD5."""
+    extracts = {source.name: Location(spark, path) for source, path in paths.items()}
+    measured = {name: _measure_files(at, max_in_memory_bytes) for name, at in extracts.items() if at.exists()}
+    return stacked(measured, "source") if measured else literal_table(spark, [], _FILE_SCHEMA)
+
+
+def audit_extracts(files: DataFrame, paths: Mapping[Source, str], min_rows: Mapping[Source, int]) -> DataFrame:
+    """Per source, from ``measure_extracts``: its size, its lines and its ``status``."""
+    spark = files.sparkSession
     expected = literal_table(
         spark,
-        [(source.name, min_rows.get(source, 0), source in present) for source in paths],
+        [(source.name, min_rows.get(source, 0), Location(spark, path).exists()) for source, path in paths.items()],
         "source string, min_rows long, present boolean",
     )
-    measured = {s.name: _measure_files(Location(spark, path), max_in_memory_bytes) for s, path in present.items()}
-    files = stacked(measured, "source") if measured else literal_table(spark, [], _FILE_SCHEMA)
-    totals = files.groupBy("source").agg(
-        F.sum("nb_bytes").alias("nb_bytes"),
-        F.sum("nb_rows").alias("nb_rows"),
-        F.sort_array(F.collect_list(F.struct("path", "md5"))).alias("files"),
-    )
+    measures = ("nb_bytes", "nb_rows")
+    totals = files.groupBy("source").agg(*[F.sum(name).alias(name) for name in measures])
     # Spark's readers skip empty files, so a source that is present but has no totals is empty.
-    zero_if_present = {name: F.coalesce(name, F.when(F.col("present"), 0)) for name in ("nb_bytes", "nb_rows")}
+    zero_if_present = {name: F.coalesce(name, F.when(F.col("present"), 0)) for name in measures}
     audited = expected.join(totals, "source", "left").withColumns(zero_if_present)
-    return audited.select("source", "min_rows", "nb_bytes", "nb_rows", audit_status().alias("status"), "files")
+    return audited.select("source", "min_rows", *measures, audit_status().alias("status"))
 
 
 def _measure_files(extract: Location, max_in_memory_bytes: int) -> DataFrame:

@@ -90,9 +90,9 @@ def read_typed(spark: SparkSession, path: str, schema: StructType, separator: st
     return rows.select(*map(_typed, schema))
 
 
-def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
-    """Write a new folder of headed files, one per partition. Null is an empty field; nothing is trimmed."""
-    rows.write.csv(
+def write_delimited(rows: DataFrame, path: str, separator: str = ",", rows_per_file: int = 250_000) -> None:
+    """Write a new folder of headed files, each small enough for one task to read. Null is an empty field."""
+    rows.write.option("maxRecordsPerFile", rows_per_file).csv(
         path,
         sep=separator,
         header=True,

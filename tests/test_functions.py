@@ -202,7 +202,12 @@ def test_projecting_with_the_published_constants_and_back_returns_the_point(spar
 
     grid = [(longitude, latitude) for longitude in range(-170, 180, 17) for latitude in range(-40, 90, 7)]
     for found, point in zip(degrees(spark, [projected(*point) for point in grid]), grid):
-        assert found == pytest.approx(point, abs=1e-8)
+        assert found == pytest.approx(point, abs=1e-9)
+
+
+def test_a_latitude_a_hair_below_a_half_millionth_is_not_taken_up(spark):
+    ((_, latitude),) = degrees(spark, [(644966.1, 6243824.8)])
+    assert f"{latitude:.6f}" == "43.291467"
 
 
 def test_distances(spark):

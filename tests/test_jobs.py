@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -25,7 +27,8 @@ from careatlas.schemas import (
 )
 from careatlas.sources.storage import load_table
 from careatlas.sources.tables import literal_table
-from tests.support import assert_same_table, bag, curation_of, extract, tuples
+from careatlas.streaming.equipment import load_streamed_equipment
+from tests.support import assert_same_table, bag, curation_of, extract, plan_of, tuples
 
 # Extracts made up for the tests.
 EXTRACTS = {
@@ -214,3 +217,26 @@ def test_queries_take_arguments_on_the_command_line(spark, sample_dir, output_di
     assert bag(result, "position", "departement") == [(6, "09"), (7, "09")]
     assert cli.main([*command, "--set", "limit=0"]) == cli.BAD_INPUT
     assert cli.main([*command, "--set", "colour=red"]) == cli.BAD_INPUT
+
+
+def test_a_published_registry_is_kept_up_from_the_command_line(spark, input_dir, output_dir):
+    publish.publish_registry(prepare.open_extracts(spark, input_dir), output_dir)
+    updates(spark, (1, 1, "750000003", "34", False)).write.parquet(f"{input_dir}/updates")
+    assert cli.main(["refresh", input_dir, output_dir, "--updates", f"{input_dir}/updates"]) == cli.SUCCEEDED
+
+    extract(spark, EQUIPMENT, [{"nofinesset": "750000003", "libde": "Cure"}]).write.parquet(f"{input_dir}/inbox")
+    assert cli.main(["stream", "equipment", f"{input_dir}/inbox", output_dir]) == cli.SUCCEEDED
+    assert tuples(load_streamed_equipment(spark, output_dir), "groupe_equipement", "departement") == [("Cure", "34")]
+
+    assert cli.main(["profiles", output_dir]) == cli.SUCCEEDED
+    lines = [line for file in Path(output_dir).glob("profiles/*/*.json") for line in file.read_bytes().splitlines()]
+    documents = {document["nofinesset"]: document for document in map(json.loads, lines)}
+    assert documents.keys() == {"090000001", "310000002", "750000003"}
+    assert documents["090000001"]["activites"] == [{"libactivite": "Greffe", "libmodalite": None, "nb": 1}]
+
+
+def test_only_departments_with_a_region_are_published_nationwide(spark, input_dir, output_dir):
+    assert cli.main(["regions", input_dir, output_dir]) == cli.SUCCEEDED
+    facilities = publish.load_regional_table(spark, output_dir, FACILITY_TABLE)
+    assert tuples(facilities, "reg_code", "departement") == [("76", "09")]
+    assert re.search(r"PartitionFilters: \[[^]]*= 76", plan_of(facilities.where("reg_code = '76'")))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from careatlas.functions.delimited import MISSING_TOKENS
 from careatlas.schemas import ACTIVITIES, COMMUNES, EQUIPMENT, FACILITIES, SOURCES
 from careatlas.session import CHECKPOINT_DIR, run_together, scratch_folder
-from careatlas.sources.audit import audit_extracts
+from careatlas.sources.audit import audit_extracts, measure_extracts
 from careatlas.sources.delimited import read_delimited, read_typed, write_delimited
 from careatlas.sources.storage import VersionedFolder, load_table, save_table
 from careatlas.sources.tables import literal_table
@@ -79,15 +79,16 @@ def test_the_audit_tells_missing_empty_and_short_extracts(spark, tmp_path, max_i
         ACTIVITIES: file_with(tmp_path, "", "empty.csv"),
         COMMUNES: str(tmp_path / "absent.csv"),
     }
-    audit = audit_extracts(spark, paths, dict.fromkeys(SOURCES, 4), max_in_memory_bytes).collect()
+    files = measure_extracts(spark, paths, max_in_memory_bytes)
+    audit = audit_extracts(files, paths, dict.fromkeys(SOURCES, 4)).collect()
     assert {row.source: (row.nb_bytes, row.nb_rows, row.status) for row in audit} == {
         "facilities": (14, 4, "ok"),
         "equipment": (8, 3, "too_few_rows"),
         "activities": (0, 0, "empty"),
         "communes": (None, None, "missing"),
     }
-    (files,) = [row.files for row in audit if row.source == "facilities"]
-    assert [file.md5 for file in files] == [hashlib.md5(content.encode()).hexdigest() for content in contents]
+    digests = tuples(files.where("source = 'facilities'").orderBy("path"), "md5")
+    assert digests == [(hashlib.md5(content.encode()).hexdigest(),) for content in contents]
 
 
 def test_an_unfinished_version_is_never_read(spark, output_dir):
