@@ -60,7 +60,7 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> int:
     """Curate the four delimited extracts into three CSV exports and a quality report."""
-    return _show(prepare.prepare_exports(spark, args.input, args.output, multiline=args.multiline))
+    return _show(prepare.prepare_exports(spark, args.input, args.output))
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -70,20 +70,20 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the whole build, from the four delimited extracts to a published and validated registry."""
-    return _show(rebuild.rebuild_registry(spark, args.input, args.output, multiline=args.multiline))
+    return _show(rebuild.rebuild_registry(spark, args.input, args.output))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace the published registry by one that includes later facility updates."""
     before = _published(spark, args)
-    curation = prepare.open_extracts(spark, args.input, multiline=args.multiline)
+    curation = prepare.open_extracts(spark, args.input)
     after = refresh.refresh_registry(curation, spark.read.parquet(args.updates), args.output)
     return _show(refresh.compare_publications(before, after).orderBy("table_name", "departement"))
 
 
 def _regions(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the curated tables of every region from the four delimited extracts."""
-    publish.publish_all_regions(prepare.open_extracts(spark, args.input, multiline=args.multiline), args.output)
+    publish.publish_all_regions(prepare.open_extracts(spark, args.input), args.output)
     return _show(publish.regional_summary(spark, args.output).orderBy("reg_code"))
 
 
@@ -160,16 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     tables = {"help": "the folder of the Parquet input tables"}
     extracts = {"help": "the folder of facilities.csv, equipment.csv, activities.csv and communes.csv"}
     add(_collect, input=tables)
-    add(_store, input=extracts)
-    builds = {run: add(run, input=extracts) for run in (_prepare, _rebuild, _refresh, _regions)}
-    for build in builds.values():
-        build.add_argument(
-            "--single-line",
-            dest="multiline",
-            action="store_false",
-            help="no field holds a line break, so that one large file can be read by many tasks",
-        )
-    builds[_refresh].add_argument("--updates", required=True, help="the Parquet table of facility updates")
+    for build in (_rebuild, _prepare, _store, _regions):
+        add(build, input=extracts)
+    add(_refresh, input=extracts).add_argument("--updates", required=True, help="a Parquet table of facility updates")
     add(_profiles)
     add(_check)
 

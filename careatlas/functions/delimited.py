@@ -29,20 +29,12 @@ def _unquoted_run(separator: str) -> str:
     return rf"[^{re.escape(separator)}\r\n]*+"
 
 
-def _any_field(separator: str) -> str:
-    return rf'(?:{_OPENED_QUOTE}"?+)?+{_unquoted_run(separator)}'
-
-
-def _closed_field(separator: str) -> str:
-    return rf'(?>{_OPENED_QUOTE}"|(?!")){_unquoted_run(separator)}'
-
-
-def _record_of(field: str, separator: str) -> str:
+def _fields_of(field: str, separator: str) -> str:
     return rf"{field}(?:{re.escape(separator)}{field})*+"
 
 
-def _occurrences(text: Column, needle: str) -> Column:
-    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(needle)))
+def occurrences(column: ColumnOrName, needle: str) -> Column:
+    removed = F.octet_length(column) - F.octet_length(F.replace(column, F.lit(needle)))
     return (removed / len(needle.encode())).cast("long")
 
 
@@ -56,7 +48,7 @@ def without_byte_order_mark(content: ColumnOrName) -> Column:
 def lines_after_header(content: ColumnOrName) -> Column:
     """Physical lines minus one, or zero. Line ends in quotes, blank lines and an open last line count."""
     text = as_column(content)
-    ends = _occurrences(text, "\n") + _occurrences(text, "\r") - _occurrences(text, "\r\n")
+    ends = occurrences(text, "\n") + occurrences(text, "\r") - occurrences(text, "\r\n")
     return ends - (text.endswith("\n") | text.endswith("\r")).cast("long")
 
 
@@ -68,7 +60,8 @@ def first_line(content: ColumnOrName) -> Column:
 @reusable
 def split_records(content: ColumnOrName, separator: str) -> Column:
     """The records of a file, header first, without its empty lines. An unclosed quote runs to the end."""
-    record = rf"(?=[^\r\n]){_record_of(_any_field(separator), separator)}"
+    at_field_start = rf"(?<![^{re.escape(separator)}\r\n])"
+    record = rf'(?:[^"\r\n]++|{at_field_start}{_OPENED_QUOTE}"?+|")++'
     return F.regexp_extract_all(without_byte_order_mark(content), F.lit(record), 0)
 
 
@@ -76,19 +69,38 @@ def split_records(content: ColumnOrName, separator: str) -> Column:
 def split_fields(record: ColumnOrName, separator: str) -> Column:
     """The fields of one record, still in their quotes."""
     text, boundary = as_column(record), re.escape(separator)
-    terminated = F.concat(text, F.lit(separator))
-    around_quotes = F.regexp_extract_all(terminated, F.lit(f"({_any_field(separator)}){boundary}"), 1)
+    field = rf'((?:{_OPENED_QUOTE}"?+)?+{_unquoted_run(separator)}){boundary}'
+    around_quotes = F.regexp_extract_all(F.concat(text, F.lit(separator)), F.lit(field), 1)
     return F.when(text.contains('"'), around_quotes).otherwise(F.split(text, boundary))
 
 
+@reusable
+def field_values(record: ColumnOrName, separator: str) -> Column:
+    """The texts that the fields of one record stand for."""
+    return F.transform(split_fields(record, separator), lambda field: unquoted(field))
+
+
+@reusable
+def is_standard_line(line: ColumnOrName, separator: str) -> Column:
+    """Whether a physical line is an RFC 4180 record, or the beginning or the end of one."""
+    text = as_column(line)
+    field = rf'(?>{_OPENED_QUOTE}(?:"|\z)|[^{re.escape(separator)}"\r]*+)'
+    standard = rf"\A{BYTE_ORDER_MARK}?{_fields_of(field, separator)}\r?\z"
+    is_plain = ~text.contains('"') & ~text.contains("\r")
+    continues_a_field = (occurrences(text, '"') % 2 == 1) & F.concat(F.lit('"'), text).rlike(standard)
+    return is_plain | text.rlike(standard) | continues_a_field
+
+
 def has_unclosed_quote(record: ColumnOrName, separator: str) -> Column:
-    return ~as_column(record).rlike(rf"\A{_record_of(_closed_field(separator), separator)}\z")
+    text = as_column(record)
+    closed_field = rf'(?>{_OPENED_QUOTE}"|(?!")){_unquoted_run(separator)}'
+    return text.contains('"') & ~text.rlike(rf"\A{_fields_of(closed_field, separator)}\z")
 
 
 def has_more_fields(record: ColumnOrName, separator: str, width: Column) -> Column:
     """Whether a record has over ``width`` fields. Counting separators settles it for nearly all records."""
     text = as_column(record)
-    return (_occurrences(text, separator) >= width) & (F.size(split_fields(text, separator)) > width)
+    return (occurrences(text, separator) >= width) & (F.size(split_fields(text, separator)) > width)
 
 
 @reusable

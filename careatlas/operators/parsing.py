@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from careatlas.functions.columns import first_case
 from careatlas.functions.delimited import (
+    field_values,
     has_more_fields,
     has_unclosed_quote,
     missing_to_null,
@@ -42,7 +43,7 @@ class Scan(NamedTuple):
 def _judged_files(landed: DataFrame, source: Source, required: Sequence[str] = ()) -> DataFrame:
     """The source's files with their ``records``, their ``header`` and any ``reason`` to reject them."""
     separator = source.separator
-    header = F.transform(split_fields(F.get("records", 0), separator), lambda field: unquoted(field))
+    header = field_values(F.get("records", 0), separator)
     faults = [
         (has_unclosed_quote(F.try_element_at("records", F.lit(-1)), separator), "unclosed_quote"),
         (F.exists("records", lambda r: has_more_fields(r, separator, F.size("header"))), "too_many_fields"),

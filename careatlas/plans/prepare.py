@@ -20,15 +20,13 @@ def extract_paths(input_dir: str) -> dict[Source, str]:
     return {source: f"{input_dir}/{source.name}.csv" for source in SOURCES}
 
 
-def open_extracts(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, multiline: bool = True
-) -> Curation:
+def open_extracts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> Curation:
     """The curation of an input folder.
 
     The text is parsed once, into Parquet, from which later steps read only the columns that they need. A
     missing extract or column fails before any work, and a broken record before any output.
     """
-    delimited = Curation.from_delimited(spark, extract_paths(input_dir), settings, multiline)
+    delimited = Curation.from_delimited(spark, extract_paths(input_dir), settings)
     extracts = run_together(spark, [partial(delimited.extract, source) for source in SOURCES])
     parsed = run_together(spark, [partial(materialized, rows) for rows in extracts])
     return Curation(spark, dict(zip(SOURCES, parsed)).get, settings)
@@ -38,11 +36,9 @@ def report_quality(registry: Registry, output_dir: str) -> DataFrame:
     return save_report(quality_report(registry.facilities), output_dir, "facility_quality")
 
 
-def prepare_exports(
-    spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS, multiline: bool = True
-) -> DataFrame:
+def prepare_exports(spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Curate the extracts, write the exports and the quality report, and return ``export_summary``."""
-    curation = open_extracts(spark, input_dir, settings, multiline)
+    curation = open_extracts(spark, input_dir, settings)
     # All four outputs need the facility table, so it is derived once.
     curation = curation.with_stored_facilities(materialized(curation.facilities))
     run_together(spark, [partial(job, curation, output_dir) for job in (export_tables, report_quality)])

@@ -35,9 +35,7 @@ def report_extracts(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     return report
 
 
-def rebuild_registry(
-    spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS, multiline: bool = True
-) -> DataFrame:
+def rebuild_registry(spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Audit, curate, publish, export, report and validate; return the size of each published table.
 
     The extracts are curated once, straight into Parquet. Exports and reports are then made from the
@@ -45,7 +43,7 @@ def rebuild_registry(
     """
 
     def publish() -> StoredRegistry:
-        return publish_registry(open_extracts(spark, input_dir, settings, multiline), output_dir)
+        return publish_registry(open_extracts(spark, input_dir, settings), output_dir)
 
     _, published = run_together(spark, [partial(report_extracts, spark, input_dir, output_dir), publish])
     follow_ups = (export_tables, report_quality, validate_registry)

@@ -97,18 +97,10 @@ class Curation(Registry):
 
     @classmethod
     def from_delimited(
-        cls,
-        spark: SparkSession,
-        paths: Mapping[Source, str],
-        settings: Settings = DEFAULTS,
-        multiline: bool = True,
+        cls, spark: SparkSession, paths: Mapping[Source, str], settings: Settings = DEFAULTS
     ) -> Curation:
         """Over headed, delimited files; see ``sources.delimited``."""
-
-        def read(source: Source) -> DataFrame:
-            return read_delimited(spark, paths[source], source.separator, multiline=multiline)
-
-        return cls(spark, read, settings)
+        return cls(spark, lambda source: read_delimited(spark, paths[source], source.separator), settings)
 
     def extract(self, source: Source) -> DataFrame:
         """One raw extract. Raises ``FileNotFoundError`` or ``MissingColumnsError`` if it is unusable."""

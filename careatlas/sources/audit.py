@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from careatlas.operators.landing import audit_status
 from careatlas.operators.relational import stacked, union_all
 from careatlas.schemas import Source
+from careatlas.sources.delimited import MAX_IN_MEMORY_BYTES
 from careatlas.sources.storage import Location
 from careatlas.sources.tables import literal_table
 
-# A file up to this size is hashed in memory. A larger one is streamed, since a Spark value ends at 2 GiB.
-MAX_IN_MEMORY_BYTES = 64 * 1024 * 1024
-
 _FILE_SCHEMA = "source string, path string, nb_bytes long, md5 string, nb_rows long"
 
 
 def measure_extracts(
     spark: SparkSession, paths: Mapping[Source, str], max_in_memory_bytes: int = MAX_IN_MEMORY_BYTES
 ) -> DataFrame:
-    """Each non-empty file of each source with its size, its lines apart from the header, and its MD5."""
+    """Each non-empty file of each source with its size, its lines apart from the header, and its MD5.
+
+    Spark can only hash a file that it holds in memory whole, so larger ones are streamed through Python.
+    """
     extracts = {source.name: Location(spark, path) for source, path in paths.items()}
     measured = {name: _measure_files(at, max_in_memory_bytes) for name, at in extracts.items() if at.exists()}
     return stacked(measured, "source") if measured else literal_table(spark, [], _FILE_SCHEMA)

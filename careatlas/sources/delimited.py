@@ -1,78 +1,141 @@
-"""Headed, delimited UTF-8 files.
-
-A path may name one file or a folder of files with the same header. Quoted line breaks keep Spark from
-splitting a file, so a large extract should come as many files, or be read with ``multiline=False``.
-"""
+"""Headed, delimited UTF-8 files. A path names one file, or a folder of files with the same header."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from careatlas.functions.columns import evaluated_once
-from careatlas.functions.delimited import (
-    BYTE_ORDER_MARK,
-    has_more_fields,
-    has_unclosed_quote,
-    missing_to_null,
-)
+from careatlas.functions import delimited
 from careatlas.functions.numbers import number, whole_number
 from careatlas.schemas import require_columns, text_schema
 
-_READ_OPTIONS = {
+log = logging.getLogger(__name__)
+
+# The largest file that a task takes into memory whole.
+MAX_IN_MEMORY_BYTES = 64 * 1024 * 1024
+
+_CSV_OPTIONS = {
     "escape": '"',
     # By default this is NUL, which would then vanish from quoted fields.
     "charToEscapeQuoteEscaping": '"',
     # With pruning, the parser would not notice a record that has too many fields.
     "columnPruning": False,
 }
-_IRREGULAR = "_irregular_record"
+_MISFIT = "_misfit_record"
+
+
+def read_delimited(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """Every column as untrimmed text, by the rules of ``functions.delimited``, missing-value tokens as nulls.
+
+    Missing trailing fields are null. An overlong record, an unclosed quote or a file with another header
+    fails the job.
 
+    A quick pass over the lines picks the reader. Standard CSV goes to Spark's own, which can split a file
+    among tasks unless a field holds a line break. Stray quotes and mixed line ends, which that reader would
+    take differently, go to the patterns that also read landed files.
+    """
+    layout = _inspect(spark, path, separator)
+    if layout.nonstandard:
+        if layout.largest_file <= MAX_IN_MEMORY_BYTES:
+            return _read_by_patterns(spark, path, separator)
+        log.warning("%s may have stray quotes or mixed line ends; for its size it is read as standard CSV", path)
+    return _read_standard(spark, path, separator, bool(layout.multiline))
+
+
+def _inspect(spark: SparkSession, path: str, separator: str) -> Row:
+    """Whether any file is ``nonstandard`` or ``multiline``, and the size of the ``largest_file``."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        F.octet_length("value").alias("nb_bytes"),
+        F.col("value").endswith("\r").alias("crlf"),
+        (delimited.occurrences("value", '"') % 2 == 1).alias("odd_quotes"),
+        # Read line by line, a record would end at a quoted CR, and one of spaces only would be skipped.
+        F.expr(r"instr(value, '\r') BETWEEN 1 AND length(value) - 1 OR value RLIKE r'\A[ \t]\s*\z' AS fragile"),
+        delimited.is_standard_line("value", separator).alias("standard"),
+    )
+    files = lines.groupBy("file_path", "file_size").agg(
+        F.expr("any(odd_quotes OR fragile) AS multiline"),
+        F.expr("NOT every(standard) OR count_if(odd_quotes) % 2 = 1 AS stray"),
+        F.expr("any(crlf) AS crlf"),
+        # The sizes tell whether the last line has no line end at all.
+        F.expr("count_if(NOT crlf) > int(sum(nb_bytes + 1) > file_size) AS lf"),
+    )
+    return files.selectExpr(
+        "any(stray OR crlf AND (lf OR multiline)) AS nonstandard",
+        "any(stray OR multiline) AS multiline",
+        "max(file_size) AS largest_file",
+    ).first()
+
+
+def _header_of(first_records: DataFrame, path: str) -> list[str]:
+    """The names in the first row of a table whose one column holds arrays of fields."""
+    first = first_records.first()
+    if first is None:
+        raise ValueError(f"{path} has no header")
+    return [(name or "").removeprefix(delimited.BYTE_ORDER_MARK) for name in first[0]]
 
-def _unique_names(header: list[str | None]) -> list[str]:
-    """The header's names, with each unusable or repeated one replaced by a name made from its position."""
+
+def _column_names(header: list[str]) -> list[str]:
+    """The header's names, each repeated or unusable one replaced by a name made from its position.
+
+    The registry's names are in lower case. Others count as unusable: Spark would not tell ``DEP`` from ``dep``.
+    """
     names: list[str] = []
-    for position, field in enumerate(header):
-        name = (field or "").removeprefix(BYTE_ORDER_MARK)
+    for position, name in enumerate(header):
         usable = name.isidentifier() and name == name.lower() and name not in names
         names.append(name if usable else f"_column_{position}")
     return names
 
 
-def _is_readable(separator: str, width: int) -> Column:
-    """True for a whole or short record; fails the job on one that would lose or swallow data."""
-    broken = evaluated_once(
-        F.btrim(_IRREGULAR, F.lit("\r\n")),
-        lambda text: has_unclosed_quote(text, separator) | has_more_fields(text, separator, F.lit(width)),
-    )
-    complaint = F.concat(F.lit("unclosed quote or too many fields in "), F.col("_metadata.file_path"))
-    return F.when(F.col(_IRREGULAR).isNotNull() & broken, F.raise_error(complaint)).otherwise(True)
+def _named(rows: DataFrame, header: list[str]) -> DataFrame:
+    names = _column_names(header)
+    return rows.toDF(*names).withColumns({name: delimited.missing_to_null(name) for name in names})
 
 
-def read_delimited(spark: SparkSession, path: str, separator: str, *, multiline: bool = True) -> DataFrame:
-    """Every column as untrimmed text, named by the header, with missing-value tokens as nulls.
+def _failing_if(condition: Column, complaint: str) -> Column:
+    """A filter that keeps every row, but fails the job with the file's name where ``condition`` holds."""
+    message = F.concat(F.lit(f"{complaint} in "), F.col("_metadata.file_path"))
+    return F.when(condition, F.raise_error(message)).otherwise(True)
 
-    Missing trailing fields are null. An overlong record, an unclosed quote or a file with another header
-    fails the job. The registry's columns have lower-case names; other names are replaced, since Spark
-    would not tell ``DEP`` from ``dep``.
-    """
-    options = {**_READ_OPTIONS, "sep": separator, "multiLine": multiline}
-    header = spark.read.options(**options).csv(path).first()
-    if header is None:
-        raise ValueError(f"{path} has no header")
-    names = _unique_names(list(header))
-    written = [(field or "").removeprefix(BYTE_ORDER_MARK) for field in header]
-    distinct = all(written) and len({name.lower() for name in written}) == len(written)
+
+def _loses_no_data(record: Column, separator: str, width: int) -> Column:
+    unclosed = delimited.has_unclosed_quote(record, separator)
+    overlong = delimited.has_more_fields(record, separator, F.lit(width))
+    return _failing_if(unclosed | overlong, "unclosed quote or too many fields")
+
+
+def _read_standard(spark: SparkSession, path: str, separator: str, multiline: bool) -> DataFrame:
+    options = {**_CSV_OPTIONS, "sep": separator, "multiLine": multiline}
+    header = _header_of(spark.read.options(**options).csv(path).selectExpr("array(*)"), path)
+    # Spark compares each file's header with the schema, but only if the names can be those of columns.
+    comparable = all(header) and len({name.lower() for name in header}) == len(header)
     records = spark.read.options(**options).csv(
         path,
-        schema=text_schema([*(written if distinct else names), _IRREGULAR]),
+        schema=text_schema([*(header if comparable else _column_names(header)), _MISFIT]),
         header=True,
-        enforceSchema=not distinct,
-        columnNameOfCorruptRecord=_IRREGULAR,
+        enforceSchema=not comparable,
+        columnNameOfCorruptRecord=_MISFIT,
+    )
+    sound = records.where(_loses_no_data(F.btrim(_MISFIT, F.lit("\r\n")), separator, len(header)))
+    return _named(sound.drop(_MISFIT), header)
+
+
+def _read_by_patterns(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    records = (
+        spark.read.text(path, wholetext=True)
+        .select("_metadata", F.posexplode(delimited.split_records("value", separator)).alias("index", "record"))
+        .withColumn("fields", delimited.field_values("record", separator))
     )
-    readable = records.where(_is_readable(separator, len(names))).drop(_IRREGULAR).toDF(*names)
-    return readable.withColumns({name: missing_to_null(name) for name in names})
+    is_header = F.col("index") == 0
+    header = _header_of(records.where(is_header).select("fields"), path)
+    same_header = _failing_if(F.col("fields") != F.lit(header), "the header does not conform to that of the others")
+    sound = _loses_no_data(F.col("record"), separator, len(header))
+    rows = records.where(F.when(is_header, ~same_header).otherwise(sound))
+    return _named(rows.selectExpr(*[f"get(fields, {position})" for position in range(len(header))]), header)
 
 
 def _typed(field: StructField) -> Column:
@@ -84,8 +147,8 @@ def _typed(field: StructField) -> Column:
 
 
 def read_typed(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
-    """The columns of ``schema``, found by name, with its doubles and integers read as numbers."""
-    rows = read_delimited(spark, path, separator)
+    """What ``write_delimited`` wrote: the columns of ``schema``, found by name, with numbers as numbers."""
+    rows = _read_standard(spark, path, separator, multiline=True)
     require_columns(rows, schema.names, path)
     return rows.select(*map(_typed, schema))
 

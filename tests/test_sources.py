@@ -16,7 +16,8 @@ from careatlas.sources.audit import audit_extracts, measure_extracts
 from careatlas.sources.delimited import read_delimited, read_typed, write_delimited
 from careatlas.sources.storage import VersionedFolder, load_table, save_table
 from careatlas.sources.tables import literal_table
-from tests.support import bag, tuples
+from tests.slow_reader import cell, walk
+from tests.support import bag, session_conf, tuples
 
 
 def file_with(folder: Path, content: str, name: str = "extract.csv") -> str:
@@ -38,16 +39,46 @@ def test_any_text_and_number_survives_an_export(spark, tmp_path):
     write_delimited(literal_table(spark, rows, schema), str(tmp_path / "export"))
     expected = [tuple(None if value in MISSING_TOKENS else value for value in row) for row in rows]
     assert bag(read_typed(spark, str(tmp_path / "export"), schema)) == bag(expected)
+    texts = read_delimited(spark, str(tmp_path / "export"), ",")
+    assert bag(texts, "a", "b", "c") == bag((a, b, c) for a, b, _, _, c in expected)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
-def test_files_are_read_by_their_header(spark, tmp_path, end, multiline):
+def test_files_are_read_by_their_header(spark, tmp_path, end):
     lines = ['\N{BYTE ORDER MARK}"b";a;c', '001;"x ""y""; z"; n ', "", '"NA";', "short"]
-    rows = read_delimited(spark, file_with(tmp_path, end.join(lines)), ";", multiline=multiline)
+    rows = read_delimited(spark, file_with(tmp_path, end.join(lines)), ";")
     assert tuples(rows, "a", "b", "c") == [('x "y"; z', "001", " n "), (None, None, None), (None, "short", None)]
 
 
+# Untidy files, made up for the test.
+@pytest.mark.parametrize(
+    "content",
+    [
+        'a;b\n"two\n\nlines;";"""\n"\n',
+        'a;b\n"x"y;z\n1;2\n',
+        'a;b\n""x;"y" \n',
+        'a;b\nx"y;z"\n "x;y"',
+        'a;b\r\n"x\r\ny";"p\nq"\r\n',
+        'a;b\n"x\ry";z\n',
+        "a;b\n1;2\r\n3;4\r5;6\n",
+        "a;b\r\n1;2\n",
+        '\n\na;b\n \n""\n;\n',
+        "a;b",
+    ],
+)
+def test_files_are_read_like_landed_files(spark, tmp_path, content):
+    expected = [(cell(record, 0), cell(record, 1)) for record in walk(content)[1:]]
+    assert tuples(read_delimited(spark, file_with(tmp_path, content), ";")) == expected
+
+
+def test_one_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    path = file_with(tmp_path, "a;b\r\n" + '1;"x;y"\r\n' * 1000)
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = read_delimited(spark, path, ";")
+        assert rows.rdd.getNumPartitions() > 5
+        assert tuples(rows) == [("1", "x;y")] * 1000
+
+
 def test_the_first_of_repeated_columns_is_taken_and_case_counts(spark, tmp_path):
     rows = read_delimited(spark, file_with(tmp_path, "A;a;a;;b.c\n1;2;3;4;5\n"), ";")
     assert tuples(rows, "a") == [("2",)]
@@ -55,14 +86,15 @@ def test_the_first_of_repeated_columns_is_taken_and_case_counts(spark, tmp_path)
 
 
 # Broken files, made up for the test.
-@pytest.mark.parametrize("content", ["a;b\n1;2;3\n", 'a;b\n"1;2\n3;4\n'])
+@pytest.mark.parametrize("content", ["a;b\n1;2;3\n", 'a;b\n"1;2\n3;4\n', 'a;b\n1;"2\n3;4\n', 'a;b\n"1"x;2;3'])
 def test_a_record_that_would_lose_data_fails_the_job(spark, tmp_path, content):
     with pytest.raises(Exception, match="unclosed quote or too many fields in .*extract.csv"):
         read_delimited(spark, file_with(tmp_path, content), ";").select("a").collect()
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    file_with(tmp_path, "a;b\n1;2\n", "first.csv")
+@pytest.mark.parametrize("record", ["1;2", '"1"x;2'])
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path, record):
+    file_with(tmp_path, f"a;b\n{record}\n", "first.csv")
     file_with(tmp_path, "b;a\n2;1\n", "second.csv")
     with pytest.raises(Exception, match="header does not conform"):
         read_delimited(spark, str(tmp_path), ";").collect()
