@@ -62,8 +62,7 @@ def nearest_care(registry: Registry, communes: DataFrame, activity_group: str) -
 
 def _sites(registry: Registry, equipment_group: str) -> DataFrame:
     """The ``places`` of an equipment group per facility and location, so that a huge facility is one point."""
-    services = registry.equipment.where(F.col("groupe_equipement") == equipment_group)
-    return services.groupBy(*_SITE).agg(F.sum("capinstot").alias("places"))
+    return registry.equipment_of(equipment_group).groupBy(*_SITE).agg(F.sum("capinstot").alias("places"))
 
 
 def _for_every_commune(centres: DataFrame, reached: DataFrame) -> DataFrame:

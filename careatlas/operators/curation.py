@@ -122,9 +122,9 @@ def curate_facilities(
     return curate_all_facilities(regional, communes, settings)
 
 
-def _with_facility_columns(children: DataFrame, facilities: DataFrame, table: Table, hot_ids: HotIds) -> DataFrame:
-    added = [name for name in facilities.columns if name not in table.columns]
-    return spread_join(children, facilities, FACILITY_ID, hot=hot_ids).select(*table.columns, *added)
+def _child_columns(table: Table, facilities: DataFrame) -> list[str]:
+    """The table's columns, and any that the caller added to the facilities."""
+    return [*table.columns, *(name for name in facilities.columns if name not in FACILITY_TABLE.columns)]
 
 
 def curate_equipment(
@@ -136,23 +136,22 @@ def curate_equipment(
 ) -> DataFrame:
     """Each distinct service with its group, once per row of the curated ``facilities`` that has its id.
 
-    ``hot_ids`` and ``known_labels`` come from ``hot_facility_ids`` and ``common_labels`` and only affect
-    speed. Classifying comes first, so that a later filter on the group drops rows before any is shuffled.
+    ``hot_ids`` and ``known_labels`` come from ``hot_facility_ids`` and ``common_labels`` and only affect speed.
     """
-    classified = with_group(equipment_records(raw_equipment), rules, known_labels)
-    services = distinct_equipment(classified).selectExpr(
-        FACILITY_ID, "nofinessej AS nofinessej_x", "libde", "libta", "libclient", "capinstot", rules.group_column
+    services = distinct_equipment(raw_equipment).selectExpr(
+        FACILITY_ID, "nofinessej AS nofinessej_x", "libde", "libta", "libclient", "capinstot"
     )
     owners = facilities.withColumnRenamed("nofinessej", "nofinessej_y")
-    return _with_facility_columns(services, owners, EQUIPMENT_TABLE, hot_ids)
+    joined = spread_join(services, owners, FACILITY_ID, hot=hot_ids)
+    return with_group(joined, rules, known_labels).select(_child_columns(EQUIPMENT_TABLE, facilities))
 
 
 def curate_activities(
     raw_activities: DataFrame, facilities: DataFrame, hot_ids: HotIds, rules: RuleSet = ACTIVITY_RULES
 ) -> DataFrame:
     """Each distinct activity with its group, once per row of the curated ``facilities`` that has its id."""
-    activities = with_group(distinct_activities(raw_activities), rules)
-    return _with_facility_columns(activities, facilities, ACTIVITY_TABLE, hot_ids)
+    joined = spread_join(distinct_activities(raw_activities), facilities, FACILITY_ID, hot=hot_ids)
+    return with_group(joined, rules).select(_child_columns(ACTIVITY_TABLE, facilities))
 
 
 def population_by_department(raw_communes: DataFrame) -> DataFrame:

@@ -40,12 +40,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``component`` is an arbitrary but repeatable member. This is randomised contraction (Bögeholz, Brand and
     Todor, *In-database connected component analysis*, ICDE 2020): every node merges into its neighbour of
-    least hash, with a new hash in each pass. The graph shrinks by a constant factor per pass whatever its
-    shape, and the neighbours of a hub are only ever aggregated, never collected.
+    least hash, which shrinks a graph of any shape by a constant factor. Each hash serves two passes, so that
+    a hub takes on the least hash around it in the first and absorbs all its neighbours in the second. Those
+    neighbours are only ever aggregated, never collected.
     """
     edges = materialized(_simplified(edges))
     merges = []
-    for seed in count():
+    for seed in (n // 2 for n in count()):
         both_ways = edges.selectExpr("stack(2, left, right, right, left) AS (node, neighbour)")
         own_rank, rank = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
         leader = F.when(F.min(rank) < own_rank, F.min(F.struct(rank, "neighbour"))["neighbour"])

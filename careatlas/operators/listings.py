@@ -126,7 +126,7 @@ def list_equipment(
     registry: Registry, departement: str | None = None, groupe: str | None = None, page: Page = FIRST_PAGE
 ) -> DataFrame:
     """Equipment by department and equipment group."""
-    rows = where_equal(registry.equipment, departement=departement, groupe_equipement=groupe)
+    rows = where_equal(registry.equipment_of(groupe) if groupe else registry.equipment, departement=departement)
     return page_of(equipment_listing(rows), ["departement"], page)
 
 

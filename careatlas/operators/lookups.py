@@ -76,8 +76,9 @@ def _counted_entries(children: DataFrame, fields: Sequence[str], name: str) -> D
 
 
 def _nested(registry: Registry, present: Callable[[Column, Sequence[str]], Column]) -> DataFrame:
+    identified = registry.facilities.where(F.col(FACILITY_ID).isNotNull())
     return (
-        least_per_key(registry.facilities.select(*FACILITY_HEADLINE).dropna(subset=FACILITY_ID), FACILITY_ID)
+        least_per_key(identified.select(*FACILITY_HEADLINE), FACILITY_ID)
         .join(_counted_entries(registry.equipment, EQUIPMENT_ENTRY, "equipements"), FACILITY_ID, "left")
         .join(_counted_entries(registry.activities, ACTIVITY_ENTRY, "activites"), FACILITY_ID, "left")
         .withColumns(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from careatlas.functions.codes import padded_id
 from careatlas.operators import curation
-from careatlas.operators.cleaning import common_labels
+from careatlas.operators.cleaning import common_labels, with_group
 from careatlas.operators.relational import union_all
 from careatlas.operators.skew import spread_join
 from careatlas.schemas import (
@@ -60,6 +60,10 @@ class Registry(ABC):
         }
         return getattr(self, attributes[table])
 
+    def equipment_of(self, group: str) -> DataFrame:
+        """The equipment rows of one equipment group."""
+        return self.equipment.where(F.col("groupe_equipement") == group)
+
     @abstractmethod
     def facility_flags(self) -> DataFrame:
         """The facility rows with ``has_equipment`` and ``has_care``."""
@@ -132,9 +136,20 @@ class Curation(Registry):
 
     @cached_property
     def equipment(self) -> DataFrame:
+        return self._curated_equipment(self.extract(EQUIPMENT))
+
+    def equipment_of(self, group: str) -> DataFrame:
+        # The other groups are dropped before any row is shuffled.
+        classified = with_group(self.extract(EQUIPMENT), self.settings.equipment_rules, self._service_labels)
+        return self._curated_equipment(classified.where(F.col("groupe_equipement") == group).drop("groupe_equipement"))
+
+    @cached_property
+    def _service_labels(self) -> DataFrame:
+        return common_labels(self._whole_extract(EQUIPMENT), self.settings.equipment_rules)
+
+    def _curated_equipment(self, raw_equipment: DataFrame) -> DataFrame:
         rules, hot_ids = self.settings.equipment_rules, self._hot_ids(EQUIPMENT)
-        known_labels = common_labels(self._whole_extract(EQUIPMENT), rules)
-        return curation.curate_equipment(self.extract(EQUIPMENT), self.facilities, hot_ids, rules, known_labels)
+        return curation.curate_equipment(raw_equipment, self.facilities, hot_ids, rules, self._service_labels)
 
     @cached_property
     def activities(self) -> DataFrame:

@@ -38,13 +38,14 @@ def start_care_statistics(
     """
     hot_ids = [] if history is None else hot_facility_ids(history)
     sites = materialized(registry.facilities.groupBy(FACILITY_ID, "departement").agg(F.count("*").alias("copies")))
-    activities = with_group(activity_records(raw_activities), registry.settings.activity_rules)
+    records, rules = activity_records(raw_activities), registry.settings.activity_rules
 
-    offer = [FACILITY_ID, "groupe_activites"]
-    new_activities = activities.distinct().withColumn("is_offer", F.lit(False))
+    new_activities = with_group(records.distinct(), rules).withColumn("is_offer", F.lit(False))
     # A huge facility repeats a few offers endlessly, so they are first thinned out slice by slice.
-    thinned = activities.select(*offer, slice_of(activities, FACILITY_ID, hot_ids).alias("slice")).distinct()
-    new_offers = thinned.select(*offer).distinct().withColumn("is_offer", F.lit(True))
+    offers = with_group(records, rules).select(
+        FACILITY_ID, "groupe_activites", slice_of(records, FACILITY_ID, hot_ids).alias("slice")
+    )
+    new_offers = offers.distinct().drop("slice").distinct().withColumn("is_offer", F.lit(True))
 
     statistics = (
         spread_join(union_all([new_activities, new_offers]), sites, FACILITY_ID, hot=hot_ids)
