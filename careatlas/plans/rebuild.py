@@ -15,7 +15,7 @@ from careatlas.plans.reports import save_report
 from careatlas.plans.validate import validate_registry
 from careatlas.registry import StoredRegistry
 from careatlas.schemas import ACTIVITIES, COMMUNES, EQUIPMENT
-from careatlas.session import run_together
+from careatlas.session import SPARK_ERRORS, run_together
 from careatlas.settings import DEFAULTS, Settings
 from careatlas.sources.audit import audit_extracts, measure_extracts
 
@@ -25,14 +25,17 @@ log = logging.getLogger(__name__)
 MIN_EXTRACT_ROWS = {EQUIPMENT: 5_000, ACTIVITIES: 5_000, COMMUNES: 30_000}
 
 
-def report_extracts(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def report_extracts(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Audit the extract files and write the reports. A failure only warns: a short extract is still usable."""
     paths = extract_paths(input_dir)
-    files = save_report(measure_extracts(spark, paths), output_dir, "source_files")
+    try:
+        files = save_report(measure_extracts(spark, paths), output_dir, "source_files")
+    except SPARK_ERRORS as error:
+        log.warning("the extracts could not be audited: %s", error)
+        return
     report = save_report(audit_extracts(files, paths, MIN_EXTRACT_ROWS), output_dir, "source_audit")
-    for failure in failed_deliveries(report).select("source", "status").collect():
+    for failure in failed_deliveries(report).collect():
         log.warning("the %s extract failed its audit: %s", failure.source, failure.status)
-    return report
 
 
 def rebuild_registry(spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

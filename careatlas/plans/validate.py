@@ -7,8 +7,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from careatlas.plans.reports import save_report
 from careatlas.regions import OCCITANIE, Region
 from careatlas.registry import Registry
 from careatlas.schemas import ACTIVITY_TABLE, DEPARTMENT_TABLE, EQUIPMENT_TABLE, FACILITY_ID, FACILITY_TABLE
-from careatlas.session import checkpointed, run_together
+from careatlas.session import SPARK_ERRORS, checkpointed, run_together
 from careatlas.sources.storage import Location, VersionedFolder
 from careatlas.sources.tables import literal_table
 
@@ -63,7 +61,7 @@ def validate_registry(registry: Registry, output_dir: str) -> DataFrame:
     def run(name: str) -> DataFrame:
         try:
             return checkpointed(VALIDATIONS[name](registry).withColumn("check_name", F.lit(name)))
-        except (PySparkException, Py4JJavaError) as error:
+        except SPARK_ERRORS as error:
             log.error("validation %s failed: %s", name, error)
             return literal_table(spark, [(name, None, None, None, str(error))], _RESULT_SCHEMA)
 

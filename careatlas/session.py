@@ -8,7 +8,9 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.sources.storage import Location
@@ -17,6 +19,9 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# What a failing Spark action raises.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs the next step a shuffle.
@@ -29,6 +34,7 @@ RECOMMENDED_CONF = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording the Python call site of every column costs several JVM calls per column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -58,14 +59,19 @@ class VersionedFolder:
 
     A run writes into a new numbered sub-folder and marks it complete as its last act. Readers therefore
     see the old content or the new, never a mix, and a run that stops changes nothing and can simply be
-    started again. Nothing is renamed or deleted, so this is safe on object stores and for running readers.
+    started again. Nothing is renamed or overwritten, so this is safe on object stores and for running readers.
+
+    Versions of earlier runs always stay. A writer that makes many, such as a stream, can ``keep`` only its
+    own newest ones.
     """
 
     COMPLETE = "_COMPLETE"
     _NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None) -> None:
         self.root = Location(spark, path)
+        self._keep = keep
+        self._own_versions: deque[Location] = deque()
 
     def _names(self) -> list[str]:
         return [name for name in self.root.folder_names() if self._NAME.fullmatch(name)]
@@ -90,6 +96,11 @@ class VersionedFolder:
         yield version
         (version / self.COMPLETE).touch()
 
+        self._own_versions.append(version)
+        if self._keep and len(self._own_versions) > self._keep:
+            file_system, superseded = self._own_versions.popleft()._resolve()
+            file_system.delete(superseded, True)
+
 
 def save_table(rows: DataFrame, folder: str) -> DataFrame:
     """Make ``rows`` the current content of a Parquet table and return them as stored."""

@@ -28,8 +28,8 @@ def _job_dir(output_dir: str) -> str:
     return f"{output_dir}/streams/facility_states"
 
 
-def _table(spark: SparkSession, output_dir: str) -> VersionedFolder:
-    return VersionedFolder(spark, runtime.table_dir(_job_dir(output_dir)))
+def _table(spark: SparkSession, output_dir: str, keep: int | None = None) -> VersionedFolder:
+    return VersionedFolder(spark, runtime.table_dir(_job_dir(output_dir)), keep)
 
 
 def _live_parts(table: VersionedFolder) -> list[str]:
@@ -47,16 +47,14 @@ def cleaned_states(updates: DataFrame, rules: RuleSet = FACILITY_RULES) -> DataF
     return with_group(with_commune_key(latest_updates(updates)), rules).select(*STATE_COLUMNS)
 
 
-def upsert_states(states: DataFrame, output_dir: str, max_parts: int) -> None:
+def _upsert(states: DataFrame, table: VersionedFolder, max_parts: int) -> None:
     """Add ``states`` to the stored table, rewriting it if it would have over ``max_parts`` parts."""
-    spark = states.sparkSession
-    table = _table(spark, output_dir)
     parts = _live_parts(table)
     with table.new_version() as version:
         if len(parts) < max_parts:
             states.write.parquet((version / _CHANGES).path)
         else:
-            every_state = states.unionByName(spark.read.parquet(*parts))
+            every_state = states.unionByName(states.sparkSession.read.parquet(*parts))
             latest_per_key(every_state, FACILITY_ID, UPDATE_VERSION).write.parquet((version / _WHOLE).path)
 
 
@@ -68,9 +66,11 @@ def start_facility_upserts(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert each batch of updates. A closed facility stays, flagged, and a later update reopens it."""
+    # Besides the live parts, those before the last rewrite stay for readers that are still at work.
+    table = _table(updates.sparkSession, output_dir, keep=2 * max_parts)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_states(cleaned_states(batch, rules), output_dir, max_parts)
+        _upsert(cleaned_states(batch, rules), table, max_parts)
 
     writer = updates.writeStream.foreachBatch(upsert)
     return runtime.start(updates.sparkSession, writer, _job_dir(output_dir), interval)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from careatlas.sources.storage import save_table
+from careatlas.sources.storage import VersionedFolder
 
 # No row is ever too late for these jobs, so state grows without a watermark and must live on disk.
 STATE_CONF = {
@@ -20,6 +20,9 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A reader of a summary has this many batches' time to finish.
+_SUMMARIES_KEPT = 10
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None
@@ -58,9 +61,11 @@ def start_summary(summary: DataFrame, job_dir: str, interval: str | None) -> Str
 
     The counts live in the query's state and the table is only their copy, so a replayed batch counts once.
     """
+    table = VersionedFolder(summary.sparkSession, table_dir(job_dir), keep=_SUMMARIES_KEPT)
 
     def store(totals: DataFrame, _batch_id: int) -> None:
-        save_table(totals, table_dir(job_dir))
+        with table.new_version() as version:
+            totals.write.parquet(version.path)
 
     writer = summary.writeStream.outputMode("complete").foreachBatch(store)
     return start(summary.sparkSession, writer, job_dir, interval)

@@ -137,6 +137,15 @@ def test_an_unfinished_version_is_never_read(spark, output_dir):
     assert first.count() == 1
 
 
+def test_a_writer_thins_out_only_its_own_versions(spark, output_dir):
+    save_table(spark.range(1), output_dir)
+    folder = VersionedFolder(spark, output_dir, keep=2)
+    for _ in range(4):
+        with folder.new_version():
+            pass
+    assert [Path(version.path).name[:9] for version in folder.versions()] == ["v00000005", "v00000004", "v00000001"]
+
+
 def test_scratch_folders_lie_in_the_shared_folder_of_the_session(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second

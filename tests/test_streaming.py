@@ -81,7 +81,7 @@ def test_deliveries_are_tallied_by_utc_day_in_any_time_zone(spark, awkward_dir,
     assert {day.day for day in tally["landed_day"].to_pylist()} == {1, 2, 9}
 
 
-@pytest.mark.parametrize("max_parts", [2, 16])
+@pytest.mark.parametrize("max_parts", [1, 2, 16])
 def test_the_latest_update_wins_whenever_it_arrives(spark, awkward_dir, output_dir, feed, max_parts):
     feed(
         "facility_updates",
