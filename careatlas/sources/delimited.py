@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from careatlas.functions import delimited
 from careatlas.functions.numbers import number, whole_number
 from careatlas.schemas import require_columns, text_schema
+from careatlas.sources import records
 
 log = logging.getLogger(__name__)
 
-# The largest file that a task takes into memory whole.
-MAX_IN_MEMORY_BYTES = 64 * 1024 * 1024
+# The largest file that a task takes into memory whole, and the largest that one task streams through alone.
+MAX_IN_MEMORY_BYTES = 64 * 1024**2
+MAX_UNSPLIT_BYTES = 4 * 1024**3
 
 _CSV_OPTIONS = {
     "escape": '"',
@@ -27,48 +29,25 @@ _CSV_OPTIONS = {
 _MISFIT = "_misfit_record"
 
 
-def read_delimited(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, separator: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
+) -> DataFrame:
     """Every column as untrimmed text, by the rules of ``functions.delimited``, missing-value tokens as nulls.
 
     Missing trailing fields are null. An overlong record, an unclosed quote or a file with another header
     fails the job.
 
-    A quick pass over the lines picks the reader. Standard CSV goes to Spark's own, which can split a file
-    among tasks unless a field holds a line break. Stray quotes and mixed line ends, which that reader would
-    take differently, go to the patterns that also read landed files.
+    Spark's CSV reader does the work unless a quick pass over the lines shows that it would misread a file,
+    or would give a file of over ``max_unsplit_bytes`` to one task because a field holds a line break.
     """
-    layout = _inspect(spark, path, separator)
-    if layout.nonstandard:
-        if layout.largest_file <= MAX_IN_MEMORY_BYTES:
-            return _read_by_patterns(spark, path, separator)
-        log.warning("%s may have stray quotes or mixed line ends; for its size it is read as standard CSV", path)
-    return _read_standard(spark, path, separator, bool(layout.multiline))
-
-
-def _inspect(spark: SparkSession, path: str, separator: str) -> Row:
-    """Whether any file is ``nonstandard`` or ``multiline``, and the size of the ``largest_file``."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_path",
-        "_metadata.file_size",
-        F.octet_length("value").alias("nb_bytes"),
-        F.col("value").endswith("\r").alias("crlf"),
-        (delimited.occurrences("value", '"') % 2 == 1).alias("odd_quotes"),
-        # Read line by line, a record would end at a quoted CR, and one of spaces only would be skipped.
-        F.expr(r"instr(value, '\r') BETWEEN 1 AND length(value) - 1 OR value RLIKE r'\A[ \t]\s*\z' AS fragile"),
-        delimited.is_standard_line("value", separator).alias("standard"),
-    )
-    files = lines.groupBy("file_path", "file_size").agg(
-        F.expr("any(odd_quotes OR fragile) AS multiline"),
-        F.expr("NOT every(standard) OR count_if(odd_quotes) % 2 = 1 AS stray"),
-        F.expr("any(crlf) AS crlf"),
-        # The sizes tell whether the last line has no line end at all.
-        F.expr("count_if(NOT crlf) > int(sum(nb_bytes + 1) > file_size) AS lf"),
-    )
-    return files.selectExpr(
-        "any(stray OR crlf AND (lf OR multiline)) AS nonstandard",
-        "any(stray OR multiline) AS multiline",
-        "max(file_size) AS largest_file",
-    ).first()
+    layout = records.inspect_layout(spark, path, separator)
+    if (layout.stray_characters or layout.mixed_line_ends) and layout.largest_file <= MAX_IN_MEMORY_BYTES:
+        return _parsed(records.of_whole_files(spark, path, separator), path, separator)
+    if layout.stray_characters:
+        log.warning("%s may have stray quotes, but for its size it is read as standard CSV", path)
+    elif layout.mixed_line_ends or (layout.multiline and layout.largest_file > max_unsplit_bytes):
+        return _parsed(records.of_stitched_lines(spark, path), path, separator)
+    return _read_standard(spark, path, separator, layout.multiline)
 
 
 def _header_of(first_records: DataFrame, path: str) -> list[str]:
@@ -96,16 +75,16 @@ def _named(rows: DataFrame, header: list[str]) -> DataFrame:
     return rows.toDF(*names).withColumns({name: delimited.missing_to_null(name) for name in names})
 
 
-def _failing_if(condition: Column, complaint: str) -> Column:
+def _failing_if(condition: Column, complaint: str, file_path: str) -> Column:
     """A filter that keeps every row, but fails the job with the file's name where ``condition`` holds."""
-    message = F.concat(F.lit(f"{complaint} in "), F.col("_metadata.file_path"))
+    message = F.concat(F.lit(f"{complaint} in "), file_path)
     return F.when(condition, F.raise_error(message)).otherwise(True)
 
 
-def _loses_no_data(record: Column, separator: str, width: int) -> Column:
+def _loses_no_data(record: Column, file_path: str, separator: str, width: int) -> Column:
     unclosed = delimited.has_unclosed_quote(record, separator)
     overlong = delimited.has_more_fields(record, separator, F.lit(width))
-    return _failing_if(unclosed | overlong, "unclosed quote or too many fields")
+    return _failing_if(unclosed | overlong, "unclosed quote or too many fields", file_path)
 
 
 def _read_standard(spark: SparkSession, path: str, separator: str, multiline: bool) -> DataFrame:
@@ -113,28 +92,24 @@ def _read_standard(spark: SparkSession, path: str, separator: str, multiline: bo
     header = _header_of(spark.read.options(**options).csv(path).selectExpr("array(*)"), path)
     # Spark compares each file's header with the schema, but only if the names can be those of columns.
     comparable = all(header) and len({name.lower() for name in header}) == len(header)
-    records = spark.read.options(**options).csv(
+    rows = spark.read.options(**options).csv(
         path,
         schema=text_schema([*(header if comparable else _column_names(header)), _MISFIT]),
         header=True,
         enforceSchema=not comparable,
         columnNameOfCorruptRecord=_MISFIT,
     )
-    sound = records.where(_loses_no_data(F.btrim(_MISFIT, F.lit("\r\n")), separator, len(header)))
-    return _named(sound.drop(_MISFIT), header)
+    sound = _loses_no_data(F.btrim(_MISFIT, F.lit("\r\n")), "_metadata.file_path", separator, len(header))
+    return _named(rows.where(sound).drop(_MISFIT), header)
 
 
-def _read_by_patterns(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    records = (
-        spark.read.text(path, wholetext=True)
-        .select("_metadata", F.posexplode(delimited.split_records("value", separator)).alias("index", "record"))
-        .withColumn("fields", delimited.field_values("record", separator))
-    )
-    is_header = F.col("index") == 0
-    header = _header_of(records.where(is_header).select("fields"), path)
-    same_header = _failing_if(F.col("fields") != F.lit(header), "the header does not conform to that of the others")
-    sound = _loses_no_data(F.col("record"), separator, len(header))
-    rows = records.where(F.when(is_header, ~same_header).otherwise(sound))
+def _parsed(found: DataFrame, path: str, separator: str) -> DataFrame:
+    """The table that records from ``sources.records`` hold."""
+    split = found.withColumn("fields", delimited.field_values("record", separator))
+    header = _header_of(split.where("is_header").select("fields"), path)
+    same_header = _failing_if(F.col("fields") != F.lit(header), "the header does not conform", "file_path")
+    sound = _loses_no_data(F.col("record"), "file_path", separator, len(header))
+    rows = split.where(F.when(F.col("is_header"), ~same_header).otherwise(sound))
     return _named(rows.selectExpr(*[f"get(fields, {position})" for position in range(len(header))]), header)
 
 

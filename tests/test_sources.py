@@ -12,12 +12,13 @@ from pyspark.sql.types import StructType
 from careatlas.functions.delimited import MISSING_TOKENS
 from careatlas.schemas import ACTIVITIES, COMMUNES, EQUIPMENT, FACILITIES, SOURCES
 from careatlas.session import CHECKPOINT_DIR, run_together, scratch_folder
+from careatlas.sources import delimited
 from careatlas.sources.audit import audit_extracts, measure_extracts
 from careatlas.sources.delimited import read_delimited, read_typed, write_delimited
 from careatlas.sources.storage import VersionedFolder, load_table, save_table
 from careatlas.sources.tables import literal_table
 from tests.slow_reader import cell, walk
-from tests.support import bag, session_conf, tuples
+from tests.support import bag, plan_of, session_conf, tuples
 
 
 def file_with(folder: Path, content: str, name: str = "extract.csv") -> str:
@@ -79,6 +80,19 @@ def test_one_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp
         assert tuples(rows) == [("1", "x;y")] * 1000
 
 
+@pytest.mark.parametrize("ends", [["\n"], ["\r\n", "\n", "\r\n\r\n"]])
+def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks_too(spark, tmp_path, monkeypatch, ends):
+    generator = random.Random(0)
+    fields = ["", "é", '"x;y"', '"two\nlines"', '"""\r\n"', '"' + "long\n\n" * 100 + '"']
+    lines = [f"{n};{generator.choice(fields)}{generator.choice(ends)}" for n in range(200)]
+    content = '\N{BYTE ORDER MARK}\n"a";b\n' + "".join(lines) + "a;b"
+    monkeypatch.setattr(delimited, "MAX_IN_MEMORY_BYTES", 0)
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        rows = read_delimited(spark, file_with(tmp_path, content), ";", max_unsplit_bytes=400)
+    assert "csv" not in plan_of(rows)
+    assert bag(rows) == bag((cell(record, 0), cell(record, 1)) for record in walk(content)[1:])
+
+
 def test_the_first_of_repeated_columns_is_taken_and_case_counts(spark, tmp_path):
     rows = read_delimited(spark, file_with(tmp_path, "A;a;a;;b.c\n1;2;3;4;5\n"), ";")
     assert tuples(rows, "a") == [("2",)]
