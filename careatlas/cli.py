@@ -46,10 +46,6 @@ def _show(rows: DataFrame) -> int:
     return SUCCEEDED
 
 
-def _published(spark: SparkSession, args: argparse.Namespace) -> StoredRegistry:
-    return StoredRegistry.open(spark, publish.registry_dir(args.output))
-
-
 def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
     """Settle and verify the expected deliveries; exit with 1 if any has no usable file."""
     manifest, landed = (read_input(spark, args.input, name) for name in ("source_manifest", "landed_files"))
@@ -75,7 +71,7 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace the published registry by one that includes later facility updates."""
-    before = _published(spark, args)
+    before = StoredRegistry.open(spark, args.output)
     curation = prepare.open_extracts(spark, args.input)
     after = refresh.refresh_registry(curation, spark.read.parquet(args.updates), args.output)
     return _show(refresh.compare_publications(before, after).orderBy("table_name", "departement"))
@@ -89,7 +85,7 @@ def _regions(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _profiles(spark: SparkSession, args: argparse.Namespace) -> int:
     """Export one JSON document per facility of the published registry."""
-    export.export_profiles(_published(spark, args), args.output)
+    export.export_profiles(StoredRegistry.open(spark, args.output), args.output)
     return SUCCEEDED
 
 
@@ -104,12 +100,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Keep a table up to date from the Parquet files that arrive in the input folder."""
     rows = read_arrivals(spark, args.input, _STREAM_SCHEMAS[args.job], args.files_per_batch)
     if args.job == "equipment":
-        registry = _published(spark, args)
+        registry = StoredRegistry.open(spark, args.output)
         query = equipment.start_equipment_curation(
             rows, registry, args.output, history=registry.equipment, interval=args.interval
         )
     elif args.job == "care":
-        registry = _published(spark, args)
+        registry = StoredRegistry.open(spark, args.output)
         query = care.start_care_statistics(
             rows, registry, args.output, history=registry.activities, interval=args.interval
         )
@@ -138,7 +134,7 @@ def _query_arguments(run: Callable[..., DataFrame], assignments: Sequence[str],
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run a ready-made query on a folder of Parquet input tables and save its result."""
+    """Run a ready-made query on Parquet input tables, or on a published registry, and save its result."""
     run = QUERIES[args.name].run
     result = run(spark, args.input, **_query_arguments(run, args.set, args.output))
     return _show(save_table(result, f"{args.output}/results/{args.name}"))
@@ -171,7 +167,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="for example '1 minute'; without it, stop once all files are done")
 
-    query = add(_query, name={"choices": QUERIES, "metavar": "name", "help": "see 'queries'"}, input=tables)
+    query = add(
+        _query,
+        name={"choices": QUERIES, "metavar": "name", "help": "see 'queries'"},
+        input={"help": "the folder of the Parquet input tables, or the output folder of a build"},
+    )
     query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a query argument")
     return parser
 

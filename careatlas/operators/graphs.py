@@ -47,19 +47,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialized(_simplified(edges))
     merges = []
     for seed in (n // 2 for n in count()):
-        both_ways = edges.selectExpr("stack(2, left, right, right, left) AS (node, neighbour)")
-        own_rank, rank = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
-        leader = F.when(F.min(rank) < own_rank, F.min(F.struct(rank, "neighbour"))["neighbour"])
-        merge = materialized(both_ways.groupBy("node").agg(F.coalesce(leader, "node").alias("component")))
-        merges.append(merge)
-        edges = materialized(_simplified(_renamed(edges, merge, "left", "right")))
+        merges.append(_merges(edges, seed))
+        edges = materialized(_simplified(_renamed(edges, merges[-1], "left", "right")))
         if edges.isEmpty():
             break
 
+    # From the last pass back to the first, so that the largest table is joined only once.
     components = merges.pop()
     while merges:
-        components = materialized(_renamed(merges.pop(), components, "component"))
-    return components.select("node", "component")
+        components = _renamed(merges.pop(), components, "component")
+    return materialized(components.select("node", "component"))
+
+
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``component`` that it merges into: itself or a neighbour, whichever hashes least."""
+    both_ways = edges.selectExpr("stack(2, left, right, right, left) AS (node, neighbour)")
+    own_rank, rank = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
+    leader = F.when(F.min(rank) < own_rank, F.min(F.struct(rank, "neighbour"))["neighbour"])
+    return both_ways.groupBy("node").agg(F.coalesce(leader, "node").alias("component"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

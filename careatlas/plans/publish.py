@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from careatlas.operators.curation import curate_all_facilities, department_regions
 from careatlas.operators.relational import stacked, union_all
 from careatlas.operators.skew import broadcast_if_small
-from careatlas.registry import Curation, Registry, StoredRegistry
+from careatlas.registry import Curation, Registry, StoredRegistry, registry_dir
 from careatlas.schemas import (
     ACTIVITY_TABLE,
     COMMUNES,
@@ -35,10 +35,6 @@ log = logging.getLogger(__name__)
 REGION_CODE = "reg_code"
 
 
-def registry_dir(output_dir: str) -> str:
-    return f"{output_dir}/registry"
-
-
 def _write_tables(registry: Registry, tables: Sequence[Table], version: Location, partition_column: str) -> None:
     def write(source: Registry, table: Table) -> None:
         write_published(source.table(table), version / table.name, partition_column)
@@ -59,7 +55,7 @@ def publish_registry(
     with VersionedFolder(registry.spark, registry_dir(output_dir)).new_version() as version:
         _write_tables(registry, tables, version, "departement")
     log.info("published %s", version.path)
-    return StoredRegistry.open(registry.spark, registry_dir(output_dir), registry.settings)
+    return StoredRegistry.open(registry.spark, output_dir, registry.settings)
 
 
 def table_summary(registry: Registry) -> DataFrame:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from careatlas.functions.numbers import rounded_ratio
 from careatlas.operators.relational import stacked, union_all
 from careatlas.operators.statistics import most_frequent
-from careatlas.plans.publish import registry_dir
 from careatlas.plans.reports import save_report
 from careatlas.regions import OCCITANIE, Region
-from careatlas.registry import Registry
+from careatlas.registry import Registry, registry_dir
 from careatlas.schemas import ACTIVITY_TABLE, DEPARTMENT_TABLE, EQUIPMENT_TABLE, FACILITY_ID, FACILITY_TABLE
 from careatlas.session import SPARK_ERRORS, checkpointed, run_together
 from careatlas.sources.storage import Location, VersionedFolder

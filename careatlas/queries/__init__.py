@@ -1,7 +1,8 @@
 """Ready-made queries over a folder of Parquet input tables.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame; further arguments have defaults. A query
-that also writes something takes an ``output_dir``, and without one writes to the session's scratch space.
+that also writes something takes an ``output_dir``, and without one writes to the session's scratch space. The
+queries that only need curated tables also accept the output folder of a build, and then read what it published.
 
 A constant ending in ``_SQL`` states its query's result a second time, in the plainest way and in DuckDB's
 dialect. The tests compare the two.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.operators import access
 from careatlas.queries import sql_fragments as sql
-from careatlas.registry import Curation
+from careatlas.registry import Curation, open_registry
 from careatlas.rules import FACILITY_RULES
 
 _CENTRES = f"""(
@@ -87,7 +87,7 @@ CAPACITY_ACCESSIBILITY_SQL = f"""{sql.CURATED}, shares AS (
 
 def misplaced_facilities(spark: SparkSession, data_dir: str, max_distance_km: float = 20.0) -> DataFrame:
     """The facilities whose coordinates lie far from the centre of their own commune."""
-    return access.misplaced_facilities(Curation.from_parquet(spark, data_dir), max_distance_km)
+    return access.misplaced_facilities(open_registry(spark, data_dir), max_distance_km)
 
 
 MISPLACED_FACILITIES_SQL = f"""{sql.CURATED}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.operators import prediction, sketches, typology
 from careatlas.plans.reports import save_report
-from careatlas.registry import Curation
+from careatlas.registry import open_registry
 from careatlas.schemas import FACILITY_ID
 from careatlas.session import scratch_folder
 from careatlas.sources.storage import save_table
@@ -20,12 +20,12 @@ log = logging.getLogger(__name__)
 
 def approx_equipment_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many facilities and legal entities offer each equipment group, per department and in all."""
-    return sketches.equipment_providers(Curation.from_parquet(spark, data_dir))
+    return sketches.equipment_providers(open_registry(spark, data_dir))
 
 
 def approx_capacity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and upper quantiles of service capacity per department and equipment group."""
-    return sketches.capacity_quantiles(Curation.from_parquet(spark, data_dir))
+    return sketches.capacity_quantiles(open_registry(spark, data_dir))
 
 
 def _stored_and_scored(
@@ -58,4 +58,4 @@ def impute_capacities(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def cluster_commune_profiles(spark: SparkSession, data_dir: str, nb_types: int = 6) -> DataFrame:
     """The region's communes sorted into types by their mix of facility groups."""
-    return typology.commune_types(Curation.from_parquet(spark, data_dir), nb_types)
+    return typology.commune_types(open_registry(spark, data_dir), nb_types)

@@ -8,13 +8,13 @@ from careatlas.operators import quality
 from careatlas.operators.listings import FACILITY_LISTING
 from careatlas.queries import sql_fragments as sql
 from careatlas.regions import OCCITANIE, Region
-from careatlas.registry import Curation
+from careatlas.registry import Curation, open_registry
 from careatlas.schemas import ACTIVITIES, EQUIPMENT, FACILITIES, FACILITY_FIELDS, FACILITY_TABLE
 from careatlas.sources.tables import read_input
 
 
 def _facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Curation.from_parquet(spark, data_dir).facilities
+    return open_registry(spark, data_dir).facilities
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ FACILITY_RECORD_CONFLICTS_SQL = sql.CURATED + " UNION ALL ".join(
 
 def check_legal_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services that name another legal entity than their facility does, and the capacity at stake."""
-    return quality.legal_entity_mismatches(Curation.from_parquet(spark, data_dir).equipment)
+    return quality.legal_entity_mismatches(open_registry(spark, data_dir).equipment)
 
 
 CHECK_LEGAL_ENTITIES_SQL = f"""{sql.CURATED}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careatlas.operators import reconciliation
 from careatlas.queries import sql_fragments as sql
 from careatlas.queries.statistics import DEPARTMENT_POPULATION_SQL
-from careatlas.registry import Curation
+from careatlas.registry import open_registry
 
 _DOUBLE_JOIN = """facilities
     LEFT JOIN (SELECT nofinesset AS equipped, capinstot FROM equipment) ON equipped = nofinesset
@@ -19,7 +19,7 @@ _JOINED_COUNTS = """count(*) AS nb_etablissements,
 
 def department_stats_compat(spark: SparkSession, data_dir: str, departement: str | None = None) -> DataFrame:
     """The department figures as published so far, with their inflated facility count."""
-    return reconciliation.department_stats(Curation.from_parquet(spark, data_dir), departement)
+    return reconciliation.department_stats(open_registry(spark, data_dir), departement)
 
 
 DEPARTMENT_STATS_COMPAT_SQL = f"""{sql.CURATED}
@@ -30,7 +30,7 @@ DEPARTMENT_STATS_COMPAT_SQL = f"""{sql.CURATED}
 
 def department_capacity_stats_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older department capacities, in which equipment and activities inflate each other."""
-    return reconciliation.department_capacity_stats(Curation.from_parquet(spark, data_dir))
+    return reconciliation.department_capacity_stats(open_registry(spark, data_dir))
 
 
 DEPARTMENT_CAPACITY_STATS_COMPAT_SQL = f"""{sql.CURATED}
@@ -41,7 +41,7 @@ DEPARTMENT_CAPACITY_STATS_COMPAT_SQL = f"""{sql.CURATED}
 
 def commune_stats_compat(spark: SparkSession, data_dir: str, commune: str | None = None) -> DataFrame:
     """The commune figures as published so far, with merged namesakes and inflated counts."""
-    return reconciliation.commune_stats(Curation.from_parquet(spark, data_dir), commune)
+    return reconciliation.commune_stats(open_registry(spark, data_dir), commune)
 
 
 COMMUNE_STATS_COMPAT_SQL = f"""{sql.CURATED}, counts AS (

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from careatlas.operators import statistics
 from careatlas.operators.authorisations import expiry_outlook
 from careatlas.queries import sql_fragments as sql
-from careatlas.registry import Curation
+from careatlas.registry import open_registry
 
 
 def facility_child_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's number of equipment rows, number of care activities and capacity."""
-    return statistics.facility_child_counts(Curation.from_parquet(spark, data_dir))
+    return statistics.facility_child_counts(open_registry(spark, data_dir))
 
 
 FACILITY_CHILD_COUNTS_SQL = f"""{sql.CURATED}
@@ -27,7 +27,7 @@ FACILITY_CHILD_COUNTS_SQL = f"""{sql.CURATED}
 
 def region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region's headline counts and its population."""
-    return statistics.region_stats(Curation.from_parquet(spark, data_dir))
+    return statistics.region_stats(open_registry(spark, data_dir))
 
 
 REGION_STATS_SQL = f"""{sql.CURATED}
@@ -39,7 +39,7 @@ REGION_STATS_SQL = f"""{sql.CURATED}
 
 def region_capacity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region's totals with its installed capacity and its geolocated facilities."""
-    return statistics.region_capacity_stats(Curation.from_parquet(spark, data_dir))
+    return statistics.region_capacity_stats(open_registry(spark, data_dir))
 
 
 REGION_CAPACITY_STATS_SQL = f"""{sql.CURATED}
@@ -58,7 +58,7 @@ DEPARTMENT_POPULATION_SQL = "(SELECT d.population FROM departments d WHERE code_
 
 def department_stats(spark: SparkSession, data_dir: str, departement: str | None = None) -> DataFrame:
     """Per department: its facilities, those with equipment, those with care, and its population."""
-    return statistics.department_stats(Curation.from_parquet(spark, data_dir), departement)
+    return statistics.department_stats(open_registry(spark, data_dir), departement)
 
 
 DEPARTMENT_STATS_SQL = f"""{sql.CURATED}
@@ -69,7 +69,7 @@ DEPARTMENT_STATS_SQL = f"""{sql.CURATED}
 
 def department_capacity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department: its facilities, equipment, installed capacity and care activities."""
-    return statistics.department_capacity_stats(Curation.from_parquet(spark, data_dir))
+    return statistics.department_capacity_stats(open_registry(spark, data_dir))
 
 
 DEPARTMENT_CAPACITY_STATS_SQL = f"""{sql.CURATED}
@@ -82,7 +82,7 @@ DEPARTMENT_CAPACITY_STATS_SQL = f"""{sql.CURATED}
 
 def commune_stats(spark: SparkSession, data_dir: str, commune: str | None = None) -> DataFrame:
     """Per commune: its facilities, those with equipment, those with care, and its population."""
-    return statistics.commune_stats(Curation.from_parquet(spark, data_dir), commune)
+    return statistics.commune_stats(open_registry(spark, data_dir), commune)
 
 
 COMMUNE_STATS_SQL = f"""{sql.CURATED}
@@ -94,7 +94,7 @@ COMMUNE_STATS_SQL = f"""{sql.CURATED}
 
 def equipment_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equipment rows and installed capacity by equipment group."""
-    return statistics.equipment_group_stats(Curation.from_parquet(spark, data_dir))
+    return statistics.equipment_group_stats(open_registry(spark, data_dir))
 
 
 EQUIPMENT_GROUP_STATS_SQL = f"""{sql.CURATED}
@@ -104,7 +104,7 @@ EQUIPMENT_GROUP_STATS_SQL = f"""{sql.CURATED}
 
 def activity_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Care activities by activity group."""
-    return statistics.value_counts(Curation.from_parquet(spark, data_dir).activities, "groupe_activites")
+    return statistics.value_counts(open_registry(spark, data_dir).activities, "groupe_activites")
 
 
 ACTIVITY_GROUP_STATS_SQL = f"""{sql.CURATED}
@@ -113,7 +113,7 @@ ACTIVITY_GROUP_STATS_SQL = f"""{sql.CURATED}
 
 def top_activity_groups(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent groups of care activities."""
-    activities = Curation.from_parquet(spark, data_dir).activities
+    activities = open_registry(spark, data_dir).activities
     return statistics.most_frequent(activities, "groupe_activites", k, "nb_activites_de_soins")
 
 
@@ -124,7 +124,7 @@ TOP_ACTIVITY_GROUPS_SQL = f"""{sql.CURATED}
 
 def top_activity_labels(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent labels of care activities, exactly as written."""
-    return statistics.most_frequent(Curation.from_parquet(spark, data_dir).activities, "libactivite", k)
+    return statistics.most_frequent(open_registry(spark, data_dir).activities, "libactivite", k)
 
 
 TOP_ACTIVITY_LABELS_SQL = f"""{sql.CURATED}
@@ -136,7 +136,7 @@ def facility_density(
     spark: SparkSession, data_dir: str, departement: str | None = None, groupe: str | None = None
 ) -> DataFrame:
     """The facilities of each group per 100,000 inhabitants in each department."""
-    return statistics.facility_density(Curation.from_parquet(spark, data_dir), departement, groupe)
+    return statistics.facility_density(open_registry(spark, data_dir), departement, groupe)
 
 
 FACILITY_DENSITY_SQL = f"""{sql.CURATED}
@@ -150,7 +150,7 @@ FACILITY_DENSITY_SQL = f"""{sql.CURATED}
 
 def capacity_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The installed places of each equipment group per 100,000 inhabitants in each department."""
-    return statistics.capacity_density(Curation.from_parquet(spark, data_dir))
+    return statistics.capacity_density(open_registry(spark, data_dir))
 
 
 CAPACITY_DENSITY_SQL = f"""{sql.CURATED}, grid AS (
@@ -167,7 +167,7 @@ CAPACITY_DENSITY_SQL = f"""{sql.CURATED}, grid AS (
 
 def top_facilities_by_capacity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` largest providers of each equipment group in each department."""
-    return statistics.top_facilities_by_capacity(Curation.from_parquet(spark, data_dir), k)
+    return statistics.top_facilities_by_capacity(open_registry(spark, data_dir), k)
 
 
 TOP_FACILITIES_BY_CAPACITY_SQL = f"""{sql.CURATED}
@@ -190,7 +190,7 @@ _CHILD_COUNTS = """
 
 def territory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facilities, equipment, care and capacity by facility group at commune, department and region level."""
-    return statistics.territory_rollup(Curation.from_parquet(spark, data_dir))
+    return statistics.territory_rollup(open_registry(spark, data_dir))
 
 
 TERRITORY_ROLLUP_SQL = f"""{sql.CURATED}
@@ -202,7 +202,7 @@ TERRITORY_ROLLUP_SQL = f"""{sql.CURATED}
 
 def legal_entity_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each legal entity runs in the region, and its share of the installed capacity."""
-    return statistics.legal_entity_portfolios(Curation.from_parquet(spark, data_dir))
+    return statistics.legal_entity_portfolios(open_registry(spark, data_dir))
 
 
 LEGAL_ENTITY_PORTFOLIOS_SQL = f"""{sql.CURATED}
@@ -215,7 +215,7 @@ LEGAL_ENTITY_PORTFOLIOS_SQL = f"""{sql.CURATED}
 
 def expiring_authorisations(spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 1)) -> DataFrame:
     """Per department and activity group, the authorisations that have ended or end within a year."""
-    return expiry_outlook(Curation.from_parquet(spark, data_dir), as_of)
+    return expiry_outlook(open_registry(spark, data_dir), as_of)
 
 
 EXPIRING_AUTHORISATIONS_SQL = f"""{sql.CURATED}

@@ -35,9 +35,11 @@ from careatlas.schemas import (
 from careatlas.settings import DEFAULTS, Settings
 from careatlas.sources.delimited import read_delimited
 from careatlas.sources.published import read_published
-from careatlas.sources.storage import VersionedFolder
+from careatlas.sources.storage import Location, VersionedFolder
 from careatlas.sources.tables import read_input
 
+MAX_FILTER_IDS = 100
+
 
 class Registry(ABC):
     """The four curated tables of one region, and two summaries of its facilities."""
@@ -196,9 +198,9 @@ class StoredRegistry(Registry):
         self._read = read
 
     @classmethod
-    def open(cls, spark: SparkSession, registry_dir: str, settings: Settings = DEFAULTS) -> StoredRegistry:
+    def open(cls, spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS) -> StoredRegistry:
         """The publication that is current now. It stays readable when a later one replaces it."""
-        version = VersionedFolder(spark, registry_dir).current()
+        version = VersionedFolder(spark, registry_dir(output_dir)).current()
         return cls(spark, lambda table: read_published(version / table.name, table.schema), settings)
 
     @cached_property
@@ -234,18 +236,39 @@ class StoredRegistry(Registry):
         return _beside_facilities(self.facilities, shares, curation.hot_facility_ids(self.facilities))
 
     def restricted_to(self, ids: DataFrame) -> StoredRegistry:
+        # A few ids become a filter on the scan, which skips the row groups that cannot hold them.
+        few = [row[0] for row in _distinct_ids(ids).take(MAX_FILTER_IDS + 1)]
+
         def read(table: Table) -> DataFrame:
             rows = self.table(table)
-            return rows if table == DEPARTMENT_TABLE else _rows_of(rows, ids, curation.hot_facility_ids(rows))
+            if table == DEPARTMENT_TABLE:
+                return rows
+            if len(few) <= MAX_FILTER_IDS:
+                return rows.where(F.col(FACILITY_ID).isin(few))
+            return _rows_of(rows, ids, curation.hot_facility_ids(rows))
 
         return StoredRegistry(self.spark, read, self.settings)
 
 
+def registry_dir(output_dir: str) -> str:
+    return f"{output_dir}/registry"
+
+
+def open_registry(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Registry:
+    """The registry published in ``folder`` if there is one, else the curation of the raw tables there."""
+    if Location(spark, registry_dir(folder)).exists():
+        return StoredRegistry.open(spark, folder, settings)
+    return Curation.from_parquet(spark, folder, settings)
+
+
+def _distinct_ids(ids: DataFrame) -> DataFrame:
+    return ids.where(F.col(FACILITY_ID).isNotNull()).select(padded_id(FACILITY_ID).alias("_id")).distinct()
+
+
 def _rows_of(rows: DataFrame, ids: DataFrame, hot_ids: curation.HotIds) -> DataFrame:
     """The rows, unchanged, whose padded id is among the padded ``ids``."""
-    wanted = ids.select(padded_id(FACILITY_ID).alias("_id")).distinct()
     keyed = rows.withColumn("_id", padded_id(FACILITY_ID))
-    return spread_join(keyed, wanted, "_id", "left_semi", hot_ids).drop("_id")
+    return spread_join(keyed, _distinct_ids(ids), "_id", "left_semi", hot_ids).drop("_id")
 
 
 def _flags_per_id(equipment: DataFrame, activities: DataFrame) -> DataFrame:

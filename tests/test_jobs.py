@@ -10,11 +10,11 @@ from pathlib import Path
 
 import pytest
 
-from careatlas import StoredRegistry, cli
+from careatlas import Curation, StoredRegistry, cli
 from careatlas.operators import lookups, reconciliation, statistics
 from careatlas.plans import export, prepare, publish, rebuild, refresh, store, validate
 from careatlas.plans.reports import load_report
-from careatlas.registry import Curation
+from careatlas.queries.catalog import QUERIES
 from careatlas.schemas import (
     ACTIVITY_TABLE,
     DEPARTMENT_TABLE,
@@ -62,10 +62,6 @@ def input_dir(tmp_path) -> str:
     return str(tmp_path)
 
 
-def published(spark, output_dir):
-    return StoredRegistry.open(spark, publish.registry_dir(output_dir))
-
-
 def updates(spark, *rows):
     """Facility updates from ``(update_id, day, nofinesset, departement, closed)``."""
     names = ("update_id", "changed_at", "nofinesset", "departement", "closed")
@@ -82,7 +78,8 @@ def test_the_whole_build_warns_about_short_extracts_and_leaves_every_output(spar
     assert bag(load_report(spark, output_dir, "validation").drop("error")) == VALIDATION
     assert ("total", "all", 2) in tuples(load_report(spark, output_dir, "facility_quality"))
     expected = [("09", 'Two\nlines; "quoted"', 950), ("31", None, None)]
-    for facilities in (published(spark, output_dir).facilities, export.load_export(spark, output_dir, FACILITY_TABLE)):
+    published = StoredRegistry.open(spark, output_dir)
+    for facilities in (published.facilities, export.load_export(spark, output_dir, FACILITY_TABLE)):
         assert bag(facilities, "departement", "rs", "population") == expected
 
 
@@ -94,7 +91,7 @@ def test_a_build_that_stopped_can_be_run_again(spark, input_dir, output_dir, mon
         patch.setattr(export, "write_delimited", stop)
         rebuild.rebuild_registry(spark, input_dir, output_dir)
     assert cli.main(["rebuild", input_dir, output_dir]) == cli.SUCCEEDED
-    assert bag(publish.table_summary(published(spark, output_dir))) == SIZES
+    assert bag(publish.table_summary(StoredRegistry.open(spark, output_dir))) == SIZES
     assert Path(input_dir, "facilities.csv").read_text(encoding="utf-8") == EXTRACTS["facilities"]
 
 
@@ -106,7 +103,7 @@ def test_preparing_then_storing_equals_the_whole_build(spark, input_dir, output_
         ("etablissements", "31", 1, 0, 0),
     ]
     assert bag(store.store_registry(spark, input_dir, output_dir)) == VALIDATION
-    assert bag(publish.table_summary(published(spark, output_dir))) == SIZES
+    assert bag(publish.table_summary(StoredRegistry.open(spark, output_dir))) == SIZES
     assert cli.main(["check", output_dir]) == cli.SUCCEEDED
 
 
@@ -125,7 +122,7 @@ def test_an_absent_export_is_skipped_and_leaves_no_stale_rows(spark, input_dir,
         results = store.store_registry(spark, input_dir, output_dir)
     assert "skipping equipements" in caplog.text
     assert bag(results) == VALIDATION[:-2]
-    assert published(spark, output_dir).equipment.isEmpty()
+    assert StoredRegistry.open(spark, output_dir).equipment.isEmpty()
 
 
 def test_absent_tables_and_columns_are_reported_and_stop_nothing(spark, input_dir, output_dir):
@@ -156,7 +153,7 @@ def test_a_refresh_is_all_or_nothing_and_leaves_no_emptied_department(spark, out
     unreadable = spark.range(1).selectExpr("'2' AS nofinesset", "string(raise_error('lost')) AS libde")
     with pytest.raises(Exception, match="lost"):
         refresh.refresh_registry(curation.with_extract(EQUIPMENT, unreadable), changes, output_dir)
-    assert bag(published(spark, output_dir).facilities, "departement") == [("09",), ("11",)]
+    assert bag(StoredRegistry.open(spark, output_dir).facilities, "departement") == [("09",), ("11",)]
 
     after = refresh.refresh_registry(curation, changes, output_dir)
     moves = [("09", 1, 0), ("11", 1, 0), ("12", 0, 1)]
@@ -172,6 +169,7 @@ def test_a_published_registry_gives_the_answers_of_its_curation(spark, awkward_d
         statistics.territory_rollup,
         reconciliation.department_capacity_stats,
         lambda registry: lookups.facility_details(registry, lookups.id_table(spark, "90000010", "310000001")),
+        lambda registry: lookups.lookup_equipment(registry, spark.range(340000020, 340000999).toDF("nofinesset")),
     )
     for answer in answers:
         assert_same_table(answer(stored).toArrow(), answer(curation).toArrow())
@@ -235,6 +233,18 @@ def test_a_published_registry_is_kept_up_from_the_command_line(spark, input_dir,
     assert documents["090000001"]["activites"] == [{"libactivite": "Greffe", "libmodalite": None, "nb": 1}]
 
 
+def test_ready_made_queries_run_on_a_published_registry(spark, input_dir, output_dir):
+    publish.publish_registry(prepare.open_extracts(spark, input_dir), output_dir)
+    assert tuples(QUERIES["region_stats"].run(spark, output_dir)) == [(2, 2, 2, 1, 950)]
+    assert tuples(QUERIES["lookup_facilities"].run(spark, output_dir, "310000002"), "libcategetab") == [("EHPAD",)]
+    assert QUERIES["lookup_equipment"].run(spark, output_dir, "000000000").isEmpty()
+
+    command = ["query", "facility_detail", output_dir, output_dir, "--set", "nofinesset=90000001"]
+    assert cli.main(command) == cli.SUCCEEDED
+    detail = load_table(spark, f"{output_dir}/results/facility_detail")
+    assert tuples(detail, "nofinesset", "a_equipements", "a_activites") == [("090000001", False, True)]
+
+
 def test_only_departments_with_a_region_are_published_nationwide(spark, input_dir, output_dir):
     assert cli.main(["regions", input_dir, output_dir]) == cli.SUCCEEDED
     facilities = publish.load_regional_table(spark, output_dir, FACILITY_TABLE)

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from careatlas import Curation
-from careatlas.operators import listings, statistics
+from careatlas.operators import listings, lookups, statistics
 from careatlas.plans.publish import publish_registry
 from careatlas.queries.catalog import QUERIES
 from tests.support import plan_of
@@ -42,8 +42,11 @@ def test_nothing_that_grows_is_broadcast_against_the_size_check(spark, sample_di
     assert "TakeOrderedAndProject(limit=5000" in broadcast
 
 
-def test_one_department_of_a_published_table_is_read_alone(spark, awkward_dir, output_dir):
+def test_a_published_table_is_read_one_department_or_one_id_at_a_time(spark, awkward_dir, output_dir):
     registry = publish_registry(Curation.from_parquet(spark, awkward_dir), output_dir)
     plan = plan_of(listings.list_facilities(registry, departement="9", groupe="Autres"))
     assert re.search(r"PartitionFilters: \[.*= 09\)\], PushedFilters: \[.*EqualTo\(groupe,Autres\)", plan)
     assert "TakeOrderedAndProject" in plan
+    plan = plan_of(lookups.lookup_equipment(registry, lookups.id_table(spark, "90000010")))
+    assert "EqualTo(nofinesset,090000010)" in plan
+    assert "Exchange" not in plan
