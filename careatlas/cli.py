@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.plans import collect, export, prepare, publish, rebuild, refresh, store, validate
 from careatlas.queries.catalog import QUERIES
+from careatlas.regions import OCCITANIE, Region
 from careatlas.registry import StoredRegistry
 from careatlas.schemas import ACTIVITIES, EQUIPMENT, FACILITY_UPDATE_SCHEMA, LANDED_FILE_SCHEMA
 from careatlas.session import build_session
+from careatlas.settings import Settings
 from careatlas.sources.storage import save_table
 from careatlas.sources.tables import read_input
 from careatlas.streaming import care, deliveries, equipment, facilities
@@ -56,23 +58,23 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> int:
     """Curate the four delimited extracts into three CSV exports and a quality report."""
-    return _show(prepare.prepare_exports(spark, args.input, args.output))
+    return _show(prepare.prepare_exports(spark, args.input, args.output, Settings(args.region)))
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the CSV exports with the department table, and validate the result."""
-    return _show(store.store_registry(spark, args.input, args.output))
+    return _show(store.store_registry(spark, args.input, args.output, Settings(args.region)))
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the whole build, from the four delimited extracts to a published and validated registry."""
-    return _show(rebuild.rebuild_registry(spark, args.input, args.output))
+    return _show(rebuild.rebuild_registry(spark, args.input, args.output, Settings(args.region)))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace the published registry by one that includes later facility updates."""
     before = StoredRegistry.open(spark, args.output)
-    curation = prepare.open_extracts(spark, args.input)
+    curation = prepare.open_extracts(spark, args.input, Settings(before.region))
     after = refresh.refresh_registry(curation, spark.read.parquet(args.updates), args.output)
     return _show(refresh.compare_publications(before, after).orderBy("table_name", "departement"))
 
@@ -91,7 +93,7 @@ def _profiles(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check that the published tables exist, with their columns and sizes; exit with 1 if not."""
-    verdicts = validate.check_table_expectations(spark, args.output)
+    verdicts = validate.check_table_expectations(spark, args.output, args.region)
     _show(verdicts)
     return SUCCEEDED if verdicts.where("NOT passed").isEmpty() else FOUND_ERRORS
 
@@ -156,11 +158,13 @@ def _parser() -> argparse.ArgumentParser:
     tables = {"help": "the folder of the Parquet input tables"}
     extracts = {"help": "the folder of facilities.csv, equipment.csv, activities.csv and communes.csv"}
     add(_collect, input=tables)
-    for build in (_rebuild, _prepare, _store, _regions):
-        add(build, input=extracts)
+    for regional in [*(add(build, input=extracts) for build in (_rebuild, _prepare, _store)), add(_check)]:
+        regional.add_argument(
+            "--region", type=Region.from_file, default=OCCITANIE, help="a JSON file with a name and departments"
+        )
+    add(_regions, input=extracts)
     add(_refresh, input=extracts).add_argument("--updates", required=True, help="a Parquet table of facility updates")
     add(_profiles)
-    add(_check)
 
     stream = add(_stream, job={"choices": _STREAM_SCHEMAS}, input={"help": "the folder that files arrive in"})
     stream.add_argument("--manifest", help="the Parquet table of expected deliveries")

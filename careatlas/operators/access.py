@@ -36,13 +36,12 @@ def commune_centres(communes: DataFrame, region: Region) -> DataFrame:
 
 def communes_without_service(registry: Registry, communes: DataFrame) -> DataFrame:
     """Per department and facility group: the communes, and their inhabitants, with no such facility."""
-    settings = registry.settings
     offered = registry.facilities.groupBy("code_insee").agg(F.collect_set("groupe").alias("offered"))
     lacking = F.col("offered").isNull() | ~F.array_contains("offered", F.col("groupe"))
     return (
-        _inhabitants(communes, settings.region)
+        _inhabitants(communes, registry.region)
         .join(offered, "code_insee", "left")
-        .withColumn("groupe", F.explode(F.lit(settings.facility_rules.groups)))
+        .withColumn("groupe", F.explode(F.lit(registry.settings.facility_rules.groups)))
         .groupBy(department_of_commune("code_insee").alias("departement"), "groupe")
         .agg(
             F.count("*").alias("nb_communes"),
@@ -56,7 +55,7 @@ def nearest_care(registry: Registry, communes: DataFrame, activity_group: str) -
     """For each commune, the nearest facility authorised for an activity group and plausibly located."""
     authorised = registry.activities.where(F.col("groupe_activites") == activity_group)
     providers = with_computed(authorised, "plausible", in_mainland()).where("plausible")
-    centres = commune_centres(communes, registry.settings.region)
+    centres = commune_centres(communes, registry.region)
     return spatial.nearest(centres, providers, FACILITY_ID).withColumnRenamed("origin", "code_insee")
 
 
@@ -74,7 +73,7 @@ def capacity_within_reach(
     registry: Registry, communes: DataFrame, equipment_group: str, radius_km: float
 ) -> DataFrame:
     """For each commune, the facilities and places of an equipment group within a radius of its centre."""
-    centres = commune_centres(communes, registry.settings.region)
+    centres = commune_centres(communes, registry.region)
     reached = (
         spatial.within(centres, _sites(registry, equipment_group), radius_km)
         .groupBy("origin")
@@ -91,7 +90,7 @@ def capacity_accessibility(
     This is the two-step floating catchment area method (Luo and Wang, 2003): each site's places are divided
     among all inhabitants within the radius, and each commune adds up the shares of the sites in its reach.
     """
-    region = registry.settings.region
+    region = registry.region
     inhabitants = _inhabitants(communes, region).withColumnRenamed("code_insee", "origin")
     centres = materialized(commune_centres(communes, region).join(inhabitants, "origin"))
     shares = (

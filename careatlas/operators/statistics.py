@@ -38,9 +38,8 @@ def with_population(per_department: DataFrame, registry: Registry) -> DataFrame:
 
 def one_department(rows: DataFrame, registry: Registry, departement: str | None) -> DataFrame:
     """The rows of ``departement``, if one is given; it must be one of the region's codes."""
-    region = registry.settings.region
-    if departement and departement not in region.codes:
-        raise ValueError(f"{departement!r} is not a department of {region.name}")
+    if departement and departement not in registry.region.codes:
+        raise ValueError(f"{departement!r} is not a department of {registry.region.name}")
     return where_equal(rows, departement=departement)
 
 
@@ -200,7 +199,7 @@ def capacity_density(registry: Registry) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("departement", "places"))).alias("by_department"),
         F.sum("places").alias("regional"),
     )
-    every_department = per_group.withColumn("departement", F.explode(F.lit(registry.settings.region.codes)))
+    every_department = per_group.withColumn("departement", F.explode(F.lit(registry.region.codes)))
     capacity = F.coalesce(F.try_element_at("by_department", F.col("departement")), F.lit(0.0))
     return with_population(every_department, registry).select(
         "departement",

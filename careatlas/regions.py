@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -12,6 +14,12 @@ class Region:
     name: str
     departments: tuple[tuple[str, str], ...]
 
+    @classmethod
+    def from_file(cls, path: str) -> Region:
+        """Read ``{"name": "Corse", "departments": {"2A": "Corse-du-Sud", ...}}`` from a local JSON file."""
+        description = json.loads(Path(path).read_text(encoding="utf-8"))
+        return cls(description["name"], tuple(description["departments"].items()))
+
     @property
     def codes(self) -> list[str]:
         return [code for code, _ in self.departments]

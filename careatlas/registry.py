@@ -53,6 +53,10 @@ class Registry(ABC):
         self.spark = spark
         self.settings = settings
 
+    @cached_property
+    def region(self) -> Region:
+        return self.settings.region
+
     def table(self, table: Table) -> DataFrame:
         attributes = {
             FACILITY_TABLE: "facilities",
@@ -219,6 +223,12 @@ class StoredRegistry(Registry):
     def departments(self) -> DataFrame:
         return self._read(DEPARTMENT_TABLE)
 
+    @cached_property
+    def region(self) -> Region:
+        """The region that the tables were built for, as their few department rows tell."""
+        rows = sorted(self.departments.collect())
+        return Region(rows[0].region, tuple((row.code_dept, row.nom_dept) for row in rows))
+
     def facility_flags(self) -> DataFrame:
         flags = _flags_per_id(self.equipment, self.activities)
         return _beside_facilities(self.facilities, flags, curation.hot_facility_ids(self.facilities))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from careatlas.operators import prediction, suggestions, typology
+from careatlas.operators import prediction, sketches, suggestions, typology
 from careatlas.plans.reports import load_report
 from careatlas.queries import estimates
 from careatlas.queries import sql_fragments as sql
@@ -36,6 +36,21 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert found[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)
 
 
+def test_many_facilities_without_an_entity_in_two_departments_each(spark):
+    sites = spark.range(200_000).selectExpr(
+        "string(id div 2) AS nofinesset",
+        "if(id % 2 = 0, '31', '34') AS departement",
+        *[f"string(NULL) AS {name}" for name in ("commune", "libcategetab", "coordxet", "coordyet", "libde")],
+    )
+    registry = curation_of(spark).with_extract(FACILITIES, sites).with_extract(EQUIPMENT, sites.drop("departement"))
+    about = pytest.approx(100_000, rel=0.05)
+    assert bag(sketches.equipment_providers(registry)) == [
+        ("31", "Autres", 100_000, about, 0),
+        ("34", "Autres", 100_000, about, 0),
+        ("ALL", "Autres", 200_000, about, 0),
+    ]
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     rows = run_sql(f"{sql.CURATED} SELECT * FROM equipment WHERE capinstot IS NOT NULL", data_dir).to_pandas()
     groups = dict(iter(rows.groupby(["departement", "groupe_equipement"])["capinstot"]))

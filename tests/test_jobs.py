@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pytest
 
-from careatlas import Curation, StoredRegistry, cli
+from careatlas import Curation, Region, StoredRegistry, cli
 from careatlas.operators import lookups, reconciliation, statistics
 from careatlas.plans import export, prepare, publish, rebuild, refresh, store, validate
 from careatlas.plans.reports import load_report
@@ -245,6 +245,14 @@ def test_ready_made_queries_run_on_a_published_registry(spark, input_dir, output
     assert tuples(detail, "nofinesset", "a_equipements", "a_activites") == [("090000001", False, True)]
 
 
+def test_a_registry_built_for_another_region_knows_its_region(spark, input_dir, output_dir):
+    region = Path(input_dir, "region.json")
+    region.write_text('{"name": "Capitale", "departments": {"75": "Paris"}}')
+    assert cli.main(["rebuild", input_dir, output_dir, "--region", str(region)]) == cli.SUCCEEDED
+    assert StoredRegistry.open(spark, output_dir).region == Region("Capitale", (("75", "Paris"),))
+    assert tuples(QUERIES["capacity_density"].run(spark, output_dir)) == [("75", "Cure", 1.0, None, None, 1.0)]
+
+
 def test_only_departments_with_a_region_are_published_nationwide(spark, input_dir, output_dir):
     assert cli.main(["regions", input_dir, output_dir]) == cli.SUCCEEDED
     facilities = publish.load_regional_table(spark, output_dir, FACILITY_TABLE)
