@@ -28,9 +28,12 @@ def is_small(rows: DataFrame) -> bool:
     return int(estimate) <= int(rows.sparkSession.conf.get(*SMALL_TABLE_BYTES))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Send a small lookup table to every task. A larger one is shuffled, and Spark splits skewed partitions."""
-    return F.broadcast(rows) if is_small(rows) else rows
+def broadcast_if_small(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Send a small table to every task, and leave a larger one to be shuffled.
+
+    ``sized_like`` is a table of about the same size for which Spark has a better estimate.
+    """
+    return F.broadcast(rows) if is_small(rows if sized_like is None else sized_like) else rows
 
 
 def hot_keys(rows: DataFrame, key: Column) -> list:

@@ -18,7 +18,7 @@ from careatlas.functions.codes import padded_id
 from careatlas.operators import curation
 from careatlas.operators.cleaning import common_labels, with_group
 from careatlas.operators.relational import union_all
-from careatlas.operators.skew import spread_join
+from careatlas.operators.skew import broadcast_if_small, spread_join
 from careatlas.regions import Region
 from careatlas.schemas import (
     ACTIVITIES,
@@ -150,18 +150,23 @@ class Curation(Registry):
         classified = with_group(self.extract(EQUIPMENT), self.settings.equipment_rules, self._service_labels)
         return self._curated_equipment(classified.where(F.col("groupe_equipement") == group).drop("groupe_equipement"))
 
+    @cached_property
+    def _parents(self) -> DataFrame:
+        # Spark takes the result of the commune join for huge, and would rather broadcast the larger children.
+        return broadcast_if_small(self.facilities, sized_like=self.extract(FACILITIES))
+
     @cached_property
     def _service_labels(self) -> DataFrame:
         return common_labels(self._whole_extract(EQUIPMENT), self.settings.equipment_rules)
 
     def _curated_equipment(self, raw_equipment: DataFrame) -> DataFrame:
         rules, hot_ids = self.settings.equipment_rules, self._hot_ids(EQUIPMENT)
-        return curation.curate_equipment(raw_equipment, self.facilities, hot_ids, rules, self._service_labels)
+        return curation.curate_equipment(raw_equipment, self._parents, hot_ids, rules, self._service_labels)
 
     @cached_property
     def activities(self) -> DataFrame:
         rules, hot_ids = self.settings.activity_rules, self._hot_ids(ACTIVITIES)
-        return curation.curate_activities(self.extract(ACTIVITIES), self.facilities, hot_ids, rules)
+        return curation.curate_activities(self.extract(ACTIVITIES), self._parents, hot_ids, rules)
 
     @cached_property
     def departments(self) -> DataFrame:

@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side has turned out small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide skew from that rule.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Sketches per department and group number a few hundred: keep them in the hash map.

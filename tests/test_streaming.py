@@ -13,7 +13,7 @@ from careatlas.registry import Curation
 from careatlas.schemas import ACTIVITIES, EQUIPMENT, FACILITY_UPDATE_SCHEMA, LANDED_FILE_SCHEMA
 from careatlas.sources.tables import read_input
 from careatlas.streaming import care, deliveries, equipment, facilities
-from careatlas.streaming.runtime import read_arrivals
+from careatlas.streaming.runtime import STATE_CONF, read_arrivals
 from tests.support import assert_same_table, run_sql, session_conf
 
 
@@ -53,6 +53,9 @@ def test_equipment_is_appended_exactly_once(spark, awkward_dir, output_dir, feed
     expected = registry.equipment.select(*equipment.STREAMED_EQUIPMENT.columns)
     assert_same_table(equipment.load_streamed_equipment(spark, output_dir).toArrow(), expected.toArrow())
 
+    assert any(Path(output_dir).rglob("*.changelog")), "the state is not in RocksDB"
+    assert not any(spark.conf.get(key, None) for key in STATE_CONF), "the session's settings were left changed"
+
 
 def test_care_statistics_count_nothing_twice(spark, awkward_dir, output_dir, feed, as_if_large):
     registry = Curation.from_parquet(spark, awkward_dir)
