@@ -8,7 +8,6 @@ repeated id multiplies that facility's equipment and activities; ``operators.qua
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from careatlas.operators.cleaning import (
     with_numbers,
     with_padded_id,
 )
-from careatlas.operators.skew import broadcast_if_small, hot_keys, spread_join
+from careatlas.operators.skew import HotKeys, broadcast_if_small, hot_keys, spread_join
 from careatlas.regions import Region
 from careatlas.rules import ACTIVITY_RULES, EQUIPMENT_RULES, RuleSet
 from careatlas.schemas import (
@@ -45,8 +44,6 @@ from careatlas.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
-HotIds = Sequence[str | None]
-
 # The columns that tell two care activities apart.
 ACTIVITY_FIELDS = ("nofinesset", "rsej", "libactivite", "libmodalite", "libforme", "datefin")
 
@@ -76,7 +73,7 @@ def distinct_activities(raw_activities: DataFrame) -> DataFrame:
     return activity_records(raw_activities).distinct()
 
 
-def hot_facility_ids(rows: DataFrame) -> HotIds:
+def hot_facility_ids(rows: DataFrame) -> HotKeys:
     """The padded facility ids that hold a large share of an extract or table."""
     return hot_keys(rows, padded_id(FACILITY_ID))
 
@@ -130,7 +127,7 @@ def _child_columns(table: Table, facilities: DataFrame) -> list[str]:
 def curate_equipment(
     raw_equipment: DataFrame,
     facilities: DataFrame,
-    hot_ids: HotIds,
+    hot_ids: HotKeys,
     rules: RuleSet = EQUIPMENT_RULES,
     known_labels: DataFrame | None = None,
 ) -> DataFrame:
@@ -147,7 +144,7 @@ def curate_equipment(
 
 
 def curate_activities(
-    raw_activities: DataFrame, facilities: DataFrame, hot_ids: HotIds, rules: RuleSet = ACTIVITY_RULES
+    raw_activities: DataFrame, facilities: DataFrame, hot_ids: HotKeys, rules: RuleSet = ACTIVITY_RULES
 ) -> DataFrame:
     """Each distinct activity with its group, once per row of the curated ``facilities`` that has its id."""
     joined = spread_join(distinct_activities(raw_activities), facilities, FACILITY_ID, hot=hot_ids)

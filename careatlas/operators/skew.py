@@ -6,11 +6,15 @@ the other side of the join is an aggregate, so heavy keys are found in a sample
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Hashable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careatlas.functions.columns import first_case
+
 # Session settings, with their defaults: the size up to which a table counts as small, and the number of
 # rows from which a key counts as hot.
 SMALL_TABLE_BYTES = ("spark.careatlas.smallTableBytes", str(4 * 1024 * 1024))
@@ -18,9 +22,12 @@ HOT_KEY_ROWS = ("spark.careatlas.hotKeyRows", "100000")
 
 MAX_HOT_KEYS = 1000
 _SAMPLED_PER_HOT_KEY = 100
-_SLICES_PER_PARTITION = 8
+_MIN_SLICES = 8
 _SLICE = "_slice"
 
+# Each hot key with the number of slices that its rows are dealt into.
+HotKeys = Mapping[Hashable, int]
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate says that one task could take all of ``rows`` with ease."""
@@ -36,41 +43,46 @@ def broadcast_if_small(rows: DataFrame, sized_like: DataFrame | None = None) ->
     return F.broadcast(rows) if is_small(rows if sized_like is None else sized_like) else rows
 
 
-def hot_keys(rows: DataFrame, key: Column) -> list:
+def hot_keys(rows: DataFrame, key: Column) -> HotKeys:
     """The heaviest values of ``key``, null included. A small table is not sampled: it has none.
 
-    A key beyond the ``MAX_HOT_KEYS`` heaviest holds under a thousandth of the rows and is joined as usual.
+    Slices go by weight, so the copies that a join makes stay a tiny share of its rows. A key beyond the
+    ``MAX_HOT_KEYS`` heaviest holds under a thousandth of the rows and is joined as usual.
     """
     if is_small(rows):
-        return []
-    threshold = int(rows.sparkSession.conf.get(*HOT_KEY_ROWS))
+        return {}
+    conf = rows.sparkSession.conf
+    threshold = int(conf.get(*HOT_KEY_ROWS))
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
-    counts = rows.sample(fraction, seed=0).groupBy(key.alias("key")).count()
-    heaviest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return [row.key for row in heaviest.take(MAX_HOT_KEYS)]
-
-
-def _nb_slices(rows: DataFrame) -> int:
-    return _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weight = (F.count("*") / fraction / threshold).alias("weight")
+    weights = rows.sample(fraction, seed=0).groupBy(key.alias("key")).agg(weight)
+    heaviest = weights.where("weight >= 1").orderBy(F.desc("weight")).take(MAX_HOT_KEYS)
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    return {row.key: _MIN_SLICES * min(2 ** math.ceil(math.log2(row.weight)), partitions) for row in heaviest}
 
 
-def _is_among(key: str, hot: Sequence) -> Column:
-    return F.col(key).isin([value for value in hot if value is not None])
+def _nb_slices(key: str, hot: HotKeys) -> Column:
+    by_slices = defaultdict(list)
+    for value, slices in hot.items():
+        by_slices[slices].append(value)
+    tiers = [(F.col(key).isin(values), slices) for slices, values in by_slices.items()]
+    return first_case([(F.col(key).isNull(), hot.get(None, 1)), *tiers], default=1)
 
 
-def slice_of(rows: DataFrame, key: str, hot: Sequence) -> Column:
-    """A number that deals the rows of hot and null keys into slices; all other rows are in slice 0.
+def slice_of(rows: DataFrame, key: str, hot: HotKeys) -> Column:
+    """A number that deals the rows of each hot key into its slices; all other rows are in slice 0.
 
     It is a hash of the row's content, so a retried task deals every row as the lost one did.
     """
-    dealt = F.pmod(F.hash(*rows.columns), F.lit(_nb_slices(rows)))
-    return F.when(F.col(key).isNull() | _is_among(key, hot), dealt).otherwise(0)
+    nb_slices = _nb_slices(key, hot)
+    # Never nullable, whatever ``hot`` holds: a stream that keeps the slice in its state must find the same type.
+    return F.coalesce(F.when(nb_slices > 1, F.pmod(F.hash(*rows.columns), nb_slices)), F.lit(0))
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """``left.join(right, key, how)``, with the left rows of each hot key spread over all partitions.
+    """``left.join(right, key, how)``, with the left rows of each hot key spread over many partitions.
 
     Those rows are dealt into slices, and the right rows of the key are copied to every slice. The result
     does not depend on ``hot``, which is sampled from ``left`` unless the caller knows a cheaper way.
@@ -82,7 +94,6 @@ def spread_join(
     if not hot:
         return left.join(right, key, how)
 
-    last_slice = F.when(_is_among(key, hot), _nb_slices(left) - 1).otherwise(0)
     dealt = left.withColumn(_SLICE, slice_of(left, key, hot))
-    copied = right.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), last_slice)))
+    copied = right.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), _nb_slices(key, hot) - 1)))
     return dealt.join(copied, [key, _SLICE], how).drop(_SLICE)

@@ -18,7 +18,7 @@ from careatlas.functions.codes import padded_id
 from careatlas.operators import curation
 from careatlas.operators.cleaning import common_labels, with_group
 from careatlas.operators.relational import union_all
-from careatlas.operators.skew import broadcast_if_small, spread_join
+from careatlas.operators.skew import HotKeys, broadcast_if_small, spread_join
 from careatlas.regions import Region
 from careatlas.schemas import (
     ACTIVITIES,
@@ -281,7 +281,7 @@ def _distinct_ids(ids: DataFrame) -> DataFrame:
     return ids.where(F.col(FACILITY_ID).isNotNull()).select(padded_id(FACILITY_ID).alias("_id")).distinct()
 
 
-def _rows_of(rows: DataFrame, ids: DataFrame, hot_ids: curation.HotIds) -> DataFrame:
+def _rows_of(rows: DataFrame, ids: DataFrame, hot_ids: HotKeys) -> DataFrame:
     """The rows, unchanged, whose padded id is among the padded ``ids``."""
     keyed = rows.withColumn("_id", padded_id(FACILITY_ID))
     return spread_join(keyed, _distinct_ids(ids), "_id", "left_semi", hot_ids).drop("_id")
@@ -311,7 +311,7 @@ def _totals_per_id(equipment: DataFrame, activities: DataFrame) -> DataFrame:
     )
 
 
-def _beside_facilities(facilities: DataFrame, per_id: DataFrame, hot_ids: curation.HotIds) -> DataFrame:
+def _beside_facilities(facilities: DataFrame, per_id: DataFrame, hot_ids: HotKeys) -> DataFrame:
     """Attach a summary with one row per id. Without children, counts are 0, flags false and sums null."""
     joined = spread_join(facilities, per_id, FACILITY_ID, "left", hot_ids)
     childless = {"n_equip": 0, "n_activ": 0, "has_equipment": False, "has_care": False}

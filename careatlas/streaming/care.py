@@ -36,7 +36,7 @@ def start_care_statistics(
 
     The largest facilities are taken from ``history``, any static table of activity rows. It only affects speed.
     """
-    hot_ids = [] if history is None else hot_facility_ids(history)
+    hot_ids = {} if history is None else hot_facility_ids(history)
     sites = materialized(registry.facilities.groupBy(FACILITY_ID, "departement").agg(F.count("*").alias("copies")))
     records, rules = activity_records(raw_activities), registry.settings.activity_rules
 

@@ -41,7 +41,7 @@ def start_equipment_curation(
     of equipment rows. It only affects speed.
     """
     rules = registry.settings.equipment_rules
-    hot_ids, known_labels = [], None
+    hot_ids, known_labels = {}, None
     if history is not None:
         hot_ids, known_labels = hot_facility_ids(history), materialized(common_labels(history, rules))
     curated = curate_equipment(raw_equipment, materialized(registry.facilities), hot_ids, rules, known_labels)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
 
 from careatlas.functions.delimited import MISSING_TOKENS
 from careatlas.schemas import ACTIVITIES, COMMUNES, EQUIPMENT, FACILITIES, SOURCES
-from careatlas.session import CHECKPOINT_DIR, run_together, scratch_folder
+from careatlas.session import CHECKPOINT_DIR, run_together, scratch_folder, shared_folder
 from careatlas.sources import delimited
 from careatlas.sources.audit import audit_extracts, measure_extracts
 from careatlas.sources.delimited import read_delimited, read_typed, write_delimited
@@ -166,6 +167,13 @@ def test_scratch_folders_lie_in_the_shared_folder_of_the_session(spark):
     assert first.startswith(spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir())
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_failure_among_jobs_run_together_reaches_the_caller(spark):
     assert run_together(spark, [spark.range(2).count, spark.range(3).count]) == [2, 3]
     with pytest.raises(ZeroDivisionError):
