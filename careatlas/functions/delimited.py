@@ -34,6 +34,7 @@ def _fields_of(field: str, separator: str) -> str:
 
 
 def occurrences(column: ColumnOrName, needle: str) -> Column:
+    """How often ``needle`` occurs, counted on the bytes without building a list of matches."""
     removed = F.octet_length(column) - F.octet_length(F.replace(column, F.lit(needle)))
     return (removed / len(needle.encode())).cast("long")
 
@@ -92,6 +93,7 @@ def is_standard_line(line: ColumnOrName, separator: str) -> Column:
 
 
 def has_unclosed_quote(record: ColumnOrName, separator: str) -> Column:
+    """Whether a field of the record opens with a quote that is never closed."""
     text = as_column(record)
     closed_field = rf'(?>{_OPENED_QUOTE}"|(?!")){_unquoted_run(separator)}'
     return text.contains('"') & ~text.rlike(rf"\A{_fields_of(closed_field, separator)}\z")
@@ -121,5 +123,6 @@ def _missing_tokens() -> list[Column]:
 
 @reusable
 def missing_to_null(value: ColumnOrName) -> Column:
+    """Null for a text that is exactly one of ``MISSING_TOKENS``, else the text."""
     text = as_column(value)
     return F.when(~text.isin(_missing_tokens()), text)

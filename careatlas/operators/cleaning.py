@@ -36,7 +36,7 @@ def with_commune_key(rows: DataFrame) -> DataFrame:
 def with_group(rows: DataFrame, rules: RuleSet, known: DataFrame | None = None) -> DataFrame:
     """Add the rules' group column, from their label column.
 
-    Labels in ``known``, a result of ``common_labels``, are looked up; the rules run on all others.
+    Labels in ``known``, the bounded result of ``common_labels``, are looked up; the rules run on all others.
     """
     require_columns(rows, [rules.label_column], "the table to classify")
     group = group_of(rules.label_column, rules)

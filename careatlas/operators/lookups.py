@@ -27,6 +27,7 @@ ACTIVITY_ENTRY = ("libactivite", "libmodalite")
 
 
 def id_table(spark: SparkSession, *ids: str) -> DataFrame:
+    """A few facility ids in the form that the lookups take."""
     return literal_table(spark, [(value,) for value in ids], text_schema([FACILITY_ID]))
 
 

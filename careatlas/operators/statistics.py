@@ -32,6 +32,7 @@ def department_label() -> Column:
 
 
 def with_population(per_department: DataFrame, registry: Registry) -> DataFrame:
+    """Add the ``population`` of each row's department."""
     populations = registry.departments.select(F.col("code_dept").alias("departement"), "population")
     return per_department.join(populations, "departement", "left")
 

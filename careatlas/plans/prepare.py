@@ -33,6 +33,7 @@ def open_extracts(spark: SparkSession, input_dir: str, settings: Settings = DEFA
 
 
 def report_quality(registry: Registry, output_dir: str) -> DataFrame:
+    """Write the facility table's rows per department and nulls per column as a report."""
     return save_report(quality_report(registry.facilities), output_dir, "facility_quality")
 
 

@@ -79,6 +79,7 @@ class Expectation:
 
 
 def expectations_for(region: Region) -> dict[str, Expectation]:
+    """What each published table of a region must satisfy, by table name."""
     nb_departments = len(region.departments)
     return {
         FACILITY_TABLE.name: Expectation(("latitude", "longitude"), min_rows=1),

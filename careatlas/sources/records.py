@@ -33,17 +33,19 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 def inspect_layout(spark: SparkSession, path: str, separator: str) -> Layout:
     """Look at every line once, in as many tasks as the files have splits."""
-    # Read line by line, a record would end at a quoted CR, and one of spaces only would be skipped.
-    fragile = r"instr(value, '\r') BETWEEN 1 AND length(value) - 1 OR value RLIKE r'\A[ \t]\s*\z'"
+    line = F.rtrim("value", F.lit("\r"))
+    # Read line by line, a record would also end at a quoted CR, and one of spaces only would be skipped.
+    is_no_record = delimited.has_unclosed_quote(line, separator) | line.contains("\r") | line.rlike(r"\A\s+\z")
+    is_stray = ~delimited.is_standard_line("value", separator)
     last_line_is_open = "sum(octet_length(value) + 1) > file_size"
     files = _lines(spark, path).groupBy("file_path", "file_size").agg(
-        F.expr(f"any(odd_quotes = 1 OR {fragile}) AS multiline"),
-        (~F.every(delimited.is_standard_line("value", separator)) | (F.sum("odd_quotes") % 2 == 1)).alias("stray"),
+        F.bool_or(is_no_record).alias("multiline"),
+        (F.bool_or(is_stray) | (F.sum("odd_quotes") % 2 == 1)).alias("stray"),
         F.expr(r"any(endswith(value, '\r')) AS crlf"),
         F.expr(rf"count_if(NOT endswith(value, '\r')) > int({last_line_is_open}) AS lf"),
     )
     *traits, largest_file = files.selectExpr(
-        "any(multiline OR stray)", "any(stray)", "any(crlf AND (lf OR multiline))", "coalesce(max(file_size), 0)"
+        "any(multiline)", "any(stray)", "any(crlf AND (lf OR multiline))", "coalesce(max(file_size), 0)"
     ).first()
     return Layout(*map(bool, traits), largest_file)
 

@@ -73,12 +73,14 @@ def test_files_are_read_like_landed_files(spark, tmp_path, content):
     assert tuples(read_delimited(spark, file_with(tmp_path, content), ";")) == expected
 
 
-def test_one_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
-    path = file_with(tmp_path, "a;b\r\n" + '1;"x;y"\r\n' * 1000)
+@pytest.mark.parametrize("value", ["1", '12" wide'])
+def test_one_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, monkeypatch, value):
+    path = file_with(tmp_path, "a;b\r\n" + f'{value};"x;y"\r\n' * 1000)
+    monkeypatch.setattr(delimited, "MAX_IN_MEMORY_BYTES", 0)
     with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         rows = read_delimited(spark, path, ";")
         assert rows.rdd.getNumPartitions() > 5
-        assert tuples(rows) == [("1", "x;y")] * 1000
+        assert tuples(rows) == [(value, "x;y")] * 1000
 
 
 @pytest.mark.parametrize("ends", [["\n"], ["\r\n", "\n", "\r\n\r\n"]])
