@@ -63,9 +63,10 @@ def page_of(rows: DataFrame, leading: Sequence[str], page: Page) -> DataFrame:
     order = [*leading, *(name for name in rows.columns if name not in leading)]
     if page.offset > MAX_SHALLOW_OFFSET:
         return _deep_page(rows, order, page)
-    # This window has no partitions, but it only ever sees the one page.
-    position = F.row_number().over(Window.orderBy(*order)).cast("long") + page.offset
-    return rows.orderBy(*order).offset(page.offset).limit(page.limit).select(position.alias("position"), "*")
+    on_page = rows.orderBy(*order).offset(page.offset).limit(page.limit)
+    entries = on_page.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("entries"))
+    position = (F.col("pos").cast("long") + page.offset + 1).alias("position")
+    return entries.select(F.posexplode("entries")).select(position, *[f"col.{name}" for name in rows.columns])
 
 
 def _deep_page(rows: DataFrame, order: Sequence[str], page: Page) -> DataFrame:

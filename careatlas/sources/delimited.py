@@ -70,21 +70,20 @@ def _column_names(header: list[str]) -> list[str]:
     return names
 
 
-def _named(rows: DataFrame, header: list[str]) -> DataFrame:
-    names = _column_names(header)
-    return rows.toDF(*names).withColumns({name: delimited.missing_to_null(name) for name in names})
+def _without_tokens(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: delimited.missing_to_null(name) for name in rows.columns})
 
 
-def _failing_if(condition: Column, complaint: str, file_path: str) -> Column:
-    """A filter that keeps every row, but fails the job with the file's name where ``condition`` holds."""
-    message = F.concat(F.lit(f"{complaint} in "), file_path)
-    return F.when(condition, F.raise_error(message)).otherwise(True)
+def _failing_if(condition: Column, complaint: str, place: Column) -> Column:
+    """A filter that keeps every row, but fails the job, naming the ``place``, where ``condition`` holds."""
+    return F.when(condition, F.raise_error(F.concat(F.lit(f"{complaint} in "), place))).otherwise(True)
 
 
-def _loses_no_data(record: Column, file_path: str, separator: str, width: int) -> Column:
+def _loses_no_data(record: Column, file_path: str, first_field: Column, separator: str, width: int) -> Column:
     unclosed = delimited.has_unclosed_quote(record, separator)
     overlong = delimited.has_more_fields(record, separator, F.lit(width))
-    return _failing_if(unclosed | overlong, "unclosed quote or too many fields", file_path)
+    place = F.concat_ws(", in the record that begins with ", file_path, F.substring(first_field, 1, 40))
+    return _failing_if(unclosed | overlong, "unclosed quote or too many fields", place)
 
 
 def _read_standard(spark: SparkSession, path: str, separator: str, multiline: bool) -> DataFrame:
@@ -99,18 +98,22 @@ def _read_standard(spark: SparkSession, path: str, separator: str, multiline: bo
         enforceSchema=not comparable,
         columnNameOfCorruptRecord=_MISFIT,
     )
-    sound = _loses_no_data(F.btrim(_MISFIT, F.lit("\r\n")), "_metadata.file_path", separator, len(header))
-    return _named(rows.where(sound).drop(_MISFIT), header)
+    names = _column_names(header)
+    named = rows.select("*", F.col("_metadata.file_path").alias("_file_path")).toDF(*names, _MISFIT, "_file_path")
+    # Using a real column here also lets the rows be counted: Spark refuses to read the misfit column alone.
+    sound = _loses_no_data(F.btrim(_MISFIT, F.lit("\r\n")), "_file_path", F.col(names[0]), separator, len(names))
+    return _without_tokens(named.where(sound).select(names))
 
 
 def _parsed(found: DataFrame, path: str, separator: str) -> DataFrame:
     """The table that records from ``sources.records`` hold."""
     split = found.withColumn("fields", delimited.field_values("record", separator))
     header = _header_of(split.where("is_header").select("fields"), path)
-    same_header = _failing_if(F.col("fields") != F.lit(header), "the header does not conform", "file_path")
-    sound = _loses_no_data(F.col("record"), "file_path", separator, len(header))
+    same_header = _failing_if(F.col("fields") != F.lit(header), "the header does not conform", F.col("file_path"))
+    sound = _loses_no_data(F.col("record"), "file_path", F.col("fields")[0], separator, len(header))
     rows = split.where(F.when(F.col("is_header"), ~same_header).otherwise(sound))
-    return _named(rows.selectExpr(*[f"get(fields, {position})" for position in range(len(header))]), header)
+    fields = rows.selectExpr(*[f"get(fields, {position})" for position in range(len(header))])
+    return _without_tokens(fields.toDF(*_column_names(header)))
 
 
 def _typed(field: StructField) -> Column:

@@ -33,7 +33,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 def inspect_layout(spark: SparkSession, path: str, separator: str) -> Layout:
     """Look at every line once, in as many tasks as the files have splits."""
-    line = F.rtrim("value", F.lit("\r"))
+    line = F.btrim("value", F.lit("\r"))
     # Read line by line, a record would also end at a quoted CR, and one of spaces only would be skipped.
     is_no_record = delimited.has_unclosed_quote(line, separator) | line.contains("\r") | line.rlike(r"\A\s+\z")
     is_stray = ~delimited.is_standard_line("value", separator)
@@ -90,4 +90,4 @@ def of_stitched_lines(spark: SparkSession, path: str) -> DataFrame:
     columns = ("file_path", "is_header", "value")
     text = F.when(F.col("is_header"), delimited.without_byte_order_mark("value")).otherwise(F.col("value"))
     records = placed.where(is_whole).select(*columns).union(stitched.select(*columns))
-    return records.select("file_path", "is_header", F.rtrim(text, F.lit("\r")).alias("record")).where("record <> ''")
+    return records.select("file_path", "is_header", F.btrim(text, F.lit("\r")).alias("record")).where("record <> ''")

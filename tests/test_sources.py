@@ -70,7 +70,9 @@ def test_files_are_read_by_their_header(spark, tmp_path, end):
 )
 def test_files_are_read_like_landed_files(spark, tmp_path, content):
     expected = [(cell(record, 0), cell(record, 1)) for record in walk(content)[1:]]
-    assert tuples(read_delimited(spark, file_with(tmp_path, content), ";")) == expected
+    rows = read_delimited(spark, file_with(tmp_path, content), ";")
+    assert tuples(rows) == expected
+    assert rows.count() == len(expected)
 
 
 @pytest.mark.parametrize("value", ["1", '12" wide'])
@@ -107,6 +109,8 @@ def test_the_first_of_repeated_columns_is_taken_and_case_counts(spark, tmp_path)
 def test_a_record_that_would_lose_data_fails_the_job(spark, tmp_path, content):
     with pytest.raises(Exception, match="unclosed quote or too many fields in .*extract.csv"):
         read_delimited(spark, file_with(tmp_path, content), ";").select("a").collect()
+    with pytest.raises(Exception, match="in the record that begins with 1"):
+        read_delimited(spark, file_with(tmp_path, content), ";").count()
 
 
 @pytest.mark.parametrize("record", ["1;2", '"1"x;2'])
