@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialized(_simplified(edges))
     merges = []
     for seed in (n // 2 for n in count()):
-        merges.append(_merges(edges, seed))
+        merges.append(materialized(_merges(edges, seed)))
         edges = materialized(_simplified(_renamed(edges, merges[-1], "left", "right")))
         if edges.isEmpty():
             break

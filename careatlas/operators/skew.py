@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ MAX_HOT_KEYS = 1000
 _SAMPLED_PER_HOT_KEY = 100
 _MIN_SLICES = 8
 _SLICE = "_slice"
+_KEY_HASH = "_key_hash"
 
 # Each hot key with the number of slices that its rows are dealt into.
 HotKeys = Mapping[Hashable, int]
@@ -87,13 +88,25 @@ def spread_join(
     Those rows are dealt into slices, and the right rows of the key are copied to every slice. The result
     does not depend on ``hot``, which is sampled from ``left`` unless the caller knows a cheaper way.
     """
+    return _salted_join(left, right, [key], how, hot_keys(left, F.col(key)) if hot is None else hot)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stored table with few rows per key: broadcast if it is small, else with the hot keys spread."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    key_hash = F.xxhash64(*keys)
+    hashed = [side.withColumn(_KEY_HASH, key_hash) for side in (rows, lookup)]
+    return _salted_join(*hashed, [_KEY_HASH, *keys], how, hot_keys(rows, key_hash)).drop(_KEY_HASH)
+
+
+def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
+    """Join on ``keys``, of which the first has the ``hot`` values."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched right rows")
-    if hot is None:
-        hot = hot_keys(left, F.col(key))
     if not hot:
-        return left.join(right, key, how)
+        return left.join(right, keys, how)
 
-    dealt = left.withColumn(_SLICE, slice_of(left, key, hot))
-    copied = right.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), _nb_slices(key, hot) - 1)))
-    return dealt.join(copied, [key, _SLICE], how).drop(_SLICE)
+    dealt = left.withColumn(_SLICE, slice_of(left, keys[0], hot))
+    copied = right.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), _nb_slices(keys[0], hot) - 1)))
+    return dealt.join(copied, [*keys, _SLICE], how).drop(_SLICE)

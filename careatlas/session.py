@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -82,6 +85,22 @@ def materialized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that their Python tasks can import it."""
+    package = Path(__file__).parent
+    name = f"{package.name}-modules.zip"
+    # A package that is no folder came in an archive, which ``spark-submit`` has already sent.
+    if not package.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    target = Location(spark, scratch_folder(spark, "code")) / name
+    target.create(content.getvalue())
+    spark.sparkContext.addPyFile(target.path)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -6,7 +6,7 @@ import re
 import uuid
 from collections import deque
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,10 +40,11 @@ class Location:
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def touch(self) -> None:
-        """Create an empty file, failing if there is one."""
+    def create(self, content: bytes = b"") -> None:
+        """Create a small file, failing if there is one."""
         file_system, path = self._resolve()
-        file_system.create(path, False).close()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(content)
 
     def create_temporary(self) -> None:
         """Create a folder that goes away with the application, failing if there is one."""
@@ -94,7 +95,7 @@ class VersionedFolder:
         last = max((int(self._NAME.fullmatch(name)[1]) for name in self._names()), default=0)
         version = self.root / f"v{last + 1:08d}-{uuid.uuid4().hex[:8]}"
         yield version
-        (version / self.COMPLETE).touch()
+        (version / self.COMPLETE).create()
 
         self._own_versions.append(version)
         if self._keep and len(self._own_versions) > self._keep:
