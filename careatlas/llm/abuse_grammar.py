@@ -35,7 +35,7 @@ def insult() -> Transducer:
 
 
 def threat() -> Transducer:
-    """Singles out any one violent verb. It states an intent if it follows the speaker, or opens the clause as an order."""
+    """Singles out any one violent verb. It states an intent after the speaker, or as an order opening the clause."""
 
     def step(state: tuple[bool, int], symbol: Symbol) -> Iterator[Arc]:
         chosen, intent = state

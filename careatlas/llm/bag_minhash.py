@@ -58,7 +58,7 @@ class Bags:
         return texts[firsts], self.shingles[firsts], np.diff(firsts, append=len(texts))
 
     def signatures(self, length: int) -> np.ndarray:
-        """``length`` values per text. Two texts agree in each with the probability of their weighted Jaccard similarity.
+        """``length`` values per text. The chance that two texts agree in one is their weighted Jaccard similarity.
 
         Every shingle has one Poisson process for each range of weight levels (0, 1], (1, 2], (2, 4], ..., whose rate
         is the range's width. A point descends from its range to one level by random halving, counts if the shingle's
@@ -102,7 +102,8 @@ class Bags:
         texts, _, weights = self._weighted()
         element, repeat = spread_out(weights)
         # Numbering a shingle's repeats turns multisets into sets. Only members of several sets get a column.
-        _, member, holders = np.unique(self.shingles + repeat.astype(np.uint64), return_inverse=True, return_counts=True)
+        numbered = self.shingles + repeat.astype(np.uint64)
+        _, member, holders = np.unique(numbered, return_inverse=True, return_counts=True)
         shared = holders[member] > 1
         rows, columns = texts[element[shared]], np.cumsum(holders > 1)[member[shared]] - 1
 

@@ -29,6 +29,7 @@ BYTE_OF_CHARACTER = {character: byte for byte, character in CHARACTER_OF_BYTE.it
 # The bytes with which no white space begins in UTF-8. The last white-space character is U+3000.
 _STARTS_NO_SPACE = ~np.isin(np.arange(256), [chr(point).encode()[0] for point in range(0x3001) if chr(point).isspace()])
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 _CACHED_BYTES, _CACHE_ENTRY_BYTES = 96 << 20, 130
 _WORDS_PER_RUN = 48
 _ID = np.dtype("<i4")
@@ -36,25 +37,20 @@ _ID = np.dtype("<i4")
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE tokenizer, as the JSON of the ``tokenizers`` library. Special tokens in a text are plain text."""
+    """A byte-level BPE tokenizer in the JSON form of ``tokenizers``. Special tokens in a text are plain text."""
 
     definition: str
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> Vocabulary:
-        """Read a ``.json`` tokenizer or a ``.tiktoken`` file of ranks from ``folder``, by default ``$TOKENIZER_DIR``."""
+        """Read a ``.json`` tokenizer or ``.tiktoken`` ranks from ``folder``, by default ``$TOKENIZER_DIR``."""
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
         content = path.read_text(encoding="utf-8")
         if path.suffix == ".tiktoken":
             entries = (line.split() for line in content.splitlines() if line)
             return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in entries})
 
-        parts = json.loads(content)
-        splitter = parts["pre_tokenizer"] or {}
-        is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-        has_all_bytes = all(chr(character) in parts["model"]["vocab"] for character in BYTE_OF_CHARACTER)
-        adds_words = not all(token["special"] for token in parts["added_tokens"])
-        if not is_plain or not has_all_bytes or adds_words or parts["normalizer"]:
+        if not _is_plain_byte_level(json.loads(content)):
             raise ValueError(f"{path} is not a plain byte-level tokenizer, so its ids would not give the text back")
         return cls(content)
 
@@ -67,16 +63,27 @@ class Vocabulary:
 
         halves = (_last_parts(token, ranks) for token in sorted(ranks, key=ranks.get))
         merges = [(spelled(parts[0]), spelled(parts[1])) for parts in halves if len(parts) == 2]
-        tokenizer = Tokenizer(models.BPE({spelled(token): rank for token, rank in ranks.items()}, merges, ignore_merges=True))
+        ids = {spelled(token): rank for token, rank in ranks.items()}
+        tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         return cls(tokenizer.to_str())
 
 
+def _is_plain_byte_level(definition: dict) -> bool:
+    splitter = {"use_regex": True, **(definition["pre_tokenizer"] or {})}
+    return (
+        splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+        and definition["normalizer"] is None
+        and all(token["special"] for token in definition["added_tokens"])
+        and all(chr(character) in definition["model"]["vocab"] for character in BYTE_OF_CHARACTER)
+    )
+
+
 def _last_parts(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """The two parts that merging by rank makes ``token`` from, wherever it stands; more if merging never gets there."""
     parts = [token[at : at + 1] for at in range(len(token))]
     while len(parts) > 2:
-        joins = [(ranks[joined], at) for at, (left, right) in enumerate(pairwise(parts)) if (joined := left + right) in ranks]
+        joins = [(ranks[joined], at) for at, joined in enumerate(map(b"".join, pairwise(parts))) if joined in ranks]
         if not joins:
             break
         _, at = min(joins)
@@ -99,7 +106,8 @@ def _strings(kind: pa.DataType, data: np.ndarray, borders: np.ndarray) -> pa.Arr
 def _certain_cuts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """Before which bytes of some strings the byte-level split pattern cuts, whatever else the strings hold.
 
-    It does so before a space or line feed that no white space follows, and where an ASCII letter meets an ASCII non-letter.
+    It does so before a space or line feed that no white space follows, and between an ASCII letter and any other
+    ASCII character.
     """
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & _STARTS_NO_SPACE.take(data[1:])
@@ -126,9 +134,10 @@ class Codec:
 
         spellings = {number: token for token, number in self._tokenizer.get_vocab(with_added_tokens=False).items()}
         tokens = {number: token.translate(BYTE_OF_CHARACTER).encode("latin-1") for number, token in spellings.items()}
-        tokens |= {number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        special = self._tokenizer.get_added_tokens_decoder()
+        tokens |= {number: token.content.encode() for number, token in special.items()}
         self._unknown_id = max(tokens) + 1
-        self._token_bytes = pa.array([tokens.get(n, "�".encode()) for n in range(self._unknown_id + 1)], pa.large_binary())
+        self._token_bytes = pa.array([tokens.get(n, _UNKNOWN) for n in range(self._unknown_id + 1)], pa.large_binary())
         self._token_lengths = pc.binary_length(self._token_bytes).to_numpy()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -176,7 +185,8 @@ class Codec:
 
     def decode(self, id_lists: pa.ListArray) -> list[bytes]:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
-        data, borders = _buffers(self._token_bytes.take(np.where((ids < 0) | (ids > self._unknown_id), self._unknown_id, ids)))
+        is_known = (ids >= 0) & (ids < self._unknown_id)
+        data, borders = _buffers(self._token_bytes.take(np.where(is_known, ids, self._unknown_id)))
         list_borders = borders_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
         return _strings(pa.large_binary(), data, borders[list_borders]).to_pylist()
 

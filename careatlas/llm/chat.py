@@ -79,9 +79,10 @@ class ChatTemplate:
             def inside(marks: Marks) -> Column:
                 return F.substring(turn, len(marks.opening) + 1, F.length(turn) - len(marks.opening + marks.closing))
 
-            opens = [(turn.startswith(marks.opening), marks) for marks in self.marks]
-            role = first_case([(it, marks.role) for it, marks in opens], self.unescaped(F.regexp_extract(turn, spelled_out, 1)))
-            text = first_case([(it, inside(marks)) for it, marks in opens], F.regexp_extract(turn, spelled_out, 2))
+            other_role, other_text = (F.regexp_extract(turn, spelled_out, group) for group in (1, 2))
+            cases = [(turn.startswith(marks.opening), marks) for marks in self.marks]
+            role = first_case([(opens, marks.role) for opens, marks in cases], self.unescaped(other_role))
+            text = first_case([(opens, inside(marks)) for opens, marks in cases], other_text)
             return F.struct(role.alias("role"), self.unescaped(text).alias("text"))
 
         return F.transform(F.regexp_extract_all(formatted, F.lit(any_turn), 0), parsed)
@@ -89,15 +90,15 @@ class ChatTemplate:
     def masked_texts(self, formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column:
         """The array of the unescaped texts under the loss mask. Cutting bytes needs no scan up to each span."""
 
-        def cut(content: Column) -> Column:
-            pieces = F.transform(loss_spans, lambda span: F.substring(content, span["byte_start"] + 1, span["byte_length"]))
-            return F.transform(pieces, lambda piece: self.unescaped(piece.cast("string")))
+        def cut(content: Column, span: Column) -> Column:
+            return self.unescaped(F.substring(content, span["byte_start"] + 1, span["byte_length"]).cast("string"))
 
-        return evaluated_once(as_column(formatted).cast("binary"), cut)
+        whole = as_column(formatted).cast("binary")
+        return evaluated_once(whole, lambda content: F.transform(loss_spans, lambda span: cut(content, span)))
 
 
 def format_turns(turns: DataFrame, conversation: Sequence[str], template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """The ``conversation`` columns with ``formatted`` and ``loss_spans``, from rows with a ``turn``, ``role`` and ``text``.
+    """The ``conversation`` columns with ``formatted`` and ``loss_spans``, from ``turn``, ``role`` and ``text``.
 
     A loss span covers the escaped text of one trained turn: its ``start`` (from 0) and ``length`` count code points,
     its ``byte_start`` and ``byte_length`` UTF-8 bytes. Null roles and texts are empty. Equal turns are ordered by role
@@ -129,7 +130,9 @@ def format_turns(turns: DataFrame, conversation: Sequence[str], template: ChatTe
     )
 
 
-def format_reply_trees(messages: DataFrame, per_tree: int | None = 1, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, per_tree: int | None = 1, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """``(tree_id, leaf_id, branch_rank, branch_score, formatted, loss_spans)`` for the best branches of each tree.
 
     ``best_branches`` and ``format_turns`` say what becomes of odd rows. No messages give no conversations.

@@ -36,8 +36,8 @@ _FINDINGS = pa.schema({"vec_id": pa.int64(), "n_links": pa.int64(), "root": pa.i
 class IndexSettings:
     """``recall`` is the share of pairs at the threshold to be found; closer pairs are found more often.
 
-    The codebooks are fitted on at most ``sample_rows`` vectors, and sized for ``cell_rows`` vectors of the largest label
-    per cell. A task compares at most about ``tile_rows`` visitors with as many residents.
+    The codebooks are fitted on at most ``sample_rows`` vectors, and sized for ``cell_rows`` vectors of the largest
+    label per cell. A task compares at most about ``tile_rows`` visitors with as many residents.
     """
 
     recall: float = 0.99
@@ -46,13 +46,15 @@ class IndexSettings:
     tile_rows: int = 2048
 
 
-def embedding_components(embeddings: DataFrame, threshold: float, settings: IndexSettings = IndexSettings()) -> DataFrame:
+def embedding_components(
+    embeddings: DataFrame, threshold: float, settings: IndexSettings = IndexSettings()
+) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row.
 
     Two vectors link if their ``label`` is equal and they are found with a cosine of at least ``threshold``.
-    ``component_id`` is the least id that links lead to, and that vector is ``kept``. A row links with nothing if its id or
-    label is null, or its ``embedding`` is null, zero or holds a null or non-finite component. A shorter vector goes on
-    with zeros. Rows that repeat an id are one vector, that of the least label and embedding, and share its result.
+    ``component_id`` is the least id that links lead to, and that vector is ``kept``. A row links with nothing if its id
+    or label is null, or its ``embedding`` is null, zero or holds a null or non-finite component. A shorter vector goes
+    on with zeros. Rows that repeat an id are one vector, that of the least label and embedding, and share its result.
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
@@ -137,11 +139,14 @@ def _between_neighbours(placed: DataFrame, threshold: float, settings: IndexSett
     Consecutive cells form a district, to which a visitor travels once for all its cells there.
     """
     district_cells = max(1, settings.tile_rows // settings.cell_rows // 2)
-    carried = ["label", "crowd", "vec_id", "copies", "embedding"]
-    districts = F.transform("cells", lambda cell: F.floor(cell / district_cells))
-    residents = placed.select(*carried, districts[0].alias("district"), F.col("cells")[0].alias("cell"))
-    visitors = placed.select(*carried, "cells", F.explode(F.array_distinct(districts)).alias("district"))
-    visitors = visitors.withColumn("cells", F.filter("cells", lambda cell: F.floor(cell / district_cells) == F.col("district")))
+
+    def district_of(cell: Column) -> Column:
+        return F.floor(cell / district_cells)
+
+    home = F.col("cells")[0]
+    residents = placed.withColumns({"cell": home, "district": district_of(home)}).drop("cells")
+    visitors = placed.withColumn("district", F.explode(F.array_distinct(F.transform("cells", district_of))))
+    visitors = visitors.withColumn("cells", F.filter("cells", lambda cell: district_of(cell) == F.col("district")))
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
         n_blocks = F.ceil(F.count("*") / settings.tile_rows).alias(f"{name}_blocks")
@@ -175,7 +180,8 @@ def _verify_tile(visitors: pa.Table, residents: pa.Table, threshold: float) -> p
     ids, copies = both["vec_id"].to_numpy(), both["copies"].to_numpy()
     units = unit_vectors(lists_as_rows(both["embedding"], pc.max(pc.list_value_length(both["embedding"])).as_py()))
     visits = visitors["cells"].combine_chunks()
-    visited, visitor, homes = visits.flatten().to_numpy(), visits.value_parent_indices().to_numpy(), residents["cell"].to_numpy()
+    visited, visitor = visits.flatten().to_numpy(), visits.value_parent_indices().to_numpy()
+    homes = residents["cell"].to_numpy()
 
     different_ids, node = np.unique(ids, return_inverse=True)
     n_links, roots = np.zeros(len(different_ids), np.int64), np.arange(len(different_ids))

@@ -57,7 +57,7 @@ class Calibration:
     def probability(self, scores: Sequence[np.ndarray]) -> np.ndarray:
         return _logistic(self.intercept + sum(slope * score for slope, score in zip(self.slopes, scores, strict=True)))
 
-    def refitted(self, scores: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray | float = 1) -> Calibration:
+    def refitted(self, scores: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray | int = 1) -> Calibration:
         """The curve that best explains ``labels``, drawn weakly towards this one.
 
         That pull keeps the slopes finite when the scores separate the labels, and leaves the curve alone without any.

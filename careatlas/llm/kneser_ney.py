@@ -136,7 +136,7 @@ def _occurrences(language: pa.Scalar, texts: pa.Array, order: int) -> Iterator[p
 
 
 def fit_character_models(sample: DataFrame, order: int) -> dict[str, CharacterModel]:
-    """One model for each ``lang`` whose ``text`` has words. It holds at most ``order`` entries per sampled character."""
+    """One model for each ``lang`` whose ``text`` has words, of at most ``order`` n-grams per sampled character."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -109,7 +109,8 @@ def _calibrated(identifier: LanguageIdentifier, unseen: DataFrame) -> LanguageId
 
 def _language_of_text(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
     shared = spark.sparkContext.broadcast(identifier)
-    return over_texts(lambda texts: shared.value.identify(texts), "lang_pred string, score double, cross_entropy double")
+    fields = "lang_pred string, score double, cross_entropy double"
+    return over_texts(lambda texts: shared.value.identify(texts), fields)
 
 
 def identify_languages(

@@ -52,8 +52,8 @@ SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSE
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
-_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
-or promote products derived from this software without specific prior written permission."""
+_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
 
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
@@ -134,7 +134,7 @@ def built_in_licenses(spark: SparkSession) -> DataFrame:
 
 
 def licenses_from_files(spark: SparkSession, folder: str, category: str = "other") -> DataFrame:
-    """``(license, category, text)`` for a folder with one licence text per file, named ``<license>`` or ``<license>.txt``."""
+    """``(license, category, text)`` for a folder of licence texts named ``<license>`` or ``<license>.txt``."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
     texts = spark.read.text(folder, wholetext=True)
     return texts.select(name.alias("license"), F.lit(category).alias("category"), F.col("value").alias("text"))

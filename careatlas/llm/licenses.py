@@ -102,7 +102,7 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     known = built_in_licenses(documents.sparkSession) if known is None else known
     wordings = materialized(known.select("license", "category", canonical_text(F.col("text")).alias("canonical")))
     wordings = wordings.where("license IS NOT NULL AND canonical <> ''")
-    digests = materialized(wordings.select(_digest(F.col("canonical")).alias("digest"), "license", "category").distinct())
+    digests = materialized(wordings.withColumn("digest", _digest(F.col("canonical"))).drop("canonical").distinct())
 
     # Passages without a telltale are spared the rewriting, but only if no known wording lacks one.
     always_telling = wordings.where(~_has_telltale(F.col("canonical"))).isEmpty()

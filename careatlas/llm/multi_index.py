@@ -81,8 +81,8 @@ class MultiIndex:
         return np.concatenate([np.column_stack(list(islice(self.traverse(part), count))) for part in portions])
 
     def visits_for_recall(self, units: np.ndarray, cosine: float, recall: float) -> int:
-        """How many cells ``units`` must visit to meet that share of neighbours at exactly ``cosine``, the farthest kind."""
-        noise = np.random.default_rng(0).standard_normal(units.shape)
+        """How many cells ``units`` must visit to meet that share of trial neighbours placed at exactly ``cosine``."""
+        noise = np.random.default_rng(seed=units[0].view(np.uint32)).standard_normal(units.shape)
         sideways = unit_vectors(noise - units * (noise * units).sum(axis=1, keepdims=True))
         homes = next(self.traverse(cosine * units + np.sqrt(1 - cosine**2) * sideways))
         met = np.zeros(len(units), bool)

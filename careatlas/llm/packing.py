@@ -102,9 +102,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, block_pieces: int = 16_384) ->
 
     def pack(block: pa.Table) -> pa.Table:
         order = pc.sort_indices(block, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        bins, offsets = np.array(sum_of_squares(block["length"].take(order).to_pylist(), capacity))[:, np.argsort(order)]
+        places = np.array(sum_of_squares(block["length"].take(order).to_pylist(), capacity))
+        bins, offsets = places[:, np.argsort(order)]
         sequences = (block["sequence_id"].to_numpy() << _SEQUENCE_BITS) + bins
-        return block.drop_columns("sequence_id").append_column("sequence_id", [sequences]).append_column("offset", [offsets])
+        numbered = block.drop_columns("sequence_id").append_column("sequence_id", [sequences])
+        return numbered.append_column("offset", [offsets])
 
     ship_package(pieces.sparkSession)
     n_blocks = math.ceil(n_pieces / block_pieces) or 1
@@ -113,7 +115,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, block_pieces: int = 16_384) ->
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, documents)``: each sequence's ids, and the ``doc_id``, ``offset`` and ``length`` of its pieces."""
+    """``(sequence_id, ids, documents)``: each sequence's ids, and the offset, length and document of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(in_order, F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"])).alias("ids"),

@@ -1,4 +1,4 @@
-"""The operators with their production settings over a folder of Parquet tables, as functions of ``(spark, data_dir)``."""
+"""The operators with their production settings, as functions of ``(spark, data_dir)`` over Parquet tables."""
 
 from __future__ import annotations
 
@@ -103,7 +103,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The token ids of ``documents`` in pieces that fit a training sequence."""
-    return cut_into_pieces(documents, Vocabulary.load("byte_bpe_50k.json", tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    vocabulary = Vocabulary.load("byte_bpe_50k.json", tokenizer_dir)
+    return cut_into_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Conversations from trees of replies: all root-to-leaf paths by self-joins, and the best of them per tree.
 
-A table of messages has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Only built-in Spark
-functions are used.
+A table of messages has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Only built-in
+Spark functions are used.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ def root_to_leaf_paths(links: DataFrame) -> DataFrame:
     # Where no jump has run past a root, all that are left go through loops.
     while (n_jumps := jumps.count()) not in (0, n_before):
         onward = jumps.selectExpr("tree_id", "origin AS message_id", "message_id AS above")
-        extended = lookup_join(steps.union(jumps), onward, _MESSAGE)
-        found = materialized(extended.selectExpr("tree_id", "origin", "above AS message_id", f"height + {reach} AS height"))
+        extended = lookup_join(steps.union(jumps), onward, _MESSAGE).withColumn("height", F.col("height") + reach)
+        found = materialized(extended.selectExpr("tree_id", "origin", "above AS message_id", "height"))
         steps, jumps = steps.union(found.where("height IS NOT NULL")), found.where("height IS NULL")
         reach, n_before = 2 * reach, n_jumps
 

@@ -42,8 +42,9 @@ def compare_in_tiles(
     def dealt(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column):
         # Fresh column identities, because both sides may come from the same table.
         renamed = rows.select(*(F.col(name).alias(name) for name in rows.columns))
-        placed = renamed.select("*", block_of(key, own_blocks).alias(own), F.explode(every_block(other_blocks)).alias(other))
-        return placed.groupBy(*group, "left_block", "right_block")
+        placed = renamed.withColumn(own, block_of(key, own_blocks))
+        copied = placed.withColumn(other, F.explode(every_block(other_blocks)))
+        return copied.groupBy(*group, "left_block", "right_block")
 
     ship_package(left.sparkSession)
     lefts = dealt(left, "left_block", left_blocks, "right_block", right_blocks)

@@ -108,7 +108,8 @@ def _learned_lexicon(sample: DataFrame) -> Lexicon:
 
     # Of equally strong entries, the narrowest explains a word.
     best = F.max(F.struct("strength", ~F.col("entry").endswith(_STEM_MARK), F.length("entry"), "entry"))
-    explained = lookup_join(uses.where("toxic = 1"), candidates, ["entry"]).groupBy("text_id", "word").agg(best.alias("best"))
+    matched = lookup_join(uses.where("toxic = 1"), candidates, ["entry"])
+    explained = matched.groupBy("text_id", "word").agg(best.alias("best"))
     rank = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("best")))
     telling = explained.select("text_id", "best.entry", rank.alias("rank")).where(F.col("rank") <= _TELLING_WORDS)
     needed = telling.groupBy("entry").agg(F.count_distinct("text_id").alias("n")).where(F.col("n") >= _MIN_TEXTS)
