@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.functions.codes import DEPARTMENT_WIDTH, department_code, padded, padded_commune_key, padded_id
@@ -46,6 +46,10 @@ log = logging.getLogger(__name__)
 
 # The columns that tell two care activities apart.
 ACTIVITY_FIELDS = ("nofinesset", "rsej", "libactivite", "libmodalite", "libforme", "datefin")
+_SERVICE_FIELDS = ("nofinesset", "nofinessej_x", "libde", "libta", "libclient", "capinstot")
+
+# The codes of the 101 departments: 01 to 95 with 2A and 2B in place of 20, and five overseas.
+DEPARTMENT_CODE_PATTERN = "0[1-9]|[13-8][0-9]|2[1-9AB]|9[0-5]|97[1-46]"
 
 
 def facility_records(raw_facilities: DataFrame) -> DataFrame:
@@ -135,9 +139,10 @@ def curate_equipment(
 
     ``hot_ids`` and ``known_labels`` come from ``hot_facility_ids`` and ``common_labels`` and only affect speed.
     """
-    services = distinct_equipment(raw_equipment).selectExpr(
-        FACILITY_ID, "nofinessej AS nofinessej_x", "libde", "libta", "libclient", "capinstot"
-    )
+    services = distinct_equipment(raw_equipment).withColumnRenamed("nofinessej", "nofinessej_x")
+    # Rows are dealt into slices by their content, and a huge facility's services may differ only in their dates.
+    hidden = [name for name in services.columns if name not in _SERVICE_FIELDS]
+    services = services.select(*_SERVICE_FIELDS, F.hash(*hidden).alias("_other_columns"))
     owners = facilities.withColumnRenamed("nofinessej", "nofinessej_y")
     joined = spread_join(services, owners, FACILITY_ID, hot=hot_ids)
     return with_group(joined, rules, known_labels).select(_child_columns(EQUIPMENT_TABLE, facilities))
@@ -161,6 +166,11 @@ def population_by_department(raw_communes: DataFrame) -> DataFrame:
     return COMMUNES.conform(raw_communes).where(F.col("dep_code").isNotNull()).groupBy(code).agg(population)
 
 
+def is_department_code(code: str) -> Column:
+    """Whether the column holds the official code of a department, exactly."""
+    return F.col(code).rlike(rf"\A({DEPARTMENT_CODE_PATTERN})\z")
+
+
 def build_departments(spark: SparkSession, raw_communes: DataFrame | None, region: Region) -> DataFrame:
     """The region's departments, with a null population where the commune extract has no row for one."""
     departments = literal_table(spark, region.departments, text_schema(["code_dept", "nom_dept"]))

@@ -15,7 +15,7 @@ from careatlas.operators.listings import ACTIVITY_LISTING, FACILITY_SUMMARY, equ
 from careatlas.operators.relational import least_per_key
 from careatlas.operators.skew import spread_join
 from careatlas.registry import Registry
-from careatlas.schemas import FACILITY_ID, text_schema
+from careatlas.schemas import ACTIVITY_TABLE, EQUIPMENT_TABLE, FACILITY_ID, Table, text_schema
 from careatlas.sources.tables import literal_table
 
 FACILITY_HEADLINE = (
@@ -71,17 +71,17 @@ def facility_details(registry: Registry, ids: DataFrame) -> DataFrame:
     return _nested(registry.restricted_to(ids), repeated)
 
 
-def _counted_entries(children: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
-    counts = children.groupBy(FACILITY_ID, *fields).agg(F.count("*").alias("nb"))
-    return counts.groupBy(FACILITY_ID).agg(F.sort_array(F.collect_list(F.struct(*fields, "nb"))).alias(name))
+def _counted_entries(registry: Registry, table: Table, fields: Sequence[str]) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct(*fields, "nb")))
+    return registry.entry_counts(table, fields).groupBy(FACILITY_ID).agg(entries.alias(table.name))
 
 
 def _nested(registry: Registry, present: Callable[[Column, Sequence[str]], Column]) -> DataFrame:
     identified = registry.facilities.where(F.col(FACILITY_ID).isNotNull())
     return (
         least_per_key(identified.select(*FACILITY_HEADLINE), FACILITY_ID)
-        .join(_counted_entries(registry.equipment, EQUIPMENT_ENTRY, "equipements"), FACILITY_ID, "left")
-        .join(_counted_entries(registry.activities, ACTIVITY_ENTRY, "activites"), FACILITY_ID, "left")
+        .join(_counted_entries(registry, EQUIPMENT_TABLE, EQUIPMENT_ENTRY), FACILITY_ID, "left")
+        .join(_counted_entries(registry, ACTIVITY_TABLE, ACTIVITY_ENTRY), FACILITY_ID, "left")
         .withColumns(
             {
                 "equipements": F.coalesce(present(F.col("equipements"), EQUIPMENT_ENTRY), F.array()),

@@ -21,14 +21,17 @@ BLOCK = "_block"
 BLOCK_ROWS = ("spark.careatlas.blockRows", "8192")
 
 
+def block_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(*BLOCK_ROWS))
+
+
 def in_ordered_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """``rows`` with ``ORDINAL`` and ``BLOCK``, which both grow with ``order`` but have gaps.
 
     The numbers depend on how the sort was partitioned, so they are checkpointed before anything uses them.
     """
-    block_rows = int(rows.sparkSession.conf.get(*BLOCK_ROWS))
     numbered = checkpointed(rows.orderBy(*order).withColumn(ORDINAL, F.monotonically_increasing_id()))
-    return numbered.withColumn(BLOCK, F.expr(f"{ORDINAL} div {block_rows}"))
+    return numbered.withColumn(BLOCK, F.expr(f"{ORDINAL} div {block_rows(rows)}"))
 
 
 def earlier_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:

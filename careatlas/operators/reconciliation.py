@@ -24,7 +24,7 @@ def _per_id(registry: Registry, territory: str, *details: Column) -> DataFrame:
     local = (
         registry.facility_totals()
         .groupBy(FACILITY_ID, territory)
-        .agg(F.count("*").alias("copies"), *details, *[F.sum(name).alias(name) for name in measures])
+        .agg(F.sum("n_rows").alias("copies"), *details, *[F.sum(name).alias(name) for name in measures])
     )
     same_id = Window.partitionBy(FACILITY_ID)
     return local.withColumns({name: F.sum(name).over(same_id) for name in measures})

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,15 @@ HOT_KEY_ROWS = ("spark.careatlas.hotKeyRows", "100000")
 MAX_HOT_KEYS = 1000
 _SAMPLED_PER_HOT_KEY = 100
 _MIN_SLICES = 8
+_FILTER_WORDS = 2**20
 _SLICE = "_slice"
 _KEY_HASH = "_key_hash"
 
 # Each hot key with the number of slices that its rows are dealt into.
 HotKeys = Mapping[Hashable, int]
+# For rows that cannot be sampled, such as those of a stream: any key may turn out to be hot.
+_OTHER_KEYS = object()
+ANY_KEY_HOT: HotKeys = {_OTHER_KEYS: _MIN_SLICES}
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -36,12 +41,26 @@ def is_small(rows: DataFrame) -> bool:
     return int(estimate) <= int(rows.sparkSession.conf.get(*SMALL_TABLE_BYTES))
 
 
-def broadcast_if_small(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Send a small table to every task, and leave a larger one to be shuffled.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Send a small table to every task, and leave a larger one to be shuffled."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
-    ``sized_like`` is a table of about the same size for which Spark has a better estimate.
+
+def probably_among(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in the one column of ``wanted``, and a few others, without shuffling ``rows``.
+
+    This is a Bloom filter that sets three bits of one word per key. It has at most ``_FILTER_WORDS`` words, so it can
+    be broadcast however many keys there are; beyond some ten million it just lets more of the other rows through.
     """
-    return F.broadcast(rows) if is_small(rows if sized_like is None else sized_like) else rows
+
+    def word_and_bits(value: Column) -> dict[str, Column]:
+        places = (F.pmod(F.hash(value, F.lit(seed)), F.lit(64)) for seed in range(3))
+        bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.expr("1L"), place) for place in places))
+        return {"_word": F.pmod(F.xxhash64(value), F.lit(_FILTER_WORDS)), "_bits": bits}
+
+    words = wanted.withColumns(word_and_bits(wanted[0])).groupBy("_word").agg(F.bit_or("_bits").alias("_set_bits"))
+    probed = rows.withColumns(word_and_bits(key)).join(F.broadcast(words), "_word")
+    return probed.where("_bits & _set_bits = _bits").select(*rows.columns)
 
 
 def hot_keys(rows: DataFrame, key: Column) -> HotKeys:
@@ -64,10 +83,11 @@ def hot_keys(rows: DataFrame, key: Column) -> HotKeys:
 
 def _nb_slices(key: str, hot: HotKeys) -> Column:
     by_slices = defaultdict(list)
-    for value, slices in hot.items():
-        by_slices[slices].append(value)
+    for value in hot.keys() - {_OTHER_KEYS}:
+        by_slices[hot[value]].append(value)
     tiers = [(F.col(key).isin(values), slices) for slices, values in by_slices.items()]
-    return first_case([(F.col(key).isNull(), hot.get(None, 1)), *tiers], default=1)
+    usual = hot.get(_OTHER_KEYS, 1)
+    return first_case([(F.col(key).isNull(), hot.get(None, usual)), *tiers], default=usual)
 
 
 def slice_of(rows: DataFrame, key: str, hot: HotKeys) -> Column:
@@ -81,32 +101,29 @@ def slice_of(rows: DataFrame, key: str, hot: HotKeys) -> Column:
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """``left.join(right, key, how)``, with the left rows of each hot key spread over many partitions.
+    """``left.join(right, on, how)``, with the left rows of each hot value of the first key spread over many partitions.
 
     Those rows are dealt into slices, and the right rows of the key are copied to every slice. The result
     does not depend on ``hot``, which is sampled from ``left`` unless the caller knows a cheaper way.
     """
-    return _salted_join(left, right, [key], how, hot_keys(left, F.col(key)) if hot is None else hot)
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a stored table with few rows per key: broadcast if it is small, else with the hot keys spread."""
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    key_hash = F.xxhash64(*keys)
-    hashed = [side.withColumn(_KEY_HASH, key_hash) for side in (rows, lookup)]
-    return _salted_join(*hashed, [_KEY_HASH, *keys], how, hot_keys(rows, key_hash)).drop(_KEY_HASH)
-
-
-def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
-    """Join on ``keys``, of which the first has the ``hot`` values."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched right rows")
+    keys = [on] if isinstance(on, str) else list(on)
+    if hot is None:
+        hot = hot_keys(left, F.col(keys[0]))
     if not hot:
         return left.join(right, keys, how)
 
     dealt = left.withColumn(_SLICE, slice_of(left, keys[0], hot))
     copied = right.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), _nb_slices(keys[0], hot) - 1)))
     return dealt.join(copied, [*keys, _SLICE], how).drop(_SLICE)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stored table with few rows per key: broadcast if it is small, else with the hot keys spread."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    hashed = [side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, lookup)]
+    return spread_join(*hashed, [_KEY_HASH, *keys], how).drop(_KEY_HASH)

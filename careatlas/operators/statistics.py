@@ -47,7 +47,7 @@ def one_department(rows: DataFrame, registry: Registry, departement: str | None)
 def region_stats(registry: Registry) -> DataFrame:
     """One row: the sizes of the three tables, the departments that have facilities, and the population."""
     counts = registry.facility_totals().agg(
-        F.count("*").alias("total_etablissements"),
+        sum_or_zero("n_rows").alias("total_etablissements"),
         F.count_distinct("departement").alias("nb_departements"),
         sum_or_zero("n_equip").alias("total_equipements"),
         sum_or_zero("n_activ").alias("total_soins"),
@@ -58,12 +58,12 @@ def region_stats(registry: Registry) -> DataFrame:
 def region_capacity_stats(registry: Registry) -> DataFrame:
     """One row: the sizes of the three tables, the installed capacity and the geolocated facilities."""
     return registry.facility_totals().agg(
-        F.count("*").alias("total_etablissements"),
+        sum_or_zero("n_rows").alias("total_etablissements"),
         sum_or_zero("n_equip").alias("total_equipements"),
         sum_or_zero("n_activ").alias("total_activites"),
         F.sum("capacity").alias("capacite_totale"),
         F.count_distinct("departement").alias("nb_departements"),
-        F.count("latitude").alias("nb_geolocalises"),
+        sum_or_zero(F.when(F.col("latitude").isNotNull(), F.col("n_rows"))).alias("nb_geolocalises"),
     )
 
 
@@ -117,6 +117,20 @@ def department_capacity_stats(registry: Registry) -> DataFrame:
     )
 
 
+def department_overview(registry: Registry) -> DataFrame:
+    """Per row of the department table: its facility, equipment and activity rows, its capacity and both densities."""
+    counts = {"nb_etablissements": "n_rows", "nb_equipements": "n_equip", "nb_activites": "n_activ"}
+    totals = registry.facility_totals().groupBy(F.col("departement").alias("code_dept")).agg(
+        *(F.sum(measure).alias(name) for name, measure in counts.items()), F.sum("capacity").alias("capacite_totale")
+    )
+    listed = registry.departments.drop("region").join(totals, "code_dept", "left").fillna(dict.fromkeys(counts, 0))
+    return listed.select(
+        "*",
+        rounded_ratio("nb_etablissements", "population", PER_INHABITANTS, places=2).alias("etablissements_pour_100000"),
+        F.try_divide(F.col("capacite_totale") * PER_INHABITANTS, "population").alias("places_pour_100000"),
+    )
+
+
 def territory_rollup(registry: Registry) -> DataFrame:
     """Facilities, equipment, care and capacity per facility group at commune, department and region level."""
     level = (

@@ -7,7 +7,7 @@ tables. Both give the same answers.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property
 
 from pyspark.errors import AnalysisException
@@ -18,7 +18,7 @@ from careatlas.functions.codes import padded_id
 from careatlas.operators import curation
 from careatlas.operators.cleaning import common_labels, with_group
 from careatlas.operators.relational import union_all
-from careatlas.operators.skew import HotKeys, broadcast_if_small, spread_join
+from careatlas.operators.skew import HotKeys, broadcast_if_small, is_small, probably_among, spread_join
 from careatlas.regions import Region
 from careatlas.schemas import (
     ACTIVITIES,
@@ -33,9 +33,10 @@ from careatlas.schemas import (
     Source,
     Table,
 )
+from careatlas.session import materialized
 from careatlas.settings import DEFAULTS, Settings
 from careatlas.sources.delimited import read_delimited
-from careatlas.sources.published import read_published
+from careatlas.sources.published import read_amended, read_published
 from careatlas.sources.storage import Location, VersionedFolder
 from careatlas.sources.tables import read_input
 
@@ -43,7 +44,7 @@ MAX_FILTER_IDS = 100
 
 
 class Registry(ABC):
-    """The four curated tables of one region, and two summaries of its facilities."""
+    """The four curated tables of one region, and some summaries of its facilities."""
 
     facilities: DataFrame
     equipment: DataFrame
@@ -77,13 +78,16 @@ class Registry(ABC):
 
     @abstractmethod
     def facility_totals(self) -> DataFrame:
-        """The facility rows with ``n_equip``, ``capacity`` and ``n_activ``.
+        """Rows with a facility's columns and its ``n_rows``, ``n_equip``, ``capacity`` and ``n_activ``, to be summed.
 
-        These measure the equipment and activity rows that carry the columns of this very facility row,
-        so their sums over any set of facility rows are true totals. Both children are reduced to one row
-        per id before the join: neither multiplies the other, and a huge facility weighs one row.
+        These measure the facility, equipment and activity rows that carry those very columns, so their sums by
+        any of the columns are true totals: neither child multiplies the other.
         """
 
+    @abstractmethod
+    def entry_counts(self, table: Table, fields: Sequence[str]) -> DataFrame:
+        """Per facility id and values of some of a child table's own ``fields``: the ``nb`` of such rows."""
+
     @abstractmethod
     def restricted_to(self, ids: DataFrame) -> Registry:
         """The part of the registry that concerns the facilities in the ``nofinesset`` column of ``ids``."""
@@ -130,7 +134,8 @@ class Curation(Registry):
     def with_stored_facilities(self, stored: DataFrame) -> Curation:
         """The same curation reading its facility table from a stored copy instead of deriving it again."""
         resumed = Curation(self.spark, self.extract, self.settings)
-        resumed.facilities = stored
+        resumed._whole_extract, resumed._hot_ids = self._whole_extract, self._hot_ids
+        resumed.facilities, resumed._facility_ids = stored, stored.select(FACILITY_ID)
         return resumed
 
     @cached_property
@@ -152,21 +157,33 @@ class Curation(Registry):
 
     @cached_property
     def _parents(self) -> DataFrame:
-        # Spark takes the result of the commune join for huge, and would rather broadcast the larger children.
-        return broadcast_if_small(self.facilities, sized_like=self.extract(FACILITIES))
+        # Only a stored facility table has a known size. Left alone with a derived one, Spark would take it for huge
+        # and rather broadcast the larger children.
+        return F.broadcast(self.facilities) if is_small(self.facilities) else self.facilities.hint("shuffle_hash")
+
+    def _thinned(self, children: DataFrame) -> DataFrame:
+        """``children`` without most of the rows of other regions and of no facility, before any is shuffled."""
+        if self._facility_ids is None or is_small(children):
+            return children
+        return probably_among(children, padded_id(FACILITY_ID), self._facility_ids)
+
+    @cached_property
+    def _facility_ids(self) -> DataFrame | None:
+        """The ids whose children matter, or ``None`` where the extracts have no others."""
+        return curation.in_region(self.extract(FACILITIES), self.region).select(padded_id(FACILITY_ID).alias("id"))
 
     @cached_property
     def _service_labels(self) -> DataFrame:
         return common_labels(self._whole_extract(EQUIPMENT), self.settings.equipment_rules)
 
     def _curated_equipment(self, raw_equipment: DataFrame) -> DataFrame:
-        rules, hot_ids = self.settings.equipment_rules, self._hot_ids(EQUIPMENT)
-        return curation.curate_equipment(raw_equipment, self._parents, hot_ids, rules, self._service_labels)
+        rows, rules = self._thinned(raw_equipment), self.settings.equipment_rules
+        return curation.curate_equipment(rows, self._parents, self._hot_ids(EQUIPMENT), rules, self._service_labels)
 
     @cached_property
     def activities(self) -> DataFrame:
         rules, hot_ids = self.settings.activity_rules, self._hot_ids(ACTIVITIES)
-        return curation.curate_activities(self.extract(ACTIVITIES), self._parents, hot_ids, rules)
+        return curation.curate_activities(self._thinned(self.extract(ACTIVITIES)), self._parents, hot_ids, rules)
 
     @cached_property
     def departments(self) -> DataFrame:
@@ -182,19 +199,34 @@ class Curation(Registry):
         return _beside_facilities(self.facilities, flags, self._hot_ids(FACILITIES))
 
     def facility_totals(self) -> DataFrame:
-        totals = _totals_per_id(
-            curation.distinct_equipment(self.extract(EQUIPMENT)),
-            curation.distinct_activities(self.extract(ACTIVITIES)),
-        )
-        return _beside_facilities(self.facilities, totals, self._hot_ids(FACILITIES))
+        # Both children are reduced to one row per id before the join, so a huge facility weighs one row.
+        totals = _totals_per_id(self._distinct_children(EQUIPMENT_TABLE), self._distinct_children(ACTIVITY_TABLE))
+        return _beside_facilities(self.facilities, totals, self._hot_ids(FACILITIES)).withColumn("n_rows", F.lit(1))
+
+    def _distinct_children(self, table: Table) -> DataFrame:
+        if table == EQUIPMENT_TABLE:
+            return curation.distinct_equipment(self._thinned(self.extract(EQUIPMENT)))
+        return curation.distinct_activities(self._thinned(self.extract(ACTIVITIES)))
+
+    def entry_counts(self, table: Table, fields: Sequence[str]) -> DataFrame:
+        # The children are counted before they are classified, and multiplied instead of joined row by row.
+        rules = self.settings.equipment_rules if table == EQUIPMENT_TABLE else self.settings.activity_rules
+        read = dict.fromkeys(rules.label_column if name == rules.group_column else name for name in fields)
+        counts = self._distinct_children(table).groupBy(FACILITY_ID, *read).count()
+        copies = self.facilities.groupBy(FACILITY_ID).agg(F.count("*").alias("copies"))
+        counted = with_group(counts.join(broadcast_if_small(copies), FACILITY_ID), rules)
+        return counted.selectExpr(FACILITY_ID, *fields, "count * copies AS nb")
 
     def restricted_to(self, ids: DataFrame) -> Curation:
-        def read(source: Source) -> DataFrame:
+        def rows_of(source: Source, wanted: DataFrame) -> DataFrame:
             rows = self.extract(source)
-            return rows if source == COMMUNES else _rows_of(rows, ids, self._hot_ids(source))
+            return rows if source == COMMUNES else _rows_of(rows, wanted, self._hot_ids(source))
 
-        part = Curation(self.spark, read, self.settings)
+        # The ids are read and their facilities derived once; those that exist then select the children.
+        facilities = materialized(curation.curate_facilities(rows_of(FACILITIES, ids), self.communes, self.settings))
+        part = Curation(self.spark, lambda source: rows_of(source, facilities), self.settings)
         part._whole_extract, part._hot_ids = self._whole_extract, self._hot_ids
+        part.facilities, part._facility_ids = facilities, None
         return part
 
 
@@ -205,13 +237,19 @@ class StoredRegistry(Registry):
         self, spark: SparkSession, read: Callable[[Table], DataFrame], settings: Settings = DEFAULTS
     ) -> None:
         super().__init__(spark, settings)
-        self._read = read
+        self._read = self._read_as_built = read
 
     @classmethod
     def open(cls, spark: SparkSession, output_dir: str, settings: Settings = DEFAULTS) -> StoredRegistry:
         """The publication that is current now. It stays readable when a later one replaces it."""
-        version = VersionedFolder(spark, registry_dir(output_dir)).current()
-        return cls(spark, lambda table: read_published(version / table.name, table.schema), settings)
+        return cls.of_version(VersionedFolder(spark, registry_dir(output_dir)).current(), settings)
+
+    @classmethod
+    def of_version(cls, version: Location, settings: Settings = DEFAULTS) -> StoredRegistry:
+        """One publication, with the department corrections and the equipment that it has received since."""
+        registry = cls(version.spark, lambda table: read_amended(version, table), settings)
+        registry._read_as_built = lambda table: read_published(version / table.name, table.schema)
+        return registry
 
     @cached_property
     def facilities(self) -> DataFrame:
@@ -232,24 +270,23 @@ class StoredRegistry(Registry):
     @cached_property
     def region(self) -> Region:
         """The region that the tables were built for, as their few department rows tell."""
-        rows = sorted(self.departments.collect())
+        rows = sorted(self._read_as_built(DEPARTMENT_TABLE).collect())
         return Region(rows[0].region, tuple((row.code_dept, row.nom_dept) for row in rows))
 
     def facility_flags(self) -> DataFrame:
-        flags = _flags_per_id(self.equipment, self.activities)
-        return _beside_facilities(self.facilities, flags, curation.hot_facility_ids(self.facilities))
+        # Every facility row has its own copy of the children, so a filter on the department can reach their scans.
+        flags = _flags_per_id(self.equipment, self.activities, "departement")
+        return _beside_facilities(self.facilities, flags, curation.hot_facility_ids(self.facilities), "departement")
 
     def facility_totals(self) -> DataFrame:
-        # The stored children come once per facility row with their id: give each row its equal share.
-        rows_per_id = self.facilities.groupBy(FACILITY_ID).agg(F.count("*").alias("n_rows"))
-        totals = _totals_per_id(self.equipment, self.activities).join(rows_per_id, FACILITY_ID)
-        shares = totals.selectExpr(
-            FACILITY_ID,
-            "n_equip div n_rows AS n_equip",
-            "capacity / n_rows AS capacity",
-            "n_activ div n_rows AS n_activ",
-        )
-        return _beside_facilities(self.facilities, shares, curation.hot_facility_ids(self.facilities))
+        # The stored children carry their facility's columns, so nothing needs joining.
+        equipment = self.equipment.withColumnsRenamed({"nofinessej_y": "nofinessej", "capinstot": "capacity"})
+        tables = {"n_rows": self.facilities, "n_equip": equipment, "n_activ": self.activities}
+        rows = union_all(table.withColumn(counter, F.lit(1)) for counter, table in tables.items())
+        return rows.select(*FACILITY_TABLE.columns, "capacity", *tables).fillna(dict.fromkeys(tables, 0))
+
+    def entry_counts(self, table: Table, fields: Sequence[str]) -> DataFrame:
+        return self.table(table).groupBy(FACILITY_ID, *fields).agg(F.count("*").alias("nb"))
 
     def restricted_to(self, ids: DataFrame) -> StoredRegistry:
         # A few ids become a filter on the scan, which skips the row groups that cannot hold them.
@@ -270,6 +307,12 @@ def registry_dir(output_dir: str) -> str:
     return f"{output_dir}/registry"
 
 
+def amendments_dir(spark: SparkSession, output_dir: str) -> str:
+    """Where corrections and streamed rows go: into the current publication, or beside it if there is none."""
+    version = next(VersionedFolder(spark, registry_dir(output_dir)).versions(), None)
+    return output_dir if version is None else version.path
+
+
 def open_registry(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Registry:
     """The registry published in ``folder`` if there is one, else the curation of the raw tables there."""
     if Location(spark, registry_dir(folder)).exists():
@@ -287,12 +330,12 @@ def _rows_of(rows: DataFrame, ids: DataFrame, hot_ids: HotKeys) -> DataFrame:
     return spread_join(keyed, _distinct_ids(ids), "_id", "left_semi", hot_ids).drop("_id")
 
 
-def _flags_per_id(equipment: DataFrame, activities: DataFrame) -> DataFrame:
+def _flags_per_id(equipment: DataFrame, activities: DataFrame, *keys: str) -> DataFrame:
     facility_id = padded_id(FACILITY_ID).alias(FACILITY_ID)
-    children = equipment.select(facility_id, F.lit(True).alias("is_equipment")).union(
-        activities.select(facility_id, F.lit(False))
+    children = equipment.select(facility_id, *keys, F.lit(True).alias("is_equipment")).union(
+        activities.select(facility_id, *keys, F.lit(False))
     )
-    return children.groupBy(FACILITY_ID).agg(
+    return children.groupBy(FACILITY_ID, *keys).agg(
         F.bool_or("is_equipment").alias("has_equipment"), F.bool_or(~F.col("is_equipment")).alias("has_care")
     )
 
@@ -311,8 +354,8 @@ def _totals_per_id(equipment: DataFrame, activities: DataFrame) -> DataFrame:
     )
 
 
-def _beside_facilities(facilities: DataFrame, per_id: DataFrame, hot_ids: HotKeys) -> DataFrame:
+def _beside_facilities(facilities: DataFrame, per_id: DataFrame, hot_ids: HotKeys, *keys: str) -> DataFrame:
     """Attach a summary with one row per id. Without children, counts are 0, flags false and sums null."""
-    joined = spread_join(facilities, per_id, FACILITY_ID, "left", hot_ids)
+    joined = spread_join(facilities, per_id, [FACILITY_ID, *keys], "left", hot_ids)
     childless = {"n_equip": 0, "n_activ": 0, "has_equipment": False, "has_care": False}
     return joined.fillna({name: value for name, value in childless.items() if name in per_id.columns})

@@ -1,12 +1,20 @@
-"""The Parquet layout of published tables."""
+"""The Parquet layout of published tables.
+
+A publication is a folder with one sub-folder per table. What it receives between two builds lies beside these, and is
+superseded with it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from careatlas.schemas import FACILITY_ID
-from careatlas.sources.storage import Location
+from careatlas.schemas import DEPARTMENT_TABLE, EQUIPMENT_TABLE, FACILITY_ID, Table
+from careatlas.sources.storage import Location, VersionedFolder
+
+CORRECTED_DEPARTMENTS = "departments"
+EQUIPMENT_STREAM = "streams/equipment"
+STREAM_TABLE = "table"
 
 
 def write_published(rows: DataFrame, folder: Location, partition_column: str = "departement") -> None:
@@ -28,3 +36,21 @@ def write_published(rows: DataFrame, folder: Location, partition_column: str = "
 def read_published(folder: Location, schema: StructType) -> DataFrame:
     """Read a table with its declared types. Left to itself, Spark would take department 09 for a 9."""
     return folder.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
+
+
+def read_amended(publication: Location, table: Table) -> DataFrame:
+    """A table as it stands: the departments as last corrected, the equipment with its stream's finished batches."""
+    built = read_published(publication / table.name, table.schema)
+    if table == DEPARTMENT_TABLE:
+        corrections = VersionedFolder(publication.spark, (publication / CORRECTED_DEPARTMENTS).path)
+        latest = next(corrections.versions(), None)
+        return built if latest is None else read_published(latest, table.schema)
+    streamed = publication / EQUIPMENT_STREAM / STREAM_TABLE
+    if table == EQUIPMENT_TABLE and streamed.exists():
+        return built.union(read_published(streamed, table.schema))
+    return built
+
+
+def stored_columns(folder: Location) -> list[str]:
+    """The columns that a table's files really have. ``read_published`` gives the others as nulls."""
+    return folder.spark.read.parquet(folder.path).columns

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from careatlas.operators.cleaning import with_group
 from careatlas.operators.curation import activity_records, hot_facility_ids
 from careatlas.operators.relational import union_all
-from careatlas.operators.skew import slice_of, spread_join
+from careatlas.operators.skew import ANY_KEY_HOT, slice_of, spread_join
 from careatlas.registry import Registry
 from careatlas.schemas import FACILITY_ID
 from careatlas.session import materialized
@@ -34,9 +34,10 @@ def start_care_statistics(
     row. So the stream is reduced to news of two kinds, activities not seen before and offers (a facility
     and a group) not seen before, which are simply added up. What has been seen is spread over all partitions.
 
-    The largest facilities are taken from ``history``, any static table of activity rows. It only affects speed.
+    The largest facilities are taken from ``history``, any static table of activity rows. Without it, the rows of
+    every facility are spread. It only affects speed.
     """
-    hot_ids = {} if history is None else hot_facility_ids(history)
+    hot_ids = ANY_KEY_HOT if history is None else hot_facility_ids(history)
     sites = materialized(registry.facilities.groupBy(FACILITY_ID, "departement").agg(F.count("*").alias("copies")))
     records, rules = activity_records(raw_activities), registry.settings.activity_rules
 

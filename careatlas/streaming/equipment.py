@@ -3,28 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from careatlas.operators.cleaning import common_labels
 from careatlas.operators.curation import curate_equipment, hot_facility_ids
-from careatlas.registry import Registry
-from careatlas.schemas import EQUIPMENT_TABLE, Table
+from careatlas.operators.skew import ANY_KEY_HOT, is_small
+from careatlas.registry import Registry, amendments_dir
+from careatlas.schemas import EQUIPMENT_TABLE
 from careatlas.session import materialized
-from careatlas.sources.published import read_published
+from careatlas.sources.published import EQUIPMENT_STREAM, read_published
 from careatlas.sources.storage import Location
 from careatlas.streaming import runtime
 
-STREAMED_EQUIPMENT = Table(
-    EQUIPMENT_TABLE.name,
-    (
-        "nofinesset", "libde", "libta", "libclient", "capinstot", "groupe_equipement", "departement",
-        "libdepartement", "commune", "code_insee", "latitude", "longitude",
-    ),
-)
 
-
-def _job_dir(output_dir: str) -> str:
-    return f"{output_dir}/streams/equipment"
+def _job_dir(spark: SparkSession, output_dir: str) -> str:
+    return f"{amendments_dir(spark, output_dir)}/{EQUIPMENT_STREAM}"
 
 
 def start_equipment_curation(
@@ -36,24 +30,26 @@ def start_equipment_curation(
 ) -> StreamingQuery:
     """Append each new equipment row, curated against the registry's facilities, exactly once.
 
-    The plan is the batch one: on a stream its ``distinct`` remembers every row it has seen. A stream cannot
-    be sampled, so the largest facilities and the common labels are taken from ``history``, any static table
-    of equipment rows. It only affects speed.
+    If a registry is published in ``output_dir``, the rows join its equipment table and its statistics follow with
+    each batch. A later build supersedes them, and its own stream starts afresh: give that one only later arrivals.
+
+    The plan is the batch one: on a stream its ``distinct`` remembers every row it has seen. A stream cannot be sampled,
+    so the largest facilities and the common labels are taken from ``history``, any static table of equipment rows.
+    Without it, the rows of every facility are spread. It only affects speed.
     """
-    rules = registry.settings.equipment_rules
-    hot_ids, known_labels = {}, None
+    spark, rules = raw_equipment.sparkSession, registry.settings.equipment_rules
+    facilities, hot_ids, known_labels = materialized(registry.facilities), ANY_KEY_HOT, None
     if history is not None:
         hot_ids, known_labels = hot_facility_ids(history), materialized(common_labels(history, rules))
-    curated = curate_equipment(raw_equipment, materialized(registry.facilities), hot_ids, rules, known_labels)
-    writer = (
-        curated.select(*STREAMED_EQUIPMENT.columns)
-        .writeStream.format("parquet")
-        .partitionBy("departement")
-        .option("path", runtime.table_dir(_job_dir(output_dir)))
-    )
-    return runtime.start(raw_equipment.sparkSession, writer, _job_dir(output_dir), interval)
+    if is_small(facilities):
+        facilities, hot_ids = F.broadcast(facilities), {}
+    curated = curate_equipment(raw_equipment, facilities, hot_ids, rules, known_labels)
+
+    job_dir = _job_dir(spark, output_dir)
+    writer = curated.writeStream.format("parquet").partitionBy("departement").option("path", runtime.table_dir(job_dir))
+    return runtime.start(spark, writer, job_dir, interval)
 
 
 def load_streamed_equipment(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows of all finished batches."""
-    return read_published(Location(spark, runtime.table_dir(_job_dir(output_dir))), STREAMED_EQUIPMENT.schema)
+    return read_published(Location(spark, runtime.table_dir(_job_dir(spark, output_dir))), EQUIPMENT_TABLE.schema)

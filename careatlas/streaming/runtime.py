@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from careatlas.sources.published import STREAM_TABLE
 from careatlas.sources.storage import VersionedFolder
 
 # No row is ever too late for these jobs, so state grows without a watermark and must live on disk.
@@ -33,7 +34,7 @@ def read_arrivals(
 
 
 def table_dir(job_dir: str) -> str:
-    return f"{job_dir}/table"
+    return f"{job_dir}/{STREAM_TABLE}"
 
 
 @contextmanager

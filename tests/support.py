@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.registry import Curation
-from careatlas.schemas import SOURCES, Source
+from careatlas.schemas import EQUIPMENT, SOURCES, Source
+from careatlas.session import materialized
 from careatlas.settings import DEFAULTS, Settings
 from careatlas.sources.tables import literal_table
 
@@ -53,6 +54,12 @@ def curation_of(spark: SparkSession, settings: Settings = DEFAULTS, **rows: Iter
     return Curation(spark, extracts.get, settings)
 
 
+def services_differing_in_dates(spark: SparkSession, count: int) -> DataFrame:
+    """An equipment extract of one facility, whose rows are equal in all the columns that curation keeps."""
+    rows = spark.range(count).selectExpr("'310000001' AS nofinesset", "'Cure' AS libde", "string(id) AS datemaj")
+    return materialized(EQUIPMENT.conform(rows))
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows in their own order."""
     return [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from careatlas.operators import graphs, spatial
 from careatlas.operators.listings import MAX_SHALLOW_OFFSET, Page, page_of
 from careatlas.operators.ordering import with_previous
-from careatlas.operators.skew import hot_keys, spread_join
+from careatlas.operators.skew import ANY_KEY_HOT, hot_keys, lookup_join, probably_among, spread_join
 from careatlas.sources.tables import literal_table
 from tests.support import bag, session_conf, tuples
 
@@ -26,7 +26,16 @@ def skewed(spark):
 def test_a_spread_join_equals_the_plain_join(spark, skewed, as_if_large, how):
     right = spark.range(200).selectExpr("id % 100 AS key", "id AS other")
     assert set(hot_keys(skewed, F.col("key"))) == {0, None}
-    assert bag(spread_join(skewed, right, "key", how)) == bag(skewed.join(right, "key", how))
+    expected = bag(skewed.join(right, "key", how))
+    assert bag(spread_join(skewed, right, "key", how)) == expected
+    assert bag(spread_join(skewed, right, "key", how, ANY_KEY_HOT)) == expected
+    assert bag(lookup_join(skewed, right, ["key"], how)) == expected
+
+
+def test_the_id_filter_keeps_every_wanted_row_and_hardly_any_other(spark):
+    kept = probably_among(spark.range(400_000), F.col("id"), spark.range(0, 400_000, 2).toDF("wanted"))
+    wanted, others = kept.selectExpr("count_if(id % 2 = 0)", "count_if(id % 2 = 1)").first()
+    assert wanted == 200_000 and others < 200
 
 
 def test_a_spread_join_leaves_no_task_with_a_whole_hot_key(spark, skewed, as_if_large):
