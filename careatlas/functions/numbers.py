@@ -11,6 +11,7 @@ from careatlas.functions.columns import ColumnOrName, as_column, reusable
 
 # Spark's own cast also accepts NaN, inf, 1d and hexadecimal, none of which is a measurement.
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_PARTS = r"(?=[\d.])(\d*+)\.?(\d*+)[eE]?([+-]?\d*+)"
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 _SHORT_DIGITS = r"\A\d{1,18}\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
@@ -28,14 +29,16 @@ def number(column: ColumnOrName) -> Column:
 def whole_number(column: ColumnOrName) -> Column:
     """A number without a fraction, such as ``555.0`` or ``1e2``, as an exact 64-bit integer."""
     text = as_column(column)
-    value = text.try_cast("double")
-    exact = text.try_cast("decimal(38,19)")
-    # Values below one never reach the decimal cast, which would expand an exponent such as e-999999999.
+    whole_part, fraction, exponent = (F.regexp_extract(text, _PARTS, group) for group in (1, 2, 3))
+    digits = F.rtrim(F.concat(whole_part, fraction), F.lit("0"))
+    digits_before_point = F.length(whole_part) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    # Only whole values of a plausible size reach the decimal cast, which would expand an exponent such as e-999999999.
+    fits = (F.length(digits) <= digits_before_point) & (F.abs(text.try_cast("double")) < 1e19)
     return (
         F.when(text.rlike(_SHORT_DIGITS), text.try_cast("long"))
         .when(~text.rlike(_DECIMAL), None)
-        .when(F.abs(value) < 1, F.when(value == 0, F.lit(0).cast("long")))
-        .when((F.abs(value) < 1e19) & (exact % 1 == 0), exact.try_cast("long"))
+        .when(digits == "", F.lit(0).cast("long"))
+        .when(fits, text.try_cast("decimal(38,19)").try_cast("long"))
     )
 
 

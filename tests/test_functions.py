@@ -65,7 +65,9 @@ def test_numbers(spark):
 
 def test_whole_numbers_are_exact_over_64_bits(spark):
     read = {"555.0": 555, "1e2": 100, "\t7 ": 7, "-0.0": 0, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
+    read |= {"0e-999999999": 0, ".000": 0, "1200e-2": 12, "0.012E+3": 12, " 5. ": 5, "1." + "0" * 40: 1}
     refused = ["12.5", "0.5", str(2**63), "9007199254740993.5", "1e-300", "1e300", "n/c", None]
+    refused += ["1e-400", "1.00000000000000000001", "1201e-2", "1e999999999999"]
     assert_cases(spark, numbers.whole_number("value"), read | dict.fromkeys(refused))
 
 
