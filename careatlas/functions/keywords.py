@@ -18,13 +18,13 @@ def matching_form(label: ColumnOrName, rules: RuleSet) -> Column:
     """The label as the rules' keywords see it."""
     if rules.fold:
         return folded(label)
-    return lower_within(label, "".join(word for words in rules.keywords.values() for word in words))
+    return lower_within(label, "".join(word for _, words in rules.ordered for word in words))
 
 
 def _rule_tests(text: Column, rules: RuleSet) -> list[tuple[Column, str]]:
     return [
         (reduce(operator.or_, map(text.contains, words), F.lit(False)), group)
-        for group, words in rules.keywords.items()
+        for group, words in rules.ordered
     ]
 
 
@@ -39,4 +39,4 @@ def group_of(label: ColumnOrName, rules: RuleSet) -> Column:
 def matching_groups(label: ColumnOrName, rules: RuleSet) -> Column:
     """The groups of all the rules that match the label, in rule order."""
     text = matching_form(label, rules)
-    return evaluated_once(text, lambda bound: names_where(_rule_tests(bound, rules)))
+    return evaluated_once(text, lambda bound: F.array_distinct(names_where(_rule_tests(bound, rules))))

@@ -64,6 +64,12 @@ def lower_within(column: ColumnOrName, alphabet: str) -> Column:
     return F.translate(text, "".join(simple), "".join(simple.values()))
 
 
+@reusable
+def lowered(column: ColumnOrName) -> Column:
+    """The text with every capital in lower case, as ``lower_within`` makes it for any alphabet."""
+    return lower_within(column, "".join(_capitals()))
+
+
 @cache
 def ascii_spellings() -> dict[str, str]:
     """What is left of each non-ASCII character's NFKD form in ASCII, where anything is left."""

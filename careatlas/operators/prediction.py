@@ -6,23 +6,19 @@ Both models set aside the facilities whose id ends in 0 or 5, about a fifth, to
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.functions.numbers import number
 from careatlas.functions.text import folded
-from careatlas.operators.skew import broadcast_if_small
+from careatlas.operators.skew import lookup_join
 from careatlas.schemas import FACILITY_ID
 from careatlas.session import checkpointed, materialized
 
 SERVICE_LABELS = ("libde", "libta", "libclient")
 
-# The model that each task receives has at most this many words; rarer words are mostly place names.
-_VOCABULARY_WORDS = 2**16
-_MIN_WORD_ROWS = 5
+# How many times a word's frequency within a category outweighs its frequency in all rows (Jelinek-Mercer smoothing).
+_OWN_FREQUENCY_WEIGHT = 4.0
 
 _BACKFITTING_SWEEPS = 2
 # A label's effect is damped as if this many rows without any effect had been seen too.
@@ -35,31 +31,43 @@ def is_held_out() -> Column:
 
 
 def with_predicted_category(facilities: DataFrame) -> DataFrame:
-    """Predict the broad category ``libcategagretab`` from the words of both names, by naive Bayes."""
-    names = folded(F.concat_ws(" ", "rs", "rslongue"))
-    # Every row has the empty word, so that there is a vocabulary even if no row has a name.
-    words = F.array_union(F.regexp_extract_all(names, F.lit("[a-z0-9]+"), 0), F.array(F.lit("")))
-    rows = facilities.withColumns({"held_out": is_held_out(), "words": words})
-
-    training = rows.where(~F.col("held_out")).dropna(subset="libcategagretab").select("libcategagretab", "words")
-    try:
-        nb_training = training.persist().count()
-        if nb_training == 0:
-            return rows.drop("words").withColumn("predicted", F.lit(None).cast("string"))
-        categories = StringIndexer(inputCol="libcategagretab", outputCol="label").fit(training)
-        vectorizer = CountVectorizer(
-            inputCol="words",
-            outputCol="features",
-            vocabSize=_VOCABULARY_WORDS,
-            minDF=min(_MIN_WORD_ROWS, nb_training),
-        )
-        classifier = NaiveBayes(rawPredictionCol="", probabilityCol="")
-        model = Pipeline(stages=[vectorizer, classifier]).fit(categories.transform(training))
-    finally:
-        training.unpersist()
+    """Predict the broad category ``libcategagretab`` from the words of both names, by naive Bayes.
+
+    The model is a table with a row for every word, however rare, and each distinct pair of names is scored by a join.
+    """
+    name = F.concat_ws(" ", "rs", "rslongue").alias("_name")
+    rows = facilities.withColumn("held_out", is_held_out())
+    lesson = F.when(~F.col("held_out"), F.col("libcategagretab")).alias("category")
+    # Every name has the empty word, which stands for how common each category is.
+    words = F.array_union(F.regexp_extract_all(folded("_name"), F.lit("[a-z0-9]+"), 0), F.array(F.lit("")))
+    names = materialized(rows.groupBy(name, lesson).count().withColumn("words", words))
+
+    asked = names.dropDuplicates(["_name"]).select("_name", F.explode("words").alias("word"))
+    votes = lookup_join(asked, materialized(_votes_of_words(names)), ["word"]).select("_name", F.inline("votes"))
+    scores = votes.groupBy("_name", "category").agg(F.sum("weight").alias("score"))
+    best = scores.groupBy("_name").agg(F.max(F.struct("score", "category"))["category"].alias("predicted"))
+    return lookup_join(rows.select("*", name), materialized(best), ["_name"], "left").select(*rows.columns, "predicted")
+
+
+def _votes_of_words(names: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``votes``: what it adds to the log-likelihood of each category that it was seen with.
+
+    Weights are whole millionths, so that their sums do not depend on the order of adding.
+    """
+    uses = names.dropna(subset="category").select("category", "count", F.explode("words").alias("word"))
+    counts = materialized(uses.groupBy("word", "category").agg(F.sum("count").alias("nb")))
+    sizes = counts.where("word = ''").select("category", F.col("nb").alias("nb_rows"))
+    seen = lookup_join(counts, sizes, ["category"]).groupBy("word").agg(
+        F.sum("nb").alias("nb"), F.collect_list(F.struct("category", "nb", "nb_rows")).alias("categories")
+    )
+    seen = seen.withColumn("frequency", F.col("nb") / sizes.agg(F.sum("nb_rows")).scalar())
+
+    def vote(own: Column) -> Column:
+        lift = own["nb"] / own["nb_rows"] / F.col("frequency")
+        weight = F.when(F.col("word") == "", F.log(own["nb"])).otherwise(F.log1p(_OWN_FREQUENCY_WEIGHT * lift))
+        return F.struct(own["category"].alias("category"), (weight * 1e6).cast("long").alias("weight"))
 
-    to_category = IndexToString(inputCol="prediction", outputCol="predicted", labels=categories.labels)
-    return to_category.transform(model.transform(rows)).select(*facilities.columns, "held_out", "predicted")
+    return seen.select("word", F.transform("categories", vote).alias("votes"))
 
 
 def category_accuracy(predictions: DataFrame) -> DataFrame:
@@ -110,7 +118,7 @@ def with_predicted_capacity(equipment: DataFrame) -> DataFrame:
 def _with_fit(rows: DataFrame, overall: float, effects: dict[str, DataFrame]) -> DataFrame:
     fitted = F.lit(overall)
     for key, table in effects.items():
-        rows = rows.join(broadcast_if_small(table), key, "left")
+        rows = lookup_join(rows, table, [key], "left")
         fitted += F.coalesce(f"{key}_effect", F.lit(0.0))
     return rows.withColumn("fitted", fitted)
 

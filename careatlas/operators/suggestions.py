@@ -1,23 +1,25 @@
 """Proposing keywords for the labels that the rules leave in ``Autres`` or match only by accident.
 
-The proposals are for a person to review, and ``RuleSet.extended`` tries them out. All work is on distinct
-labels and their words; no label is compared with another.
+The proposals are for a person to choose from, and ``adopted`` puts the chosen into the rules. All work is on
+distinct labels and their words; no label is compared with another.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from careatlas.functions.columns import first_case
-from careatlas.functions.keywords import group_of, matching_form
-from careatlas.functions.text import ascii_spellings, folded
+from careatlas.functions.keywords import group_of
+from careatlas.functions.text import ascii_spellings, folded, lowered, stripped
 from careatlas.operators.labels import label_counts
+from careatlas.operators.relational import union_all
 from careatlas.rules import OTHER, RuleSet
 from careatlas.session import materialized
 
@@ -50,7 +52,10 @@ def _rule_patterns(rules: RuleSet, spell: Callable[[str], str]) -> dict[str, str
         is_acronym = sum(map(str.isalpha, keyword)) <= _ACRONYM_LETTERS
         return f"(?<!{_LETTER}){spell(keyword)}(?=s?(?!{_LETTER}))" if is_acronym else spell(keyword)
 
-    return {group: "|".join(map(sound, words)) for group, words in rules.keywords.items()}
+    patterns = defaultdict(list)
+    for group, words in rules.ordered:
+        patterns[group] += map(sound, words)
+    return {group: "|".join(alternatives) for group, alternatives in patterns.items()}
 
 
 def _proposal(keyword: Column, group: Column, basis: Column, agreement: Column | None = None) -> Column:
@@ -76,16 +81,19 @@ def diagnosed_labels(rows: DataFrame, rules: RuleSet) -> DataFrame:
         basis = F.when(text.rlike(exact[name]), "rule_order").otherwise("spelling")
         return text.rlike(pattern), _proposal(F.regexp_extract(text, pattern, 0), F.lit(name), basis)
 
-    words = F.regexp_extract_all(text, F.lit(f"{_LETTER}{{{_ACRONYM_LETTERS + 1},}}"), 0)
+    # Folding drops a typographic apostrophe, which would glue an elided article to its word.
+    matching_form = folded if rules.fold else lowered
+    words = F.regexp_extract_all(matching_form(F.translate("label", "’ʼ‘", "   ")), F.lit(f"{_LETTER}{{2,}}"), 0)
     return (
         label_counts(rows, rules)
         .dropna(subset="label")
-        .withColumns({"text": matching_form("label", rules), "current_group": group_of("label", rules)})
+        .withColumns({"text": matching_form("label"), "current_group": group_of("label", rules)})
         .select(
             "label",
             "nb",
             F.when(group == OTHER, "unmatched").when(~is_sound, "accidental").alias("issue"),
             "current_group",
+            "text",
             F.array_distinct(words).alias("words"),
             first_case(hint(*rule) for rule in _rule_patterns(rules, _any_spelling).items()).alias("proposal"),
         )
@@ -93,11 +101,12 @@ def diagnosed_labels(rows: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def _proposals_from_words(diagnosed: DataFrame) -> DataFrame:
-    """The best word of each label that has an issue but no hint.
+    """The best keyword for each label that has an issue but no hint.
 
     Soundly classified labels are the evidence. A word on whose group they agree is proposed for that group,
     as a ``shared_word``; one that they spread over many groups tells nothing. Failing that, the word that
-    none of them has and that covers most rows is proposed as a ``new_group``.
+    none of them has and that covers most rows is proposed as a ``new_group``. Short words, which would match by
+    accident, come last. A label without a usable word is its own keyword, ``whole_label``, or has ``no_keyword``.
     """
     is_sound = F.col("issue").isNull()
     words = diagnosed.select("*", F.posexplode("words").alias("place", "word")).withColumn("stem", folded("word"))
@@ -115,20 +124,22 @@ def _proposals_from_words(diagnosed: DataFrame) -> DataFrame:
         _proposal(word, F.col("usual_group"), F.lit("shared_word"), agreement)
     )
     # Among equals the earliest word wins: a French label names its subject first.
-    merit = F.struct("agreement", "reach", -F.col("place"))
-    return (
-        words.where(~is_sound & F.col("proposal").isNull())
-        .join(evidence.where(agreement.isNull() | (agreement >= _MIN_AGREEMENT)), ["source", "stem"])
-        .groupBy(*_LABEL_COLUMNS)
-        .agg(F.max_by(proposal, merit).alias("proposal"))
-    )
+    merit = F.struct(F.least(F.length(word), F.lit(_ACRONYM_LETTERS + 1)), "agreement", "reach", -F.col("place"))
+    is_open = ~is_sound & F.col("proposal").isNull()
+    usable = evidence.where(agreement.isNull() | (agreement >= _MIN_AGREEMENT))
+    by_word = words.where(is_open).join(usable, ["source", "stem"]).withColumns({"proposal": proposal, "merit": merit})
+
+    whole = F.nullif(stripped("text"), F.lit(""))
+    last_resort = _proposal(whole, whole, F.when(whole.isNull(), "no_keyword").otherwise("whole_label"))
+    options = union_all([by_word, diagnosed.where(is_open).withColumn("proposal", last_resort)])
+    return options.groupBy(*_LABEL_COLUMNS).agg(F.max(F.struct("merit", "proposal"))["proposal"].alias("proposal"))
 
 
 def suggest_keywords(diagnosed: DataFrame) -> DataFrame:
     """Keywords and groups that would settle the ``diagnosed_labels``, stacked by ``source``, with an issue.
 
-    Each label counts towards its one best keyword, so ``nb_rows`` is what adopting that keyword would gain.
-    To undo an accidental match, the keyword has to come before the rule that matches now.
+    Each such label counts towards its one best keyword, so ``nb_rows`` is what adopting that keyword would gain, and
+    adds up to all rows with an issue.
     """
     diagnosed = materialized(diagnosed)
     hinted = diagnosed.dropna(subset=["issue", "proposal"]).select(*_LABEL_COLUMNS, "proposal")
@@ -143,3 +154,12 @@ def suggest_keywords(diagnosed: DataFrame) -> DataFrame:
         .select("source", "issue", "current_group", "proposal.*", "nb_labels", "nb_rows", "example_label")
         .orderBy("source", F.desc("nb_rows"), "keyword")
     )
+
+
+def adopted(rules: RuleSet, suggestions: Iterable[Row]) -> RuleSet:
+    """``rules`` with these rows of ``suggest_keywords``. A keyword against an accident precedes the rule at fault."""
+    for row in suggestions:
+        if row.keyword is not None:
+            before = row.current_group if row.issue == "accidental" else None
+            rules = rules.extended({row.suggested_group: [row.keyword]}, before)
+    return rules

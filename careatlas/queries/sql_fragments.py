@@ -77,7 +77,7 @@ def matching_groups(label: str, rules: RuleSet) -> str:
     text = folded(label) if rules.fold else f"lower({label})"
     tests = [
         f"CASE WHEN {' OR '.join(f'contains(t, {quoted(word)})' for word in words)} THEN {quoted(group)} END"
-        for group, words in rules.keywords.items()
+        for group, words in rules.ordered
     ]
     return f"list_filter(list_transform([{text}], lambda t: [{names(tests)}])[1], lambda g: g IS NOT NULL)"
 

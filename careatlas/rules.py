@@ -9,30 +9,58 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 OTHER = "Autres"
 
 
+class RuleException(NamedTuple):
+    """A ``keyword`` that gives ``group`` even if the rule of the group ``before`` would match."""
+
+    keyword: str
+    group: str
+    before: str
+
+
 @dataclass(frozen=True, eq=False)
 class RuleSet:
     """How ``label_column`` is turned into ``group_column``.
 
-    ``keywords`` maps each group to its keywords, in rule order. Labels are lower-cased before matching;
-    with ``fold`` they also lose accents and repeated spaces. Keywords are used as written.
+    ``keywords`` maps each group to its keywords, in rule order. ``exceptions`` are further rules, each tried just
+    before the rule of another group. Labels are lower-cased before matching; with ``fold`` they also lose accents and
+    repeated spaces. Keywords are used as written.
     """
 
     label_column: str
     group_column: str
     keywords: Mapping[str, Sequence[str]]
     fold: bool = False
+    exceptions: tuple[RuleException, ...] = ()
+
+    @property
+    def ordered(self) -> list[tuple[str, Sequence[str]]]:
+        """``(group, keywords)`` in the order in which they are tried."""
+        rules = []
+        for group, words in self.keywords.items():
+            rules += [(rule.group, [rule.keyword]) for rule in self.exceptions if rule.before == group]
+            rules.append((group, words))
+        return rules
 
     @property
     def groups(self) -> list[str]:
         """Every group that a label can get, in rule order."""
-        return [*self.keywords, OTHER]
-
-    def extended(self, extra: Mapping[str, Sequence[str]]) -> RuleSet:
-        """These rules with more keywords; a new group becomes the last rule."""
+        return [*dict.fromkeys(group for group, _ in self.ordered), OTHER]
+
+    def extended(self, extra: Mapping[str, Sequence[str]], before: str | None = None) -> RuleSet:
+        """These rules with more keywords: ``before`` the rule of that group, or else in their own group's rule.
+
+        Without ``before``, a new group becomes the last rule.
+        """
+        if before is not None:
+            if before not in self.keywords:
+                raise ValueError(f"there is no rule for the group {before!r}")
+            added = (RuleException(word, group, before) for group, words in extra.items() for word in words)
+            return replace(self, exceptions=(*self.exceptions, *added))
         groups = dict.fromkeys([*self.keywords, *extra])
         merged = {group: [*self.keywords.get(group, ()), *extra.get(group, ())] for group in groups}
         return replace(self, keywords=merged)
@@ -40,7 +68,8 @@ class RuleSet:
     def renamed(self, names: Mapping[str, str]) -> RuleSet:
         """These rules with some groups under another name."""
         keywords = {names.get(group, group): words for group, words in self.keywords.items()}
-        return replace(self, keywords=keywords)
+        exceptions = (RuleException(word, *(names.get(g, g) for g in groups)) for word, *groups in self.exceptions)
+        return replace(self, keywords=keywords, exceptions=tuple(exceptions))
 
 
 # Facility groups and the keywords looked for in the lower-cased category label.

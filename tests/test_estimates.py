@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from careatlas.operators import prediction, sketches, suggestions, typology
+from careatlas.operators.cleaning import with_group
 from careatlas.plans.reports import load_report
 from careatlas.queries import estimates
 from careatlas.queries import sql_fragments as sql
 from careatlas.queries.labels import suggest_keyword_rules
-from careatlas.rules import FACILITY_RULES
+from careatlas.rules import ACTIVITY_RULES, EQUIPMENT_RULES, FACILITY_RULES
 from careatlas.schemas import EQUIPMENT, FACILITIES
 from careatlas.sources.tables import read_input
 from tests.support import bag, curation_of, extract, run_sql, tuples
@@ -79,6 +80,18 @@ def test_names_predict_the_category_far_better_than_the_commonest_label(spark, s
     assert (report.accuracy, report.baseline_accuracy) == pytest.approx((accuracy, baseline))
 
 
+@pytest.mark.parametrize(("nb_words", "lessons"), [(70_000, 1), (1000, 4)])
+def test_every_telling_word_is_learned_however_many_and_however_rare(spark, nb_words, lessons):
+    facilities = spark.range(nb_words * (lessons + 1)).selectExpr(
+        f"if(id < {nb_words}, '0', '1') AS nofinesset",
+        f"concat('Centre w', id % {nb_words}) AS rs",
+        "string(NULL) AS rslongue",
+        "string(id % 4) AS libcategagretab",
+    )
+    report = prediction.category_accuracy(prediction.with_predicted_category(facilities))
+    assert tuples(report) == [(nb_words * lessons, nb_words, 1.0, 0.25)]
+
+
 def test_labels_predict_capacity_far_better_than_the_median(spark, sample_dir, output_dir):
     rows = estimates.impute_capacities(spark, sample_dir, output_dir).toPandas()
     known = rows[rows.capacity >= 0]
@@ -161,3 +174,45 @@ def test_the_sample_gets_suggestions_for_every_source(spark, sample_dir):
     found = tuples(suggest_keyword_rules(spark, sample_dir), "source", "keyword", "suggested_group")
     assert {source for source, _, _ in found} == {"facilities", "equipment", "activities"}
     assert ("activities", "medecine", "Médecine") in found
+    assert not [keyword for _, keyword, _ in found if keyword == "dentraide"]
+
+
+def suggestions_for(rows, rules):
+    return suggestions.suggest_keywords(suggestions.diagnosed_labels(rows, rules).withColumn("source", F.lit("any")))
+
+
+def test_short_elided_and_wordless_labels_are_accounted_for_and_move_when_adopted(spark):
+    moves = {
+        "SAMU": "samu",
+        "Club d’entraide": "entraide",
+        "Colis alimentaires": "colis",
+        "115": "115",
+        " ": "Autres",
+        "IME du Lac": "Enfance",
+    }
+    rows = extract(spark, EQUIPMENT, [{"libde": label} for label in moves])
+    found = suggestions_for(rows, EQUIPMENT_RULES)
+    assert dict(tuples(found, "keyword", "basis")) == {
+        **dict.fromkeys(["samu", "entraide", "colis"], "new_group"),
+        "115": "whole_label",
+        None: "no_keyword",
+    }
+    improved = suggestions.adopted(EQUIPMENT_RULES, found.collect())
+    assert dict(tuples(with_group(rows, improved), "libde", "groupe_equipement")) == moves
+
+
+def test_a_keyword_before_another_rule_leaves_the_rest_of_its_group_in_place(spark):
+    rules = FACILITY_RULES.extended({"Social / Hébergement": ["foyer de famille"]}, before="Médico-social handicap")
+    groups = {"Foyer de famille": "Social / Hébergement", "Foyer de vie": "Médico-social handicap"}
+    rows = extract(spark, FACILITIES, [{"libcategetab": label} for label in groups])
+    assert dict(tuples(with_group(rows, rules), "libcategetab", "groupe")) == groups
+
+
+@pytest.mark.parametrize(
+    ("source", "rules"),
+    [("facilities", FACILITY_RULES), ("equipment", EQUIPMENT_RULES), ("activities", ACTIVITY_RULES)],
+)
+def test_the_suggestions_cover_every_row_with_an_issue(spark, sample_dir, source, rules):
+    rows = read_input(spark, sample_dir, f"raw_{source}")
+    with_issue = suggestions.diagnosed_labels(rows, rules).dropna(subset="issue")
+    assert suggestions_for(rows, rules).agg(F.sum("nb_rows")).first() == with_issue.agg(F.sum("nb")).first()
