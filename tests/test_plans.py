@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from careatlas import Curation
-from careatlas.operators import listings, lookups, statistics
+from careatlas.operators import listings, lookups, paging, requests, statistics
 from careatlas.plans.publish import publish_registry
 from careatlas.queries.catalog import QUERIES
-from tests.support import plan_of
+from careatlas.schemas import EQUIPMENT, FACILITIES
+from careatlas.session import materialized
+from tests.support import bag, curation_of, plan_of, services_differing_in_dates, session_conf, tuples
 
 
 @pytest.mark.parametrize(
@@ -38,8 +41,61 @@ def test_other_regions_and_groups_are_dropped_before_any_shuffle(spark, sample_d
 
 def test_nothing_that_grows_is_broadcast_against_the_size_check(spark, sample_dir, as_if_large):
     plan = plan_of(Curation.from_parquet(spark, sample_dir).equipment)
-    (broadcast,) = re.findall(r"BroadcastExchange.*\n(.*)", plan)
-    assert "TakeOrderedAndProject(limit=5000" in broadcast
+    id_filter, labels = re.findall(r"BroadcastExchange.*\n(.*)", plan)
+    assert "_set_bits" in id_filter and "TakeOrderedAndProject(limit=5000" in labels
+
+
+def test_services_that_differ_only_in_dates_are_spread_over_the_tasks(spark, as_if_large):
+    registry = curation_of(spark, facilities=[{"nofinesset": "310000001", "departement": "31"}])
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        curated = registry.with_extract(EQUIPMENT, services_differing_in_dates(spark, 4000)).equipment
+        sizes = [size for (size,) in tuples(curated.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 4000 and max(sizes) < 4000 / 6
+
+
+def test_details_scan_each_child_extract_once_and_derive_no_facility_again(spark, sample_dir):
+    plan = plan_of(QUERIES["facility_detail"].run(spark, sample_dir))
+    assert re.findall(r"(raw_\w+|lookup_requests)\.parquet", plan) == ["raw_equipment", "raw_activities"]
+
+
+def test_searches_are_not_counted_in_every_block(spark, monkeypatch):
+    sites = spark.range(4096).selectExpr(
+        "string(id) AS nofinesset",
+        "'31' AS departement",
+        "repeat('a', 12) AS libcategetab",
+        *[f"string(NULL) AS {name}" for name in ("commune", "coordxet", "coordyet")],
+    )
+    # A thousand different patterns such as "a__a_", all of which match every facility.
+    searches = spark.range(1024, 2024).selectExpr(
+        "id AS request_id",
+        "translate(bin(id), '10', 'a_') AS categorie",
+        "string(NULL) AS departement",
+        "boolean(NULL) AS avec_coordonnees",
+        "1 AS page_limit",
+        "int(id) AS page_offset",
+    )
+    ranked_rows = []
+
+    def counting(rows):
+        stored = materialized(rows)
+        ranked_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(paging, "materialized", counting)
+    with session_conf(spark, {"spark.careatlas.blockRows": "2"}):
+        answers = requests.answer_searches(searches, curation_of(spark).with_extract(FACILITIES, sites)).rows
+    assert bag(answers, "request_id", "nofinesset") == [(n, f"{n:09}") for n in range(1024, 2024)]
+    # The memberships, then one range per page at each of the three levels above 2,048 blocks.
+    assert ranked_rows == [1000] * 4
+
+
+def test_published_statistics_open_one_department_and_need_no_join_for_totals(spark, awkward_dir, output_dir):
+    registry = publish_registry(Curation.from_parquet(spark, awkward_dir), output_dir)
+    plan = plan_of(statistics.department_stats(registry, "31"))
+    pruned = re.findall(r"/(\w+)\], PartitionFilters: \[[^]]*= 31", plan)
+    assert sorted(pruned) == ["activites", "equipements", "etablissements"]
+    for totals in (statistics.region_stats, statistics.department_capacity_stats, statistics.territory_rollup):
+        assert "Join" not in plan_of(totals(registry))
 
 
 def test_a_published_table_is_read_one_department_or_one_id_at_a_time(spark, awkward_dir, output_dir):
