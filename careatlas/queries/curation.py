@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.operators import curation
 from careatlas.operators.listings import list_departments
+from careatlas.plans.reports import save_report
 from careatlas.queries import sql_fragments as sql
 from careatlas.registry import Curation
+from careatlas.session import scratch_folder
 from careatlas.settings import DEFAULTS, Settings
 from careatlas.sources.tables import read_input
 
@@ -52,12 +54,17 @@ def build_departments(spark: SparkSession, data_dir: str, settings: Settings = D
 BUILD_DEPARTMENTS_SQL = f"{sql.CURATED} SELECT * FROM departments ORDER BY code_dept"
 
 
-def population_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The population of every department of the country, summed from its communes."""
-    return curation.population_by_department(read_input(spark, data_dir, "raw_communes"))
+def population_by_department(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The population of every department of the country; codes that name none go to a report with theirs."""
+    populations = curation.population_by_department(read_input(spark, data_dir, "raw_communes"))
+    is_department = curation.is_department_code("code_dept")
+    save_report(populations.where(~is_department), output_dir or scratch_folder(spark, "codes"), "unknown_departments")
+    return populations.where(is_department)
 
 
 POPULATION_BY_DEPARTMENT_SQL = f"""
     SELECT {sql.padded(sql.stripped("dep_code"), 2)} AS code_dept,
         coalesce(sum({sql.whole_number("population")}), 0)::BIGINT AS population
-    FROM raw_communes WHERE dep_code IS NOT NULL GROUP BY 1"""
+    FROM raw_communes GROUP BY 1
+    HAVING code_dept IN [printf('%02d', n) FOR n IN range(1, 96) IF n <> 20]
+        OR code_dept IN ('2A', '2B', '971', '972', '973', '974', '976')"""
