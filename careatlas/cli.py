@@ -10,11 +10,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careatlas.plans import collect, export, prepare, publish, rebuild, refresh, store, validate
+from careatlas.operators import statistics
+from careatlas.plans import collect, consolidate, export, prepare, publish, rebuild, refresh, store, validate
+from careatlas.plans.reports import save_report
 from careatlas.queries.catalog import QUERIES
 from careatlas.regions import OCCITANIE, Region
 from careatlas.registry import StoredRegistry
-from careatlas.schemas import ACTIVITIES, EQUIPMENT, FACILITY_UPDATE_SCHEMA, LANDED_FILE_SCHEMA
+from careatlas.schemas import ACTIVITIES, EQUIPMENT, FACILITY_UPDATE_SCHEMA, LANDED_FILE_SCHEMA, SOURCES, Source
 from careatlas.session import build_session
 from careatlas.settings import Settings
 from careatlas.sources.storage import save_table
@@ -48,6 +50,11 @@ def _show(rows: DataFrame) -> int:
     return SUCCEEDED
 
 
+def _extracts(args: argparse.Namespace) -> dict[Source, str]:
+    """Each extract's own path if one is given, else its usual name in the input folder."""
+    return {source: getattr(args, source.name) or usual for source, usual in prepare.extract_paths(args.input).items()}
+
+
 def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
     """Settle and verify the expected deliveries; exit with 1 if any has no usable file."""
     manifest, landed = (read_input(spark, args.input, name) for name in ("source_manifest", "landed_files"))
@@ -58,30 +65,49 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> int:
     """Curate the four delimited extracts into three CSV exports and a quality report."""
-    return _show(prepare.prepare_exports(spark, args.input, args.output, Settings(args.region)))
+    return _show(prepare.prepare_exports(spark, _extracts(args), args.output, Settings(args.region)))
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the CSV exports with the department table, and validate the result."""
-    return _show(store.store_registry(spark, args.input, args.output, Settings(args.region)))
+    return _show(store.store_registry(spark, _extracts(args), args.output, Settings(args.region)))
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the whole build, from the four delimited extracts to a published and validated registry."""
-    return _show(rebuild.rebuild_registry(spark, args.input, args.output, Settings(args.region)))
+    return _show(rebuild.rebuild_registry(spark, _extracts(args), args.output, Settings(args.region)))
+
+
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish the registry from the latest record of each facility, so that its keys hold."""
+    published = consolidate.consolidate_extracts(spark, _extracts(args), args.output, Settings(args.region))
+    return _show(publish.table_summary(published))
+
+
+def _correct(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Apply department corrections to the published registry."""
+    region = StoredRegistry.open(spark, args.output).region
+    refresh.upsert_departments(spark.read.parquet(args.updates), args.output, region)
+    return _show(statistics.department_overview(StoredRegistry.open(spark, args.output)).orderBy("code_dept"))
+
+
+def _columns(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Report which columns the published tables have and lack, and what they hold."""
+    inventory = save_report(publish.column_inventory(spark, args.output), args.output, "columns")
+    return _show(inventory.orderBy("present", "table_name", "column_name"))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace the published registry by one that includes later facility updates."""
     before = StoredRegistry.open(spark, args.output)
-    curation = prepare.open_extracts(spark, args.input, Settings(before.region))
+    curation = prepare.open_extracts(spark, _extracts(args), Settings(before.region), args.output)
     after = refresh.refresh_registry(curation, spark.read.parquet(args.updates), args.output)
     return _show(refresh.compare_publications(before, after).orderBy("table_name", "departement"))
 
 
 def _regions(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the curated tables of every region from the four delimited extracts."""
-    publish.publish_all_regions(prepare.open_extracts(spark, args.input), args.output)
+    publish.publish_all_regions(prepare.open_extracts(spark, _extracts(args), output_dir=args.output), args.output)
     return _show(publish.regional_summary(spark, args.output).orderBy("reg_code"))
 
 
@@ -155,15 +181,21 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    tables = {"help": "the folder of the Parquet input tables"}
-    extracts = {"help": "the folder of facilities.csv, equipment.csv, activities.csv and communes.csv"}
-    add(_collect, input=tables)
-    for regional in [*(add(build, input=extracts) for build in (_rebuild, _prepare, _store)), add(_check)]:
+    def add_build(run: Callable[..., int]) -> argparse.ArgumentParser:
+        command = add(run, input={"help": "the folder of the extracts that have no path of their own"})
+        for source in SOURCES:
+            command.add_argument(f"--{source.name}", metavar="PATH", help=f"by default INPUT/{source.name}.csv")
+        return command
+
+    add(_collect, input={"help": "the folder of the Parquet input tables"})
+    for regional in [*map(add_build, (_rebuild, _consolidate, _prepare, _store)), add(_check)]:
         regional.add_argument(
             "--region", type=Region.from_file, default=OCCITANIE, help="a JSON file with a name and departments"
         )
-    add(_regions, input=extracts)
-    add(_refresh, input=extracts).add_argument("--updates", required=True, help="a Parquet table of facility updates")
+    add_build(_regions)
+    add_build(_refresh).add_argument("--updates", required=True, help="a Parquet table of facility updates")
+    add(_correct, updates={"help": "a Parquet table of department updates"})
+    add(_columns)
     add(_profiles)
 
     stream = add(_stream, job={"choices": _STREAM_SCHEMAS}, input={"help": "the folder that files arrive in"})

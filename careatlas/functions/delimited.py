@@ -60,10 +60,12 @@ def first_line(content: ColumnOrName) -> Column:
 
 @reusable
 def split_records(content: ColumnOrName, separator: str) -> Column:
-    """The records of a file, header first, without its empty lines. An unclosed quote runs to the end."""
+    """The records of a text, without its empty lines. An unclosed quote runs to the end."""
+    text = as_column(content)
     at_field_start = rf"(?<![^{re.escape(separator)}\r\n])"
     record = rf'(?:[^"\r\n]++|{at_field_start}{_OPENED_QUOTE}"?+|")++'
-    return F.regexp_extract_all(without_byte_order_mark(content), F.lit(record), 0)
+    is_one_line = (text != "") & ~text.contains("\n") & ~text.contains("\r")
+    return F.when(is_one_line, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(record), 0))
 
 
 @reusable
@@ -81,22 +83,28 @@ def field_values(record: ColumnOrName, separator: str) -> Column:
     return F.transform(split_fields(record, separator), lambda field: unquoted(field))
 
 
+@reusable
+def field_count(record: ColumnOrName, separator: str) -> Column:
+    text = as_column(record)
+    if_quoted = F.size(split_fields(record, separator))
+    return F.when(text.contains('"'), if_quoted).otherwise(occurrences(text, separator) + 1)
+
+
 @reusable
 def is_standard_line(line: ColumnOrName, separator: str) -> Column:
-    """Whether a physical line is an RFC 4180 record, or the beginning or the end of one."""
+    """Whether a physical line is empty, or an RFC 4180 record with a visible character, which no CSV reader skips."""
     text = as_column(line)
-    field = rf'(?>{_OPENED_QUOTE}(?:"|\z)|[^{re.escape(separator)}"\r]*+)'
-    standard = rf"\A{BYTE_ORDER_MARK}?{_fields_of(field, separator)}\r?\z"
-    is_plain = ~text.contains('"') & ~text.contains("\r")
-    continues_a_field = (occurrences(text, '"') % 2 == 1) & F.concat(F.lit('"'), text).rlike(standard)
-    return is_plain | text.rlike(standard) | continues_a_field
+    field = rf'(?>{_OPENED_QUOTE}"|[^{re.escape(separator)}"]*+)'
+    is_record = ~text.contains('"') | text.rlike(rf"\A{_fields_of(field, separator)}\z")
+    return is_record & ((F.ascii(text) > ord(" ")) | ~text.rlike(r"\A[\x00- ]++\z"))
 
 
-def has_unclosed_quote(record: ColumnOrName, separator: str) -> Column:
-    """Whether a field of the record opens with a quote that is never closed."""
-    text = as_column(record)
+def has_unclosed_quote(records: ColumnOrName, separator: str) -> Column:
+    """Whether a field of one or more records opens with a quote that is never closed."""
+    text = as_column(records)
     closed_field = rf'(?>{_OPENED_QUOTE}"|(?!")){_unquoted_run(separator)}'
-    return text.contains('"') & ~text.rlike(rf"\A{_fields_of(closed_field, separator)}\z")
+    all_closed = rf"\A{closed_field}(?:[{re.escape(separator)}\r\n]{closed_field})*+\z"
+    return text.contains('"') & ~text.rlike(all_closed)
 
 
 def has_more_fields(record: ColumnOrName, separator: str, width: Column) -> Column:
@@ -126,3 +134,16 @@ def missing_to_null(value: ColumnOrName) -> Column:
     """Null for a text that is exactly one of ``MISSING_TOKENS``, else the text."""
     text = as_column(value)
     return F.when(~text.isin(_missing_tokens()), text)
+
+
+def narrowest_type(nb_records: Column, nb_values: Column, nb_integers: Column, nb_numbers: Column) -> Column:
+    """The first of bigint, double and string that holds a column with these counts; string without records.
+
+    A column with gaps cannot be bigint, since a loader without nullable integers would widen it to double.
+    """
+    return (
+        F.when(nb_records == 0, "string")
+        .when(nb_integers == nb_records, "bigint")
+        .when(nb_numbers == nb_values, "double")
+        .otherwise("string")
+    )

@@ -18,14 +18,18 @@ from careatlas.functions.delimited import (
     has_more_fields,
     has_unclosed_quote,
     missing_to_null,
+    narrowest_type,
     split_fields,
     split_records,
     unquoted,
+    without_byte_order_mark,
 )
 from careatlas.functions.numbers import is_plain_integer, number
 from careatlas.operators.cleaning import with_padded_id
 from careatlas.operators.relational import union_all, with_computed
+from careatlas.operators.skew import lookup_join
 from careatlas.schemas import EQUIPMENT, FACILITIES, Source
+from careatlas.session import materialized
 
 # The positions of the columns that hold codes, which must stay text even if they look like numbers.
 CODE_POSITIONS = {FACILITIES: (0, 1, 12), EQUIPMENT: (0, 1)}
@@ -51,7 +55,7 @@ def _judged_files(landed: DataFrame, source: Source, required: Sequence[str] = (
     ]
     return (
         landed.where(F.col("source") == source.name)
-        .transform(with_computed, "records", split_records("content", separator))
+        .transform(with_computed, "records", split_records(without_byte_order_mark("content"), separator))
         .transform(with_computed, "header", F.coalesce(header, F.array()))
         .transform(with_computed, "reason", first_case(faults))
     )
@@ -88,43 +92,49 @@ def typed_equipment(landed: DataFrame) -> Scan:
 def column_types(
     landed: DataFrame, code_positions: Mapping[Source, Sequence[int]] = CODE_POSITIONS
 ) -> DataFrame:
-    """For each column of each accepted file, the narrowest of bigint, double and string that holds it.
+    """For each column of each accepted file, the narrowest of bigint, double and string that holds it."""
+    return union_all(_column_types(_cells(landed, source), pinned) for source, pinned in code_positions.items())
 
-    A column with gaps cannot be bigint, since a loader without nullable integers would widen it to double.
-    """
-    return union_all(_column_types(landed, source, pinned) for source, pinned in code_positions.items())
 
+def typed_cells(landed: DataFrame, code_positions: Mapping[Source, Sequence[int]] = CODE_POSITIONS) -> DataFrame:
+    """Each record's value in each column of its file, under the type that ``column_types`` finds for that column.
 
-def _column_types(landed: DataFrame, source: Source, pinned: Sequence[int]) -> DataFrame:
-    cells = (
-        _judged_files(landed, source)
-        .where(F.col("reason").isNull())
-        .select("file_id", "header", "records", (F.size("records") - 1).alias("nb_records"))
-        .select("file_id", "header", "nb_records", F.posexplode("records").alias("index", "record"))
-        .select("*", F.posexplode(split_fields("record", source.separator)).alias("position", "field"))
-        .withColumn("field", unquoted("field"))
-        # The header's own cells stay, without a value, so that a column that no record reaches is listed.
-        .withColumn("value", F.when(F.col("index") > 0, missing_to_null("field")))
-    )
-    column_name = F.get("header", "position").alias("column_name")
-    columns = cells.groupBy("file_id", "position", column_name, "nb_records").agg(
-        F.count("value").alias("nb_values"),
-        F.count_if(is_plain_integer("value")).alias("nb_integers"),
-        F.count(number("value")).alias("nb_numbers"),
-    )
-    return columns.select(
+    Files differ in their columns, hence one row per value. ``sources.delimited.read_inferred`` gives a file as a table.
+    """
+    cells = materialized(union_all(_cells(landed, source) for source in code_positions))
+    per_source = [cells.where(F.col("source") == source.name) for source in code_positions]
+    types = union_all(map(_column_types, per_source, code_positions.values())).drop("column_name", "nb_nulls")
+    value, kind = F.col("value"), F.col("inferred_type")
+    return lookup_join(cells.where("record_no > 0"), materialized(types), ["file_id", "position"]).select(
         "file_id",
+        "record_no",
         "position",
         "column_name",
-        _narrowest_type(pinned).alias("inferred_type"),
-        (F.col("nb_records") - F.col("nb_values")).alias("nb_nulls"),
+        kind,
+        F.when(kind == "string", value).alias("string_value"),
+        F.when(kind == "bigint", value.try_cast("long")).alias("bigint_value"),
+        F.when(kind == "double", number("value")).alias("double_value"),
     )
 
 
-def _narrowest_type(pinned: Sequence[int]) -> Column:
+def _cells(landed: DataFrame, source: Source) -> DataFrame:
+    """A ``value`` for every record and header column. The header is record 0, so that no column goes unlisted."""
     return (
-        F.when(F.col("position").isin(*pinned) | (F.col("nb_records") == 0), "string")
-        .when(F.col("nb_integers") == F.col("nb_records"), "bigint")
-        .when(F.col("nb_numbers") == F.col("nb_values"), "double")
-        .otherwise("string")
+        _judged_files(landed, source)
+        .where(F.col("reason").isNull())
+        .select("file_id", "source", "header", F.posexplode("records").alias("index", "record"))
+        .withColumn("fields", split_fields("record", source.separator))
+        .select("file_id", "source", "index", F.posexplode(F.arrays_zip("header", "fields")).alias("position", "cell"))
+        .withColumn("value", F.when(F.col("index") > 0, unquoted("cell.fields")))
+        .withColumns({"value": missing_to_null("value"), "record_no": F.col("index").cast("long")})
+        .selectExpr("file_id", "source", "record_no", "position", "cell.header AS column_name", "value")
+    )
+
+
+def _column_types(cells: DataFrame, pinned: Sequence[int]) -> DataFrame:
+    nb_records, nb_values = F.count("*") - 1, F.count("value")
+    narrowest = narrowest_type(nb_records, nb_values, F.count_if(is_plain_integer("value")), F.count(number("value")))
+    return cells.groupBy("file_id", "position", "column_name").agg(
+        F.when(F.col("position").isin(list(pinned)), "string").otherwise(narrowest).alias("inferred_type"),
+        (nb_records - nb_values).alias("nb_nulls"),
     )

@@ -19,6 +19,7 @@ from careatlas.registry import Curation
 from careatlas.schemas import ACTIVITIES, EQUIPMENT, FACILITIES, FACILITY_ID
 from careatlas.session import materialized
 from careatlas.sources.tables import literal_table
+from careatlas.sources.tables import literal_table
 
 # The listing fields that consumers of the registry expect to be filled.
 REQUIRED_LISTING_FIELDS = (
@@ -50,6 +51,35 @@ def with_violations(rows: DataFrame, required: Sequence[str] = REQUIRED_LISTING_
     return rows.withColumn("violations", violations).withColumn("valid", F.size("violations") == 0)
 
 
+def column_profile(rows: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """For each expected column: whether ``rows`` has it, and if so its type, its nulls and its distinct texts."""
+    types = dict(rows.dtypes)
+
+    def counted(name: str) -> Column:
+        """The value if it is a text, else only whether there is one."""
+        if types.get(name) == "string":
+            return F.col(name)
+        return F.when(F.col(name).isNotNull(), "") if name in types else F.lit(None).cast("string")
+
+    cells = rows.select(*(counted(name).alias(name) for name in expected)).unpivot([], expected, "column_name", "value")
+    names = [(name, types.get(name)) for name in expected]
+    columns = literal_table(rows.sparkSession, names, "column_name string, column_type string")
+    totals = union_all([cells.groupBy("column_name", "value").count(), columns]).groupBy("column_name").agg(
+        F.max("column_type").alias("column_type"),
+        F.expr("coalesce(sum(count), 0) AS nb_rows"),
+        F.expr("coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS nb_nulls"),
+        F.count("value").alias("nb_distinct"),
+    )
+    return totals.selectExpr(
+        "column_name",
+        "column_type IS NOT NULL AS present",
+        "nb_rows",
+        "column_type",
+        "if(column_type IS NOT NULL, nb_nulls, NULL) AS nb_nulls",
+        "if(column_type = 'string', nb_distinct, NULL) AS nb_distinct",
+    )
+
+
 def primary_key_violations(rows: DataFrame, key: str = FACILITY_ID) -> DataFrame:
     """The repeated values of ``key`` with their rows beyond the first, and the null key with all its rows."""
     counts = rows.groupBy(key).agg(F.count("*").alias("nb_rows"))

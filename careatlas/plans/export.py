@@ -33,7 +33,7 @@ def export_tables(registry: Registry, output_dir: str, tables: Sequence[Table] =
 
 
 def load_export(spark: SparkSession, output_dir: str, table: Table) -> DataFrame:
-    """An export read by its header, codes as text and measures as numbers. Raises ``FileNotFoundError``."""
+    """The columns that an export has, codes as text and measures as numbers. Raises ``FileNotFoundError``."""
     folder = _exports(spark, output_dir).current() / table.name
     if not folder.exists():
         raise FileNotFoundError(f"there is no export at {folder.path}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +11,59 @@ from careatlas.operators.quality import quality_report
 from careatlas.plans.export import export_summary, export_tables
 from careatlas.plans.reports import save_report
 from careatlas.registry import Curation, Registry
-from careatlas.schemas import SOURCES, Source
+from careatlas.schemas import SOURCES, MissingColumnsError, Source
 from careatlas.session import materialized, run_together
 from careatlas.settings import DEFAULTS, Settings
+from careatlas.sources.delimited import DelimitedFiles, FileScan
+from careatlas.sources.tables import literal_table
 
+# One path per extract, or the folder in which they have their usual names.
+Extracts = str | Mapping[Source, str]
 
-def extract_paths(input_dir: str) -> dict[Source, str]:
-    """Where the extracts lie: ``facilities.csv``, ``equipment.csv`` and so on, each a file or a folder."""
-    return {source: f"{input_dir}/{source.name}.csv" for source in SOURCES}
 
+def extract_paths(extracts: Extracts) -> dict[Source, str]:
+    """Each extract's file or folder of files. The usual names are ``facilities.csv``, ``equipment.csv`` and so on."""
+    if isinstance(extracts, Mapping):
+        return dict(extracts)
+    return {source: f"{extracts}/{source.name}.csv" for source in SOURCES}
 
-def open_extracts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> Curation:
-    """The curation of an input folder.
 
-    The text is parsed once, into Parquet, from which later steps read only the columns that they need. A
-    missing extract or column fails before any work, and a broken record before any output.
+def inspect_extracts(spark: SparkSession, extracts: Extracts) -> dict[Source, DelimitedFiles]:
+    """The first pass over the files, which both their audit and their parsing build on."""
+    paths = extract_paths(extracts)
+    passes = [partial(DelimitedFiles.inspect, spark, paths[source], source.separator) for source in SOURCES]
+    return dict(zip(SOURCES, run_together(spark, passes)))
+
+
+def parse_extracts(
+    spark: SparkSession, files: Mapping[Source, DelimitedFiles], settings: Settings, output_dir: str | None
+) -> Curation:
+    """The curation of the usable files. The others go to the report ``rejected_extract_files`` in ``output_dir``.
+
+    The text is parsed once, into Parquet, from which later steps read only the columns that they need. An extract
+    that is missing, lacks a needed column or has no usable file fails before any output.
     """
-    delimited = Curation.from_delimited(spark, extract_paths(input_dir), settings)
-    extracts = run_together(spark, [partial(delimited.extract, source) for source in SOURCES])
-    parsed = run_together(spark, [partial(materialized, rows) for rows in extracts])
-    return Curation(spark, dict(zip(SOURCES, parsed)).get, settings)
+
+    def parse(source: Source) -> FileScan:
+        try:
+            scan = files[source].scan(source.needed)
+        except MissingColumnsError as error:
+            raise MissingColumnsError(f"the {source.name} extract", error.columns) from error
+        return scan._replace(rows=materialized(scan.rows))
+
+    scans = dict(zip(SOURCES, run_together(spark, [partial(parse, source) for source in SOURCES])))
+    if output_dir is not None:
+        rejected = [(source.name, *file) for source, scan in scans.items() for file in scan.rejected.items()]
+        report = literal_table(spark, rejected, "source string, path string, reason string")
+        save_report(report.coalesce(1), output_dir, "rejected_extract_files")
+    return Curation(spark, lambda source: scans[source].rows, settings)
+
+
+def open_extracts(
+    spark: SparkSession, extracts: Extracts, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> Curation:
+    """Inspect and parse the extracts; see ``parse_extracts``."""
+    return parse_extracts(spark, inspect_extracts(spark, extracts), settings, output_dir)
 
 
 def report_quality(registry: Registry, output_dir: str) -> DataFrame:
@@ -37,9 +71,11 @@ def report_quality(registry: Registry, output_dir: str) -> DataFrame:
     return save_report(quality_report(registry.facilities), output_dir, "facility_quality")
 
 
-def prepare_exports(spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def prepare_exports(
+    spark: SparkSession, extracts: Extracts, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Curate the extracts, write the exports and the quality report, and return ``export_summary``."""
-    curation = open_extracts(spark, input_dir, settings)
+    curation = open_extracts(spark, extracts, settings, output_dir)
     # All four outputs need the facility table, so it is derived once.
     curation = curation.with_stored_facilities(materialized(curation.facilities))
     run_together(spark, [partial(job, curation, output_dir) for job in (export_tables, report_quality)])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.operators.curation import curate_all_facilities, department_regions
+from careatlas.operators.quality import column_profile
 from careatlas.operators.relational import stacked, union_all
 from careatlas.operators.skew import broadcast_if_small
 from careatlas.registry import Curation, Registry, StoredRegistry, registry_dir
@@ -27,7 +28,7 @@ from careatlas.schemas import (
     Table,
 )
 from careatlas.session import run_together
-from careatlas.sources.published import read_published, write_published
+from careatlas.sources.published import read_published, stored_columns, write_published
 from careatlas.sources.storage import Location, VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -49,11 +50,19 @@ def _write_tables(registry: Registry, tables: Sequence[Table], version: Location
 
 
 def publish_registry(
-    registry: Registry, output_dir: str, tables: Sequence[Table] = PUBLISHED_TABLES
+    registry: Registry,
+    output_dir: str,
+    tables: Sequence[Table] = PUBLISHED_TABLES,
+    verify: Callable[[StoredRegistry], None] | None = None,
 ) -> StoredRegistry:
-    """Replace the published registry, with one folder per department in each of the three large tables."""
+    """Replace the published registry, with one folder per department in each of the three large tables.
+
+    ``verify`` sees the written tables first, and keeps them from becoming current by raising an error.
+    """
     with VersionedFolder(registry.spark, registry_dir(output_dir)).new_version() as version:
         _write_tables(registry, tables, version, "departement")
+        if verify is not None:
+            verify(StoredRegistry.of_version(version, registry.settings))
     log.info("published %s", version.path)
     return StoredRegistry.open(registry.spark, output_dir, registry.settings)
 
@@ -71,6 +80,18 @@ def table_summary(registry: Registry) -> DataFrame:
     return stacked({table.name: summary(table) for table in PUBLISHED_TABLES}, "table_name")
 
 
+def column_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
+    """For each column that the three large tables can have: whether the publication has it, and what it holds."""
+    version = VersionedFolder(spark, registry_dir(output_dir)).current()
+    published = StoredRegistry.of_version(version)
+
+    def inventory(table: Table) -> DataFrame:
+        present = set(stored_columns(version / table.name)) & set(table.columns)
+        return column_profile(published.table(table).select(*sorted(present)), table.columns)
+
+    return stacked({table.name: inventory(table) for table in EXPORTED_TABLES}, "table_name")
+
+
 def publish_all_regions(curation: Curation, output_dir: str) -> None:
     """Curate the whole country in one pass and publish three tables with one folder per region.
 

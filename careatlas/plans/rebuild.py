@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.operators.landing import failed_deliveries
 from careatlas.plans.export import export_tables
-from careatlas.plans.prepare import extract_paths, open_extracts, report_quality
+from careatlas.plans.prepare import Extracts, inspect_extracts, parse_extracts, report_quality
 from careatlas.plans.publish import publish_registry, table_summary
 from careatlas.plans.reports import save_report
 from careatlas.plans.validate import validate_registry
 from careatlas.registry import StoredRegistry
-from careatlas.schemas import ACTIVITIES, COMMUNES, EQUIPMENT
-from careatlas.session import SPARK_ERRORS, run_together
+from careatlas.schemas import ACTIVITIES, COMMUNES, EQUIPMENT, Source
+from careatlas.session import run_together
 from careatlas.settings import DEFAULTS, Settings
 from careatlas.sources.audit import audit_extracts, measure_extracts
+from careatlas.sources.delimited import DelimitedFiles
 
 log = logging.getLogger(__name__)
 
@@ -25,30 +27,29 @@ log = logging.getLogger(__name__)
 MIN_EXTRACT_ROWS = {EQUIPMENT: 5_000, ACTIVITIES: 5_000, COMMUNES: 30_000}
 
 
-def report_extracts(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+def report_extracts(spark: SparkSession, files: Mapping[Source, DelimitedFiles], output_dir: str) -> None:
     """Audit the extract files and write the reports. A failure only warns: a short extract is still usable."""
-    paths = extract_paths(input_dir)
-    try:
-        files = save_report(measure_extracts(spark, paths), output_dir, "source_files")
-    except SPARK_ERRORS as error:
-        log.warning("the extracts could not be audited: %s", error)
-        return
-    report = save_report(audit_extracts(files, paths, MIN_EXTRACT_ROWS), output_dir, "source_audit")
-    for failure in failed_deliveries(report).collect():
+    audit = audit_extracts(spark, files, MIN_EXTRACT_ROWS)
+    for failure in failed_deliveries(audit).collect():
         log.warning("the %s extract failed its audit: %s", failure.source, failure.status)
+    save_report(audit.coalesce(1), output_dir, "source_audit")
+    save_report(measure_extracts(spark, files).coalesce(1), output_dir, "source_files")
 
 
-def rebuild_registry(spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rebuild_registry(
+    spark: SparkSession, extracts: Extracts, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Audit, curate, publish, export, report and validate; return the size of each published table.
 
     The extracts are curated once, straight into Parquet. Exports and reports are then made from the
-    published tables, which is cheaper than parsing the exports again. The input folder is only read.
+    published tables, which is cheaper than parsing the exports again. The extracts are only read.
     """
+    files = inspect_extracts(spark, extracts)
 
     def publish() -> StoredRegistry:
-        return publish_registry(open_extracts(spark, input_dir, settings), output_dir)
+        return publish_registry(parse_extracts(spark, files, settings, output_dir), output_dir)
 
-    _, published = run_together(spark, [partial(report_extracts, spark, input_dir, output_dir), publish])
+    _, published = run_together(spark, [partial(report_extracts, spark, files, output_dir), publish])
     follow_ups = (export_tables, report_quality, validate_registry)
     run_together(spark, [partial(job, published, output_dir) for job in follow_ups])
     return table_summary(published)

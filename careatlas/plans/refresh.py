@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.operators import changes
@@ -12,9 +12,10 @@ from careatlas.operators.relational import stacked
 from careatlas.plans.publish import publish_registry
 from careatlas.plans.reports import save_report
 from careatlas.regions import OCCITANIE, Region
-from careatlas.registry import Curation, Registry, StoredRegistry
+from careatlas.registry import Curation, Registry, StoredRegistry, amendments_dir
 from careatlas.schemas import EXPORTED_TABLES, FACILITIES
 from careatlas.session import run_together
+from careatlas.sources.published import CORRECTED_DEPARTMENTS
 from careatlas.sources.storage import load_table, save_table
 
 
@@ -22,8 +23,8 @@ def facility_state_dir(output_dir: str) -> str:
     return f"{output_dir}/facility_state"
 
 
-def department_dir(output_dir: str) -> str:
-    return f"{output_dir}/departments"
+def department_dir(spark: SparkSession, output_dir: str) -> str:
+    return f"{amendments_dir(spark, output_dir)}/{CORRECTED_DEPARTMENTS}"
 
 
 def store_facility_extract(raw_facilities: DataFrame, output_dir: str) -> None:
@@ -43,13 +44,18 @@ def merge_facility_updates(updates: DataFrame, output_dir: str) -> DataFrame:
 
 def store_departments(departments: DataFrame, output_dir: str) -> None:
     """Start the stored department table anew."""
-    save_table(departments.coalesce(1), department_dir(output_dir))
+    save_table(departments.coalesce(1), department_dir(departments.sparkSession, output_dir))
 
 
 def upsert_departments(updates: DataFrame, output_dir: str, region: Region = OCCITANIE) -> DataFrame:
-    """Insert or replace stored departments by code, set the unusable updates aside and return the table."""
-    spark, folder = updates.sparkSession, department_dir(output_dir)
-    revised = changes.upserted_departments(load_table(spark, folder), updates, region)
+    """Insert or replace stored departments by code, set the unusable updates aside and return the table.
+
+    If a registry is published in ``output_dir``, this is its department table, and its statistics follow at once.
+    """
+    spark = updates.sparkSession
+    folder, is_published = department_dir(spark, output_dir), amendments_dir(spark, output_dir) != output_dir
+    stored = StoredRegistry.open(spark, output_dir).departments if is_published else load_table(spark, folder)
+    revised = changes.upserted_departments(stored, updates, region)
     rejected = changes.rejected_updates(updates, changes.DEPARTMENT_UPDATE_NEEDS)
     set_aside = partial(save_report, rejected, output_dir, "rejected_department_updates")
     departments, _ = run_together(spark, [partial(save_table, revised, folder), set_aside])

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.plans.export import load_export
-from careatlas.plans.prepare import extract_paths
+from careatlas.plans.prepare import Extracts, extract_paths
 from careatlas.plans.publish import publish_registry
 from careatlas.plans.validate import validate_registry
 from careatlas.registry import Curation, StoredRegistry
@@ -19,17 +19,18 @@ log = logging.getLogger(__name__)
 
 
 def store_registry(
-    spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, extracts: Extracts, output_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the exports found in ``output_dir`` and return the validation results.
 
-    Of ``input_dir`` only the commune extract is read, for the department populations. An absent export is
-    skipped with a warning and leaves its table empty, so that no row of an earlier publication remains.
+    Of the ``extracts`` only the communes are read, for the department populations. Each table gets the columns
+    that its export has. An absent export is skipped with a warning and leaves its table empty. No row and no
+    column of an earlier publication remains.
     """
 
     def load(table: Table) -> DataFrame:
         if table == DEPARTMENT_TABLE:
-            return Curation.from_delimited(spark, extract_paths(input_dir), settings).departments
+            return Curation.from_delimited(spark, extract_paths(extracts), settings).departments
         try:
             return load_export(spark, output_dir, table)
         except FileNotFoundError as absence:

@@ -125,6 +125,11 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.column_types(_landed(spark, data_dir))
 
 
+def scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the facility and equipment files under its column's type; code columns stay text by position."""
+    return parsing.typed_cells(_landed(spark, data_dir))
+
+
 def ingest_equipment_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load equipment files of varying layout into one typed table, quarantining the unreadable ones."""
     return collect.ingest_equipment(_landed(spark, data_dir), output_dir or scratch_folder(spark, "ingestion"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from careatlas.operators import changes
-from careatlas.plans import export, publish, refresh, validate
+from careatlas.operators import changes, statistics
+from careatlas.plans import consolidate, export, publish, refresh, validate
 from careatlas.queries import sql_fragments as sql
 from careatlas.regions import OCCITANIE
 from careatlas.registry import Curation
-from careatlas.schemas import FACILITY_FIELDS, FACILITY_TABLE
+from careatlas.schemas import FACILITY_FIELDS, FACILITY_ID, FACILITY_TABLE
 from careatlas.session import scratch_folder
 from careatlas.sources.tables import read_input
 
@@ -46,6 +48,40 @@ CHECK_TABLE_EXPECTATIONS_SQL = f"""{sql.CURATED}
         UNION ALL SELECT 'departements', count(*), count(*) = 13 FROM departments)"""
 
 
+def consolidate_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the registry with one record per facility id, and give each facility with its child counts."""
+    output_dir = output_dir or scratch_folder(spark, "consolidation")
+    published = consolidate.consolidate_registry(Curation.from_parquet(spark, data_dir), output_dir)
+    return published.facilities.join(statistics.facility_child_counts(published), FACILITY_ID)
+
+
+def _greatest_first(values: Iterable[str]) -> str:
+    return sql.names(f"{value} DESC NULLS LAST" for value in values)
+
+
+_EDITED = r"if(regexp_full_match(datemaj, '\d{4}-\d\d-\d\d') AND datemaj >= '0001', TRY_CAST(datemaj AS DATE), NULL)"
+
+_LATEST_FACILITIES = f"""(
+    SELECT * FROM raw_facilities WHERE nofinesset IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY {sql.PADDED_ID} ORDER BY {_greatest_first([_EDITED, *FACILITY_FIELDS[1:]])}) = 1)"""
+
+_COMMUNE_PRECEDENCE = _greatest_first(
+    [sql.whole_number("population"), "nom_standard", sql.number("latitude_centre"), sql.number("longitude_centre")]
+)
+
+_UNIQUE_COMMUNES = f"""(
+    SELECT * FROM raw_communes
+    QUALIFY row_number() OVER (PARTITION BY {sql.padded("code_insee", 5)} ORDER BY {_COMMUNE_PRECEDENCE}) = 1)"""
+
+CONSOLIDATE_REGISTRY_SQL = f"""{sql.curated(facilities=_LATEST_FACILITIES, communes=_UNIQUE_COMMUNES)}
+    SELECT f.*,
+        (SELECT count(*) FROM equipment e WHERE e.nofinesset = f.nofinesset) AS n_equip,
+        (SELECT count(*) FROM activities a WHERE a.nofinesset = f.nofinesset) AS n_activ,
+        (SELECT sum(capinstot) FROM equipment e WHERE e.nofinesset = f.nofinesset) AS capacity
+    FROM facilities f"""
+
+
 def publish_all_regions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the curated tables of every region in one run, and give each region's totals."""
     output_dir = output_dir or scratch_folder(spark, "regions")

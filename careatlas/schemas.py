@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,13 +23,17 @@ FACILITY_ID = "nofinesset"
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job cannot do without."""
 
+    def __init__(self, what: str, columns: Sequence[str]) -> None:
+        super().__init__(f"{what} lacks the column(s) {', '.join(columns)}")
+        self.columns = columns
+
 
 def require_columns(rows: DataFrame, needed: Iterable[str], what: str) -> None:
     """Raise ``MissingColumnsError`` naming every needed column that ``rows`` lacks."""
     present = set(rows.columns)
     missing = [name for name in needed if name not in present]
     if missing:
-        raise MissingColumnsError(f"{what} lacks the column(s) {', '.join(missing)}")
+        raise MissingColumnsError(what, missing)
 
 
 def text_schema(columns: Iterable[str]) -> StructType:

@@ -2,71 +2,104 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+import logging
+from collections.abc import Iterator, Mapping
+from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from careatlas.functions.delimited import BYTE_ORDER_MARK
 from careatlas.operators.landing import audit_status
-from careatlas.operators.relational import stacked, union_all
 from careatlas.schemas import Source
-from careatlas.sources.delimited import MAX_IN_MEMORY_BYTES
-from careatlas.sources.storage import Location
+from careatlas.session import SPARK_ERRORS, ship_package
+from careatlas.sources.delimited import DelimitedFiles
+from careatlas.sources.records import exact_lines
 from careatlas.sources.tables import literal_table
 
-_FILE_SCHEMA = "source string, path string, nb_bytes long, md5 string, nb_rows long"
+log = logging.getLogger(__name__)
 
+_FILE_SCHEMA = "source string, path string, nb_bytes long, md5 string, nb_rows long, error string"
 
-def measure_extracts(
-    spark: SparkSession, paths: Mapping[Source, str], max_in_memory_bytes: int = MAX_IN_MEMORY_BYTES
-) -> DataFrame:
+# Under these settings a scan gives each file a task of its own, and does not split it.
+_ONE_FILE_PER_TASK = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), "8t")
+
+
+def measure_extracts(spark: SparkSession, extracts: Mapping[Source, DelimitedFiles]) -> DataFrame:
     """Each non-empty file of each source with its size, its lines apart from the header, and its MD5.
 
-    Spark can only hash a file that it holds in memory whole, so larger ones are streamed through Python.
+    If a source cannot be hashed, its files have the ``error`` in place of an MD5.
+    """
+    rows = []
+    for source, extract in extracts.items():
+        try:
+            digests, error = file_digests(extract), None
+        except SPARK_ERRORS as failure:
+            log.warning("the %s extract could not be hashed: %s", source.name, failure)
+            digests, error = {}, str(failure)
+        for file in extract.files or ():
+            rows.append((source.name, file.uri, file.nb_bytes, digests.get(file.uri), file.nb_lines - 1, error))
+    return literal_table(spark, rows, _FILE_SCHEMA)
+
+
+def audit_extracts(
+    spark: SparkSession, extracts: Mapping[Source, DelimitedFiles], min_rows: Mapping[Source, int]
+) -> DataFrame:
+    """Per source: its size, its lines apart from the headers, and its ``status``."""
+
+    def totals(extract: DelimitedFiles) -> tuple[int | None, int | None]:
+        if extract.files is None:
+            return None, None
+        return sum(file.nb_bytes for file in extract.files), sum(file.nb_lines - 1 for file in extract.files)
+
+    rows = [(source.name, min_rows.get(source, 0), *totals(extract)) for source, extract in extracts.items()]
+    measured = literal_table(spark, rows, "source string, min_rows long, nb_bytes long, nb_rows long")
+    return measured.withColumn("status", audit_status())
+
+
+def file_digests(extract: DelimitedFiles) -> dict[str, str]:
+    """The MD5 of each file, by its URI.
+
+    Spark's ``md5`` needs a file in memory whole, and Python cannot open it with Spark's file systems and credentials.
+    So Spark reads each file line by line, in one task since MD5 is sequential, and Python hashes the passing batches.
     """
-    extracts = {source.name: Location(spark, path) for source, path in paths.items()}
-    measured = {name: _measure_files(at, max_in_memory_bytes) for name, at in extracts.items() if at.exists()}
-    return stacked(measured, "source") if measured else literal_table(spark, [], _FILE_SCHEMA)
-
-
-def audit_extracts(files: DataFrame, paths: Mapping[Source, str], min_rows: Mapping[Source, int]) -> DataFrame:
-    """Per source, from ``measure_extracts``: its size, its lines and its ``status``."""
-    spark = files.sparkSession
-    expected = literal_table(
-        spark,
-        [(source.name, min_rows.get(source, 0), Location(spark, path).exists()) for source, path in paths.items()],
-        "source string, min_rows long, present boolean",
-    )
-    measures = ("nb_bytes", "nb_rows")
-    totals = files.groupBy("source").agg(*[F.sum(name).alias(name) for name in measures])
-    # Spark's readers skip empty files, so a source that is present but has no totals is empty.
-    zero_if_present = {name: F.coalesce(name, F.when(F.col("present"), 0)) for name in measures}
-    audited = expected.join(totals, "source", "left").withColumns(zero_if_present)
-    return audited.select("source", "min_rows", *measures, audit_status().alias("status"))
-
-
-def _measure_files(extract: Location, max_in_memory_bytes: int) -> DataFrame:
-    read = extract.spark.read
-    path = F.col("_metadata.file_path").alias("path")
-    lines = read.text(extract.path).groupBy(path).agg((F.count("*") - 1).alias("nb_rows"))
-
-    files = extract.spark.read.format("binaryFile").load(extract.path)
-    fits = F.col("length") <= max_in_memory_bytes
-    digests = [files.where(fits).select(path, "length", F.md5("content").alias("md5"))]
-    if extract.size() > max_in_memory_bytes:
-        digests.append(files.where(~fits).select(path, "length", _streamed_md5()(path).alias("md5")))
-    return union_all(digests).withColumnRenamed("length", "nb_bytes").join(lines, "path")
-
-
-def _streamed_md5():
-    # Defined in here, the function travels with the task and executors need not have this package.
-    def digest(uri: str) -> str:
-        import hashlib
-
-        from pyarrow.fs import FileSystem
-
-        file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        with file_system.open_input_stream(path, compression=None) as stream:
-            return hashlib.file_digest(stream, "md5").hexdigest()
-
-    return F.udf(digest, "string", useArrow=False)
+    if not extract.files:
+        return {}
+    ship_package(extract.spark)
+    unsplitting = extract.spark.newSession()
+    for key, value in (extract.spark.conf.getAll | _ONE_FILE_PER_TASK).items() - unsplitting.conf.getAll.items():
+        unsplitting.conf.set(key, value)
+    lines = exact_lines(unsplitting, extract.path, extract.files)
+    contents = lines.selectExpr("file_path", "file_size", "binary(concat(value, line_end)) AS content")
+    return dict(contents.mapInArrow(_hashed_files, "file_path string, md5 string").collect())
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
+    """``((file_path, file_size), content)`` for each run of one file's lines within a batch."""
+    for batch in batches:
+        start = 0
+        for stop in pc.run_end_encode(batch["file_path"]).run_ends.to_pylist():
+            file = batch["file_path"][start].as_py(), batch["file_size"][start].as_py()
+            yield file, b"".join(batch["content"][start:stop].to_numpy(zero_copy_only=False))
+            start = stop
+
+
+def _hashed_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines hide a byte-order mark and whether the last one has its line end; the file's size tells both."""
+    for (uri, size), stretches in groupby(_stretches(batches), key=lambda stretch: stretch[0]):
+        digests = {len(mark): hashlib.md5(mark, usedforsecurity=False) for mark in (b"", BYTE_ORDER_MARK.encode())}
+        hashed, held_back = 0, b""
+        for _, content in stretches:
+            certain, held_back = held_back + content[:-1], content[-1:]
+            hashed += len(certain)
+            for digest in digests.values():
+                digest.update(certain)
+
+        readings = {mark + len(end): (digest, end) for mark, digest in digests.items() for end in (b"", held_back)}
+        if size - hashed not in readings:
+            raise ValueError(f"the lines of {uri} do not add up to its size: it is compressed or has changed")
+        digest, end = readings[size - hashed]
+        digest.update(end)
+        yield pa.record_batch({"file_path": [uri], "md5": [digest.hexdigest()]})

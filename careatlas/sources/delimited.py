@@ -1,64 +1,143 @@
-"""Headed, delimited UTF-8 files. A path names one file, or a folder of files with the same header."""
+"""Headed, delimited UTF-8 files, read by the rules of ``functions.delimited``. A path names a file or a folder of them.
+
+Size never changes how a file is read, and every file is read by as many tasks as it has splits. Spark's CSV reader
+takes the files whose every line proves that it reads them by those rules; ``sources.records`` takes all others.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from careatlas.functions import delimited
-from careatlas.functions.numbers import number, whole_number
-from careatlas.schemas import require_columns, text_schema
+from careatlas.functions.numbers import is_plain_integer, number, whole_number
+from careatlas.operators.relational import union_all
+from careatlas.operators.skew import lookup_join
+from careatlas.schemas import MissingColumnsError, text_schema
 from careatlas.sources import records
+from careatlas.sources.records import FileFacts
+from careatlas.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
-# The largest file that a task takes into memory whole, and the largest that one task streams through alone.
-MAX_IN_MEMORY_BYTES = 64 * 1024**2
-MAX_UNSPLIT_BYTES = 4 * 1024**3
-
 _CSV_OPTIONS = {
     "escape": '"',
     # By default this is NUL, which would then vanish from quoted fields.
     "charToEscapeQuoteEscaping": '"',
-    # With pruning, the parser would not notice a record that has too many fields.
-    "columnPruning": False,
 }
-_MISFIT = "_misfit_record"
-
-
-def read_delimited(
-    spark: SparkSession, path: str, separator: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
-) -> DataFrame:
-    """Every column as untrimmed text, by the rules of ``functions.delimited``, missing-value tokens as nulls.
-
-    Missing trailing fields are null. An overlong record, an unclosed quote or a file with another header
-    fails the job.
-
-    Spark's CSV reader does the work unless a quick pass over the lines shows that it would misread a file,
-    or would give a file of over ``max_unsplit_bytes`` to one task because a field holds a line break.
-    """
-    layout = records.inspect_layout(spark, path, separator)
-    if (layout.stray_characters or layout.mixed_line_ends) and layout.largest_file <= MAX_IN_MEMORY_BYTES:
-        return _parsed(records.of_whole_files(spark, path, separator), path, separator)
-    if layout.stray_characters:
-        log.warning("%s may have stray quotes, but for its size it is read as standard CSV", path)
-    elif layout.mixed_line_ends or (layout.multiline and layout.largest_file > max_unsplit_bytes):
-        return _parsed(records.of_stitched_lines(spark, path), path, separator)
-    return _read_standard(spark, path, separator, layout.multiline)
-
-
-def _header_of(first_records: DataFrame, path: str) -> list[str]:
-    """The names in the first row of a table whose one column holds arrays of fields."""
-    first = first_records.first()
-    if first is None:
-        raise ValueError(f"{path} has no header")
-    return [(name or "").removeprefix(delimited.BYTE_ORDER_MARK) for name in first[0]]
-
-
-def _column_names(header: list[str]) -> list[str]:
+_READERS = {"string": F.col, "double": number, "bigint": whole_number}
+
+
+class FileScan(NamedTuple):
+    """``rows`` holds the records of the accepted files; ``rejected`` gives each other file's URI a reason."""
+
+    rows: DataFrame
+    rejected: dict[str, str]
+
+
+class _Judged(NamedTuple):
+    """A file, why it cannot be read if so, and how to get the fields of such files as ``_0``, ``_1``, ..."""
+
+    file: FileFacts
+    fault: str | None
+    read: Callable[[Sequence[FileFacts], int], DataFrame]
+
+
+@dataclass(frozen=True)
+class DelimitedFiles:
+    """The files under a path, after one look at their lines. ``files`` is ``None`` if there is no such path."""
+
+    spark: SparkSession
+    path: str
+    separator: str
+    files: list[FileFacts] | None
+
+    @classmethod
+    def inspect(cls, spark: SparkSession, path: str, separator: str) -> DelimitedFiles:
+        try:
+            return cls(spark, path, separator, records.inspect_files(spark, path, separator))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return cls(spark, path, separator, None)
+
+    def scan(self, required: Sequence[str] = ()) -> FileScan:
+        """Every column as untrimmed text, found by name in each file. Absent and missing values are null.
+
+        A file with an unclosed quote, a record longer than its header or without a ``required`` column is rejected
+        with a warning. It is an error if no file is left.
+        """
+        if self.files is None:
+            raise FileNotFoundError(f"there is no file at {self.path}")
+        alike, rejected, lacking = defaultdict(list), {}, []
+        for file, fault, read in [*self._tidy_files(), *self._untidy_files()]:
+            missing = [name for name in required if name not in file.header]
+            if missing and not fault:
+                fault, lacking = f"missing_column_{missing[0]}", missing
+            if fault:
+                log.warning("rejecting %s: %s", file.uri, fault)
+                rejected[file.uri] = fault
+            else:
+                alike[read, tuple(file.header)].append(file)
+
+        if not alike and lacking:
+            raise MissingColumnsError(self.path, lacking)
+        if not alike:
+            raise ValueError(f"{self.path} has no usable file: {min(rejected.values(), default='no_header')}")
+        tables = (read(files, len(header)).toDF(*_column_names(header)) for (read, header), files in alike.items())
+        rows = union_all(tables)
+        return FileScan(rows.withColumns({name: delimited.missing_to_null(name) for name in rows.columns}), rejected)
+
+    def _tidy_files(self) -> list[_Judged]:
+        def read(files: Sequence[FileFacts], width: int) -> DataFrame:
+            schema = text_schema(f"_{position}" for position in range(width))
+            reader = self.spark.read.options(**_CSV_OPTIONS)
+            return records.of_files(reader.csv(self.path, schema, self.separator, header=True), files)
+
+        return [_Judged(file, _fault(file), read) for file in self.files if file.is_tidy]
+
+    def _untidy_files(self) -> list[_Judged]:
+        untidy = [file for file in self.files if not file.is_tidy]
+        if not untidy:
+            return []
+        found = records.exact_records(self.spark, self.path, self.separator, untidy)
+        per_file = found.groupBy("file_path").agg(
+            F.min("place").alias("header_place"),
+            delimited.field_values(F.min_by("record", "place"), self.separator).alias("header"),
+            F.max(delimited.field_count("record", self.separator)).alias("most_fields"),
+        )
+        summaries = {row.file_path: row for row in per_file.collect()}
+
+        def read(files: Sequence[FileFacts], width: int) -> DataFrame:
+            headers = literal_table(self.spark, [summaries[file.uri][:2] for file in files], per_file.schema[:2])
+            body = lookup_join(found, headers, ["file_path"]).where("place <> header_place")
+            fields = body.select(delimited.split_fields("record", self.separator).alias("fields"))
+            quoted = fields.selectExpr(*(f"get(fields, {position}) AS _{position}" for position in range(width)))
+            return quoted.select(*map(delimited.unquoted, quoted.columns))
+
+        def judged(file: FileFacts) -> _Judged:
+            summary = summaries.get(file.uri)
+            if summary is None or summary.header is None:
+                return _Judged(file, "no_header" if summary is None else "unclosed_quote", read)
+            file = file._replace(header=summary.header, most_fields=summary.most_fields)
+            return _Judged(file, _fault(file), read)
+
+        return list(map(judged, untidy))
+
+
+def _fault(file: FileFacts) -> str | None:
+    return "too_many_fields" if file.most_fields > len(file.header) else None
+
+
+def _column_names(header: Sequence[str]) -> list[str]:
     """The header's names, each repeated or unusable one replaced by a name made from its position.
 
     The registry's names are in lower case. Others count as unusable: Spark would not tell ``DEP`` from ``dep``.
@@ -70,69 +149,41 @@ def _column_names(header: list[str]) -> list[str]:
     return names
 
 
-def _without_tokens(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: delimited.missing_to_null(name) for name in rows.columns})
+def read_delimited(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """The records of the usable files as text; see ``DelimitedFiles.scan``."""
+    return DelimitedFiles.inspect(spark, path, separator).scan().rows
 
 
-def _failing_if(condition: Column, complaint: str, place: Column) -> Column:
-    """A filter that keeps every row, but fails the job, naming the ``place``, where ``condition`` holds."""
-    return F.when(condition, F.raise_error(F.concat(F.lit(f"{complaint} in "), place))).otherwise(True)
+def read_inferred(spark: SparkSession, path: str, separator: str, text_positions: Sequence[int] = ()) -> DataFrame:
+    """A file with each column as the narrowest of bigint, double and string that holds all of its values.
 
+    Columns at ``text_positions`` (from 0) stay text, so that codes keep their zeros. A column with gaps is no bigint.
+    """
+    rows = read_delimited(spark, path, separator)
 
-def _loses_no_data(record: Column, file_path: str, first_field: Column, separator: str, width: int) -> Column:
-    unclosed = delimited.has_unclosed_quote(record, separator)
-    overlong = delimited.has_more_fields(record, separator, F.lit(width))
-    place = F.concat_ws(", in the record that begins with ", file_path, F.substring(first_field, 1, 40))
-    return _failing_if(unclosed | overlong, "unclosed quote or too many fields", place)
-
-
-def _read_standard(spark: SparkSession, path: str, separator: str, multiline: bool) -> DataFrame:
-    options = {**_CSV_OPTIONS, "sep": separator, "multiLine": multiline}
-    header = _header_of(spark.read.options(**options).csv(path).selectExpr("array(*)"), path)
-    # Spark compares each file's header with the schema, but only if the names can be those of columns.
-    comparable = all(header) and len({name.lower() for name in header}) == len(header)
-    rows = spark.read.options(**options).csv(
-        path,
-        schema=text_schema([*(header if comparable else _column_names(header)), _MISFIT]),
-        header=True,
-        enforceSchema=not comparable,
-        columnNameOfCorruptRecord=_MISFIT,
-    )
-    names = _column_names(header)
-    named = rows.select("*", F.col("_metadata.file_path").alias("_file_path")).toDF(*names, _MISFIT, "_file_path")
-    # Using a real column here also lets the rows be counted: Spark refuses to read the misfit column alone.
-    sound = _loses_no_data(F.btrim(_MISFIT, F.lit("\r\n")), "_file_path", F.col(names[0]), separator, len(names))
-    return _without_tokens(named.where(sound).select(names))
-
-
-def _parsed(found: DataFrame, path: str, separator: str) -> DataFrame:
-    """The table that records from ``sources.records`` hold."""
-    split = found.withColumn("fields", delimited.field_values("record", separator))
-    header = _header_of(split.where("is_header").select("fields"), path)
-    same_header = _failing_if(F.col("fields") != F.lit(header), "the header does not conform", F.col("file_path"))
-    sound = _loses_no_data(F.col("record"), "file_path", F.col("fields")[0], separator, len(header))
-    rows = split.where(F.when(F.col("is_header"), ~same_header).otherwise(sound))
-    fields = rows.selectExpr(*[f"get(fields, {position})" for position in range(len(header))])
-    return _without_tokens(fields.toDF(*_column_names(header)))
-
+    def narrowest(name: str) -> Column:
+        integers, numbers = F.count_if(is_plain_integer(name)), F.count(number(name))
+        return delimited.narrowest_type(F.count("*"), F.count(name), integers, numbers)
 
-def _typed(field: StructField) -> Column:
-    if isinstance(field.dataType, DoubleType):
-        return number(field.name).alias(field.name)
-    if isinstance(field.dataType, LongType):
-        return whole_number(field.name).alias(field.name)
-    return F.col(field.name)
+    types = rows.agg(*map(narrowest, rows.columns)).first()
+    kinds = ("string" if position in text_positions else kind for position, kind in enumerate(types))
+    return rows.select(*(_READERS[kind](name).alias(name) for name, kind in zip(rows.columns, kinds)))
 
 
 def read_typed(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
-    """What ``write_delimited`` wrote: the columns of ``schema``, found by name, with numbers as numbers."""
-    rows = _read_standard(spark, path, separator, multiline=True)
-    require_columns(rows, schema.names, path)
-    return rows.select(*map(_typed, schema))
+    """What ``write_delimited`` wrote: the columns that the files have, as numbers where ``schema`` says so.
+
+    A table with a part missing would pass for whole, so here a rejected file is an error.
+    """
+    rows, rejected = DelimitedFiles.inspect(spark, path, separator).scan()
+    if rejected:
+        raise ValueError(f"{path} has {len(rejected)} unreadable file(s), such as {min(rejected)}")
+    kinds = {field.name: field.dataType.simpleString() for field in schema}
+    return rows.select(*(_READERS[kinds.get(name, "string")](name).alias(name) for name in rows.columns))
 
 
 def write_delimited(rows: DataFrame, path: str, separator: str = ",", rows_per_file: int = 250_000) -> None:
-    """Write a new folder of headed files, each small enough for one task to read. Null is an empty field."""
+    """Write a new folder of headed files, each small enough for any tool to read. Null is an empty field."""
     rows.write.option("maxRecordsPerFile", rows_per_file).csv(
         path,
         sep=separator,

@@ -1,93 +1,145 @@
-"""Finding the records of delimited files where Spark's CSV reader cannot, or only in a single task.
+"""Finding the records of delimited files split by split, however their fields are quoted.
 
-Both ways give ``(file_path, is_header, record)``.
+Whether a line end closes a record depends on all the text before it. But a line can only do one of four things to
+the question "are we inside quotes?": keep the answer, reverse it, or set it either way. The same holds for a run of
+lines. So each split works out its lines under both possible beginnings, one row per split settles which is true, and
+only the lines of records that span several are brought together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from careatlas.functions import delimited
+from careatlas.operators.relational import union_all
+from careatlas.operators.skew import lookup_join
 from careatlas.session import materialized
+from careatlas.sources.storage import Location
+
+_SPLIT = ["file_path", "split"]
+_BEGINNINGS = {"outside": False, "inside": True}
+_PROBES, _PROBE_BYTES = 4, 16 * 1024
+
+
+class FileFacts(NamedTuple):
+    """What one look at each line of a non-empty file shows."""
+
+    uri: str
+    nb_bytes: int
+    nb_lines: int
+    is_split: bool
+    is_tidy: bool
+    """Every line is empty or an RFC 4180 record, and the first line is the header. The next two only hold if so."""
+    header: list[str]
+    most_fields: int
+
+
+def inspect_files(spark: SparkSession, path: str, separator: str) -> list[FileFacts]:
+    """One pass, in as many tasks as the files have splits. The list is no longer than Spark's own list of the files."""
+    line = F.col("value")
+    lines = spark.read.text(path).select("_metadata.*", F.monotonically_increasing_id().alias("line"), line)
+    first_line = F.min_by(line, F.struct("file_block_start", "line"))
+    facts = lines.groupBy("file_path", "file_size").agg(
+        F.count("*"),
+        F.max("file_block_start") > 0,
+        F.bool_and(delimited.is_standard_line("value", separator)) & (first_line != ""),
+        delimited.field_values(first_line, separator),
+        F.max(delimited.field_count("value", separator)),
+    )
+    return sorted(FileFacts(*row) for row in facts.collect())
 
 
-class Layout(NamedTuple):
-    """What holds for at least one of the files under a path, and the size of the largest."""
-
-    multiline: bool
-    """A record is not simply a line."""
-    stray_characters: bool
-    """A quote or a CR stands where RFC 4180 has none."""
-    mixed_line_ends: bool
-    """Lines end in CRLF, but not all of them or not only between records."""
-    largest_file: int
+def of_files(rows: DataFrame, files: Sequence[FileFacts]) -> DataFrame:
+    """The rows of a file scan that come from ``files``. Spark does not open the others."""
+    return rows.where(F.col("_metadata.file_path").isin([file.uri for file in files]))
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    odd_quotes = delimited.occurrences("value", '"') % 2
-    return spark.read.text(path, lineSep="\n").select("_metadata.*", "value", odd_quotes.alias("odd_quotes"))
+def _usual_line_end(spark: SparkSession, file: FileFacts) -> str:
+    """LF, or CR if more probes find that. Cutting at either gives the same records; this gives short lines."""
+    if not file.is_split:
+        return "\n"
+    offsets = range(0, file.nb_bytes, file.nb_bytes // _PROBES + 1)
+    probes = Location.of_uri(spark, file.uri).excerpts(offsets, _PROBE_BYTES)
+    return max("\n\r", key=lambda end: sum(end.encode() in probe for probe in probes))
 
 
-def inspect_layout(spark: SparkSession, path: str, separator: str) -> Layout:
-    """Look at every line once, in as many tasks as the files have splits."""
-    line = F.btrim("value", F.lit("\r"))
-    # Read line by line, a record would also end at a quoted CR, and one of spaces only would be skipped.
-    is_no_record = delimited.has_unclosed_quote(line, separator) | line.contains("\r") | line.rlike(r"\A\s+\z")
-    is_stray = ~delimited.is_standard_line("value", separator)
-    last_line_is_open = "sum(octet_length(value) + 1) > file_size"
-    files = _lines(spark, path).groupBy("file_path", "file_size").agg(
-        F.bool_or(is_no_record).alias("multiline"),
-        (F.bool_or(is_stray) | (F.sum("odd_quotes") % 2 == 1)).alias("stray"),
-        F.expr(r"any(endswith(value, '\r')) AS crlf"),
-        F.expr(rf"count_if(NOT endswith(value, '\r')) > int({last_line_is_open}) AS lf"),
+def exact_lines(spark: SparkSession, path: str, files: Sequence[FileFacts]) -> DataFrame:
+    """``(file_path, file_size, split, value, line_end)``: ``files`` cut at one kind of line end, keeping the other."""
+    ends = {file.uri: _usual_line_end(spark, file) for file in files}
+    return union_all(
+        of_files(spark.read.text(path, lineSep=end), [file for file in files if ends[file.uri] == end])
+        .selectExpr("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start AS split", "value")
+        .withColumn("line_end", F.lit(end))
+        for end in sorted(set(ends.values()))
     )
-    *traits, largest_file = files.selectExpr(
-        "any(multiline)", "any(stray)", "any(crlf AND (lf OR multiline))", "coalesce(max(file_size), 0)"
-    ).first()
-    return Layout(*map(bool, traits), largest_file)
 
 
-def of_whole_files(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """The records of files of any layout, each of which a task takes into memory."""
-    records = F.posexplode(delimited.split_records("value", separator)).alias("index", "record")
-    files = spark.read.text(path, wholetext=True)
-    return files.select("_metadata.file_path", records).selectExpr("file_path", "index = 0 AS is_header", "record")
+def _inside_after(order: WindowSpec, begins_inside: bool) -> Column:
+    """Whether the rows so far end inside quotes, from what each does ``from_outside`` and ``from_inside``."""
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    is_reversed = F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far) % 2 == 1
+    last_set = F.when(F.expr("from_outside = from_inside"), F.col("from_outside") != is_reversed)
+    return F.coalesce(F.last(last_set, ignorenulls=True).over(so_far), F.lit(begins_inside)) != is_reversed
+
+
+def _ended_before(order: WindowSpec, ended: Column) -> Column:
+    return F.sum(ended).over(order.rowsBetween(Window.unboundedPreceding, 0)) - ended
+
+
+def _actual(name: str) -> Column:
+    """Of the columns ``<name>_outside`` and ``<name>_inside``, the one for how the split really begins."""
+    return F.expr(f"if(begins_inside, {name}_inside, {name}_outside)")
+
+
+def _under_both_beginnings(lines: DataFrame, separator: str) -> DataFrame:
+    """Per line and beginning of its split: if it ``was`` and ``is`` in quotes, and the records ``ended`` before."""
+    order = Window.partitionBy(*_SPLIT).orderBy("line")
+    reopened = F.concat(F.lit('"'), "value")
+    lines = lines.withColumn("line", F.monotonically_increasing_id()).withColumns({
+        "from_outside": delimited.has_unclosed_quote("value", separator),
+        "from_inside": ~F.col("value").contains('"') | delimited.has_unclosed_quote(reopened, separator),
+    })
+    lines = lines.withColumns({f"is_{name}": _inside_after(order, inside) for name, inside in _BEGINNINGS.items()})
+    return lines.drop("from_outside", "from_inside").withColumns({
+        **{f"was_{name}": F.lag(f"is_{name}", default=inside).over(order) for name, inside in _BEGINNINGS.items()},
+        **{f"ended_{name}": _ended_before(order, F.expr(f"int(NOT is_{name})")) for name in _BEGINNINGS},
+        "is_last": F.lead("line").over(order).isNull(),
+    })
+
+
+def _settled_splits(lines: DataFrame) -> DataFrame:
+    """Per split: if it ``begins_inside`` quotes, the records ``ended_earlier``, and if its file is ``unclosed``."""
+    order = Window.partitionBy("file_path").orderBy("split")
+    splits = lines.where("is_last").withColumnsRenamed({f"is_{name}": f"from_{name}" for name in _BEGINNINGS})
+    splits = splits.withColumn("ends_inside", _inside_after(order, False))
+    return splits.withColumn("begins_inside", F.lag("ends_inside", default=False).over(order)).select(
+        *_SPLIT,
+        "begins_inside",
+        _ended_before(order, _actual("ended") + F.expr("int(NOT ends_inside)")).alias("ended_earlier"),
+        F.max_by("ends_inside", "split").over(Window.partitionBy("file_path")).alias("unclosed"),
+    )
 
 
-def of_stitched_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The records of files of any size that have no stray characters, at the price of one shuffle.
+def exact_records(spark: SparkSession, path: str, separator: str, files: Sequence[FileFacts]) -> DataFrame:
+    """``(file_path, place, record)`` for files of any size and layout; ``place`` orders the records of a file.
 
-    In such a file, lines with an odd number of quotes come in pairs, and each pair encloses one record. The
-    count of those lines before a line thus names its record. It is a running sum within the line's split
-    plus the total of the earlier splits, so no task sees more than one split.
+    A file that ends inside quotes gives only null records, so that no task gathers its endless last field.
     """
-    lines = materialized(
-        _lines(spark, path).selectExpr(
-            "file_path", "file_block_start AS split", "monotonically_increasing_id() AS line", "value", "odd_quotes"
-        )
-    )
-    split = ["file_path", "split"]
-    up_to_split = F.sum("odd_quotes").over(Window.partitionBy("file_path").orderBy("split"))
-    totals = lines.groupBy(*split).agg(F.sum("odd_quotes").alias("odd_quotes"))
-    carried = totals.select(*split, (up_to_split - F.col("odd_quotes")).alias("carried"))
-
-    up_to_line = Window.partitionBy(*split).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    odd_before = F.col("carried") + F.sum("odd_quotes").over(up_to_line) - F.col("odd_quotes")
-    is_filled = F.col("value").rlike(f"[^\r{delimited.BYTE_ORDER_MARK}]")
-    is_header = (F.col("split") == 0) & (F.count_if(is_filled).over(up_to_line) <= 1)
-    placed = lines.join(carried, split).withColumns({"odd_before": odd_before, "is_header": is_header})
-
-    is_whole = F.expr("odd_before % 2 = 0 AND odd_quotes = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
-    stitched = (
-        placed.where(~is_whole)
-        .groupBy("file_path", F.expr("odd_before div 2"))
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("value"))
+    both_ways = materialized(_under_both_beginnings(exact_lines(spark, path, files), separator))
+    splits = materialized(_settled_splits(both_ways))
+    lines = lookup_join(both_ways, splits.where("NOT unclosed"), _SPLIT)
+    lines = lines.withColumn("number", F.col("ended_earlier") + _actual("ended"))
+
+    is_part = _actual("was") | _actual("is")
+    parts = F.collect_list(F.struct("split", "line", F.concat("value", "line_end").alias("value")))
+    stitched = lines.where(is_part).groupBy("file_path", "number").agg(F.concat_ws("", F.sort_array(parts)["value"]))
+    # What lies between two line ends of the usual kind may hold several records that end in the other kind.
+    records = lines.where(~is_part).select("file_path", "number", "value").union(stitched).select(
+        "file_path", "number", F.posexplode(delimited.split_records("value", separator)).alias("index", "record")
     )
-    columns = ("file_path", "is_header", "value")
-    text = F.when(F.col("is_header"), delimited.without_byte_order_mark("value")).otherwise(F.col("value"))
-    records = placed.where(is_whole).select(*columns).union(stitched.select(*columns))
-    return records.select("file_path", "is_header", F.btrim(text, F.lit("\r")).alias("record")).where("record <> ''")
+    placed = records.selectExpr("file_path", "struct(number, index) AS place", "record")
+    return materialized(union_all([placed, splits.where("unclosed").select("file_path")]))

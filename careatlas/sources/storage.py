@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,11 @@ class Location:
         self.spark = spark
         self.path = str(path)
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """The location that Spark names with a percent-encoded URI."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -29,10 +35,15 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
+    def excerpts(self, offsets: Iterable[int], length: int) -> list[bytes]:
+        """Up to ``length`` bytes of this file from each of the ``offsets``."""
         file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
+        found = []
+        with closing(file_system.open(path)) as stream:
+            for offset in offsets:
+                stream.seek(offset)
+                found.append(stream.readNBytes(length))
+        return found
 
     def folder_names(self) -> list[str]:
         """The names of the folders directly in this one, sorted; none if it does not exist."""

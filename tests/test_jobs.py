@@ -12,7 +12,7 @@ import pytest
 
 from careatlas import Curation, Region, StoredRegistry, cli
 from careatlas.operators import lookups, reconciliation, statistics
-from careatlas.plans import export, prepare, publish, rebuild, refresh, store, validate
+from careatlas.plans import consolidate, export, prepare, publish, rebuild, refresh, store, validate
 from careatlas.plans.reports import load_report
 from careatlas.queries.catalog import QUERIES
 from careatlas.schemas import (
@@ -166,7 +166,13 @@ def test_a_published_registry_gives_the_answers_of_its_curation(spark, awkward_d
     stored = publish.publish_registry(curation, output_dir)
     answers = (
         statistics.department_stats,
+        statistics.commune_stats,
+        statistics.region_stats,
+        statistics.region_capacity_stats,
+        statistics.facility_child_counts,
+        statistics.legal_entity_portfolios,
         statistics.territory_rollup,
+        reconciliation.commune_stats,
         reconciliation.department_capacity_stats,
         lambda registry: lookups.facility_details(registry, lookups.id_table(spark, "90000010", "310000001")),
         lambda registry: lookups.lookup_equipment(registry, spark.range(340000020, 340000999).toDF("nofinesset")),
@@ -200,6 +206,86 @@ def test_upserting_departments_twice_changes_nothing(spark, output_dir):
     for _ in range(2):
         departments = refresh.upsert_departments(table, output_dir)
         assert bag(departments) == [("09", "Second", None, "Occitanie"), ("9", "Other", 4, "Occitanie")]
+    rejected = load_report(spark, output_dir, "rejected_department_updates")
+    assert tuples(rejected, "revision_id", "reason") == [(3, "missing_nom_dept")]
+
+
+def test_a_corrected_population_reaches_the_published_density(spark, input_dir, output_dir):
+    before = publish.publish_registry(prepare.open_extracts(spark, input_dir), output_dir)
+    schema = "revision_id long, code_dept string, nom_dept string, population long"
+    literal_table(spark, [(1, "09", "Ariège", 2000), (2, "99", "New", 1)], schema).write.parquet(f"{input_dir}/updates")
+    assert tuples(statistics.facility_density(before, "09"), "etablissements_pour_100000") == [(105.26,)]
+    assert cli.main(["correct", f"{input_dir}/updates", output_dir]) == cli.SUCCEEDED
+
+    after = StoredRegistry.open(spark, output_dir)
+    assert tuples(statistics.facility_density(after, "09"), "etablissements_pour_100000") == [(50.0,)]
+    assert (after.departments.count(), after.region) == (14, before.region)
+
+
+def test_extracts_may_have_any_name_and_a_bad_part_is_reported(spark, tmp_path, output_dir):
+    options = []
+    for name, content in EXTRACTS.items():
+        folder = tmp_path / f"{name} of March"
+        folder.mkdir()
+        (folder / "first.txt").write_text(content, encoding="utf-8")
+        options += [f"--{name}", str(folder)]
+    # A cut-off file, made up for the test.
+    (tmp_path / "equipment of March" / "second.txt").write_text('nofinesset;libde\n310000002;"Cu')
+    assert cli.main(["rebuild", str(tmp_path), output_dir, *options]) == cli.SUCCEEDED
+    assert bag(publish.table_summary(StoredRegistry.open(spark, output_dir))) == SIZES
+    rejected = load_report(spark, output_dir, "rejected_extract_files")
+    assert tuples(rejected, "source", "reason") == [("equipment", "unclosed_quote")]
+    assert load_report(spark, output_dir, "source_files").where("length(md5) = 32").count() == 5
+
+
+def test_exports_are_published_with_just_the_columns_that_they_have(spark, input_dir, output_dir):
+    earlier = publish.publish_registry(prepare.open_extracts(spark, input_dir), output_dir)
+    narrowed = StoredRegistry(spark, lambda table: earlier.table(table).drop("capinstot", "voie"))
+    export.export_tables(narrowed, output_dir)
+    assert bag(store.store_registry(spark, input_dir, output_dir)) == VALIDATION
+    assert cli.main(["columns", output_dir]) == cli.SUCCEEDED
+
+    inventory = load_report(spark, output_dir, "columns")
+    assert (inventory.count(), inventory.where("NOT present").count()) == (90, 4)
+    some = inventory.where("table_name = 'equipements' AND column_name IN ('capinstot', 'departement', 'latitude')")
+    assert bag(some.drop("table_name")) == [
+        ("capinstot", False, 2, None, None, None),
+        ("departement", True, 2, "string", 0, 1),
+        ("latitude", True, 2, "double", 2, None),
+    ]
+
+
+def test_consolidation_keeps_the_latest_record_of_each_facility(spark, input_dir, output_dir):
+    records = [
+        "31;310000002;Old;2024-12-31",
+        "9;310000002;New;2025-01-01",
+        "9;310000002;New;2025-01-01",
+        "9;310000002;Undated;2025-02-30",
+        "9;90000001;Left the region;2025-01-01",
+        "75;090000001;Moved;2025-01-01",
+        "9;;No id;2025-01-01",
+    ]
+    header = "departement;nofinesset;rs;datemaj;commune;libcategetab;coordxet;coordyet\n"
+    Path(input_dir, "facilities.csv").write_text(header + "".join(f"{record};1\n" for record in records))
+    Path(input_dir, "communes.csv").write_text(EXTRACTS["communes"] + "09001,Montaut,9,76,1000,43\n")
+    assert cli.main(["consolidate", input_dir, output_dir]) == cli.SUCCEEDED
+
+    published = StoredRegistry.open(spark, output_dir)
+    assert tuples(published.facilities, "nofinesset", "rs", "population") == [("310000002", "New", 1000)]
+    assert tuples(statistics.facility_child_counts(published)) == [("310000002", 2, 0, 40.0)]
+    assert dict(tuples(load_report(spark, output_dir, "set_aside_facilities"), "rs", "reason")) == {
+        "No id": "missing_nofinesset",
+        **dict.fromkeys(["Old", "Undated", "Left the region"], "superseded"),
+    }
+    assert tuples(load_report(spark, output_dir, "key_violations"), "nb_violations") == [(0,)] * 3
+
+
+def test_tables_whose_keys_do_not_hold_are_not_made_current(spark, output_dir):
+    twice = curation_of(spark, facilities=[{"nofinesset": "1", "departement": "31", "rs": name} for name in "ab"])
+    with pytest.raises(ValueError, match="rows break the key of etablissements"):
+        publish.publish_registry(twice, output_dir, verify=lambda tables: consolidate.verify_keys(tables, output_dir))
+    with pytest.raises(FileNotFoundError):
+        StoredRegistry.open(spark, output_dir)
 
 
 def test_collecting_signals_errors_and_keeps_a_report_per_run(spark, sample_dir, empty_dir, output_dir):

@@ -83,6 +83,21 @@ def test_column_types(spark, files):
     assert bag(parsing.column_types(landed_table(spark, files))) == bag(expected_types(files))
 
 
+def test_every_value_stands_under_the_type_of_its_column(spark, files):
+    records = {file_id: (walk(content) or [])[1:] for file_id, _, content in files}
+
+    def typed(value, kind):
+        readers = {"string": str, "bigint": int, "double": float}
+        return [read(value) if value and name == kind else None for name, read in readers.items()]
+
+    expected = [
+        (file_id, number, position, name, kind, *typed(value, kind))
+        for file_id, position, name, kind, _ in expected_types(files)
+        for number, value in enumerate((cell(record, position) for record in records[file_id]), 1)
+    ]
+    assert bag(parsing.typed_cells(landed_table(spark, files))) == bag(expected)
+
+
 def test_ingesting_twice_gives_the_typed_rows_once(spark, files, output_dir):
     expected = [
         (file_id, facility and facility.zfill(9), *labels, as_number(capacity))

@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 from careatlas.functions.delimited import MISSING_TOKENS
 from careatlas.schemas import ACTIVITIES, COMMUNES, EQUIPMENT, FACILITIES, SOURCES
 from careatlas.session import CHECKPOINT_DIR, run_together, scratch_folder, shared_folder
-from careatlas.sources import delimited
-from careatlas.sources.audit import audit_extracts, measure_extracts
-from careatlas.sources.delimited import read_delimited, read_typed, write_delimited
+from careatlas.sources import audit, records
+from careatlas.sources.audit import audit_extracts, file_digests, measure_extracts
+from careatlas.sources.delimited import DelimitedFiles, read_delimited, read_inferred, read_typed, write_delimited
 from careatlas.sources.storage import VersionedFolder, load_table, save_table
 from careatlas.sources.tables import literal_table
 from tests.slow_reader import cell, walk
@@ -28,6 +28,11 @@ def file_with(folder: Path, content: str, name: str = "extract.csv") -> str:
     return str(folder / name)
 
 
+def splits_of(spark, nb_bytes: int):
+    conf = {"spark.sql.files.maxPartitionBytes": str(nb_bytes), "spark.sql.files.maxPartitionNum": "16"}
+    return session_conf(spark, conf)
+
+
 def test_any_text_and_number_survives_an_export(spark, tmp_path):
     generator = random.Random(0)
     pieces = [*'"\',;\\\n\r \t#0aé\x00', "\r\n", "NA", "\N{BYTE ORDER MARK}", "\N{GRINNING FACE}"]
@@ -49,6 +54,7 @@ def test_any_text_and_number_survives_an_export(spark, tmp_path):
 def test_files_are_read_by_their_header(spark, tmp_path, end):
     lines = ['\N{BYTE ORDER MARK}"b";a;c', '001;"x ""y""; z"; n ', "", '"NA";', "short"]
     rows = read_delimited(spark, file_with(tmp_path, end.join(lines)), ";")
+    assert "csv" in plan_of(rows)
     assert tuples(rows, "a", "b", "c") == [('x "y"; z', "001", " n "), (None, None, None), (None, "short", None)]
 
 
@@ -66,35 +72,64 @@ def test_files_are_read_by_their_header(spark, tmp_path, end):
         "a;b\r\n1;2\n",
         '\n\na;b\n \n""\n;\n',
         "a;b",
+        'a;b\n"Les Pins" annexe;z\n3;4\r\n',
+        'a;b\r"x\ry";"\r\n"\r1;2\r',
     ],
 )
-def test_files_are_read_like_landed_files(spark, tmp_path, content):
+@pytest.mark.parametrize("split_bytes", [3, 10**6])
+def test_files_are_read_like_landed_files(spark, tmp_path, content, split_bytes):
     expected = [(cell(record, 0), cell(record, 1)) for record in walk(content)[1:]]
-    rows = read_delimited(spark, file_with(tmp_path, content), ";")
-    assert tuples(rows) == expected
+    with splits_of(spark, split_bytes):
+        files = DelimitedFiles.inspect(spark, file_with(tmp_path, content), ";")
+        rows = files.scan().rows
+    assert bag(rows) == bag(expected)
     assert rows.count() == len(expected)
 
 
+@pytest.mark.parametrize("split_bytes", [16, 10**6])
+def test_random_files_in_one_folder_are_each_read_or_rejected_as_by_walking_through_them(spark, tmp_path, split_bytes):
+    # Deliberately garbled files and standard ones, made up for the test.
+    generator = random.Random(0)
+    headers = ["a;b;c\n", '\N{BYTE ORDER MARK}"c";a;x;y\r\n', '\r"x\ny";b;"a";c;a\r']
+    pieces = ['"', '"', '""', '"q"', ";", ';"', "\n", "\n", "\r", "\r\n", "7", "NA", "é", " ", "\N{BYTE ORDER MARK}"]
+    fields = ["", " ", "#", "\x00", "\\", "a", '""', '""""', '";"', '" ""\\"" "', '"NA"', "\N{BYTE ORDER MARK}"]
+    bodies = ["".join(generator.choices(pieces, k=generator.randrange(30))) for _ in range(150)]
+    bodies += ["\n".join(";".join(generator.choices(fields, k=3)) for _ in range(9)) for _ in range(50)]
+    expected, unreadable = [], set()
+    for number, body in enumerate(bodies):
+        content = generator.choice(headers) + body
+        file_with(tmp_path / "many parts", content, f"{number}.csv")
+        if walk(content) is None:
+            unreadable.add(f"{number}.csv")
+            continue
+        header, *found = walk(content)
+        expected += [tuple(cell(row, header.index(c)) if c in header else None for c in "abc") for row in found]
+    with splits_of(spark, split_bytes):
+        scan = DelimitedFiles.inspect(spark, str(tmp_path / "many parts"), ";").scan()
+    assert bag(scan.rows, "a", "b", "c") == bag(expected)
+    assert {Path(uri).name for uri in scan.rejected} == unreadable
+
+
 @pytest.mark.parametrize("value", ["1", '12" wide'])
-def test_one_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, monkeypatch, value):
+def test_one_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, value):
     path = file_with(tmp_path, "a;b\r\n" + f'{value};"x;y"\r\n' * 1000)
-    monkeypatch.setattr(delimited, "MAX_IN_MEMORY_BYTES", 0)
-    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with splits_of(spark, 1000):
         rows = read_delimited(spark, path, ";")
         assert rows.rdd.getNumPartitions() > 5
         assert tuples(rows) == [(value, "x;y")] * 1000
 
 
-@pytest.mark.parametrize("ends", [["\n"], ["\r\n", "\n", "\r\n\r\n"]])
-def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks_too(spark, tmp_path, monkeypatch, ends):
+@pytest.mark.parametrize("ends", [["\n"], ["\r"], ["\r\n", "\n", "\r\n\r\n"]])
+def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks_too(spark, tmp_path, ends):
     generator = random.Random(0)
-    fields = ["", "é", '"x;y"', '"two\nlines"', '"""\r\n"', '"' + "long\n\n" * 100 + '"']
-    lines = [f"{n};{generator.choice(fields)}{generator.choice(ends)}" for n in range(200)]
-    content = '\N{BYTE ORDER MARK}\n"a";b\n' + "".join(lines) + "a;b"
-    monkeypatch.setattr(delimited, "MAX_IN_MEMORY_BYTES", 0)
-    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-        rows = read_delimited(spark, file_with(tmp_path, content), ";", max_unsplit_bytes=400)
-    assert "csv" not in plan_of(rows)
+    fields = ["", "é", '"x;y"', '"two\nlines"', '"""\r\n"', '"' + "long\n\n" * 100 + '"', '12" wide', '"stray"s"']
+    lines = [f"{n};{generator.choice(fields)}".replace("\n", ends[0]) + generator.choice(ends) for n in range(200)]
+    content = f'\N{BYTE ORDER MARK}{ends[0]}"a";b{ends[0]}' + "".join(lines) + "a;b"
+    with splits_of(spark, 400):
+        files = DelimitedFiles.inspect(spark, file_with(tmp_path, content), ";")
+        per_split = records.exact_lines(spark, files.path, files.files).groupBy("split").count()
+        assert per_split.count() > len(content) / 500
+        rows = files.scan().rows
     assert bag(rows) == bag((cell(record, 0), cell(record, 1)) for record in walk(content)[1:])
 
 
@@ -104,27 +139,43 @@ def test_the_first_of_repeated_columns_is_taken_and_case_counts(spark, tmp_path)
     assert tuples(rows.distinct()) == [("1", "2", "3", "4", "5")]
 
 
-# Broken files, made up for the test.
-@pytest.mark.parametrize("content", ["a;b\n1;2;3\n", 'a;b\n"1;2\n3;4\n', 'a;b\n1;"2\n3;4\n', 'a;b\n"1"x;2;3'])
-def test_a_record_that_would_lose_data_fails_the_job(spark, tmp_path, content):
-    with pytest.raises(Exception, match="unclosed quote or too many fields in .*extract.csv"):
-        read_delimited(spark, file_with(tmp_path, content), ";").select("a").collect()
-    with pytest.raises(Exception, match="in the record that begins with 1"):
-        read_delimited(spark, file_with(tmp_path, content), ";").count()
+def test_a_bad_part_is_rejected_with_its_reason_and_stops_no_other(spark, tmp_path):
+    # Broken files, made up for the test.
+    reasons = {
+        "a;b\n1;2;3\n": "too_many_fields",
+        'a;b\n"1"x;2;3': "too_many_fields",
+        'a;b\n"1;2\n3;4\n': "unclosed_quote",
+        'a;b\n1;"2\n3;4\n': "unclosed_quote",
+        "<html>Not found</html>": "missing_column_a",
+        "\n\n": "no_header",
+    }
+    uris = [Path(file_with(tmp_path, content, f"{number}.csv")).name for number, content in enumerate(reasons)]
+    with pytest.raises(ValueError, match="0.csv has no usable file: too_many_fields"):
+        read_delimited(spark, f"{tmp_path}/0.csv", ";")
+
+    file_with(tmp_path, "a;b\n5;6\n")
+    scan = DelimitedFiles.inspect(spark, str(tmp_path), ";").scan(required=["a"])
+    assert tuples(scan.rows) == [("5", "6")]
+    assert {Path(uri).name: reason for uri, reason in scan.rejected.items()} == dict(zip(uris, reasons.values()))
 
 
-@pytest.mark.parametrize("record", ["1;2", '"1"x;2'])
+@pytest.mark.parametrize("record", ["1x;2", '"1"x;2'])
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path, record):
     file_with(tmp_path, f"a;b\n{record}\n", "first.csv")
-    file_with(tmp_path, "b;a\n2;1\n", "second.csv")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_delimited(spark, str(tmp_path), ";").collect()
+    file_with(tmp_path, "c;b;a\n5;4;3\n", "second.csv")
+    assert bag(read_delimited(spark, str(tmp_path), ";"), "a", "b", "c") == [("1x", "2", None), ("3", "4", "5")]
 
 
-@pytest.mark.parametrize("max_in_memory_bytes", [1000, 5])
-def test_the_audit_tells_missing_empty_and_short_extracts(spark, tmp_path, max_in_memory_bytes):
-    contents = ["h\r\n1\r\n\r\né", "h\n1\n"]
-    for number, content in enumerate(contents):
+def test_a_file_is_read_with_its_own_types_except_at_pinned_positions(spark, tmp_path):
+    path = file_with(tmp_path, f"code;whole;gaps;text\n007;007;007;007\n008;{2**63 - 1};NA;x\n")
+    rows = read_inferred(spark, path, ";", text_positions=[0])
+    assert [kind for _, kind in rows.dtypes] == ["string", "bigint", "double", "string"]
+    assert bag(rows) == [("007", 7, 7.0, "007"), ("008", 2**63 - 1, None, "x")]
+
+
+@pytest.fixture
+def extracts(spark, tmp_path):
+    for number, content in enumerate(["h\r\n1\r\n\r\né", "h\n1\n"]):
         file_with(tmp_path / "two parts", content, f"{number}.csv")
     paths = {
         FACILITIES: str(tmp_path / "two parts"),
@@ -132,16 +183,41 @@ def test_the_audit_tells_missing_empty_and_short_extracts(spark, tmp_path, max_i
         ACTIVITIES: file_with(tmp_path, "", "empty.csv"),
         COMMUNES: str(tmp_path / "absent.csv"),
     }
-    files = measure_extracts(spark, paths, max_in_memory_bytes)
-    audit = audit_extracts(files, paths, dict.fromkeys(SOURCES, 4)).collect()
-    assert {row.source: (row.nb_bytes, row.nb_rows, row.status) for row in audit} == {
+    return {source: DelimitedFiles.inspect(spark, path, ";") for source, path in paths.items()}
+
+
+def test_the_audit_tells_missing_empty_and_short_extracts(spark, extracts):
+    report = audit_extracts(spark, extracts, dict.fromkeys(SOURCES, 4)).collect()
+    assert {row.source: (row.nb_bytes, row.nb_rows, row.status) for row in report} == {
         "facilities": (14, 4, "ok"),
         "equipment": (8, 3, "too_few_rows"),
         "activities": (0, 0, "empty"),
         "communes": (None, None, "missing"),
     }
-    digests = tuples(files.where("source = 'facilities'").orderBy("path"), "md5")
-    assert digests == [(hashlib.md5(content.encode()).hexdigest(),) for content in contents]
+
+
+@pytest.mark.parametrize("split_bytes", [5, 10**6])
+def test_any_bytes_get_their_md5(spark, tmp_path, split_bytes):
+    bodies = [b"a", b"\n", b"h\r\n1\r\n\r\n\xc3\xa9", b"h\n1\n\n", b"h\r1\r" * 9, b"\xff\x00\n\xc3", b"line\n" * 9]
+    contents = [mark + body for mark in (b"", "\N{BYTE ORDER MARK}".encode()) for body in bodies]
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content)
+    with splits_of(spark, split_bytes), session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        digests = file_digests(DelimitedFiles.inspect(spark, str(tmp_path), ";"))
+    expected = {str(number): hashlib.md5(content).hexdigest() for number, content in enumerate(contents)}
+    assert {Path(uri).name: digest for uri, digest in digests.items()} == expected
+
+
+def test_files_that_cannot_be_hashed_are_still_measured(spark, extracts, monkeypatch):
+    def digests(extract):
+        if extract is extracts[FACILITIES]:
+            spark.sql("SELECT raise_error('access denied')").collect()
+        return file_digests(extract)
+
+    monkeypatch.setattr(audit, "file_digests", digests)
+    measured = measure_extracts(spark, extracts).selectExpr("*", "error LIKE '%access denied%' AS denied")
+    hashed = (8, 3, hashlib.md5(b"h\n1\n2\n3\n").hexdigest(), None)
+    assert bag(measured, "nb_bytes", "nb_rows", "md5", "denied") == [(10, 3, None, True), (4, 1, None, True), hashed]
 
 
 def test_an_unfinished_version_is_never_read(spark, output_dir):

@@ -8,13 +8,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from careatlas.operators import statistics
+from careatlas.plans import publish, refresh
 from careatlas.queries import sql_fragments as sql
-from careatlas.registry import Curation
+from careatlas.registry import Curation, StoredRegistry
 from careatlas.schemas import ACTIVITIES, EQUIPMENT, FACILITY_UPDATE_SCHEMA, LANDED_FILE_SCHEMA
 from careatlas.sources.tables import read_input
 from careatlas.streaming import care, deliveries, equipment, facilities
 from careatlas.streaming.runtime import STATE_CONF, read_arrivals
-from tests.support import assert_same_table, run_sql, session_conf
+from tests.support import assert_same_table, curation_of, run_sql, services_differing_in_dates, session_conf
 
 
 @pytest.fixture
@@ -33,7 +35,7 @@ def feed(spark, awkward_dir, tmp_path, output_dir):
             start(read_arrivals(spark, str(inbox), schema, files_per_batch=1)).awaitTermination()
 
         deliver(0, 1)
-        (commits,) = Path(output_dir).glob("streams/*/progress/commits")
+        (commits,) = Path(output_dir).rglob("streams/*/progress/commits")
         for record in ("1", ".1.crc"):
             (commits / record).unlink(missing_ok=True)
         deliver(2, 3)
@@ -50,13 +52,35 @@ def test_equipment_is_appended_exactly_once(spark, awkward_dir, output_dir, feed
         EQUIPMENT.schema,
         lambda rows: equipment.start_equipment_curation(rows, registry, output_dir, next(histories)),
     )
-    expected = registry.equipment.select(*equipment.STREAMED_EQUIPMENT.columns)
-    assert_same_table(equipment.load_streamed_equipment(spark, output_dir).toArrow(), expected.toArrow())
+    assert_same_table(equipment.load_streamed_equipment(spark, output_dir).toArrow(), registry.equipment.toArrow())
 
     assert any(Path(output_dir).rglob("*.changelog")), "the state is not in RocksDB"
     assert not any(spark.conf.get(key, None) for key in STATE_CONF), "the session's settings were left changed"
 
 
+def test_streamed_equipment_reaches_the_published_statistics_until_the_next_build(spark, awkward_dir, output_dir, feed):
+    whole = Curation.from_parquet(spark, awkward_dir)
+    without_equipment = whole.with_extract(EQUIPMENT, whole.extract(EQUIPMENT).limit(0))
+    published = publish.publish_registry(without_equipment, output_dir)
+    feed("raw_equipment", EQUIPMENT.schema, lambda new: equipment.start_equipment_curation(new, published, output_dir))
+    whole.departments = refresh.upsert_departments(read_input(spark, awkward_dir, "department_updates"), output_dir)
+
+    maintained = StoredRegistry.open(spark, output_dir)
+    for answer in (statistics.department_overview, statistics.department_stats, statistics.capacity_density):
+        assert_same_table(answer(maintained).toArrow(), answer(whole).toArrow())
+    assert publish.publish_registry(without_equipment, output_dir).equipment.isEmpty()
+
+
+def test_a_stream_without_history_spreads_a_huge_facility(spark, tmp_path, output_dir, as_if_large):
+    services_differing_in_dates(spark, 4000).write.parquet(f"{tmp_path}/inbox")
+    registry = curation_of(spark, facilities=[{"nofinesset": "310000001", "departement": "31"}])
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "16"}):
+        rows = read_arrivals(spark, f"{tmp_path}/inbox", EQUIPMENT.schema)
+        equipment.start_equipment_curation(rows, registry, output_dir).awaitTermination()
+    rows_per_task = [pq.read_metadata(part).num_rows for part in Path(output_dir).rglob("departement=31/*.parquet")]
+    assert sum(rows_per_task) == 4000 and max(rows_per_task) < 4000 / 3
+
+
 def test_care_statistics_count_nothing_twice(spark, awkward_dir, output_dir, feed, as_if_large):
     registry = Curation.from_parquet(spark, awkward_dir)
     histories = iter([None, registry.extract(ACTIVITIES)])
