@@ -65,7 +65,7 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy())
 
 
-def list_array(values: np.ndarray, borders: np.ndarray) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, borders: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(values))
 
 

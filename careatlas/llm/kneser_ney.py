@@ -20,12 +20,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careatlas.llm.batches import borders_of, mixed, readable_text, text_slices, window_hashes
+from careatlas.llm.batches import borders_of, mixed, readable_text, spread_out, text_slices, window_hashes
 from careatlas.session import ship_package
 
 _SPACE = np.uint32(ord(" "))
 _UNSEEN_CHARACTER = 2.0**-16
 _POSITIONS_AT_ONCE = 1 << 21
+_PASSAGE_CHARACTERS = 128
 _OCCURRENCES = "lang string, length int, context long, gram long, longer_gram long, occurrences long"
 
 
@@ -57,9 +58,9 @@ class CharacterModel:
 class _Grams(NamedTuple):
     """The n-grams that end at consecutive characters of some texts."""
 
+    first_position: int
     distinct: np.ndarray  # One row of code points for each different n-gram.
     at_position: np.ndarray  # The row that each character ends.
-    text_positions: np.ndarray  # How many of the characters belong to each text.
 
     def hashes(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """``(context, gram)`` hashes of the last one, two, ... characters of each different n-gram."""
@@ -79,48 +80,69 @@ def _is_word_character() -> np.ndarray:
     return table
 
 
-def _grams(texts: pa.Array, order: int) -> Iterator[_Grams]:
-    """All n-grams of ``texts``, in portions. Spaces stand in for the context before a text's first character."""
-    lowered = [f"{text} " for text in pc.utf8_lower(texts).to_pylist()]
-    points = np.frombuffer("".join(lowered).encode("utf-32-le"), "<u4")
-    in_word = _is_word_character().take(points)
-    kept = in_word | np.roll(in_word, 1)
-    borders = borders_of(np.add.reduceat(kept, borders_of([len(text) for text in lowered])[:-1], dtype=np.int32))
-    padded = np.insert(np.where(in_word, points, _SPACE)[kept], np.repeat(borders[:-1], order - 1), _SPACE)
-
-    for start in range(0, borders[-1], _POSITIONS_AT_ONCE):
-        text_positions = np.diff(np.clip(borders, start, start + _POSITIONS_AT_ONCE))
-        starts = np.repeat(np.arange(len(texts)) * (order - 1), text_positions)
-        starts += np.arange(len(starts))
-        portion = padded[start : start + starts[-1] + order]
-        encoded = pa.array(window_hashes(portion, order).take(starts)).dictionary_encode()
-        at_position = encoded.indices.to_numpy().astype(np.intp)
-        examples = np.empty(len(encoded.dictionary), np.intp)
-        examples[at_position] = starts
-        yield _Grams(sliding_window_view(portion, order)[examples], at_position, text_positions)
-
-
-def code_lengths(texts: pa.Array, models: Sequence[CharacterModel], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bits that each text costs under each model, and the number of characters that they pay for."""
-    bits = np.zeros((len(texts), len(models)))
-    lengths = np.zeros(len(texts), np.int64)
-    for grams in _grams(texts, order):
-        lengths += grams.text_positions
-        present = np.flatnonzero(grams.text_positions)
-        starts = borders_of(grams.text_positions)[present]
+class _Characters:
+    """The characters of some texts as the models read them. Spaces stand in for the context before a text's first."""
+
+    def __init__(self, texts: pa.Array, order: int) -> None:
+        lowered = [f"{text} " for text in pc.utf8_lower(texts).to_pylist()]
+        points = np.frombuffer("".join(lowered).encode("utf-32-le"), "<u4")
+        in_word = _is_word_character().take(points)
+        kept = in_word | np.roll(in_word, 1)
+        self.order = order
+        self.borders = borders_of(np.add.reduceat(kept, borders_of(list(map(len, lowered)))[:-1], dtype=np.int32))
+        before_texts = np.repeat(self.borders[:-1], order - 1)
+        self._padded = np.insert(np.where(in_word, points, _SPACE)[kept], before_texts, _SPACE)
+
+    def grams(self) -> Iterator[_Grams]:
+        """All n-grams, in portions of bounded size."""
+        for first in range(0, self.borders[-1], _POSITIONS_AT_ONCE):
+            per_text = np.diff(np.clip(self.borders, first, first + _POSITIONS_AT_ONCE))
+            starts = np.repeat(np.arange(len(per_text)) * (self.order - 1), per_text)
+            starts += np.arange(len(starts))
+            portion = self._padded[first : first + starts[-1] + self.order]
+            encoded = pa.array(window_hashes(portion, self.order).take(starts)).dictionary_encode()
+            at_position = encoded.indices.to_numpy().astype(np.intp)
+            examples = np.empty(len(encoded.dictionary), np.intp)
+            examples[at_position] = starts
+            yield _Grams(first, sliding_window_view(portion, self.order)[examples], at_position)
+
+
+class PassageCosts(NamedTuple):
+    """Texts cut into consecutive passages of nearly equal length; a text without words is one empty passage."""
+
+    firsts: np.ndarray  # The first passage of each text.
+    lengths: np.ndarray  # The characters of each passage.
+    bits: np.ndarray  # What each passage costs under each model.
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self.firsts)
+
+
+def passage_costs(texts: pa.Array, models: Sequence[CharacterModel], order: int) -> PassageCosts:
+    """The code lengths of whole texts. Contexts reach across passages, so those of a text add up to its own."""
+    characters = _Characters(texts, order)
+    text_lengths = np.diff(characters.borders)
+    n_passages = text_lengths // _PASSAGE_CHARACTERS + 1
+    text, place = spread_out(n_passages)
+    borders = np.append(0, characters.borders[text] + text_lengths[text] * (place + 1) // n_passages[text])
+
+    bits = np.zeros((len(text), len(models)))
+    for grams in characters.grams():
+        inside = np.clip(borders - grams.first_position, 0, len(grams.at_position))
+        present = np.flatnonzero(np.diff(inside))
         levels = [[np.unique(keys, return_inverse=True) for keys in level] for level in grams.hashes()]
         for column, model in enumerate(models):
             probability = np.full(len(grams.distinct), _UNSEEN_CHARACTER)
             for (contexts, context_of), (suffixes, suffix_of) in levels:
                 probability *= model.backoffs.get(contexts, 1.0)[context_of]
                 probability += model.shares.get(suffixes, 0.0)[suffix_of]
-            bits[present, column] -= np.add.reduceat(np.log2(probability).take(grams.at_position), starts)
-    return bits, lengths
+            bits[present, column] -= np.add.reduceat(np.log2(probability).take(grams.at_position), inside[present])
+    return PassageCosts(borders_of(n_passages)[:-1], np.diff(borders), bits)
 
 
 def _occurrences(language: pa.Scalar, texts: pa.Array, order: int) -> Iterator[pa.RecordBatch]:
     """Each n-gram of each length, once for every n-gram that extends it to the left."""
-    for grams in _grams(texts, order):
+    for grams in _Characters(texts, order).grams():
         counts = np.bincount(grams.at_position)
         levels = grams.hashes()
         for length, (context, gram) in enumerate(levels, 1):

@@ -10,18 +10,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.llm.batches import over_texts, rows_as_lists
+from careatlas.llm.batches import borders_of, list_array, lists_as_rows, over_texts, rows_as_lists
 from careatlas.llm.fitting import Calibration, bounded_sample
-from careatlas.llm.kneser_ney import CharacterModel, code_lengths, fit_character_models
+from careatlas.llm.kneser_ney import CharacterModel, PassageCosts, fit_character_models, passage_costs
 from careatlas.session import materialized
 
 UNDETERMINED = "und"
-# Low, because a text that quotes another known language at length fits its own badly and should still stay.
-MIN_CONFIDENCE = 0.005
+MIN_FAMILIARITY = 0.02
 
 _CALIBRATE_ON_EVERY = 5
 # A text is judged as if it went on for so many typical characters, since a few words say little about their fit.
-_BENEFIT_OF_DOUBT = 40
+_BENEFIT_OF_DOUBT = 100
 # Until texts say otherwise, the odds are even at two bits per character above what is typical of a language.
 _UNCALIBRATED = Calibration(intercept=6.0, slopes=(-3.0,))
 _UNCALIBRATED_ENTROPY = 4.0
@@ -31,44 +30,57 @@ _UNCALIBRATED_ENTROPY = 4.0
 class LanguageIdentifier:
     """One character model per language, with the cross-entropy that is typical of that language's own texts.
 
-    ``familiarity`` turns the excess over that into the probability that a text is in a known language at all.
+    ``calibration`` turns the excess over that into the probability that a text is in known languages at all.
     """
 
     order: int
     models: dict[str, CharacterModel]
     typical_entropy: np.ndarray
-    familiarity: Calibration = _UNCALIBRATED
+    calibration: Calibration = _UNCALIBRATED
 
-    def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character of each text under each model, and each text's number of characters."""
-        bits, lengths = code_lengths(texts, list(self.models.values()), self.order)
-        return bits / np.maximum(lengths, 1)[:, None], lengths
+    def costs(self, texts: pa.Array) -> PassageCosts:
+        return passage_costs(texts, list(self.models.values()), self.order)
 
-    def excess(self, entropies: np.ndarray, lengths: np.ndarray, language: np.ndarray) -> np.ndarray:
-        """By how much each text fits the given ``language`` worse than is typical of it."""
-        above = entropies[np.arange(len(lengths)), language] - self.typical_entropy[language]
-        return above * lengths / (lengths + _BENEFIT_OF_DOUBT)
+    def excess(self, costs: PassageCosts) -> np.ndarray:
+        """The bits per character by which each text fits worse than is typical.
+
+        Each passage may be in another language, so that quoting one known language in another raises no doubt.
+        """
+        above = (costs.bits - np.outer(costs.lengths, self.typical_entropy)).min(axis=1)
+        return costs.per_text(above) / (costs.per_text(costs.lengths) + _BENEFIT_OF_DOUBT)
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         names = np.full(len(texts), UNDETERMINED, object)
-        scores, lowest = np.zeros(len(texts)), np.full(len(texts), np.nan)
+        shares, familiarity, lowest = np.zeros(len(texts)), np.zeros(len(texts)), np.full(len(texts), np.nan)
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self.models and lettered.any():
-            entropies, lengths = self.entropies(texts.filter(lettered))
+            costs = self.costs(texts.filter(lettered))
+            entropies = _entropies(costs)
             best = entropies.argmin(axis=1)
             names[lettered], lowest[lettered] = np.array(list(self.models), object)[best], entropies.min(axis=1)
-            likelihoods = np.exp2((lowest[lettered, None] - entropies) * lengths[:, None])
-            familiar = self.familiarity.probability([self.excess(entropies, lengths, best)])
-            scores[lettered] = familiar / likelihoods.sum(axis=1)
-        columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(lowest, mask=np.isnan(lowest))]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "cross_entropy"])
+            shares[lettered] = _language_shares(costs)[np.arange(len(best)), best]
+            familiarity[lettered] = self.calibration.probability([self.excess(costs)])
+        columns = [pa.array(names, pa.string()), shares * familiarity, pa.array(lowest, from_pandas=True), familiarity]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "cross_entropy", "familiarity"])
+
+
+def _entropies(costs: PassageCosts) -> np.ndarray:
+    """Bits per character of each text under each model."""
+    return costs.per_text(costs.bits) / np.maximum(costs.per_text(costs.lengths), 1)[:, None]
+
+
+def _language_shares(costs: PassageCosts) -> np.ndarray:
+    """The share of each text that is in each language, by the likelihoods of its passages."""
+    likelihoods = np.exp2(costs.bits.min(axis=1, keepdims=True) - costs.bits)
+    shares = costs.per_text(likelihoods / likelihoods.sum(axis=1, keepdims=True))
+    return shares / shares.sum(axis=1, keepdims=True)
 
 
 def fit_language_identifier(labelled: DataFrame, order: int = 5, sample_bytes: int = 1_500_000) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of whole, different texts: ``sample_bytes`` per language, plus one text.
 
     Rows without a language or a text teach nothing. Every fifth sampled text is kept out of the models and
-    calibrates the confidence instead.
+    calibrates the rejection instead.
     """
     size = F.octet_length("text")
     usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(size > 0)
@@ -80,55 +92,61 @@ def fit_language_identifier(labelled: DataFrame, order: int = 5, sample_bytes: i
 
 
 def _calibrated(identifier: LanguageIdentifier, unseen: DataFrame) -> LanguageIdentifier:
-    """Each text shows a known language under its own model, and an unknown one under the best of the others."""
+    """Each text shows how a known language fits, and, with its own model left out, how an unknown one does."""
     shared = unseen.sparkSession.sparkContext.broadcast(identifier)
 
-    def measure(texts: pa.Array) -> pa.StructArray:
-        entropies, lengths = shared.value.entropies(texts)
-        return pa.StructArray.from_arrays([rows_as_lists(entropies), lengths], ["entropies", "length"])
+    def measure(texts: pa.Array) -> pa.ListArray:
+        costs = shared.value.costs(texts)
+        passages = pa.StructArray.from_arrays([costs.lengths, rows_as_lists(costs.bits)], ["length", "bits"])
+        return list_array(passages, np.append(costs.firsts, len(passages)))
 
-    fits = unseen.select("lang", "draw", over_texts(measure, "entropies array<double>, length long").alias("fit"))
-    measured = [row for row in sorted(fits.collect()) if row.fit.length]
-    if not measured:
+    measures = over_texts(measure, "array<struct<length: long, bits: array<double>>>").alias("passages")
+    measured = unseen.where(F.col("text").rlike(r"\p{L}")).select("lang", "draw", measures).toArrow()
+    if not len(measured):
         return identifier
 
     languages = list(identifier.models)
-    own = np.array([languages.index(row.lang) for row in measured])
-    entropies, lengths = (np.array([row.fit[name] for row in measured]) for name in ("entropies", "length"))
-    typical = identifier.typical_entropy.copy()
+    measured = measured.sort_by([("lang", "ascending"), ("draw", "ascending")])
+    own = pc.index_in(measured["lang"], pa.array(languages)).to_numpy()
+    n_passages = pc.list_value_length(measured["passages"]).to_numpy()
+    lengths, bits = pc.list_flatten(measured["passages"]).flatten()
+    known = PassageCosts(borders_of(n_passages)[:-1], lengths.to_numpy(), lists_as_rows(bits, len(languages)))
+
+    entropies, typical = _entropies(known), identifier.typical_entropy.copy()
     for language in np.unique(own):
         typical[language] = np.median(entropies[own == language, language])
     identifier = replace(identifier, typical_entropy=typical)
     if len(languages) == 1:
         return identifier
 
-    impostor = np.where(np.arange(len(languages)) == own[:, None], np.inf, entropies).argmin(axis=1)
-    excess = np.concatenate([identifier.excess(entropies, lengths, language) for language in (own, impostor)])
-    return replace(identifier, familiarity=_UNCALIBRATED.refitted([excess], np.repeat([1, 0], len(own))))
+    is_own_model = np.repeat(own, n_passages)[:, None] == np.arange(len(languages))
+    unknown = known._replace(bits=np.where(is_own_model, np.inf, known.bits))
+    excess = np.concatenate([identifier.excess(known), identifier.excess(unknown)])
+    return replace(identifier, calibration=_UNCALIBRATED.refitted([excess], np.repeat([1, 0], len(own))))
 
 
 def _language_of_text(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
     shared = spark.sparkContext.broadcast(identifier)
-    fields = "lang_pred string, score double, cross_entropy double"
+    fields = "lang_pred string, score double, cross_entropy double, familiarity double"
     return over_texts(lambda texts: shared.value.identify(texts), fields)
 
 
 def identify_languages(
-    documents: DataFrame, identifier: LanguageIdentifier, min_confidence: float = MIN_CONFIDENCE
+    documents: DataFrame, identifier: LanguageIdentifier, min_familiarity: float = MIN_FAMILIARITY
 ) -> DataFrame:
-    """``(doc_id, lang_pred, score, cross_entropy, rejected)`` for every row, from its whole ``text`` alone.
+    """``(doc_id, lang_pred, score, cross_entropy, familiarity, rejected)`` per row, from its whole ``text`` alone.
 
-    ``lang_pred`` is the best fitting language, of equals the first by name. ``score`` is the confidence in it: the
-    probability that the text is in a known language, times that language's share of the likelihood. Below
-    ``min_confidence`` the text is ``rejected``. A text that is null or has no letter is ``und`` with score 0, and so
+    ``lang_pred`` is the best fitting language, of equals the first by name. ``familiarity`` is the probability that the
+    text is in known languages, and below ``min_familiarity`` it is ``rejected``. ``score`` is that probability times
+    the share of the text that is in ``lang_pred``. A text that is null or has no letter is ``und`` with score 0, and so
     is every text if no language was learned. Repeated rows and rows without an id are treated like any other.
     """
     found = documents.select("doc_id", _language_of_text(documents.sparkSession, identifier).alias("found"))
-    return found.select("doc_id", "found.*", (F.col("found.score") < min_confidence).alias("rejected"))
+    return found.select("doc_id", "found.*", (F.col("found.familiarity") < min_familiarity).alias("rejected"))
 
 
 def drop_unidentified(
-    documents: DataFrame, identifier: LanguageIdentifier, min_confidence: float = MIN_CONFIDENCE
+    documents: DataFrame, identifier: LanguageIdentifier, min_familiarity: float = MIN_FAMILIARITY
 ) -> DataFrame:
     """The rows that ``identify_languages`` does not reject, without a shuffle."""
-    return documents.where(_language_of_text(documents.sparkSession, identifier)["score"] >= min_confidence)
+    return documents.where(_language_of_text(documents.sparkSession, identifier)["familiarity"] >= min_familiarity)

@@ -100,4 +100,5 @@ def test_the_digests_of_the_sample(spark, sample_dir, by_ranks):
 
     found = queries.token_digests(spark, sample_dir)
     assert "Exchange" not in plan_of(found)
-    assert bag(found) == bag(digests(*row) for row in tuples(read_input(spark, sample_dir, "documents"), "doc_id", "text"))
+    documents = tuples(read_input(spark, sample_dir, "documents"), "doc_id", "text")
+    assert bag(found) == bag(digests(*row) for row in documents)

@@ -19,6 +19,7 @@ from tests.support import bag, plan_of, tuples
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
+SHARED_ENDING = ChatTemplate("<|go|>", (Marks("user", "<|u|>", "<|end|>"), Marks("assistant", "<|a|>", "<|end|>")))
 
 
 def test_all_branches_are_ranked_as_by_walking_up_from_every_leaf(spark, as_if_large):
@@ -59,10 +60,7 @@ def test_the_best_branch_of_each_odd_tree_is_formatted(spark):
     ]
 
 
-@pytest.mark.parametrize(
-    "template",
-    [ChatTemplate(), ChatTemplate("<|go|>", (Marks("user", "<|u|>", "<|end|>"), Marks("assistant", "<|a|>", "<|end|>")))],
-)
+@pytest.mark.parametrize("template", [ChatTemplate(), SHARED_ENDING])
 def test_any_turns_survive_formatting(spark, template):
     generator = random.Random(0)
     pieces = [*template.control_strings, *"<[]>\\\\/s\n $1é\N{GRINNING FACE}", "/s>", "INST]", "|end|>", "<\\"]

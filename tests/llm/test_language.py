@@ -47,11 +47,11 @@ def test_code_lengths_are_those_of_interpolated_kneser_ney(spark, monkeypatch, o
     training = {"a": ["The cat sat on the mat.", "That hat, the 2 cats!"], "b": ["Été à Sète", "tête-à-tête", "?"]}
     rows = [(language, text) for language, texts in training.items() for text in texts]
     models = kneser_ney.fit_character_models(literal_table(spark, rows, "lang string, text string"), order)
-    texts = ["", "the CAT", "...", "tête 42 ζω", "a", "that mat " * 9]
+    texts = ["", "the CAT", "...", "tête 42 ζω", "a", "that mat " * 40, ""]
     monkeypatch.setattr(kneser_ney, "_POSITIONS_AT_ONCE", 7)
-    bits, lengths = kneser_ney.code_lengths(pa.array(texts), list(models.values()), order)
-    assert lengths.tolist() == [len(grams_of(text, order)) for text in texts]
-    for found, text in zip(bits, texts):
+    costs = kneser_ney.passage_costs(pa.array(texts), list(models.values()), order)
+    assert costs.per_text(costs.lengths).tolist() == [len(grams_of(text, order)) for text in texts]
+    for found, text in zip(costs.per_text(costs.bits), texts):
         assert found == pytest.approx([textbook_bits(lessons, text, order) for lessons in training.values()], rel=1e-5)
 
 
@@ -83,11 +83,11 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark, sample_
     assert plan_of(kept).count("ArrowEvalPython") == 1
 
 
-def test_the_whole_text_decides_not_its_beginning(spark, sample_dir, identifier):
+def test_a_text_in_two_known_languages_gets_the_main_one_and_stays(spark, sample_dir, identifier):
     documents = read_input(spark, sample_dir, "documents").where("n_chars BETWEEN 2000 AND 3000")
     german, spanish = (documents.where(F.col("lang") == lang).first().text for lang in ("de", "es"))
-    found = identify_languages(documents_of(spark, [(1, german * 50 + spanish * 500)]), identifier)
-    assert tuples(found, "lang_pred") == [("es",)]
+    found = identify_languages(documents_of(spark, [(1, german[:2000] * 200 + spanish[:2000] * 300)]), identifier)
+    assert tuples(found, "lang_pred", "score", "rejected") == [("es", pytest.approx(0.6, abs=0.05), False)]
 
 
 def test_ties_go_to_the_first_language_and_unusable_rows_teach_nothing(spark):
@@ -100,7 +100,8 @@ def test_ties_go_to_the_first_language_and_unusable_rows_teach_nothing(spark):
 
 def test_without_lessons_every_text_is_undetermined(spark):
     identifier = fit_language_identifier(literal_table(spark, [], "lang string, text string"))
-    assert tuples(identify_languages(documents_of(spark, [(1, "word")]), identifier)) == [(1, "und", 0.0, None, True)]
+    found = identify_languages(documents_of(spark, [(1, "word")]), identifier)
+    assert tuples(found) == [(1, "und", 0.0, None, 0.0, True)]
     assert identify_languages(documents_of(spark, []), identifier).isEmpty()
 
 

@@ -53,7 +53,8 @@ def test_many_tiles_with_ties_and_a_third_of_equal_vectors(spark):
 
 def test_scores_beyond_double_precision_are_exact(spark):
     rows = [(0, [3_000_000_001, 1]), (1, [3_000_000_001, 1]), (2, [3_000_000_001, 2]), (3, [-5, 0])]
-    assert bag(top_inner_products(vectors_of(spark, rows), vectors_of(spark, rows), 2)) == bag(brute_force(rows, rows, 2))
+    vectors = vectors_of(spark, rows)
+    assert bag(top_inner_products(vectors, vectors, 2)) == bag(brute_force(rows, rows, 2))
 
 
 def test_odd_vectors_take_no_part_and_fewer_candidates_are_all_given(spark):
