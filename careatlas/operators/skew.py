@@ -25,6 +25,7 @@ MAX_HOT_KEYS = 1000
 _SAMPLED_PER_HOT_KEY = 100
 _MIN_SLICES = 8
 _FILTER_WORDS = 2**20
+_ROW_GROUP_BYTES = 128 * 1024**2
 _SLICE = "_slice"
 _KEY_HASH = "_key_hash"
 
@@ -35,10 +36,13 @@ _OTHER_KEYS = object()
 ANY_KEY_HOT: HotKeys = {_OTHER_KEYS: _MIN_SLICES}
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate says that one task could take all of ``rows`` with ease."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= int(rows.sparkSession.conf.get(*SMALL_TABLE_BYTES))
+    return _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(*SMALL_TABLE_BYTES))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -121,9 +125,24 @@ def spread_join(
     return dealt.join(copied, [*keys, _SLICE], how).drop(_SLICE)
 
 
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``spread_join`` for keys of any number and type, which are hot as a whole."""
+    hashed = [side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (left, right)]
+    return spread_join(*hashed, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a stored table with few rows per key: broadcast if it is small, else with the hot keys spread."""
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hashed = [side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, lookup)]
-    return spread_join(*hashed, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    return balanced_join(rows, lookup, keys, how)
+
+
+def for_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a scan out before costly work on its rows, if its few files may each be a single row group.
+
+    That only happens below one row group per core, so a large table is never shuffled for this.
+    """
+    cores, n_files = rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles())
+    is_coarse = n_files < cores and not is_small(rows) and _estimated_bytes(rows) <= n_files * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_coarse else rows

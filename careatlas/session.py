@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
@@ -25,6 +26,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # What a failing Spark action raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+_SHIPPING = threading.Lock()
+
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs the next step a shuffle.
@@ -89,16 +92,20 @@ def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that their Python tasks can import it."""
     package = Path(__file__).parent
     name = f"{package.name}-modules.zip"
-    # A package that is no folder came in an archive, which ``spark-submit`` has already sent.
-    if not package.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
-        return
+    with _SHIPPING:
+        # A package that is no folder came in an archive, which ``spark-submit`` has already sent.
+        if package.is_dir() and not any(path.endswith(name) for path in spark.sparkContext.listFiles):
+            target = Location(spark, scratch_folder(spark, "code")) / name
+            target.create(_zipped(package))
+            spark.sparkContext.addPyFile(target.path)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    target = Location(spark, scratch_folder(spark, "code")) / name
-    target.create(content.getvalue())
-    spark.sparkContext.addPyFile(target.path)
+    return content.getvalue()
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

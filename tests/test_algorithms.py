@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from careatlas.operators import graphs, spatial
 from careatlas.operators.listings import MAX_SHALLOW_OFFSET, Page, page_of
 from careatlas.operators.ordering import with_previous
-from careatlas.operators.skew import ANY_KEY_HOT, hot_keys, lookup_join, probably_among, spread_join
+from careatlas.operators.skew import ANY_KEY_HOT, for_all_cores, hot_keys, lookup_join, probably_among, spread_join
+from careatlas.session import materialized
 from careatlas.sources.tables import literal_table
 from tests.support import bag, session_conf, tuples
 
@@ -46,6 +47,13 @@ def test_a_spread_join_leaves_no_task_with_a_whole_hot_key(spark, skewed, as_if_
     assert max(sizes)[0] < 3000 / 8
 
 
+def test_only_a_table_in_too_few_files_is_dealt_out_to_the_cores(spark, as_if_large):
+    cores = spark.sparkContext.defaultParallelism
+    one_file, enough_files = (materialized(spark.range(100, numPartitions=count)) for count in (1, cores))
+    assert for_all_cores(one_file).select(F.spark_partition_id()).distinct().count() == cores
+    assert for_all_cores(enough_files) is enough_files
+
+
 def test_previous_values_cross_block_borders(spark, either_size):
     generator = random.Random(0)
     rows = [(generator.choice("aaaabc"), time, time if generator.random() < 0.03 else None) for time in range(900)]
