@@ -58,10 +58,7 @@ def embedding_components(
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
-    usable = rows.dropna().where(is_finite_vector("embedding") & F.exists("embedding", lambda x: x != 0))
-    vectors = usable.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("vector"))
-    vectors = materialized(vectors.withColumn("digest", F.unhex(F.sha2(F.to_json("vector"), 256))))
+    vectors = materialized(_usable_vectors(embeddings).withColumn("digest", F.unhex(F.sha2(F.to_json("vector"), 256))))
     summary = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     distinct = materialized(vectors.groupBy("digest").agg(*summary).select("digest", "vec_id", "copies", "vector.*"))
 
@@ -74,7 +71,7 @@ def embedding_components(
     )
 
     by_id = lookup_join(vectors.select("vec_id", "digest"), materialized(outcomes.where("n_links > 0")), ["digest"])
-    return rows.join(by_id, "vec_id", "left").selectExpr(
+    return embeddings.select(F.col("vec_id").cast("long")).join(by_id, "vec_id", "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(component_id, vec_id) AS component_id",
@@ -82,6 +79,50 @@ def embedding_components(
     )
 
 
+def link_recall(embeddings: DataFrame, components: DataFrame, threshold: float, every: int = 50) -> float | None:
+    """The share of their true links that ``components`` counts for the vectors whose id is divisible by ``every``.
+
+    The true links come from comparing those vectors with all others of their label, tile by tile. ``None`` without any.
+    """
+    vectors = materialized(_usable_vectors(embeddings).select("vec_id", "vector.*"))
+    is_tested = F.col("vec_id") % every == 0
+    sizes = {"tested_blocks": F.count_if(is_tested), "all_blocks": F.count("*")}
+    blocks = vectors.groupBy("label").agg(*(F.ceil(n / _TRIAL_VECTORS).alias(name) for name, n in sizes.items()))
+    sized = lookup_join(vectors, materialized(blocks.where("tested_blocks > 0")), ["label"])
+
+    def count_links(tested: pa.Table, others: pa.Table) -> pa.Table:
+        ids, units = _ids_and_units(tested, others)
+        n = len(tested)
+        return pa.table({"n_links": [np.sum((units[:n] @ units[n:].T >= threshold) & (ids[:n, None] != ids[n:]))]})
+
+    true_counts = compare_in_tiles(
+        sized.where(is_tested),
+        sized,
+        count_links,
+        "n_links long",
+        key="vec_id",
+        left_blocks=F.col("tested_blocks"),
+        right_blocks=F.col("all_blocks"),
+        group=["label"],
+    )
+    found_counts = components.where(is_tested).distinct()
+    found, true = (counts.agg(F.sum("n_links")).first()[0] for counts in (found_counts, true_counts))
+    return found / true if true else None
+
+
+def _usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """``(vec_id, vector)`` for the ids that can link, the vector being their ``(label, embedding)``."""
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding").dropna()
+    usable = rows.where(is_finite_vector("embedding") & F.exists("embedding", lambda x: x != 0))
+    return usable.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("vector"))
+
+
+def _ids_and_units(*sides: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and unit vectors of a tile, one side after the other."""
+    ids, vectors = pa.concat_tables([side.select(["vec_id", "embedding"]) for side in sides]).columns
+    return ids.to_numpy(), unit_vectors(lists_as_rows(vectors, pc.max(pc.list_value_length(vectors)).as_py()))
+
+
 def _crowd_centres(units: np.ndarray, cosine: float) -> np.ndarray:
     """The centres of the balls of that angular radius which hold several of these randomly drawn vectors."""
     near = units @ units.T >= cosine
@@ -176,9 +217,8 @@ def _verify_tile(visitors: pa.Table, residents: pa.Table, threshold: float) -> p
     """A pair is verified only where the smaller id visits the greater, so that it is counted once."""
     if not len(visitors) or not len(residents):
         return _FINDINGS.empty_table()
-    both = pa.concat_tables([side.select(["vec_id", "copies", "embedding"]) for side in (visitors, residents)])
-    ids, copies = both["vec_id"].to_numpy(), both["copies"].to_numpy()
-    units = unit_vectors(lists_as_rows(both["embedding"], pc.max(pc.list_value_length(both["embedding"])).as_py()))
+    ids, units = _ids_and_units(visitors, residents)
+    copies = np.concatenate([side["copies"].to_numpy() for side in (visitors, residents)])
     visits = visitors["cells"].combine_chunks()
     visited, visitor = visits.flatten().to_numpy(), visits.value_parent_indices().to_numpy()
     homes = residents["cell"].to_numpy()

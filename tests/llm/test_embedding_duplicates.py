@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from careatlas.llm.embedding_duplicates import IndexSettings, embedding_components
+from careatlas.llm.embedding_duplicates import IndexSettings, embedding_components, link_recall
 from careatlas.llm.multi_index import MultiIndex, unit_vectors
 from careatlas.sources.tables import literal_table
 from tests.llm.support import cluttered, least_reachable
@@ -64,6 +64,17 @@ def test_recall_among_pairs_just_above_the_threshold_and_no_link_just_below(spar
     assert found.sum() >= 0.97 * expected.sum()
 
 
+def test_the_recall_of_a_hasty_search_is_measured_against_all_pairs(spark):
+    generator = np.random.default_rng(0)
+    originals = random_units(generator, 1200)
+    vectors, labels = np.vstack([originals, neighbours(generator, originals, 0.94)]), np.zeros(2400, int)
+    embeddings = embeddings_of(spark, zip(range(2400), vectors.tolist(), labels.tolist()))
+    found = embedding_components(embeddings, THRESHOLD, IndexSettings(recall=0.5))
+    n_found = sum(n_links for key, n_links, _, _ in tuples(found) if key % 3 == 0)
+    expected = n_found / true_links(vectors, labels)[::3].sum()
+    assert 0.45 < link_recall(embeddings, found, THRESHOLD, every=3) == expected < 0.8
+
+
 def test_crowds_copies_and_chains_in_small_tiles_are_counted_exactly(spark, as_if_large):
     generator = np.random.default_rng(0)
     centre, *others = random_units(generator, 60, 15)
