@@ -8,26 +8,31 @@ one passes the duplicate filter. Their operators state all other cases.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.llm.language import drop_unidentified, fit_language_identifier
 from careatlas.llm.near_duplicates import drop_near_duplicates
-from careatlas.llm.packing import pack_pieces
+from careatlas.llm.packing import assemble_sequences, pack_pieces
 from careatlas.llm.queries import SEQUENCE_TOKENS, training_pieces
 from careatlas.llm.toxicity import drop_toxic, fit_toxicity_model
-from careatlas.session import materialized
+from careatlas.operators.skew import for_all_cores
+from careatlas.session import build_session, materialized
+from careatlas.sources.storage import save_table
 from careatlas.sources.tables import read_input
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the abuse grammar, fitted to the ``labels`` table, does not reject."""
-    return drop_toxic(docs, fit_toxicity_model(docs, read_input(spark, sf_dir, "labels")))
+    return drop_toxic(for_all_cores(docs), fit_toxicity_model(docs, read_input(spark, sf_dir, "labels")))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose text is in one of the languages that the ``lang`` of these documents teaches."""
-    return drop_unidentified(docs, fit_language_identifier(docs))
+    return drop_unidentified(for_all_cores(docs), fit_language_identifier(docs))
 
 
 def filter_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets a new version of the table of sequences")
+    args = parser.parse_args(argv)
+    save_table(assemble_sequences(run(build_session("corpus pipeline"), args.tables)), args.output)
+
+
+if __name__ == "__main__":
+    main()
