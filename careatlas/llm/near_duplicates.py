@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from careatlas.llm.bag_minhash import Bags
 from careatlas.llm.batches import over_texts, readable_text, rows_as_lists
 from careatlas.llm.tiles import block_of, compare_in_tiles, every_block, first_linked, least_members
-from careatlas.operators.skew import broadcast_if_small, lookup_join
+from careatlas.operators.skew import broadcast_if_small, for_all_cores, lookup_join
 from careatlas.session import materialized
 
 # A text weighs at least so many shingles, which bounds the number of texts in a block.
@@ -57,7 +57,8 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     link with nothing and are counted in one kept row without a class.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    sketches = materialized(texts.select("doc_id", _sketch(likeness).alias("sketch")).select("doc_id", "sketch.*"))
+    sketched = for_all_cores(texts).withColumn("sketch", _sketch(likeness))
+    sketches = materialized(sketched.select("doc_id", "sketch.*"))
     shared = [F.first(name).alias(name) for name in ("weight", "buckets")]
     by_digest = sketches.dropna(subset="doc_id").groupBy("digest")
     bags = materialized(by_digest.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *shared))

@@ -16,6 +16,7 @@ from careatlas.llm.reply_trees import as_reply_chains
 from careatlas.llm.sharding import assign_shards
 from careatlas.llm.top_k import quantized, top_inner_products
 from careatlas.llm.toxicity import fit_toxicity_model, score_toxicity
+from careatlas.operators.skew import for_all_cores
 from careatlas.sources.tables import read_input
 
 SEQUENCE_TOKENS = 1024
@@ -29,7 +30,7 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them so that the rest shows the accuracy."""
     documents, held_out = read_input(spark, data_dir, "documents"), _in_fold(2, 4)
-    found = identify_languages(documents, fit_language_identifier(documents.where(~held_out)))
+    found = identify_languages(for_all_cores(documents), fit_language_identifier(documents.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
 
 
@@ -73,7 +74,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_input(spark, data_dir, "documents"), _in_fold(1, 3)
     model = fit_toxicity_model(documents, read_input(spark, data_dir, "labels").where(~held_out))
     predicted = F.col("rejected").cast("int").alias("predicted")
-    scored = score_toxicity(documents, model)
+    scored = score_toxicity(for_all_cores(documents), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence", "worst_clause")
 
 
@@ -98,13 +99,13 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences and notices in every document."""
-    return scan_licenses(read_input(spark, data_dir, "documents"))
+    return scan_licenses(for_all_cores(read_input(spark, data_dir, "documents")))
 
 
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The token ids of ``documents`` in pieces that fit a training sequence."""
     vocabulary = Vocabulary.load("byte_bpe_50k.json", tokenizer_dir)
-    return cut_into_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return cut_into_pieces(for_all_cores(documents), vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from careatlas.session import materialized
+from careatlas.sources.storage import load_table
 from careatlas.sources.tables import literal_table, read_input
 from tests.llm.support import cluttered
 from tests.support import tuples
@@ -58,3 +59,6 @@ def test_the_whole_run_on_tiny_tables(spark, tmp_path, texts):
     literal_table(spark, rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     literal_table(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "length") == [(0, 4)][: len(texts)]
+
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences"])
+    assert tuples(load_table(spark, f"{tmp_path}/sequences"), "documents") == [([(0, 4, 0)],)][: len(texts)]
