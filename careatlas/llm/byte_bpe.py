@@ -30,7 +30,7 @@ BYTE_OF_CHARACTER = {character: byte for byte, character in CHARACTER_OF_BYTE.it
 _STARTS_NO_SPACE = ~np.isin(np.arange(256), [chr(point).encode()[0] for point in range(0x3001) if chr(point).isspace()])
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
-_CACHED_BYTES, _CACHE_ENTRY_BYTES = 96 << 20, 130
+_CACHED_BYTES, _CACHE_ENTRY_BYTES = 48 << 20, 130
 _WORDS_PER_RUN = 48
 _ID = np.dtype("<i4")
 
@@ -183,12 +183,13 @@ class Codec:
         starts, ends = characters_begun.take(token_borders[:-1]) - 1, characters_begun.take(token_borders[1:] - 1)
         return starts - before_text, ends - before_text
 
-    def decode(self, id_lists: pa.ListArray) -> list[bytes]:
+    def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list's tokens, joined before any is read as text, since tokens split characters."""
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         is_known = (ids >= 0) & (ids < self._unknown_id)
         data, borders = _buffers(self._token_bytes.take(np.where(is_known, ids, self._unknown_id)))
         list_borders = borders_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-        return _strings(pa.large_binary(), data, borders[list_borders]).to_pylist()
+        return _strings(pa.large_binary(), data, borders[list_borders]).cast(pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -198,21 +199,25 @@ def codec_of(vocabulary: Vocabulary) -> Codec:
     return Codec(vocabulary)
 
 
-def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_documents(documents: DataFrame, vocabulary: Vocabulary, decode_again: bool = False) -> DataFrame:
     """``(doc_id, ids, starts, ends)`` for every row, from its whole ``text`` and without a shuffle.
 
     Token ``i`` covers the code points from ``starts[i]`` up to ``ends[i]``. A null or empty text has no tokens.
-    Repeated rows and rows without an id are treated like any other.
+    Repeated rows and rows without an id are treated like any other. ``decode_again`` adds the bytes that the ids
+    stand for as ``decoded``, without the second Python worker per task that the function of that name would take.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    fields = dict.fromkeys(("ids", "starts", "ends"), "array<int>") | ({"decoded": "binary"} if decode_again else {})
 
     def encode(texts: pa.Array) -> pa.StructArray:
         codec = codec_of(shared.value)
         ids, borders = codec.encode(texts)
         columns = [list_array(values, borders) for values in (ids, *codec.offsets(texts, ids, borders))]
-        return pa.StructArray.from_arrays(columns, ["ids", "starts", "ends"])
+        if decode_again:
+            columns.append(codec.decode(columns[0]))
+        return pa.StructArray.from_arrays(columns, list(fields))
 
-    tokens = over_texts(encode, "ids array<int>, starts array<int>, ends array<int>")
+    tokens = over_texts(encode, ", ".join(map(" ".join, fields.items())))
     return documents.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
 
@@ -233,7 +238,7 @@ def decoded(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
     fields = pa.struct({"head": pa.binary(), "text": pa.string(), "tail": pa.binary()})
 
     def decode(id_lists: pa.ListArray) -> pa.StructArray:
-        return pa.array(list(map(_whole_characters, codec_of(shared.value).decode(id_lists))), fields)
+        return pa.array(list(map(_whole_characters, codec_of(shared.value).decode(id_lists).to_pylist())), fields)
 
     def row_bytes(id_lists: pa.ListArray) -> pa.Array:
         return pc.multiply(pc.list_value_length(id_lists).fill_null(0).cast("int64"), _ID.itemsize)

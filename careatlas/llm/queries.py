@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.llm.byte_bpe import Vocabulary, decoded, encode_documents
+from careatlas.llm.byte_bpe import Vocabulary, encode_documents
 from careatlas.llm.chat import ChatTemplate, format_reply_trees
 from careatlas.llm.embedding_duplicates import embedding_components
 from careatlas.llm.language import fit_language_identifier, identify_languages
@@ -86,14 +86,13 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str, threshold: flo
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, digests of its token ids and of the bytes that they decode to, and the characters they cover."""
     vocabulary = Vocabulary.load("byte_bpe_50k.tiktoken", tokenizer_dir)
-    encoded = encode_documents(read_input(spark, data_dir, "documents"), vocabulary)
-    covered = F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("covered_chars")
-    return encoded.select("doc_id", "ids", covered, decoded("ids", vocabulary).alias("back")).selectExpr(
+    documents = for_all_cores(read_input(spark, data_dir, "documents"))
+    return encode_documents(documents, vocabulary, decode_again=True).selectExpr(
         "doc_id",
         "CAST(size(ids) AS LONG) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
-        "sha2(concat(back.head, CAST(back.text AS BINARY), back.tail), 256) AS decoded_sha256",
-        "covered_chars",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "coalesce(try_element_at(ends, -1), 0) AS covered_chars",
     )
 
 

@@ -54,7 +54,7 @@ def test_any_texts_are_encoded_as_whole_texts_are(by_ranks, monkeypatch, name, c
         assert list_array(ids, borders).to_pylist() == [by_ranks.encode_ordinary(text) for text in texts]
         offsets = list(zip(*codec.offsets(batch, ids, borders)))
         assert offsets == [span for text in texts for span in whole.encode(text).offsets]
-        assert codec.decode(list_array(ids, borders)) == [text.encode() for text in texts]
+        assert codec.decode(list_array(ids, borders)).to_pylist() == [text.encode() for text in texts]
 
     check()
 
