@@ -17,6 +17,7 @@ from careatlas.session import ship_package
 ArrowFunction = Callable[[pa.Array], pa.Array]
 
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 256  # What a row costs besides its text, so that a slice of empty texts is bounded too.
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -24,6 +25,16 @@ GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the executors and, unless the session has chosen a size, keep its Arrow batches small.
+
+    A batch lives outside the heap, several times over on its way to Python, where it is worked on in slices anyway.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values scrambled one to one, so that every bit looks random."""
     values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
@@ -94,7 +105,7 @@ def over_slices(compute: ArrowFunction, result_type: str, column: Column, row_by
             for rows in bounded_slices(row_bytes(values).to_numpy()):
                 yield compute(values[rows])
 
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(in_slices, result_type)(column)
 
 

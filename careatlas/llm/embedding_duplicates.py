@@ -18,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.llm.batches import is_finite_vector, lists_as_rows, rows_as_lists
+from careatlas.llm.batches import is_finite_vector, lists_as_rows, prepare_workers, rows_as_lists
 from careatlas.llm.fitting import bounded_sample
 from careatlas.llm.multi_index import MultiIndex, unit_vectors
 from careatlas.llm.tiles import compare_in_tiles, first_linked, least_members
 from careatlas.operators.skew import lookup_join
-from careatlas.session import materialized, ship_package
+from careatlas.session import materialized
 
 _SAMPLED_PER_CODEWORD = 16
 _TRIAL_VECTORS = 2048
@@ -162,7 +162,7 @@ def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
             batch = batch.append_column("cells", rows_as_lists(grid.nearest_cells(units, n_visits)))
             yield batch.append_column("crowd", pa.array(crowds.max(axis=1, initial=_NO_CROWD)))
 
-    ship_package(spark)
+    prepare_workers(spark)
     return materialized(vectors.mapInArrow(place, unplaced.schema))
 
 

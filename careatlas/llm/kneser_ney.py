@@ -20,8 +20,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careatlas.llm.batches import borders_of, mixed, readable_text, spread_out, text_slices, window_hashes
-from careatlas.session import ship_package
+from careatlas.llm.batches import (
+    borders_of,
+    mixed,
+    prepare_workers,
+    readable_text,
+    spread_out,
+    text_slices,
+    window_hashes,
+)
 
 _SPACE = np.uint32(ord(" "))
 _UNSEEN_CHARACTER = 2.0**-16
@@ -167,7 +174,7 @@ def fit_character_models(sample: DataFrame, order: int) -> dict[str, CharacterMo
                 for rows in text_slices(texts):
                     yield from _occurrences(language, texts[rows], order)
 
-    ship_package(sample.sparkSession)
+    prepare_workers(sample.sparkSession)
     occurrences = sample.select("lang", readable_text("text").alias("text")).mapInArrow(count, _OCCURRENCES)
     # The longest n-grams count their occurrences, all others the different characters that they follow.
     n = F.when(F.col("length") == order, F.sum("occurrences")).otherwise(F.count_distinct("longer_gram"))

@@ -10,16 +10,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.llm.batches import borders_of, readable_text, spread_out, text_slices
+from careatlas.llm.batches import borders_of, prepare_workers, readable_text, spread_out, text_slices
 from careatlas.llm.byte_bpe import Vocabulary, codec_of
-from careatlas.session import materialized, ship_package
+from careatlas.operators.skew import broadcast_if_small
+from careatlas.session import materialized
 
-# A sequence's id is its block's number, followed by so many bits for its number within the block.
-_SEQUENCE_BITS = 32
+_PIECE_ID = "_piece_id"
 
 
 def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
@@ -51,7 +50,7 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pieces_of(batch[rows]) for batch in batches for rows in text_slices(batch["text"]))
 
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), readable_text("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -91,27 +90,30 @@ def sum_of_squares(lengths: Sequence[int], capacity: int) -> tuple[list[int], li
 def pack_pieces(pieces: DataFrame, capacity: int, block_pieces: int = 16_384) -> DataFrame:
     """``pieces`` with the ``sequence_id`` that each goes into and its ``offset`` there, which leaves no gaps.
 
-    Pieces are dealt into blocks of about ``block_pieces`` by their ``doc_id`` and ``piece``, and each block is packed
-    longest piece first. Other columns are carried along, but an earlier ``sequence_id`` or ``offset`` is replaced. A
-    ``length`` outside 1 to ``capacity`` is an error.
+    A full piece is a sequence of its own and is not shuffled. Of the others, only the lengths are dealt into blocks of
+    about ``block_pieces``, by ``doc_id`` and ``piece``, and each block is packed longest piece first. Other columns are
+    kept, but an earlier ``sequence_id`` or ``offset`` is replaced. A ``length`` outside 1 to ``capacity`` is an error.
     """
-    stored = materialized(pieces.drop("sequence_id", "offset"))
-    n_pieces, n_fitting = stored.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
-    if n_fitting < n_pieces:
-        raise ValueError(f"{n_pieces - n_fitting} pieces have no length from 1 to {capacity}")
+    # Being stored, the numbers stay the same when a later task is retried. A sequence takes that of its first piece.
+    stored = materialized(pieces.drop("sequence_id", "offset").withColumn(_PIECE_ID, F.monotonically_increasing_id()))
+    is_full, is_short = F.col("length") == capacity, F.col("length").between(1, capacity - 1)
+    n_pieces, n_full, n_short = stored.agg(F.count("*"), F.count_if(is_full), F.count_if(is_short)).first()
+    if n_full + n_short < n_pieces:
+        raise ValueError(f"{n_pieces - n_full - n_short} pieces have no length from 1 to {capacity}")
 
     def pack(block: pa.Table) -> pa.Table:
-        order = pc.sort_indices(block, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        places = np.array(sum_of_squares(block["length"].take(order).to_pylist(), capacity))
-        bins, offsets = places[:, np.argsort(order)]
-        sequences = (block["sequence_id"].to_numpy() << _SEQUENCE_BITS) + bins
-        numbered = block.drop_columns("sequence_id").append_column("sequence_id", [sequences])
-        return numbered.append_column("offset", [offsets])
-
-    ship_package(pieces.sparkSession)
-    n_blocks = math.ceil(n_pieces / block_pieces) or 1
-    dealt = stored.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_blocks)))
-    return dealt.groupBy("sequence_id").applyInArrow(pack, dealt.withColumn("offset", F.col("sequence_id")).schema)
+        block = block.sort_by([(name, "descending") for name in ("length", "doc_id", "piece", _PIECE_ID)])
+        bins, offsets = map(np.array, sum_of_squares(block["length"].to_pylist(), capacity))
+        ids = block[_PIECE_ID].to_numpy()
+        return pa.table({_PIECE_ID: ids, "sequence_id": ids[offsets == 0][bins], "offset": offsets})
+
+    prepare_workers(pieces.sparkSession)
+    short = stored.where(is_short)
+    block = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(math.ceil(n_short / block_pieces) or 1))
+    dealt = short.select(_PIECE_ID, "doc_id", "piece", "length", block.alias("block")).groupBy("block")
+    places = materialized(dealt.applyInArrow(pack, f"{_PIECE_ID} long, sequence_id long, offset long"))
+    alone = stored.where(is_full).selectExpr("*", f"{_PIECE_ID} AS sequence_id", "0L AS offset")
+    return alone.drop(_PIECE_ID).union(short.join(broadcast_if_small(places), _PIECE_ID).drop(_PIECE_ID))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
