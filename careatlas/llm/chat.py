@@ -137,4 +137,6 @@ def format_reply_trees(
 
     ``best_branches`` and ``format_turns`` say what becomes of odd rows. No messages give no conversations.
     """
-    return format_turns(best_branches(messages, per_tree), [*BRANCH, "branch_rank", "branch_score"], template)
+    formatted = format_turns(best_branches(messages, per_tree), [*BRANCH, "branch_rank", "branch_score"], template)
+    # Only now: as a double among the grouping keys, the score would cost the texts a second shuffle.
+    return formatted.withColumn("branch_score", F.col("branch_score").cast("double"))

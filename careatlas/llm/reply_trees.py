@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careatlas.operators.skew import lookup_join
+from careatlas.operators.skew import balanced_join, is_small, lookup_join
 from careatlas.session import materialized
 
 BRANCH = ["tree_id", "leaf_id"]
@@ -75,9 +75,10 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     ranked = branches.withColumn("branch_rank", F.row_number().over(best_first))
     chosen = materialized(ranked if per_tree is None else ranked.where(F.col("branch_rank") <= per_tree))
 
-    turns = materialized(
-        lookup_join(paths, chosen, BRANCH).selectExpr(
-            *BRANCH, "branch_rank", "CAST(branch_score AS DOUBLE)", "n_turns - 1 - height AS turn", "message_id"
-        )
-    )
-    return lookup_join(turns, nodes.select(*_MESSAGE, "role", "text"), _MESSAGE).drop("message_id")
+    turn = "n_turns - 1 - height AS turn"
+    steps = lookup_join(paths, chosen, BRANCH)
+    turns = materialized(steps.selectExpr(*BRANCH, "branch_rank", "branch_score", turn, "message_id"))
+    # The texts are never broadcast: their size on disk says little about their size in memory.
+    texts = nodes.select(*_MESSAGE, "role", "text").hint("merge")
+    filled = texts.join(F.broadcast(turns), _MESSAGE) if is_small(turns) else balanced_join(turns, texts, _MESSAGE)
+    return filled.select(*BRANCH, "branch_rank", "branch_score", "turn", "role", "text")
