@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.sources.tables import literal_table
-
 # Which category speaks for a document that has several: the last of these. A licence outweighs a bare reservation.
 CATEGORIES = ("reserved", "public_domain", "permissive", "other", "copyleft", "no_derivatives", "non_commercial")
 
@@ -117,20 +116,25 @@ def _licenses() -> Iterator[tuple[str, str, list[str]]]:
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
     """``(license, category, text)``: a few thousand wordings, most of them one-line notices."""
-    rows = [("All-Rights-Reserved", "reserved", "All rights reserved.")]
+
+    def notices_with(beginning: Column) -> Column:
+        return F.transform("names", lambda name: F.concat_ws(" ", beginning, name))
+
+    def described(identifier: str, category: str, names: list[str], wordings: list[str]) -> Column:
+        fields = {"license": identifier, "category": category, "names": names, "wordings": wordings}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    entries = [described("All-Rights-Reserved", "reserved", [], ["All rights reserved."])]
     for identifier, category, other_names in _licenses():
         titles = ("", f"{identifier} License", f"The {identifier} License", f"The {identifier} License ({identifier})")
         wordings = [f"SPDX-License-Identifier: {identifier}{suffix}" for suffix in ("", "-only", "-or-later")]
         wordings += [f"{title}\n{text}" for text in _TEXTS.get(identifier, ()) for title in titles]
-        wordings += [
-            f"{subject} {verb} {article} {name}"
-            for subject in _NOTICE_SUBJECTS
-            for verb in _NOTICE_VERBS
-            for article in _NOTICE_ARTICLES
-            for name in (identifier, f"{identifier} License", *other_names)
-        ]
-        rows += [(identifier, category, wording) for wording in wordings]
-    return literal_table(spark, rows, "license string, category string, text string")
+        entries.append(described(identifier, category, [identifier, f"{identifier} License", *other_names], wordings))
+
+    licenses = spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
+    beginnings = [" ".join(words) for words in product(_NOTICE_SUBJECTS, _NOTICE_VERBS, _NOTICE_ARTICLES)]
+    notices = F.flatten(F.transform(F.lit(beginnings), notices_with))
+    return licenses.select("license", "category", F.explode(F.concat("wordings", notices)).alias("text"))
 
 
 def licenses_from_files(spark: SparkSession, folder: str, category: str = "other") -> DataFrame:

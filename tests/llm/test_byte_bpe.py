@@ -46,7 +46,7 @@ def test_any_texts_are_encoded_as_whole_texts_are(by_ranks, monkeypatch, name, c
     codec, whole = Codec(loaded), Tokenizer.from_str(loaded.definition)
     whole.encode_special_tokens = True
 
-    @settings(deadline=None, max_examples=400)
+    @settings(max_examples=400)
     @given(TEXTS)
     def check(texts):
         batch = pa.array(["skipped", *texts])[1:]
