@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.operators.skew import hot_keys, spread_join
+from careatlas.operators.skew import broadcast_if_small, hot_keys, is_small, spread_join
 from careatlas.session import materialized
 
 
@@ -55,8 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # From the last pass back to the first, so that the largest table is joined only once.
     components = merges.pop()
     while merges:
-        components = _renamed(merges.pop(), components, "component")
-    return materialized(components.select("node", "component"))
+        components = materialized(_renamed(merges.pop(), components, "component"))
+    return components.select("node", "component")
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
@@ -74,9 +74,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _renamed(rows: DataFrame, merge: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in ``columns`` by what they were merged into, where they were."""
-    hubs = {column: hot_keys(rows, F.col(column)) for column in columns}
+    hubs = {} if is_small(merge) else {column: hot_keys(rows, F.col(column)) for column in columns}
     for column in columns:
         names = merge.select(F.col("node").alias(column), F.col("component").alias("merged_into"))
-        joined = spread_join(rows, names, column, "left", hubs[column])
+        joined = spread_join(rows, broadcast_if_small(names), column, "left", hubs.get(column, {}))
         rows = joined.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
     return rows
