@@ -97,15 +97,17 @@ class Bags:
             keys = mixed(keys + bands[:, :, place])
         return keys.view(np.int64)
 
+    def as_sets(self) -> np.ndarray:
+        """``shingles`` with each repeat numbered, so that the overlap of two multisets is that of two sets."""
+        _, repeat = spread_out(self._weighted()[2])
+        return self.shingles + repeat.astype(np.uint64)
+
     def similarities(self) -> np.ndarray:
         """The weighted Jaccard similarity of every two texts: the sum of the lesser counts over that of the greater."""
-        texts, _, weights = self._weighted()
-        element, repeat = spread_out(weights)
-        # Numbering a shingle's repeats turns multisets into sets. Only members of several sets get a column.
-        numbered = self.shingles + repeat.astype(np.uint64)
-        _, member, holders = np.unique(numbered, return_inverse=True, return_counts=True)
+        _, member, holders = np.unique(self.as_sets(), return_inverse=True, return_counts=True)
+        # Only members of several sets get a column.
         shared = holders[member] > 1
-        rows, columns = texts[element[shared]], np.cumsum(holders > 1)[member[shared]] - 1
+        rows, columns = spread_out(self.sizes)[0][shared], np.cumsum(holders > 1)[member[shared]] - 1
 
         n_texts, n_columns = len(self.sizes), np.count_nonzero(holders > 1)
         overlap = np.zeros((n_texts, n_texts))

@@ -6,8 +6,10 @@ No step lists the pairs of a bucket:
 2. Every bucket elects its most central member as pivot. The buckets of a pivot form one cell, so a text travels
    to a few cells instead of one bucket per band.
 3. A cell is verified in blocks of bounded size, each with the pivot, and reports one link per member.
-4. Members that reached the pivot are in one class whatever else links them. Only the others are then compared with
-   the rest of their cell, tile by tile, so a huge group of close copies costs no more than its size.
+4. Members that reached the pivot are in one class whatever else links them, so a huge group of close copies costs no
+   more than its size.
+5. Members with too many shingles that no other class has cannot link any further, which settles the many texts that
+   share a template. Only those left are compared with the rest of their cell, tile by tile.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careatlas.llm.bag_minhash import Bags
-from careatlas.llm.batches import over_texts, readable_text, rows_as_lists
+from careatlas.llm.batches import borders_of, list_array, over_texts, readable_text, rows_as_lists
 from careatlas.llm.tiles import block_of, compare_in_tiles, every_block, first_linked, least_members
 from careatlas.operators.skew import broadcast_if_small, for_all_cores, lookup_join
 from careatlas.session import materialized
@@ -67,7 +69,7 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     members = texts.join(broadcast_if_small(cells), "doc_id").withColumn("text", readable_text("text"))
     linked = least_members(_verified_links(members, likeness)).withColumnRenamed("node", "doc_id")
 
-    not_alone = bags.join(linked, "doc_id", "left").where("copies > 1 OR least IS NOT NULL")
+    not_alone = bags.join(linked, "doc_id", "left").where("copies > 1 OR least < doc_id")
     classes = materialized(not_alone.select("digest", F.coalesce("least", "doc_id").alias("class_id")))
     class_id = F.min(F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")))
     classed = lookup_join(sketches.select("doc_id", "digest"), classes, ["digest"], "left")
@@ -125,12 +127,12 @@ def _cells(entries: DataFrame, likeness: Likeness) -> DataFrame:
     pivot = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("pivot")
     pivots = materialized(entries.groupBy("bucket").agg(pivot, F.count("*").alias("n")).where("n > 1").drop("n"))
     members = materialized(lookup_join(entries, pivots, ["bucket"]).select("pivot", "doc_id", "weight").distinct())
-    sizes = materialized(members.groupBy("pivot").agg(_n_blocks(likeness).alias("n_blocks")))
-    return materialized(lookup_join(members, sizes, ["pivot"]))
+    split = materialized(members.groupBy("pivot").agg(_n_blocks(likeness).alias("n_blocks")).where("n_blocks > 1"))
+    return materialized(lookup_join(members, split, ["pivot"], "left").fillna({"n_blocks": 1}))
 
 
 def _roots(members: pa.Table, likeness: Likeness) -> np.ndarray:
-    """For each member, the id of one and the same member of its component among these."""
+    """For each member, the least id of its component among these, which are sorted by id."""
     similarities = Bags.of(members["text"].combine_chunks(), likeness.shingle_words).similarities()
     links = np.nonzero(np.triu(similarities >= likeness.threshold, 1))
     return members["doc_id"].to_numpy()[first_linked(len(members), *links)]
@@ -153,8 +155,7 @@ def _verified_links(members: DataFrame, likeness: Likeness) -> DataFrame:
 
     def verify_tile(loose: pa.Table, others: pa.Table) -> pa.Table:
         both = pa.concat_tables([side.select(["doc_id", "text"]) for side in (loose, others)]).sort_by("doc_id")
-        links = pa.table({"left": both["doc_id"], "right": _roots(both, likeness)})
-        return links.filter(pc.not_equal(links["left"], links["right"]))
+        return pa.table({"left": both["doc_id"], "right": _roots(both, likeness)})
 
     is_pivot, n_blocks = F.col("doc_id") == F.col("pivot"), F.col("n_blocks")
     blocks = F.when(is_pivot, every_block(n_blocks)).otherwise(F.array(block_of("doc_id", n_blocks)))
@@ -163,11 +164,12 @@ def _verified_links(members: DataFrame, likeness: Likeness) -> DataFrame:
     verified = materialized(dealt.applyInArrow(verify_block, schema))
     links = verified.selectExpr("doc_id AS left", "root AS right")
 
-    loose = verified.where("loose")
-    if loose.isEmpty():
+    if verified.where("loose").isEmpty():
         return links
-    unsettled = materialized(loose.groupBy("pivot").agg(_n_blocks(likeness).alias("n_loose_blocks")))
-    rest = lookup_join(verified.where(~is_pivot), unsettled, ["pivot"])
+    contenders = _able_to_link(verified, likeness)
+    unsettled = contenders.where("loose").groupBy("pivot").agg(_n_blocks(likeness).alias("n_loose_blocks"))
+    sizes = contenders.groupBy("pivot").agg(_n_blocks(likeness).alias("n_blocks")).join(unsettled, "pivot")
+    rest = lookup_join(contenders, materialized(sizes), ["pivot"])
     further_links = compare_in_tiles(
         rest.where("loose"),
         rest,
@@ -178,4 +180,32 @@ def _verified_links(members: DataFrame, likeness: Likeness) -> DataFrame:
         right_blocks=n_blocks,
         group=["pivot"],
     )
-    return links.union(further_links)
+    return links.union(materialized(further_links))
+
+
+def _able_to_link(verified: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of split cells that could still reach the threshold with a text of another class.
+
+    A text overlaps another by at most its ``shared`` shingles, those that some text not known to be linked with it has
+    too. The other text has at least as many as it overlaps, and at least as many as the smallest contender of the cell.
+    """
+
+    def shingle_sets(texts: pa.Array) -> pa.ListArray:
+        bags = Bags.of(texts, likeness.shingle_words)
+        return list_array(bags.as_sets().view(np.int64), borders_of(bags.sizes))
+
+    # Texts with the same least root are known to be in one class. Only the members of split cells still have a text.
+    per_id = verified.groupBy("doc_id").agg(F.min("root").alias("family"), F.collect_set("text").alias("texts"))
+    texts = per_id.withColumn("text", F.explode("texts"))
+    sets = materialized(texts.select("doc_id", "family", over_texts(shingle_sets, "array<long>").alias("shingles")))
+    held = sets.withColumn("size", F.size("shingles")).withColumn("shingle", F.explode("shingles")).drop("shingles")
+    common = held.groupBy("shingle").agg((F.min("family") < F.max("family")).alias("is_common")).where("is_common")
+    overlaps = lookup_join(held, materialized(common), ["shingle"]).groupBy("doc_id")
+    bounds = overlaps.agg(F.min("size").alias("size"), F.count("*").alias("shared"))
+
+    size, shared = F.col("size"), F.col("shared")
+    members = verified.where("n_blocks > 1 AND doc_id <> pivot").drop("n_blocks")
+    able = materialized(members.join(bounds.where(shared / size >= likeness.threshold), "doc_id"))
+    smallest = materialized(able.groupBy("pivot").agg(F.min("size").alias("smallest")))
+    least_union = size + F.greatest(F.col("smallest") - shared, F.lit(0))
+    return lookup_join(able, smallest, ["pivot"]).where(shared / least_union >= likeness.threshold)

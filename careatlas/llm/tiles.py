@@ -74,7 +74,14 @@ def first_linked(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def least_members(links: DataFrame) -> DataFrame:
-    """``(node, least)`` for the nodes linked by the ``left`` and ``right`` columns: the least node each can reach."""
-    components = connected_components(links)
+    """``(node, least)``: the least node that each node of ``links`` can reach.
+
+    ``links`` is stored, and has from each tile all connected nodes, as ``left``, with the least of them, as ``right``;
+    that one links to itself. Most nodes get the same root in all their tiles, so only the disagreements are left for
+    the search of components.
+    """
+    rooted = materialized(links.groupBy("left").agg(F.min("right").alias("root")))
+    components = connected_components(lookup_join(links, rooted, ["left"]).selectExpr("root AS left", "right"))
     least = materialized(components.groupBy("component").agg(F.min("node").alias("least")))
-    return lookup_join(components, least, ["component"]).select("node", "least")
+    merged = materialized(lookup_join(components, least, ["component"]).selectExpr("node AS root", "least"))
+    return lookup_join(rooted, merged, ["root"], "left").selectExpr("left AS node", "coalesce(least, root) AS least")

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from careatlas.llm import near_duplicates, queries
 from careatlas.llm.bag_minhash import Bags
 from careatlas.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
+from careatlas.llm.tiles import compare_in_tiles
 from careatlas.sources.tables import read_input
 from tests.llm.support import documents_of, least_reachable, random_words
 from tests.support import bag, tuples
@@ -99,6 +100,23 @@ def test_a_large_group_of_close_copies_needs_no_tiles(spark, monkeypatch):
     assert set(tuples(found, "class_id")) == {(0,)}
 
 
+def test_texts_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    generator = random.Random(0)
+    template = random_words(generator, 170)
+    pages = [template + random_words(generator, 30) for _ in range(600)]
+    rows = list(enumerate(map(" ".join, pages + [[*page, "edited"] for page in pages[:50]])))
+    compared = []
+
+    def counting(loose, *arguments, **options):
+        compared.append(loose.count())
+        return compare_in_tiles(loose, *arguments, **options)
+
+    monkeypatch.setattr(near_duplicates, "compare_in_tiles", counting)
+    found = near_duplicate_classes(documents_of(spark, rows), Likeness(block_shingles=50_000))
+    assert bag(found, "doc_id", "class_id") == bag((key, key % 600) for key, _ in rows)
+    assert compared == [0]
+
+
 def test_the_sample_has_the_classes_of_comparing_all_pairs(spark, sample_dir):
     expected = brute_force_classes(tuples(read_input(spark, sample_dir, "documents"), "doc_id", "text"))
     found = queries.near_duplicate_documents(spark, sample_dir)
