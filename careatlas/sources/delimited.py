@@ -112,7 +112,7 @@ class DelimitedFiles:
         per_file = found.groupBy("file_path").agg(
             F.min("place").alias("header_place"),
             delimited.field_values(F.min_by("record", "place"), self.separator).alias("header"),
-            F.max(delimited.field_count("record", self.separator)).alias("most_fields"),
+            records.most_fields("record", self.separator).alias("most_fields"),
         )
         summaries = {row.file_path: row for row in per_file.collect()}
 

@@ -38,6 +38,14 @@ class FileFacts(NamedTuple):
     most_fields: int
 
 
+def most_fields(record: str, separator: str) -> Column:
+    """The aggregate of the longest record's number of fields.
+
+    Beside a set, Spark keeps a group's first record in a hash table; with a plain ``max`` it would sort all the text.
+    """
+    return F.array_max(F.collect_set(delimited.field_count(record, separator)))
+
+
 def inspect_files(spark: SparkSession, path: str, separator: str) -> list[FileFacts]:
     """One pass, in as many tasks as the files have splits. The list is no longer than Spark's own list of the files."""
     line = F.col("value")
@@ -48,7 +56,7 @@ def inspect_files(spark: SparkSession, path: str, separator: str) -> list[FileFa
         F.max("file_block_start") > 0,
         F.bool_and(delimited.is_standard_line("value", separator)) & (first_line != ""),
         delimited.field_values(first_line, separator),
-        F.max(delimited.field_count("value", separator)),
+        most_fields("value", separator),
     )
     return sorted(FileFacts(*row) for row in facts.collect())
 
