@@ -17,8 +17,8 @@ from careatlas.session import checkpointed, materialized
 
 SERVICE_LABELS = ("libde", "libta", "libclient")
 
-# How many times a word's frequency within a category outweighs its frequency in all rows (Jelinek-Mercer smoothing).
-_OWN_FREQUENCY_WEIGHT = 4.0
+# A word is judged as if it had been seen so many more times, in each category as often as that category occurs.
+_PRIOR_USES = 10
 
 _BACKFITTING_SWEEPS = 2
 # A label's effect is damped as if this many rows without any effect had been seen too.
@@ -56,18 +56,11 @@ def _votes_of_words(names: DataFrame) -> DataFrame:
     """
     uses = names.dropna(subset="category").select("category", "count", F.explode("words").alias("word"))
     counts = materialized(uses.groupBy("word", "category").agg(F.sum("count").alias("nb")))
-    sizes = counts.where("word = ''").select("category", F.col("nb").alias("nb_rows"))
-    seen = lookup_join(counts, sizes, ["category"]).groupBy("word").agg(
-        F.sum("nb").alias("nb"), F.collect_list(F.struct("category", "nb", "nb_rows")).alias("categories")
-    )
-    seen = seen.withColumn("frequency", F.col("nb") / sizes.agg(F.sum("nb_rows")).scalar())
-
-    def vote(own: Column) -> Column:
-        lift = own["nb"] / own["nb_rows"] / F.col("frequency")
-        weight = F.when(F.col("word") == "", F.log(own["nb"])).otherwise(F.log1p(_OWN_FREQUENCY_WEIGHT * lift))
-        return F.struct(own["category"].alias("category"), (weight * 1e6).cast("long").alias("weight"))
-
-    return seen.select("word", F.transform("categories", vote).alias("votes"))
+    sizes = counts.where("word = ''")
+    shares = sizes.select("category", (F.col("nb") / sizes.agg(F.sum("nb")).scalar()).alias("share"))
+    weight = F.expr(f"bigint(1e6 * if(word = '', ln(share), log1p(nb / share / {_PRIOR_USES}))) AS weight")
+    votes = F.collect_list(F.struct("category", weight))
+    return lookup_join(counts, shares, ["category"]).groupBy("word").agg(votes.alias("votes"))
 
 
 def category_accuracy(predictions: DataFrame) -> DataFrame:
