@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careatlas.functions.columns import ColumnOrName, as_column, evaluated_once, first_case
-from careatlas.llm.reply_trees import BRANCH, best_branches
+from careatlas.llm.reply_trees import RANKED_BRANCH, ReplyTrees, as_reply_chains, as_reply_trees, branch_tables
 
 # With brackets only at its ends, no control string can arise where a text meets another control string.
 _CONTROL_STRING = re.compile(r"[<\[][^<>\[\]\\]+[>\]]")
@@ -137,6 +138,20 @@ def format_reply_trees(
 
     ``best_branches`` and ``format_turns`` say what becomes of odd rows. No messages give no conversations.
     """
-    formatted = format_turns(best_branches(messages, per_tree), [*BRANCH, "branch_rank", "branch_score"], template)
+    return _formatted(as_reply_trees(messages), per_tree, template)
+
+
+def format_conversations(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``(conv_id, formatted, loss_spans)`` from ``(conv_id, turn, role, text)`` rows, as trees of a single branch.
+
+    ``as_reply_chains`` and ``format_turns`` say what becomes of odd rows. No rows give no conversations.
+    """
+    formatted = _formatted(as_reply_chains(conversations), 1, template)
+    return formatted.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
+
+
+def _formatted(trees: ReplyTrees, per_tree: int | None, template: ChatTemplate) -> DataFrame:
+    tables = (turns.withColumn("turn", F.struct("turn", "part")) for turns in branch_tables(trees, per_tree))
+    formatted = reduce(DataFrame.union, (format_turns(turns, RANKED_BRANCH, template) for turns in tables))
     # Only now: as a double among the grouping keys, the score would cost the texts a second shuffle.
     return formatted.withColumn("branch_score", F.col("branch_score").cast("double"))

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.llm.byte_bpe import Vocabulary, encode_documents
-from careatlas.llm.chat import ChatTemplate, format_reply_trees
+from careatlas.llm.chat import ChatTemplate, format_conversations
 from careatlas.llm.embedding_duplicates import embedding_components
 from careatlas.llm.language import fit_language_identifier, identify_languages
 from careatlas.llm.licenses import scan_licenses
 from careatlas.llm.near_duplicates import near_duplicate_classes
 from careatlas.llm.packing import cut_into_pieces, pack_pieces
-from careatlas.llm.reply_trees import as_reply_chains
 from careatlas.llm.sharding import assign_shards
 from careatlas.llm.top_k import quantized, top_inner_products
 from careatlas.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -115,9 +114,8 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def conversation_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format ``conversations``, then read the turns and the text under the loss mask back and digest them."""
-    formatted = format_reply_trees(as_reply_chains(conversations), template=template)
-    read_back = formatted.select(
-        F.col("tree_id").alias("conv_id"),
+    read_back = format_conversations(conversations, template).select(
+        "conv_id",
         template.turns("formatted").alias("turns"),
         F.concat_ws("", template.masked_texts("formatted", "loss_spans")).alias("loss_text"),
         F.length("formatted").cast("long").alias("formatted_chars"),

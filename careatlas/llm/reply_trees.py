@@ -1,29 +1,59 @@
 """Conversations from trees of replies: all root-to-leaf paths by self-joins, and the best of them per tree.
 
-A table of messages has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Only built-in
-Spark functions are used.
+A table of messages has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Paths are found
+and ranked on ids and scores alone; the texts join them last. Only built-in Spark functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careatlas.operators.skew import balanced_join, is_small, lookup_join
+from careatlas.operators.skew import HOT_KEY_ROWS, balanced_join, lookup_join
 from careatlas.session import materialized
 
 BRANCH = ["tree_id", "leaf_id"]
+RANKED_BRANCH = [*BRANCH, "branch_rank", "branch_score"]
 _MESSAGE = ["tree_id", "message_id"]
 
 
-def as_reply_chains(conversations: DataFrame) -> DataFrame:
-    """``(conv_id, turn, role, text)`` rows as messages that each reply to the row before.
+class ReplyTrees(NamedTuple):
+    """The shape of some trees, kept apart from what is said in them. Both tables are keyed by tree and message."""
+
+    links: DataFrame  # One row per message: its ``parent_id``, its ``score`` and its ``n_rows`` in ``contents``.
+    contents: DataFrame  # A ``content`` with a role and a text.
+    spoken: Column  # The aggregate that turns the contents of a message into the array of those to be formatted.
+
+
+def as_reply_trees(messages: DataFrame) -> ReplyTrees:
+    """The trees of a table of messages.
 
-    Every row stays. Null turns come first, and rows with equal turns are ordered by role and text.
+    Rows without a tree or message id belong nowhere. Of rows that repeat both, the least by parent, score, role and
+    text is the message. A score that is not finite is null.
     """
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
-    numbered = conversations.select(F.col("conv_id").alias("tree_id"), place.alias("message_id"), "role", "text")
-    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "CAST(NULL AS DOUBLE) AS score")
+    rows = messages.dropna(subset=_MESSAGE)
+    link = F.struct("parent_id", F.col("score").try_cast("decimal(27,9)").alias("score"))
+    links = rows.groupBy(*_MESSAGE).agg(F.min(link).alias("link"), F.count("*").alias("n_rows"))
+    contents = rows.select(*_MESSAGE, F.struct(link.alias("link"), "role", "text").alias("content"))
+    return ReplyTrees(links.select(*_MESSAGE, "link.*", "n_rows"), contents, F.array(F.min("content")))
+
+
+def as_reply_chains(conversations: DataFrame) -> ReplyTrees:
+    """``(conv_id, turn, role, text)`` rows as trees in which each turn replies to the turn before.
+
+    Null turns come first. Rows with equal turns all stay, ordered by role and text. Rows without a ``conv_id`` belong
+    nowhere.
+    """
+    rows = conversations.dropna(subset="conv_id").selectExpr(
+        "conv_id AS tree_id", "coalesce(string(turn), '') AS message_id", "turn", "struct(role, text) AS content"
+    )
+    turns = rows.groupBy(*_MESSAGE, "turn").agg(F.count("*").alias("n_rows"))
+    parent = F.lag("message_id").over(Window.partitionBy("tree_id").orderBy("turn", "message_id"))
+    links = turns.select(*_MESSAGE, parent.alias("parent_id"), F.lit(None).cast("decimal").alias("score"), "n_rows")
+    return ReplyTrees(links, rows.drop("turn"), F.sort_array(F.collect_list("content")))
 
 
 def root_to_leaf_paths(links: DataFrame) -> DataFrame:
@@ -31,54 +61,84 @@ def root_to_leaf_paths(links: DataFrame) -> DataFrame:
 
     ``links`` has one row per message, with its ``parent_id``. A path ends at a message without a parent, or with the id
     of a parent that is missing. Each self-join doubles both the paths and the reach of the jumps that extend them, so
-    a depth of a thousand takes ten. Replies that lead into a loop have no root and give no path.
+    a depth of a thousand takes ten, and a path that has ended takes part in no later one. Replies that lead into a loop
+    have no root and give no path.
     """
     replies = links.dropna(subset="parent_id")
     answered = replies.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = links.join(answered, _MESSAGE, "left_anti")
     # A row with a height is a step on the path of the leaf ``origin``; one without is a jump from any ``origin``.
-    found = materialized(
+    is_step = F.col("height").isNotNull()
+    climbing = materialized(
         leaves.selectExpr("tree_id", "message_id AS origin", "message_id", "0L AS height").union(
             replies.selectExpr("tree_id", "message_id", "parent_id", "NULL")
         )
     )
-    steps, jumps = found.where("height IS NOT NULL"), found.where("height IS NULL")
+    steps, jumps = climbing.where(is_step), climbing.where(~is_step)
     reach, n_before = 1, None
     # Where no jump has run past a root, all that are left go through loops.
     while (n_jumps := jumps.count()) not in (0, n_before):
         onward = jumps.selectExpr("tree_id", "origin AS message_id", "message_id AS above")
-        extended = lookup_join(steps.union(jumps), onward, _MESSAGE).withColumn("height", F.col("height") + reach)
-        found = materialized(extended.selectExpr("tree_id", "origin", "above AS message_id", "height"))
-        steps, jumps = steps.union(found.where("height IS NOT NULL")), found.where("height IS NULL")
+        extended = materialized(lookup_join(climbing, onward, _MESSAGE))
+        found = extended.selectExpr("tree_id", "origin", "above AS message_id", f"height + {reach} AS height")
+        climbing = found.union(extended.where(is_step).select(found.columns))
+        steps, jumps = steps.union(found.where(is_step)), found.where(~is_step)
         reach, n_before = 2 * reach, n_jumps
 
     rooted = lookup_join(steps, jumps, ["tree_id", "origin"], "left_anti") if n_jumps else steps
     return rooted.withColumnRenamed("origin", "leaf_id")
 
 
+def _chosen_turns(links: DataFrame, per_tree: int | None) -> DataFrame:
+    """The ``message_id`` at each ``turn`` of the best branches."""
+    paths = materialized(lookup_join(root_to_leaf_paths(links), links.select(*_MESSAGE, "score"), _MESSAGE))
+    branches = paths.groupBy(*BRANCH).agg(F.avg("score").alias("branch_score"), F.count("*").alias("n_turns"))
+    best_first = Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), F.desc("n_turns"), "leaf_id")
+    ranked = branches.withColumn("branch_rank", F.row_number().over(best_first))
+    chosen = materialized(ranked if per_tree is None else ranked.where(F.col("branch_rank") <= per_tree))
+    return lookup_join(paths, chosen, BRANCH).selectExpr(*RANKED_BRANCH, "n_turns - 1 - height AS turn", "message_id")
+
+
+def _filled_by_tree(turns: DataFrame, contents: DataFrame, spoken: Column) -> DataFrame:
+    """Unlike a join, this leaves each tree in one partition, so its branches are formatted without another shuffle."""
+    places = turns.select(*_MESSAGE, F.struct("leaf_id", "branch_rank", "branch_score", "turn").alias("place"))
+    together = contents.unionByName(places, allowMissingColumns=True).repartition("tree_id")
+    messages = together.groupBy(*_MESSAGE).agg(spoken.alias("spoken"), F.collect_list("place").alias("places"))
+    return messages.select("tree_id", "spoken", F.inline("places"))
+
+
+def _filled_by_message(turns: DataFrame, contents: DataFrame, spoken: Column) -> DataFrame:
+    # The texts are never broadcast: their size on disk says little about their size in memory.
+    return balanced_join(turns, contents.groupBy(*_MESSAGE).agg(spoken.alias("spoken")).hint("merge"), _MESSAGE)
+
+
+def branch_tables(trees: ReplyTrees, per_tree: int | None = 1) -> list[DataFrame]:
+    """The rows of ``best_branches``, with the ``part`` of its turn that each is, in tables that share no tree.
+
+    The texts of a usual tree are shuffled once, to one task. Trees with as many rows as a hot key are spread over the
+    tasks by message instead, and come as a second table.
+    """
+    links = materialized(trees.links)
+    sides = _chosen_turns(links, per_tree), trees.contents
+    hot_rows = int(links.sparkSession.conf.get(*HOT_KEY_ROWS))
+    sizes = links.groupBy("tree_id").agg(F.sum("n_rows").alias("n_rows"))
+    huge = materialized(sizes.where(F.col("n_rows") >= hot_rows).select("tree_id"))
+    if huge.isEmpty():
+        filled = [_filled_by_tree(*sides, trees.spoken)]
+    else:
+        filled = [
+            fill(*(lookup_join(side, huge, ["tree_id"], how) for side in sides), trees.spoken)
+            for fill, how in ((_filled_by_tree, "left_anti"), (_filled_by_message, "left_semi"))
+        ]
+    parts = (table.select("*", F.posexplode("spoken").alias("part", "said")) for table in filled)
+    return [table.select(*RANKED_BRANCH, "turn", "part", "said.role", "said.text") for table in parts]
+
+
 def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     """``(tree_id, leaf_id, branch_rank, branch_score, turn, role, text)`` for the best paths of each tree, or all.
 
     A branch's score is the mean of its messages' scores, to nine decimals, skipping null and non-finite ones. Branches
     without a score rank last; ties go to the longer branch and then to the smaller leaf id. A message whose parent is
-    missing is a root. Rows without a tree or message id belong nowhere, and of rows that repeat both, the least by
-    parent, role, text and score is the message.
+    missing is a root. ``as_reply_trees`` says what becomes of repeated rows and rows without ids.
     """
-    content = F.struct("parent_id", "role", "text", F.col("score").try_cast("decimal(27,9)").alias("score"))
-    unique = messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE).agg(F.min(content).alias("content"))
-    nodes = materialized(unique.select(*_MESSAGE, "content.*"))
-    paths = root_to_leaf_paths(nodes.select(*_MESSAGE, "parent_id"))
-
-    scored = lookup_join(paths, nodes.select(*_MESSAGE, "score"), _MESSAGE)
-    branches = scored.groupBy(*BRANCH).agg(F.avg("score").alias("branch_score"), F.count("*").alias("n_turns"))
-    best_first = Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), F.desc("n_turns"), "leaf_id")
-    ranked = branches.withColumn("branch_rank", F.row_number().over(best_first))
-    chosen = materialized(ranked if per_tree is None else ranked.where(F.col("branch_rank") <= per_tree))
-
-    turn = "n_turns - 1 - height AS turn"
-    steps = lookup_join(paths, chosen, BRANCH)
-    turns = materialized(steps.selectExpr(*BRANCH, "branch_rank", "branch_score", turn, "message_id"))
-    # The texts are never broadcast: their size on disk says little about their size in memory.
-    texts = nodes.select(*_MESSAGE, "role", "text").hint("merge")
-    filled = texts.join(F.broadcast(turns), _MESSAGE) if is_small(turns) else balanced_join(turns, texts, _MESSAGE)
-    return filled.select(*BRANCH, "branch_rank", "branch_score", "turn", "role", "text")
+    return reduce(DataFrame.union, branch_tables(as_reply_trees(messages), per_tree)).drop("part")

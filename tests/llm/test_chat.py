@@ -9,13 +9,15 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from careatlas.llm.chat import ChatTemplate, Marks, format_reply_trees, format_turns
+from careatlas.llm.chat import ChatTemplate, Marks, format_conversations, format_reply_trees, format_turns
 from careatlas.llm.queries import conversation_digests
 from careatlas.llm.reply_trees import best_branches
+from careatlas.session import materialized
 from careatlas.sources.tables import literal_table
 from tests.llm.support import cluttered
-from tests.support import bag, plan_of, tuples
+from tests.support import bag, plan_of, session_conf, tuples
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -95,6 +97,36 @@ def test_digests_of_rows_with_null_tied_and_repeated_turns(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(found))
 
 
+def test_tied_turns_go_by_their_unescaped_text_and_rows_without_a_conversation_go_nowhere(spark, either_size):
+    rows = [(1, 10, "user", "<A"), (1, 10, "user", "</s>"), (1, 9, "", "a"), (1, 9, None, "b"), (None, 0, "user", "x")]
+    found = format_conversations(cluttered(literal_table(spark, rows, TURNS)))
+    expected = r"<s>[ROLE][SAYS]b[/ROLE][ROLE][SAYS]a[/ROLE][INST]<\/s>[/INST][INST]<A[/INST]"
+    assert tuples(found, "conv_id", "formatted") == [(1, expected)]
+
+
+def test_a_repeated_message_takes_its_parent_score_and_text_from_one_row(spark, either_size):
+    versions = [(1, 2, 1, "assistant", "z", 1.0), (1, 2, 1, "assistant", "b", 5.0), (1, 2, 7, "assistant", "a", 0.0)]
+    found = best_branches(literal_table(spark, [(1, 1, None, "user", "q", None), *versions * 100], MESSAGES))
+    assert bag(found, "turn", "text", "branch_score") == [(0, "q", 1), (1, "z", 1)]
+
+
+def test_texts_are_read_from_their_source_and_shuffled_once(spark):
+    source = materialized(literal_table(spark, [(n // 3, n % 3, "user", "Hi") for n in range(30)], TURNS))
+    found = conversation_digests(source)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(found)) == ["tree_id"]
+    assert set(source.inputFiles()) <= set(found.inputFiles())
+
+
+def test_the_messages_of_a_huge_tree_are_spread_over_the_tasks(spark, as_if_large):
+    answers = spark.range(4001).selectExpr(
+        "0 AS tree_id", "id AS message_id", "if(id > 0, 0L, NULL) AS parent_id", "'' AS role", "'' AS text", "id score"
+    )
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        found = best_branches(answers, per_tree=None)
+        sizes = [size for (size,) in tuples(found.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 8000 and max(sizes) < 8000 / 6
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(literal_table(spark, [], TURNS)).isEmpty()
 
