@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.llm.batches import is_finite_vector, lists_as_rows, prepare_workers, rows_as_lists
@@ -29,6 +29,8 @@ _SAMPLED_PER_CODEWORD = 16
 _TRIAL_VECTORS = 2048
 _MIN_CROWD_IN_TRIAL = 8
 _NO_CROWD = -1
+_TILE_COMPONENTS = 1 << 21
+_COSINES_AT_ONCE = 1 << 19
 _FINDINGS = pa.schema({"vec_id": pa.int64(), "n_links": pa.int64(), "root": pa.int64()})
 
 
@@ -37,13 +39,14 @@ class IndexSettings:
     """``recall`` is the share of pairs at the threshold to be found; closer pairs are found more often.
 
     The codebooks are fitted on at most ``sample_rows`` vectors, and sized for ``cell_rows`` vectors of the largest
-    label per cell. A task compares at most about ``tile_rows`` visitors with as many residents.
+    label per cell. A task gets at most about ``tile_rows`` visitors and as many residents, fewer where they have more
+    than 64 components. That never changes the links, but the larger the tiles, the fewer a vector is copied to.
     """
 
     recall: float = 0.99
     sample_rows: int = 65_536
     cell_rows: int = 16
-    tile_rows: int = 2048
+    tile_rows: int = 32_768
 
 
 def embedding_components(
@@ -58,24 +61,22 @@ def embedding_components(
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
-    vectors = materialized(_usable_vectors(embeddings).withColumn("digest", F.unhex(F.sha2(F.to_json("vector"), 256))))
-    summary = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
-    distinct = materialized(vectors.groupBy("digest").agg(*summary).select("digest", "vec_id", "copies", "vector.*"))
+    vectors = _usable_vectors(embeddings)
+    copies = _copies(vectors)
+    originals = _with_original(vectors, copies).where("vec_id = original")
 
-    placed = _placed(distinct.drop("digest"), threshold, settings)
+    placed = _placed(materialized(originals.select("vec_id", "copies", "vector.*")), threshold, settings)
     findings = materialized(_within_crowds(placed).union(_between_neighbours(placed, threshold, settings)))
-    counts = findings.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    linked = least_members(findings.selectExpr("vec_id AS left", "root AS right")).withColumnRenamed("node", "vec_id")
-    outcomes = distinct.join(counts, "vec_id", "left").join(linked, "vec_id", "left").selectExpr(
-        "digest", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(least, vec_id) AS component_id"
-    )
+    counts = findings.groupBy(F.col("vec_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    linked = counts.join(least_members(findings.selectExpr("vec_id AS left", "root AS right")), "node")
+    outcomes = materialized(linked.withColumnRenamed("node", "original"))
 
-    by_id = lookup_join(vectors.select("vec_id", "digest"), materialized(outcomes.where("n_links > 0")), ["digest"])
-    return embeddings.select(F.col("vec_id").cast("long")).join(by_id, "vec_id", "left").selectExpr(
+    rows = _with_original(embeddings.select(F.col("vec_id").cast("long")), copies)
+    return lookup_join(rows, outcomes, ["original"], "left").selectExpr(
         "vec_id",
-        "coalesce(n_links, 0) AS n_links",
-        "coalesce(component_id, vec_id) AS component_id",
-        "coalesce(component_id = vec_id, true) AS kept",
+        "coalesce(n_links, 0) + copies - 1 AS n_links",
+        "coalesce(least, original) AS component_id",
+        "coalesce(least, original) <=> vec_id AS kept",
     )
 
 
@@ -111,10 +112,31 @@ def link_recall(embeddings: DataFrame, components: DataFrame, threshold: float,
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``(vec_id, vector)`` for the ids that can link, the vector being their ``(label, embedding)``."""
-    rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding").dropna()
-    usable = rows.where(is_finite_vector("embedding") & F.exists("embedding", lambda x: x != 0))
-    return usable.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("vector"))
+    """``(vec_id, vector)`` for the ids that can link, the vector being their ``(label, embedding)``.
+
+    Only the vectors of repeated ids are grouped.
+    """
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
+    usable = rows.dropna().where(is_finite_vector("embedding") & F.exists("embedding", lambda x: x != 0))
+    vectors = usable.select("vec_id", F.struct("label", "embedding").alias("vector"))
+    repeated = materialized(rows.groupBy("vec_id").count().where("count > 1").select("vec_id"))
+    if repeated.isEmpty():
+        return vectors
+    single, several = (lookup_join(vectors, repeated, ["vec_id"], how) for how in ("left_anti", "left_semi"))
+    return single.union(several.groupBy("vec_id").agg(F.min("vector")))
+
+
+def _copies(vectors: DataFrame) -> DataFrame:
+    """``(vec_id, original, copies)`` for the vectors that have an equal: the least id among them, and their number."""
+    digests = materialized(vectors.select("vec_id", F.unhex(F.sha2(F.to_json("vector"), 256)).alias("digest")))
+    groups = digests.groupBy("digest").agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
+    return materialized(lookup_join(digests, materialized(groups.where("copies > 1")), ["digest"]).drop("digest"))
+
+
+def _with_original(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """A vector without an equal is its own original."""
+    joined = lookup_join(rows, copies, ["vec_id"], "left")
+    return joined.withColumn("original", F.coalesce("original", "vec_id")).fillna({"copies": 1})
 
 
 def _ids_and_units(*sides: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +201,9 @@ def _between_neighbours(placed: DataFrame, threshold: float, settings: IndexSett
 
     Consecutive cells form a district, to which a visitor travels once for all its cells there.
     """
-    district_cells = max(1, settings.tile_rows // settings.cell_rows // 2)
+    width = placed.agg(F.max(F.size("embedding"))).first()[0] or 1
+    tile_rows = min(settings.tile_rows, math.ceil(_TILE_COMPONENTS / width))
+    district_cells = max(1, tile_rows // settings.cell_rows // 2)
 
     def district_of(cell: Column) -> Column:
         return F.floor(cell / district_cells)
@@ -190,7 +214,7 @@ def _between_neighbours(placed: DataFrame, threshold: float, settings: IndexSett
     visitors = visitors.withColumn("cells", F.filter("cells", lambda cell: district_of(cell) == F.col("district")))
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
-        n_blocks = F.ceil(F.count("*") / settings.tile_rows).alias(f"{name}_blocks")
+        n_blocks = F.ceil(F.count("*") / tile_rows).alias(f"{name}_blocks")
         return side.groupBy("label", "district", F.col("crowd").alias(f"{name}_crowd")).agg(n_blocks)
 
     settled = (F.col("visiting_crowd") == F.col("resident_crowd")) & (F.col("resident_crowd") != _NO_CROWD)
@@ -213,6 +237,12 @@ def _between_neighbours(placed: DataFrame, threshold: float, settings: IndexSett
     )
 
 
+def _rows_by_cell(cells: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(cells, kind="stable")
+    different, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(different.tolist(), np.split(rows[order], starts[1:])))
+
+
 def _verify_tile(visitors: pa.Table, residents: pa.Table, threshold: float) -> pa.Table:
     """A pair is verified only where the smaller id visits the greater, so that it is counted once."""
     if not len(visitors) or not len(residents):
@@ -220,14 +250,14 @@ def _verify_tile(visitors: pa.Table, residents: pa.Table, threshold: float) -> p
     ids, units = _ids_and_units(visitors, residents)
     copies = np.concatenate([side["copies"].to_numpy() for side in (visitors, residents)])
     visits = visitors["cells"].combine_chunks()
-    visited, visitor = visits.flatten().to_numpy(), visits.value_parent_indices().to_numpy()
-    homes = residents["cell"].to_numpy()
+    guests_of = _rows_by_cell(visits.flatten().to_numpy(), visits.value_parent_indices().to_numpy())
+    hosts_of = _rows_by_cell(residents["cell"].to_numpy(), np.arange(len(visitors), len(ids)))
 
     different_ids, node = np.unique(ids, return_inverse=True)
     n_links, roots = np.zeros(len(different_ids), np.int64), np.arange(len(different_ids))
-    for cell in np.intersect1d(visited, homes):
-        guests, hosts = visitor[visited == cell], np.flatnonzero(homes == cell) + len(visitors)
-        for some in np.array_split(guests, len(guests) // 256 + 1):
+    for cell in guests_of.keys() & hosts_of.keys():
+        guests, hosts = guests_of[cell], hosts_of[cell]
+        for some in np.array_split(guests, len(guests) * len(hosts) // _COSINES_AT_ONCE + 1):
             linked = (units[some] @ units[hosts].T >= threshold) & (ids[some, None] < ids[hosts])
             if linked.any():
                 n_links[node[some]] += linked @ copies[hosts]

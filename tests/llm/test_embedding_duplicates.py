@@ -90,6 +90,21 @@ def test_crowds_copies_and_chains_in_small_tiles_are_counted_exactly(spark, as_i
     assert components(spark, vectors, labels, IndexSettings(recall=1.0, tile_rows=32)) == expected
 
 
+def test_the_size_of_the_tiles_changes_no_link(spark):
+    generator = np.random.default_rng(0)
+    originals = random_units(generator, 600)
+    vectors, labels = np.vstack([originals, neighbours(generator, originals, 0.94)]), np.zeros(1200, int)
+    small, large = (components(spark, vectors, labels, IndexSettings(0.7, tile_rows=n)) for n in (128, 32_768))
+    assert small == large and 0 < sum(n_links for _, n_links, _, _ in large) < 1200
+
+
+def test_an_id_with_several_vectors_has_the_least_that_is_usable(spark, either_size):
+    several = [(2, [1.0, 0.0], 0), (2, [0.0, 1.0], 0), (2, [0.0, 0.0], 0)]
+    rows = [*several, (1, [1.0, 0.0], 0), (3, [0.0, 1.0], 0), (4, [0.1, 1.0], 0)]
+    expected = [*[(2, 2, 2, True)] * 3, (1, 0, 1, True), (3, 2, 2, False), (4, 2, 2, False)]
+    assert bag(embedding_components(embeddings_of(spark, rows), THRESHOLD)) == bag(expected)
+
+
 def test_odd_rows_link_with_nothing(spark):
     linked = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1e300], 0), (3, [1e-300, 1e-302, 0.0], 0)]
     unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
