@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careatlas.functions.geo import EARTH_RADIUS_KM, distance_km, position_km
-from careatlas.operators.skew import broadcast_if_small
+from careatlas.operators.skew import lookup_join
 from careatlas.session import checkpointed
 
 _AXES = ("cube_x", "cube_y", "cube_z")
@@ -34,7 +34,7 @@ def within(origins: DataFrame, points: DataFrame, radius_km: float) -> DataFrame
     """Every pair of an origin and a point at most ``radius_km`` apart.
 
     Space is cut into cubes as wide as the radius. Each origin is copied to the cubes that its reach touches,
-    so that the many points need only their own cube.
+    so that the many points need only their own cube. The points of a crowded cube are spread over many tasks.
     """
     if radius_km <= 0:
         raise ValueError(f"the radius must be positive, not {radius_km}")
@@ -43,8 +43,9 @@ def within(origins: DataFrame, points: DataFrame, radius_km: float) -> DataFrame
         touched = F.sequence(F.floor((centre - reach) / radius_km), F.floor((centre + reach) / radius_km))
         origins = origins.withColumn(axis, F.explode(touched))
     own_cube = F.array(*[F.floor(value / radius_km) for value in position_km("latitude", "longitude")])
-    origins = broadcast_if_small(origins.withColumn("cube", F.array(*_AXES)).drop(*_AXES))
-    return points.withColumn("cube", own_cube).join(origins, "cube").drop("cube").where(_distance() <= radius_km)
+    origins = origins.withColumn("cube", F.array(*_AXES)).drop(*_AXES)
+    neighbours = lookup_join(points.withColumn("cube", own_cube), origins, ["cube"])
+    return neighbours.drop("cube").where(_distance() <= radius_km)
 
 
 def nearest(origins: DataFrame, points: DataFrame, point_id: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careatlas import Curation
-from careatlas.operators import listings, lookups, paging, requests, statistics
+from careatlas.operators import listings, lookups, paging, requests, spatial, statistics
 from careatlas.plans.publish import publish_registry
 from careatlas.queries.catalog import QUERIES
 from careatlas.schemas import EQUIPMENT, FACILITIES
@@ -53,6 +53,15 @@ def test_services_that_differ_only_in_dates_are_spread_over_the_tasks(spark, as_
     assert sum(sizes) == 4000 and max(sizes) < 4000 / 6
 
 
+def test_the_points_of_one_city_are_spread_over_the_tasks(spark, as_if_large):
+    centre = spark.range(1).selectExpr("id AS origin", "43.6D + id AS origin_latitude", "1.4D AS origin_longitude")
+    points = spark.range(4000).selectExpr("43.6D + id / 1e7 AS latitude", "1.4D AS longitude")
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):
+        pairs = spatial.within(centre, points, 10)
+        sizes = [size for (size,) in tuples(pairs.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 4000 and max(sizes) < 4000 / 6
+
+
 def test_details_scan_each_child_extract_once_and_derive_no_facility_again(spark, sample_dir):
     plan = plan_of(QUERIES["facility_detail"].run(spark, sample_dir))
     assert re.findall(r"(raw_\w+|lookup_requests)\.parquet", plan) == ["raw_equipment", "raw_activities"]
