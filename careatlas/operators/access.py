@@ -60,8 +60,11 @@ def nearest_care(registry: Registry, communes: DataFrame, activity_group: str) -
 
 
 def _sites(registry: Registry, equipment_group: str) -> DataFrame:
-    """The ``places`` of an equipment group per facility and location, so that a huge facility is one point."""
-    return registry.equipment_of(equipment_group).groupBy(*_SITE).agg(F.sum("capinstot").alias("places"))
+    """The ``places`` of an equipment group per facility and location, so that a huge facility is one point.
+
+    Stored, because crowded points are dealt out by their content, and a sum done again may differ in its last digit.
+    """
+    return materialized(registry.equipment_of(equipment_group).groupBy(*_SITE).agg(F.sum("capinstot").alias("places")))
 
 
 def _for_every_commune(centres: DataFrame, reached: DataFrame) -> DataFrame:
@@ -98,7 +101,7 @@ def capacity_accessibility(
         .groupBy(*_SITE, "places")
         .agg(F.try_divide(F.col("places") * PER_INHABITANTS, F.sum("people")).alias("share"))
     )
-    reached = spatial.within(centres, shares, radius_km).groupBy("origin")
+    reached = spatial.within(centres, materialized(shares), radius_km).groupBy("origin")
     return _for_every_commune(centres, reached.agg(F.sum("share").alias("places_pour_100000")))
 
 
