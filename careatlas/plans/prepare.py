@@ -49,7 +49,7 @@ def parse_extracts(
             scan = files[source].scan(source.needed)
         except MissingColumnsError as error:
             raise MissingColumnsError(f"the {source.name} extract", error.columns) from error
-        return scan._replace(rows=materialized(scan.rows))
+        return scan._replace(rows=materialized(scan.rows, compression="zstd"))
 
     scans = dict(zip(SOURCES, run_together(spark, [partial(parse, source) for source in SOURCES])))
     if output_dir is not None:

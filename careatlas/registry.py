@@ -161,6 +161,13 @@ class Curation(Registry):
         # and rather broadcast the larger children.
         return F.broadcast(self.facilities) if is_small(self.facilities) else self.facilities.hint("shuffle_hash")
 
+    def _parents_of(self, children: DataFrame) -> DataFrame:
+        """``_parents`` without most of the facilities that have none of ``children``, before any is shuffled."""
+        if self._facility_ids is None or is_small(children) or is_small(self.facilities):
+            return self._parents
+        ids = children.select(padded_id(FACILITY_ID).alias("id"))
+        return probably_among(self.facilities, F.col(FACILITY_ID), ids).hint("shuffle_hash")
+
     def _thinned(self, children: DataFrame) -> DataFrame:
         """``children`` without most of the rows of other regions and of no facility, before any is shuffled."""
         if self._facility_ids is None or is_small(children):
@@ -182,8 +189,9 @@ class Curation(Registry):
 
     @cached_property
     def activities(self) -> DataFrame:
-        rules, hot_ids = self.settings.activity_rules, self._hot_ids(ACTIVITIES)
-        return curation.curate_activities(self._thinned(self.extract(ACTIVITIES)), self._parents, hot_ids, rules)
+        # Few facilities give care, and their rows are much wider than the activities.
+        rows, rules, hot_ids = self.extract(ACTIVITIES), self.settings.activity_rules, self._hot_ids(ACTIVITIES)
+        return curation.curate_activities(self._thinned(rows), self._parents_of(rows), hot_ids, rules)
 
     @cached_property
     def departments(self) -> DataFrame:

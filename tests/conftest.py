@@ -4,9 +4,10 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from careatlas.session import build_session
+from careatlas.session import build_session, materialized
+from careatlas.sources import records
 from tests import awkward_tables
 from tests.support import AS_IF_LARGE, session_conf
 
@@ -65,3 +66,17 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 def either_size(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[None]:
     with session_conf(spark, request.param):
         yield
+
+
+@pytest.fixture
+def stored_by_reader(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The number of rows of each intermediate table that the reader of delimited files writes."""
+    sizes = []
+
+    def counting(rows: DataFrame) -> DataFrame:
+        stored = materialized(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(records, "materialized", counting)
+    return sizes

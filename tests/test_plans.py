@@ -45,6 +45,14 @@ def test_nothing_that_grows_is_broadcast_against_the_size_check(spark, sample_di
     assert "_set_bits" in id_filter and "TakeOrderedAndProject(limit=5000" in labels
 
 
+def test_facilities_without_care_are_dropped_before_the_shuffle_for_activities(spark, as_if_large):
+    sites = [{"nofinesset": str(n), "departement": "31"} for n in range(50)]
+    registry = curation_of(spark, facilities=sites, activities=[{"nofinesset": "7"}, {"nofinesset": "99"}, {}])
+    activities = registry.with_stored_facilities(materialized(registry.facilities)).activities
+    assert re.search(r"Exchange hashpartitioning.*\n.*rslongue.*\n.*_set_bits", plan_of(activities))
+    assert tuples(activities, "nofinesset") == [("000000007",)]
+
+
 def test_services_that_differ_only_in_dates_are_spread_over_the_tasks(spark, as_if_large):
     registry = curation_of(spark, facilities=[{"nofinesset": "310000001", "departement": "31"}])
     with session_conf(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}):

@@ -133,6 +133,26 @@ def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks_too(spark, tm
     assert bag(rows) == bag((cell(record, 0), cell(record, 1)) for record in walk(content)[1:])
 
 
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_only_records_that_span_splits_are_shuffled_or_stored(spark, tmp_path, stored_by_reader, batch_rows):
+    expected = [(str(n), "line\n" * (n % 20) + "end") for n in range(1000)]
+    path = file_with(tmp_path, "a;b\n" + "".join(f'{a};"{b}"\n' for a, b in expected))
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        with splits_of(spark, 10_000):
+            rows = read_delimited(spark, path, ";")
+        with splits_of(spark, 7_000):
+            assert bag(rows) == bag(expected)
+    assert sum(stored_by_reader) <= 12
+    assert rows.sparkSession is spark and "Exchange hashpartitioning" not in plan_of(rows)
+
+
+def test_compressed_files_give_the_same_records(spark, tmp_path):
+    rows = literal_table(spark, [("09", 'two\r\nlines; "quoted"'), ("31", None)], "a string, b string")
+    write_delimited(rows, str(tmp_path / "packed"), rows_per_file=1, compression="gzip")
+    assert {part.suffix for part in tmp_path.glob("packed/part-*")} == {".gz"}
+    assert bag(read_delimited(spark, str(tmp_path / "packed"), ",")) == bag(rows)
+
+
 def test_the_first_of_repeated_columns_is_taken_and_case_counts(spark, tmp_path):
     rows = read_delimited(spark, file_with(tmp_path, "A;a;a;;b.c\n1;2;3;4;5\n"), ";")
     assert tuples(rows, "a") == [("2",)]
