@@ -24,10 +24,16 @@ def _exports(spark: SparkSession, output_dir: str) -> VersionedFolder:
     return VersionedFolder(spark, f"{output_dir}/exports")
 
 
-def export_tables(registry: Registry, output_dir: str, tables: Sequence[Table] = EXPORTED_TABLES) -> None:
-    """Replace the earlier exports, all at once, by comma-separated files of ``tables``."""
+def export_tables(
+    registry: Registry, output_dir: str, tables: Sequence[Table] = EXPORTED_TABLES, compression: str | None = None
+) -> None:
+    """Replace the earlier exports, all at once, by comma-separated files of ``tables``.
+
+    They are plain text unless a ``compression`` such as ``gzip`` is named. ``load_export`` reads either.
+    """
+    write = partial(write_delimited, compression=compression) if compression else write_delimited
     with _exports(registry.spark, output_dir).new_version() as version:
-        writes = [partial(write_delimited, registry.table(t), (version / t.name).path) for t in tables]
+        writes = [partial(write, registry.table(t), (version / t.name).path) for t in tables]
         run_together(registry.spark, writes)
     log.info("exported to %s", version.path)
 

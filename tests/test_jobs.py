@@ -107,6 +107,13 @@ def test_preparing_then_storing_equals_the_whole_build(spark, input_dir, output_
     assert cli.main(["check", output_dir]) == cli.SUCCEEDED
 
 
+def test_compressed_exports_are_stored_like_plain_ones(spark, input_dir, output_dir):
+    export.export_tables(prepare.open_extracts(spark, input_dir), output_dir, compression="gzip")
+    assert {part.suffix for part in Path(output_dir, "exports").rglob("part-*")} == {".gz"}
+    assert bag(store.store_registry(spark, input_dir, output_dir)) == VALIDATION
+    assert bag(StoredRegistry.open(spark, output_dir).facilities, "rs") == bag([('Two\nlines; "quoted"',), (None,)])
+
+
 def test_a_missing_column_stops_the_preparation_before_any_output(spark, input_dir, output_dir):
     Path(input_dir, "activities.csv").write_text("nofinesset;rsej\n1;x\n")
     with pytest.raises(MissingColumnsError, match="activities extract lacks the column.* libactivite"):
