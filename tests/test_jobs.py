@@ -262,6 +262,14 @@ def test_exports_are_published_with_just_the_columns_that_they_have(spark, input
     ]
 
 
+def test_a_partial_export_is_published_without_a_copy_of_its_text(spark, input_dir, output_dir, stored_by_reader):
+    sites = spark.range(1000).selectExpr("string(id) AS nofinesset", "'31' AS departement", "'Two\\nlines' AS rs")
+    export.export_tables(StoredRegistry(spark, lambda _: sites.coalesce(1)), output_dir, [FACILITY_TABLE])
+    store.store_registry(spark, input_dir, output_dir)
+    assert bag(StoredRegistry.open(spark, output_dir).facilities, *sites.columns) == bag(sites)
+    assert stored_by_reader == [1]
+
+
 def test_consolidation_keeps_the_latest_record_of_each_facility(spark, input_dir, output_dir):
     records = [
         "31;310000002;Old;2024-12-31",
