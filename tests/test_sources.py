@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 from pathlib import Path
@@ -228,6 +229,17 @@ def test_any_bytes_get_their_md5(spark, tmp_path, split_bytes):
     assert {Path(uri).name: digest for uri, digest in digests.items()} == expected
 
 
+def test_compressed_parts_get_the_md5_of_their_own_bytes(spark, tmp_path):
+    contents = {"plain.csv": b"h\n1\n", "packed.csv.gz": gzip.compress(b"h\n1\n2\n")}
+    folder = tmp_path / "two parts"
+    folder.mkdir()
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    measured = measure_extracts(spark, {EQUIPMENT: DelimitedFiles.inspect(spark, str(folder), ";")})
+    expected = [(n, len(part), hashlib.md5(part).hexdigest(), None) for n, part in enumerate(contents.values(), 1)]
+    assert bag(measured, "nb_rows", "nb_bytes", "md5", "error") == expected
+
+
 def test_files_that_cannot_be_hashed_are_still_measured(spark, extracts, monkeypatch):
     def digests(extract):
         if extract is extracts[FACILITIES]:
