@@ -6,11 +6,14 @@ Both models set aside the facilities whose id ends in 0 or 5, about a fifth, to
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.functions.numbers import number
 from careatlas.functions.text import folded
+from careatlas.operators.relational import union_all
 from careatlas.operators.skew import lookup_join
 from careatlas.schemas import FACILITY_ID
 from careatlas.session import checkpointed, materialized
@@ -19,6 +22,10 @@ SERVICE_LABELS = ("libde", "libta", "libclient")
 
 # A word is judged as if it had been seen so many more times, in each category as often as that category occurs.
 _PRIOR_USES = 10
+# What a score or a vote takes in memory besides its texts, how much of them a task sums, and how much is broadcast.
+_BYTES_PER_SCORE = 100
+_SCORE_BYTES_PER_TASK = 48 * 1024**2
+_COMMON_VOTE_BYTES = 8 * 1024**2
 
 _BACKFITTING_SWEEPS = 2
 # A label's effect is damped as if this many rows without any effect had been seen too.
@@ -42,15 +49,41 @@ def with_predicted_category(facilities: DataFrame) -> DataFrame:
     words = F.array_union(F.regexp_extract_all(folded("_name"), F.lit("[a-z0-9]+"), 0), F.array(F.lit("")))
     names = materialized(rows.groupBy(name, lesson).count().withColumn("words", words))
 
-    asked = names.dropDuplicates(["_name"]).select("_name", F.explode("words").alias("word"))
-    votes = lookup_join(asked, materialized(_votes_of_words(names)), ["word"]).select("_name", F.inline("votes"))
+    votes = _votes_for_names(names, materialized(_votes_of_words(names)))
     scores = votes.groupBy("_name", "category").agg(F.sum("weight").alias("score"))
     best = scores.groupBy("_name").agg(F.max(F.struct("score", "category"))["category"].alias("predicted"))
     return lookup_join(rows.select("*", name), materialized(best), ["_name"], "left").select(*rows.columns, "predicted")
 
 
+def _votes_for_names(names: DataFrame, model: DataFrame) -> DataFrame:
+    """``(_name, category, weight)`` for every vote of each distinct name's words, a name's votes in one partition.
+
+    A name grows into one score per category, which Spark cannot tell from the size of a shuffle. So the names are dealt
+    into as many partitions as their scores need. They take along only the few votes of their rare words, and look up
+    those of the common words where they arrive.
+    """
+    categories = model.where("word = ''").select(F.inline("votes"))
+    nb_categories, category_bytes = _count_and_bytes(categories, "category")
+    nb_names, name_bytes = _count_and_bytes(names, "_name")
+    bytes_per_name = category_bytes + nb_categories * _BYTES_PER_SCORE
+    needed = math.ceil((nb_names * bytes_per_name + nb_categories * name_bytes) / _SCORE_BYTES_PER_TASK)
+    partitions = max(needed, names.sparkSession.sparkContext.defaultParallelism)
+
+    commonest = model.orderBy(F.desc("uses"), "word").limit(1 + _COMMON_VOTE_BYTES // max(bytes_per_name, 1024))
+    common = F.broadcast(materialized(commonest.selectExpr("word", "votes AS common_votes")))
+    distinct = names.select("_name", "words").repartition(partitions, "_name").distinct()
+    rare = distinct.select("_name", F.explode("words").alias("word")).join(common, "word", "left_anti")
+    dealt = union_all([distinct, lookup_join(rare, model, ["word"]).select("_name", "votes")])
+    asked = dealt.repartition(partitions, "_name").select("_name", "votes", F.explode_outer("words").alias("word"))
+    return asked.join(common, "word", "left").select("_name", F.inline(F.coalesce("votes", "common_votes")))
+
+
+def _count_and_bytes(rows: DataFrame, column: str) -> tuple[int, int]:
+    return tuple(rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(column)), F.lit(0))).first())
+
+
 def _votes_of_words(names: DataFrame) -> DataFrame:
-    """Each ``word`` with its ``votes``: what it adds to the log-likelihood of each category that it was seen with.
+    """Each ``word``, its ``uses`` and its ``votes``: what it adds to the log-likelihood of each of its categories.
 
     Weights are whole millionths, so that their sums do not depend on the order of adding.
     """
@@ -59,8 +92,8 @@ def _votes_of_words(names: DataFrame) -> DataFrame:
     sizes = counts.where("word = ''")
     shares = sizes.select("category", (F.col("nb") / sizes.agg(F.sum("nb")).scalar()).alias("share"))
     weight = F.expr(f"bigint(1e6 * if(word = '', ln(share), log1p(nb / share / {_PRIOR_USES}))) AS weight")
-    votes = F.collect_list(F.struct("category", weight))
-    return lookup_join(counts, shares, ["category"]).groupBy("word").agg(votes.alias("votes"))
+    votes = F.collect_list(F.struct("category", weight)).alias("votes")
+    return lookup_join(counts, shares, ["category"]).groupBy("word").agg(F.sum("nb").alias("uses"), votes)
 
 
 def category_accuracy(predictions: DataFrame) -> DataFrame:

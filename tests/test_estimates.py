@@ -14,6 +14,7 @@ from careatlas.queries import sql_fragments as sql
 from careatlas.queries.labels import suggest_keyword_rules
 from careatlas.rules import ACTIVITY_RULES, EQUIPMENT_RULES, FACILITY_RULES
 from careatlas.schemas import EQUIPMENT, FACILITIES
+from careatlas.session import materialized
 from careatlas.sources.tables import read_input
 from tests.support import bag, curation_of, extract, run_sql, tuples
 
@@ -92,6 +93,24 @@ def test_every_telling_word_is_learned_however_many_and_however_rare(spark, nb_w
     assert tuples(report) == [(nb_words * lessons, nb_words, 1.0, 0.25)]
 
 
+def test_more_names_are_scored_by_more_tasks_not_by_larger_ones(spark, either_size, monkeypatch):
+    facilities = spark.range(8000).selectExpr(
+        "'1' AS nofinesset", "concat('w', id) AS rs", "'Centre' AS rslongue", "string(id % 10) AS libcategagretab"
+    )
+    names_per_task = []
+
+    def counting(rows):
+        stored = materialized(rows)
+        if "predicted" in rows.columns:
+            names_per_task.extend(size for (size,) in tuples(stored.groupBy("_metadata.file_path").count(), "count"))
+        return stored
+
+    monkeypatch.setattr(prediction, "materialized", counting)
+    monkeypatch.setattr(prediction, "_SCORE_BYTES_PER_TASK", 500_000, raising=False)
+    assert prediction.with_predicted_category(facilities).where("predicted = libcategagretab").count() == 8000
+    assert sum(names_per_task) == 8000 and max(names_per_task) < 600
+
+
 def test_labels_predict_capacity_far_better_than_the_median(spark, sample_dir, output_dir):
     rows = estimates.impute_capacities(spark, sample_dir, output_dir).toPandas()
     known = rows[rows.capacity >= 0]
