@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from careatlas.functions.codes import padded_id
 from careatlas.operators.cleaning import common_labels
 from careatlas.operators.curation import curate_equipment, hot_facility_ids
-from careatlas.operators.skew import ANY_KEY_HOT, is_small
+from careatlas.operators.skew import ANY_KEY_HOT, is_small, probably_among
 from careatlas.registry import Registry, amendments_dir
-from careatlas.schemas import EQUIPMENT_TABLE
+from careatlas.schemas import EQUIPMENT_TABLE, FACILITY_ID
 from careatlas.session import materialized
 from careatlas.sources.published import EQUIPMENT_STREAM, read_published
 from careatlas.sources.storage import Location
@@ -43,6 +44,10 @@ def start_equipment_curation(
         hot_ids, known_labels = hot_facility_ids(history), materialized(common_labels(history, rules))
     if is_small(facilities):
         facilities, hot_ids = F.broadcast(facilities), {}
+    else:
+        raw_equipment = probably_among(raw_equipment, padded_id(FACILITY_ID), facilities.select(FACILITY_ID))
+        # Left alone, Spark would judge a batch by its compressed files and broadcast it through the driver.
+        facilities = facilities.hint("merge")
     curated = curate_equipment(raw_equipment, facilities, hot_ids, rules, known_labels)
 
     job_dir = _job_dir(spark, output_dir)

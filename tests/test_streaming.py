@@ -81,6 +81,20 @@ def test_a_stream_without_history_spreads_a_huge_facility(spark, tmp_path, outpu
     assert sum(rows_per_task) == 4000 and max(rows_per_task) < 4000 / 3
 
 
+def test_a_stream_remembers_no_rows_of_other_regions_and_broadcasts_no_batch(spark, tmp_path, output_dir, capsys):
+    services = spark.range(1000).selectExpr("string(id) AS nofinesset", "'Cure' AS libde")
+    EQUIPMENT.conform(services).write.parquet(f"{tmp_path}/inbox")
+    sites = [{"nofinesset": str(n), "departement": "31" if n < 10 else "75"} for n in range(1000)]
+    with session_conf(spark, {"spark.careatlas.smallTableBytes": "0"}):
+        rows = read_arrivals(spark, f"{tmp_path}/inbox", EQUIPMENT.schema)
+        query = equipment.start_equipment_curation(rows, curation_of(spark, facilities=sites), output_dir)
+        query.awaitTermination()
+    assert equipment.load_streamed_equipment(spark, output_dir).count() == 10
+    assert sum(state.numRowsUpdated for batch in query.recentProgress for state in batch.stateOperators) == 10
+    query.explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_care_statistics_count_nothing_twice(spark, awkward_dir, output_dir, feed, as_if_large):
     registry = Curation.from_parquet(spark, awkward_dir)
     histories = iter([None, registry.extract(ACTIVITIES)])
