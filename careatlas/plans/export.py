@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from careatlas.operators.lookups import facility_profiles
 from careatlas.operators.relational import stacked
 from careatlas.registry import Registry
-from careatlas.schemas import EXPORTED_TABLES, Table
+from careatlas.schemas import EXPORTED_TABLES, FACILITY_ID, Table
 from careatlas.session import run_together
 from careatlas.sources.delimited import read_typed, write_delimited
 from careatlas.sources.storage import VersionedFolder
@@ -24,6 +24,13 @@ def _exports(spark: SparkSession, output_dir: str) -> VersionedFolder:
     return VersionedFolder(spark, f"{output_dir}/exports")
 
 
+def _write_compressed(rows: DataFrame, path: str, compression: str) -> None:
+    """The rows of a facility repeat most of their columns, but a codec only finds repeats that lie close together."""
+    if FACILITY_ID in rows.columns:
+        rows = rows.sortWithinPartitions(FACILITY_ID)
+    write_delimited(rows, path, compression=compression)
+
+
 def export_tables(
     registry: Registry, output_dir: str, tables: Sequence[Table] = EXPORTED_TABLES, compression: str | None = None
 ) -> None:
@@ -31,7 +38,7 @@ def export_tables(
 
     They are plain text unless a ``compression`` such as ``gzip`` is named. ``load_export`` reads either.
     """
-    write = partial(write_delimited, compression=compression) if compression else write_delimited
+    write = partial(_write_compressed, compression=compression) if compression else write_delimited
     with _exports(registry.spark, output_dir).new_version() as version:
         writes = [partial(write, registry.table(t), (version / t.name).path) for t in tables]
         run_together(registry.spark, writes)

@@ -114,6 +114,23 @@ def test_compressed_exports_are_stored_like_plain_ones(spark, input_dir, output_
     assert bag(StoredRegistry.open(spark, output_dir).facilities, "rs") == bag([('Two\nlines; "quoted"',), (None,)])
 
 
+def test_a_compressed_export_pays_for_the_columns_of_a_facility_about_once(spark, tmp_path):
+    def exported_bytes(services_each):
+        services = spark.range(2000 * services_each, numPartitions=1).selectExpr("string(id % 2000) AS nofinesset")
+        rows, folder = services.selectExpr("*", "sha2(nofinesset, 512) AS rs"), tmp_path / str(services_each)
+        export.export_tables(StoredRegistry(spark, lambda _: rows), str(folder), [EQUIPMENT_TABLE], "gzip")
+        assert bag(export.load_export(spark, str(folder), EQUIPMENT_TABLE)) == bag(rows)
+        return sum(part.stat().st_size for part in folder.rglob("part-*"))
+
+    assert exported_bytes(5) < 1.5 * exported_bytes(1)
+
+
+def test_a_table_without_its_key_can_be_exported_compressed(spark, output_dir):
+    names = literal_table(spark, [("b",), ("a",), ("b",)], "rs string")
+    export.export_tables(StoredRegistry(spark, lambda _: names), output_dir, [FACILITY_TABLE], "gzip")
+    assert bag(export.load_export(spark, output_dir, FACILITY_TABLE)) == bag(names)
+
+
 def test_a_missing_column_stops_the_preparation_before_any_output(spark, input_dir, output_dir):
     Path(input_dir, "activities.csv").write_text("nofinesset;rsej\n1;x\n")
     with pytest.raises(MissingColumnsError, match="activities extract lacks the column.* libactivite"):

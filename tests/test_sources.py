@@ -9,6 +9,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careatlas.functions.delimited import MISSING_TOKENS
@@ -147,6 +148,13 @@ def test_only_records_that_span_splits_are_shuffled_or_stored(spark, tmp_path, s
     assert rows.sparkSession is spark and "Exchange hashpartitioning" not in plan_of(rows)
 
 
+def test_a_record_that_opens_a_split_keeps_its_byte_order_mark(spark, tmp_path):
+    value = "\N{BYTE ORDER MARK}x"
+    with splits_of(spark, 16):
+        rows = read_delimited(spark, file_with(tmp_path, "a;b\n" + f"{value};1\n" * 20), ";")
+        assert tuples(rows) == [(value, "1")] * 20
+
+
 def test_compressed_files_give_the_same_records(spark, tmp_path):
     rows = literal_table(spark, [("09", 'two\r\nlines; "quoted"'), ("31", None)], "a string, b string")
     write_delimited(rows, str(tmp_path / "packed"), rows_per_file=1, compression="gzip")
@@ -154,6 +162,19 @@ def test_compressed_files_give_the_same_records(spark, tmp_path):
     assert bag(read_delimited(spark, str(tmp_path / "packed"), ",")) == bag(rows)
 
 
+@pytest.mark.parametrize("value", ["one line " * 10, "two\nlines" + "." * 81], ids=["one_line", "two_lines"])
+def test_compressed_parts_are_dealt_to_tasks_by_the_size_of_their_text(spark, tmp_path, value):
+    for part in range(24):
+        content = "a;b\n" + f'{part:02};"{value}"\n' * 1000
+        (tmp_path / f"{part}.csv.gz").write_bytes(gzip.compress(content.encode()))
+    conf = {"spark.sql.files.maxPartitionBytes": "200k", "spark.sql.files.openCostInBytes": "0"}
+    with session_conf(spark, conf):
+        rows = read_delimited(spark, str(tmp_path), ";")
+        sizes = [size for (size,) in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]
+    assert max(sizes) * len(value) <= 200 * 1024
+    assert bag(rows.groupBy("a", "b").count()) == [(f"{part:02}", value, 1000) for part in range(24)]
+
+
 def test_the_first_of_repeated_columns_is_taken_and_case_counts(spark, tmp_path):
     rows = read_delimited(spark, file_with(tmp_path, "A;a;a;;b.c\n1;2;3;4;5\n"), ";")
     assert tuples(rows, "a") == [("2",)]
